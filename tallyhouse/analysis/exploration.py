@@ -100,14 +100,13 @@ def amount_statistics(model: SalesModel) -> DataFrame:
     )
     scales = F.sqrt(co_moment("unit_price", "unit_price") * co_moment("quantity_ordered", "quantity_ordered"))
     correlation = F.try_divide(co_moment("unit_price", "quantity_ordered"), scales)
+    scatter = F.when(varies("amount"), co_moment("amount", "amount")).otherwise(0.0)
     moments = (
         lookup_join(counts, centres, "category_name")
         .groupBy("category_name", "mean_amount")
         .agg(
             F.sum(lines).alias("line_count"),
-            F.sqrt(F.try_divide(co_moment("amount", "amount") * varies("amount").cast("int"), F.sum(lines) - 1)).alias(
-                "stddev_amount"
-            ),
+            F.sqrt(F.try_divide(scatter, F.sum(lines) - 1)).alias("stddev_amount"),
             as_double(F.min("amount")).alias("min_amount"),
             as_double(F.max("amount")).alias("max_amount"),
             F.when(varies("unit_price") & varies("quantity_ordered"), correlation).alias("price_quantity_corr"),
@@ -115,7 +114,8 @@ def amount_statistics(model: SalesModel) -> DataFrame:
     )
     histogram = counts.groupBy("category_name", "amount").agg(F.sum(lines).alias("count"))
     quartiles = {"q1_amount": 0.25, "median_amount": 0.5, "q3_amount": 0.75}
-    return moments.join(exact_quantiles(histogram, ["category_name"], "amount", "count", quartiles), "category_name").select(
+    quantiles = exact_quantiles(histogram, ["category_name"], "amount", "count", quartiles)
+    return moments.join(quantiles, "category_name").select(
         "category_name",
         "line_count",
         "mean_amount",

@@ -13,17 +13,17 @@ QUANTITY_FORMAT = r"\A[+-]?[0-9]{1,9}\z"
 DATE_FORMAT = r"\A(?!0000)[0-9]{8}\z"
 
 
-def parse_price(text: Column) -> Column:
+def parse_price(column: str) -> Column:
     """A plain decimal number rounded to cents, halves away from zero."""
-    return F.when(text.rlike(PRICE_FORMAT), text.try_cast(PRICE))
+    return F.when(F.col(column).rlike(PRICE_FORMAT), F.col(column).try_cast(PRICE))
 
 
-def parse_quantity(text: Column) -> Column:
+def parse_quantity(column: str) -> Column:
     """A whole number of up to nine digits."""
-    return F.when(text.rlike(QUANTITY_FORMAT), text.try_cast(INT))
+    return F.when(F.col(column).rlike(QUANTITY_FORMAT), F.col(column).try_cast(INT))
 
 
-def parse_date(text: Column) -> Column:
+def parse_date(column: str) -> Column:
     """A real day written as YYYYMMDD."""
-    iso = F.concat_ws("-", F.substring(text, 1, 4), F.substring(text, 5, 2), F.substring(text, 7, 2))
-    return F.when(text.rlike(DATE_FORMAT), iso.try_cast(DATE))
+    iso = F.concat_ws("-", F.substring(column, 1, 4), F.substring(column, 5, 2), F.substring(column, 7, 2))
+    return F.when(F.col(column).rlike(DATE_FORMAT), iso.try_cast(DATE))

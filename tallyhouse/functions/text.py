@@ -30,7 +30,7 @@ def is_blank(text: Column | str) -> Column:
 
 def cleaned(text: Column | str) -> Column:
     """The text in lower case with single inner spaces and no outer ones. Accents stay as they are."""
-    return F.trim(F.regexp_replace(F.lower(text), f"[{WHITE_SPACE}]+", " "))
+    return F.trim(F.regexp_replace(F.lower(text), r"\p{IsWhite_Space}+", " "))
 
 
 def first_name_of(name: Column | str) -> Column:

@@ -69,6 +69,7 @@ def _places_to_try(on_shelves: DataFrame, places: DataFrame, picks: int, smoothi
         lookup_join(on_shelves.groupBy("customer_id", "shelf").agg(F.count("*").alias("owned")), shelves, "shelf")
         .withColumns({"per_buyer": (own_taste + smoothing / all_buyers) / (all_owned + smoothing), "reach": reach})
         .withColumn("start", F.explode(F.sequence("first_place", "reach", F.lit(PLACES_PER_TASK))))
-        .select("customer_id", "per_buyer", "start", F.least("reach", F.col("start") + (PLACES_PER_TASK - 1)).alias("end"))
+        .withColumn("end", F.least("reach", F.col("start") + (PLACES_PER_TASK - 1)))
+        .select("customer_id", "per_buyer", "start", "end")
     )
     return spread(stretches, "customer_id", "start").withColumn("place", F.explode(F.sequence("start", "end")))

@@ -38,5 +38,5 @@ def fit_linear_score(
         ).fit(training)
     finally:
         training.unpersist()
-    terms = (round(float(factor), COEFFICIENT_PLACES) * feature for factor, feature in zip(fitted.coefficients, features))
-    return sum(terms, F.lit(round(fitted.intercept, COEFFICIENT_PLACES)))
+    offset, *factors = (round(float(value), COEFFICIENT_PLACES) for value in (fitted.intercept, *fitted.coefficients))
+    return sum((factor * feature for factor, feature in zip(factors, features)), F.lit(offset))

@@ -48,39 +48,33 @@ def parse_items(records: DataFrame) -> DataFrame:
     zipped = F.arrays_zip(*(F.split(name, ";").alias(name) for name in LIST_FIELDS))
     elements = (
         records.select(*RECORD_PLACE, "name", F.posexplode(zipped).alias("position", "item"))
-        .where(F.col("item.products").isNotNull())
-        .select(
-            *RECORD_PLACE,
-            (F.col("position") + 1).alias("item_no"),
-            F.col("name").alias("customer_name"),
-            *(strip(f"item.{name}").alias(name) for name in LIST_FIELDS),
-        )
+        .where(F.isnotnull("item.products"))
+        .withColumns({name: strip(f"item.{name}") for name in LIST_FIELDS})
     )
-    typed = elements.withColumns(
-        {
-            "unit_price": parse_price(F.col("prices")),
-            "quantity_ordered": parse_quantity(F.col("quantities")),
-            "order_date": parse_date(F.col("dates")),
-        }
+    values = F.struct(
+        F.col("products").alias("product_name"),
+        F.col("categories").alias("category_name"),
+        F.col("descriptions").alias("category_description"),
+        parse_price("prices").alias("unit_price"),
+        parse_quantity("quantities").alias("quantity_ordered"),
+        parse_date("dates").alias("order_date"),
+        F.greatest(*(F.isnull(name) for name in LIST_FIELDS)).alias("incomplete"),
     )
+    # A one-row generator stops Spark from copying all this parsing into every filter on its results.
+    typed = elements.select("*", F.inline(F.array(values)))
     reason = (
-        F.when(F.greatest(*(F.isnull(name) for name in LIST_FIELDS)), "missing_element")
+        F.when(F.col("incomplete"), "missing_element")
         .when(F.isnull("unit_price"), "bad_price")
         .when(F.isnull("quantity_ordered"), "bad_quantity")
         .when(F.isnull("order_date"), "bad_date")
     )
-    bad_value = (
-        F.when(F.col("reason") == "bad_price", F.col("prices"))
-        .when(F.col("reason") == "bad_quantity", F.col("quantities"))
-        .when(F.col("reason") == "bad_date", F.col("dates"))
-    )
-    return (
-        typed.withColumn("reason", reason)
-        .withColumnsRenamed(
-            {"products": "product_name", "categories": "category_name", "descriptions": "category_description"}
-        )
-        .select(*GOOD_ITEM_COLUMNS, "reason", bad_value.alias("bad_value"))
+    bad_value = F.expr(
+        "CASE reason WHEN 'bad_price' THEN prices WHEN 'bad_quantity' THEN quantities"
+        " WHEN 'bad_date' THEN dates END"
     )
+    return typed.withColumns(
+        {"item_no": F.col("position") + 1, "customer_name": F.col("name"), "reason": reason}
+    ).select(*GOOD_ITEM_COLUMNS, "reason", bad_value.alias("bad_value"))
 
 
 def is_good() -> Column:
@@ -99,10 +93,15 @@ def bad_items(items: DataFrame) -> DataFrame:
 
 
 class Export:
-    """An export's records, and its items, which are parsed once, on first use, however many steps read them."""
+    """An export's records and items. The items are parsed once, on first use, however many steps read them.
+
+    With `strict`, an export that has a bad item raises `BadExport`, naming the first in file order.
+    """
 
-    def __init__(self, records: DataFrame):
+    def __init__(self, records: DataFrame, strict: bool = False):
         self.records = records
+        if strict:
+            self._require_readable()
 
     @cached_property
     def items(self) -> DataFrame:
@@ -116,8 +115,7 @@ class Export:
     def rejects(self) -> DataFrame:
         return bad_items(self.items)
 
-    def require_readable(self) -> None:
-        """Raise `BadExport`, naming the first bad item in file order, if there is one."""
+    def _require_readable(self) -> None:
         first = self.rejects.orderBy(*ITEM_PLACE).first()
         if first:
             value = f"product {first.product_name!r}" if first.bad_value is None else repr(first.bad_value)

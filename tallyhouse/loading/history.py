@@ -12,7 +12,7 @@ from tallyhouse.model import SalesModel
 from tallyhouse.operators.frames import run_together
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.operators.ranking import latest_per_key
-from tallyhouse.operators.running import with_last_before, with_sum_before
+from tallyhouse.operators.running import is_hot_key, with_last_before, with_sum_before
 from tallyhouse.schema import COUNTRY
 from tallyhouse.sources.scratch import materialize, scratch_scope
 from tallyhouse.sources.warehouse import Warehouse
@@ -24,9 +24,9 @@ _ADDRESS = ("address", "city", "country_id")
 _BEFORE_ALL_TIME = -(10**13)
 
 
-def _hour_of(seconds: Column) -> Column:
-    """Time lines are cut into hours, so that a customer with very many events spreads over many tasks."""
-    return F.floor(seconds / 3600)
+def _hours_if_busy(events: DataFrame, seconds: Column) -> Column:
+    """Cut the time line of a customer with very many events into hours, which spread over many tasks."""
+    return F.when(is_hot_key(events, "customer_id"), F.floor(seconds / 3600))
 
 
 def _settled(changes: DataFrame, *columns: str) -> DataFrame:
@@ -46,21 +46,20 @@ def address_versions(customers: DataFrame, changes: DataFrame) -> DataFrame:
     )
     address = F.struct(*_ADDRESS)
     since = F.coalesce(clock_seconds("changed_at"), F.lit(_BEFORE_ALL_TIME))
-    timeline = {"keys": ["customer_id"], "order_by": since, "slice_by": _hour_of(since)}
-
-    moves = with_last_before(states, address, **timeline).where(~address.eqNullSafe(F.col("last_before")))
-    versions = materialize(
-        with_sum_before(materialize(moves.drop("last_before")), F.lit(1), **timeline).select(
+    customer, hours = ["customer_id"], _hours_if_busy(changes, since)
+    return (
+        with_last_before(states, address, customer, since, hours)
+        .where(~address.eqNullSafe(F.col("last_before")))
+        .transform(with_sum_before, F.lit(1), customer, since, hours)
+        .transform(with_last_before, "changed_at", customer, -since, -hours)
+        .select(
             "customer_id",
             (F.col("sum_before") + 1).cast("int").alias("version_no"),
             *_ADDRESS,
             F.col("changed_at").alias("valid_from"),
+            F.col("last_before").alias("valid_to"),
         )
     )
-    endings = versions.where(F.col("version_no") > 1).select(
-        "customer_id", (F.col("version_no") - 1).alias("version_no"), F.col("valid_from").alias("valid_to")
-    )
-    return versions.join(endings, ["customer_id", "version_no"], "left")
 
 
 def store_address_history(model: SalesModel, customer_feed: DataFrame, warehouse: Warehouse) -> None:
@@ -83,15 +82,10 @@ def with_country_as_of(model: SalesModel, sales: DataFrame, changes: DataFrame)
     moves = _settled(changes, "country_id").withColumnsRenamed({"changed_at": "sold_at", "country_id": "_moved_to"})
     events = sales.where(F.isnotnull("customer_id")).unionByName(moves, allowMissingColumns=True)
     is_sale = F.isnull("_moved_to")
-    dated = with_last_before(
-        events,
-        "_moved_to",
-        keys=["customer_id"],
-        order_by=F.struct("sold_at", is_sale),
-        slice_by=_hour_of(clock_seconds("sold_at")),
-    ).where(is_sale)
+    hours = _hours_if_busy(events, clock_seconds("sold_at"))
+    dated = with_last_before(events, "_moved_to", ["customer_id"], F.struct("sold_at", is_sale), hours)
     stored = model.customers.select("customer_id", "country_id")
-    located = lookup_join(dated, stored, "customer_id", "left").select(
+    located = lookup_join(dated.where(is_sale), stored, "customer_id", "left").select(
         *sales.columns, F.coalesce("last_before", "country_id").alias("country_id")
     )
     return located.unionByName(sales.where(F.isnull("customer_id")), allowMissingColumns=True)

@@ -1,4 +1,8 @@
-"""Loading an export into a warehouse: afresh, table by table, appended, or merged by name."""
+"""Loading an export into a warehouse: afresh, appended, or one committed table at a time.
+
+Bad items go to the rejects table. With `strict`, the first one raises `BadExport` instead, before anything is
+written to the warehouse.
+"""
 
 from __future__ import annotations
 
@@ -19,23 +23,22 @@ from tallyhouse.sources.warehouse import Draft, Snapshot, Warehouse
 
 # The note in which a table-by-table load records its export and the run that committed each table.
 PROGRESS_NOTE = "load_progress"
+# One row for each export file that has been merged into the model.
+MERGED_FILES_TABLE = "merged_export_files"
 
 
 def load_export(warehouse: Warehouse, export_path: str, strict: bool = False) -> None:
     """Replace the six model tables by those made from the export files at `export_path`, in one commit.
 
-    Bad items go to the rejects table. With `strict`, the first one raises `BadExport` instead, before
-    anything is written to the warehouse. Keys, references and nulls are checked before the commit.
+    Keys, references and nulls are checked before the commit.
     """
     with scratch_scope(warehouse.spark), warehouse.commit() as draft:
-        export = Export(read_export(warehouse.spark, export_path))
-        if strict:
-            export.require_readable()
-        draft.drop(REJECTS_TABLE, *(table.name for table in MODEL_TABLES))
+        export = Export(read_export(warehouse.spark, export_path), strict)
+        drop_model(draft)
         _append_all(draft, export, dict.fromkeys(MODEL_TABLES, 0))
 
 
-def append_export(warehouse: Warehouse, records: DataFrame) -> DataFrame:
+def append_export(warehouse: Warehouse, records: DataFrame, strict: bool = False) -> DataFrame:
     """Load an export on top of the stored model, under new ids, even where a name is stored already.
 
     New rows refer only to new rows, and stored rows are not rewritten. Returns each table's size before and
@@ -44,7 +47,7 @@ def append_export(warehouse: Warehouse, records: DataFrame) -> DataFrame:
     with scratch_scope(warehouse.spark), warehouse.commit() as draft:
         create_model(draft)
         highest = highest_ids(draft, MODEL_TABLES)
-        _append_all(draft, Export(records), highest)
+        _append_all(draft, Export(records, strict), highest)
     return _growth(warehouse.snapshot(), highest)
 
 
@@ -61,7 +64,10 @@ def load_tables(warehouse: Warehouse, records: DataFrame, *tables: Table) -> Non
 
 
 def resume_load(
-    warehouse: Warehouse, export_path: str, before_commit: Callable[[Table], None] = lambda table: None
+    warehouse: Warehouse,
+    export_path: str,
+    strict: bool = False,
+    before_commit: Callable[[Table], None] = lambda table: None,
 ) -> list[Table]:
     """Load an export one committed table at a time, skipping those that an earlier run committed.
 
@@ -79,7 +85,7 @@ def resume_load(
 
     this_run = max(runs.values(), default=0) + 1
     with scratch_scope(warehouse.spark):
-        export = Export(read_export(warehouse.spark, export_path))
+        export = Export(read_export(warehouse.spark, export_path), strict)
         for table in pending:
             with warehouse.commit() as draft:
                 loaded = SalesModel.from_warehouse(draft)
@@ -101,10 +107,18 @@ def quarantine(draft: Draft, export: Export) -> None:
     )
 
 
-def create_model(draft: Draft) -> None:
-    """Declare the six model tables where they are absent."""
+def create_model(draft: Draft) -> list[Table]:
+    """Declare the six model tables where they are absent, and return those that were."""
+    absent = [table for table in MODEL_TABLES if table.name not in draft.tables]
     for table in MODEL_TABLES:
         draft.create(table.name, table.schema)
+    return absent
+
+
+def drop_model(draft: Draft) -> None:
+    """Drop the six model tables, and with them every record of what was loaded into them."""
+    draft.drop(REJECTS_TABLE, MERGED_FILES_TABLE, *(table.name for table in MODEL_TABLES))
+    draft.notes.pop(PROGRESS_NOTE, None)
 
 
 def highest_ids(stored: Snapshot, tables: Iterable[Table]) -> dict[Table, int]:

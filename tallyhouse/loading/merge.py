@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.text import full_name
 from tallyhouse.loading import builders
 from tallyhouse.loading.export import ITEM_PLACE, RECORD_PLACE, REJECTS_TABLE, Export
-from tallyhouse.loading.load import create_model, highest_ids, parents_first
+from tallyhouse.loading.load import MERGED_FILES_TABLE, create_model, highest_ids, parents_first
 from tallyhouse.loading.lookups import NAME_COLUMN, resolve_or_fail, stored_name
 from tallyhouse.model import SalesModel
 from tallyhouse.operators.joins import lookup_join
@@ -19,11 +19,8 @@ from tallyhouse.sources.export_files import RECORD_FIELDS
 from tallyhouse.sources.scratch import materialize, scratch_scope
 from tallyhouse.sources.warehouse import Draft, Warehouse
 
-# One row for each export file that has been merged.
-MERGED_FILES_TABLE = "merged_export_files"
 
-
-def merge_export(warehouse: Warehouse, records: DataFrame) -> DataFrame:
+def merge_export(warehouse: Warehouse, records: DataFrame, strict: bool = False) -> DataFrame:
     """Merge an export into the stored model in one commit, and return the order lines that it added.
 
     Stored rows never change. A name that is not stored yet gets one new row, with ids continuing in name
@@ -36,7 +33,7 @@ def merge_export(warehouse: Warehouse, records: DataFrame) -> DataFrame:
         if new_files.isEmpty():
             return draft.read(ORDER_DETAIL.name).limit(0)
 
-        export = Export(lookup_join(records, new_files.select("file_id"), "file_id", "left_semi"))
+        export = Export(lookup_join(records, new_files.select("file_id"), "file_id", "left_semi"), strict)
         stored = {dimension: draft.read(dimension.name) for dimension in NAME_COLUMN}
         highest = highest_ids(draft, MODEL_TABLES)
         added: dict[Table, DataFrame] = {}

@@ -15,7 +15,7 @@ from tallyhouse.loading import feeds
 from tallyhouse.loading.builders import keyed
 from tallyhouse.loading.load import highest_ids
 from tallyhouse.model import SalesModel
-from tallyhouse.operators.frames import run_together
+from tallyhouse.operators.frames import run_together, span_of
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.quality.constraints import require_sound
 from tallyhouse.schema import CUSTOMER, ORDER_DETAIL, PRODUCT
@@ -80,11 +80,18 @@ def store_quarterly_sales(warehouse: Warehouse) -> None:
 
 def _refresh_quarterly_sales(draft: Draft, changed_lines: DataFrame) -> None:
     """Sum again only the customers' quarters that gained or lost a line; other quarters keep their files."""
-    group = [*reports.QUARTER, "CustomerID"]
-    touched = materialize(changed_lines.withColumns(reports.quarter_columns()).select(*group).distinct())
+    group = ["customer_id", "quarter_start"]
+    quarter_start = {"quarter_start": F.trunc("order_date", "quarter")}
+    touched = materialize(changed_lines.withColumns(quarter_start).select(*group).distinct())
+    earliest, _ = span_of(touched, "quarter_start")
+
     model = SalesModel.from_warehouse(draft)
-    lines = lookup_join(model.lines.withColumns(reports.quarter_columns()), touched, group, "left_semi")
-    draft.merge(QUARTERLY_SALES_TABLE, reports.quarter_totals(model.with_amount(lines)), group, replacing=touched)
+    recent = model.lines.where(F.col("order_date") >= earliest).withColumns(quarter_start)
+    totals = reports.quarter_totals(model.with_amount(lookup_join(recent, touched, group, "left_semi")))
+    stale = touched.withColumnRenamed("quarter_start", "order_date").withColumns(reports.quarter_columns())
+    draft.merge(
+        QUARTERLY_SALES_TABLE, totals, [*reports.QUARTER, "CustomerID"], stale, within=F.col("Year") >= F.year(earliest)
+    )
 
 
 def remove_orphan_lines(warehouse: Warehouse) -> None:

@@ -15,11 +15,6 @@ from tallyhouse.schema import Table
 from tallyhouse.sources.warehouse import Snapshot, Warehouse
 
 
-def table_path(folder: str, table: Table) -> str:
-    """Where a plain folder of Parquet tables keeps one of them."""
-    return f"{folder}/{table.name}.parquet"
-
-
 class SalesModel:
     """The tables of one retailer. Each is opened on first use, so a job needs only those it reads."""
 
@@ -27,9 +22,12 @@ class SalesModel:
         self.table: Callable[[Table], DataFrame] = cache(open_table)
 
     @classmethod
-    def from_folder(cls, spark: SparkSession, folder: str) -> SalesModel:
-        """The model kept as `<folder>/<table name>.parquet`."""
-        return cls(lambda table: spark.read.schema(table.schema).parquet(table_path(folder, table)))
+    def open(cls, spark: SparkSession, folder: str) -> SalesModel:
+        """The model in a folder that is either a warehouse or holds plain `<table name>.parquet` data."""
+        snapshot = Warehouse(spark, folder).snapshot()
+        if snapshot.version:
+            return cls.from_warehouse(snapshot)
+        return cls(lambda table: spark.read.schema(table.schema).parquet(f"{folder}/{table.name}.parquet"))
 
     @classmethod
     def from_warehouse(cls, source: Warehouse | Snapshot) -> SalesModel:

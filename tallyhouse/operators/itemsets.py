@@ -1,8 +1,9 @@
 """Exact frequent itemsets of bounded size, level by level (Agrawal and Srikant's Apriori).
 
 MLlib's FP-growth cannot stop at a size, so a few large baskets that are alike make it enumerate all their
-subsets. Here nothing is enumerated per basket except pairs of frequent items, and those only in narrow baskets,
-where they number at most a constant per item. Everything else is counted by testing surviving candidates.
+subsets. Here the work per basket stays linear in its size. A *narrow* basket, of bounded size, is gathered into
+an array and proposes the pairs of its frequent items. A *wide* one stays spread over tasks as plain rows and is
+only searched for candidates. Sets of three or more are always proposed by the level below, never by a basket.
 
 A set is a row of `item_1`, `item_2`, ..., rarest item first, with its `basket_count`.
 """
@@ -10,9 +11,7 @@ A set is a row of `item_1`, `item_2`, ..., rarest item first, with its `basket_c
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from functools import reduce
 from itertools import combinations
-from operator import and_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,8 +19,7 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.joins import fan_out_join, lookup_join, spread
 from tallyhouse.sources.scratch import materialize
 
-# The most frequent items that a basket may hold for its pairs to be listed.
-NARROW_BASKET = 64
+NARROW_BASKET = 128
 
 
 def item_columns(size: int) -> list[str]:
@@ -30,85 +28,72 @@ def item_columns(size: int) -> list[str]:
 
 
 class Baskets:
-    """Baskets cut down to their frequent items: those in one of every `one_in` baskets and in `at_least` of them.
-
-    At most `one_in` times the mean basket size items can be frequent. That bounds the largest basket kept,
-    whatever the number of rows.
-    """
+    """Baskets prepared for mining. A set is frequent in one of every `one_in` baskets, and `at_least` that many."""
 
     def __init__(
-        self,
-        rows: DataFrame,
-        basket: Sequence[str],
-        item: str,
-        one_in: int,
-        at_least: int,
-        narrow: int = NARROW_BASKET,
+        self, rows: DataFrame, basket: Sequence[str], item: str, one_in: int, at_least: int, narrow: int = NARROW_BASKET
     ):
         members = materialize(rows.select(*basket, F.col(item).alias("item")).distinct())
-        self.count = members.select(*basket).distinct().count()
+        # The census names each wide basket, and counts all narrow ones in a single row.
+        wide_basket = F.when(F.col("count") > narrow, F.struct(*basket))
+        census = materialize(members.groupBy(*basket).count().groupBy(wide_basket.alias("basket")).count())
+        self.count, wide_count = census.agg(F.zeroifnull(F.sum("count")), F.count("basket")).first()
         self._needed = max(at_least, -(-self.count // one_in))
-        self._is_narrow = F.size("items") <= narrow
-        self._frequent_items = materialize(self._often(members, ["item"]))
-        self._baskets = materialize(
-            lookup_join(members, self._frequent_items.select("item"), "item", "left_semi")
-            .groupBy(*basket)
-            .agg(F.sort_array(F.collect_list("item")).alias("items"))
-            .where(F.size("items") > 1)
-            .select(F.struct(*basket).alias("basket"), "items")
-        )
+        self._frequent_items = materialize(_counted(members, ["item"], self._needed))
+
+        members = lookup_join(members, self._frequent_items, "item", "left_semi")
+        self._wide = None
+        if wide_count:
+            in_wide = lookup_join(members, census.select("basket.*"), basket, "left_semi")
+            self._wide = materialize(in_wide.select(F.struct(*basket).alias("basket"), "item"))
+            members = lookup_join(members, census.select("basket.*"), basket, "left_anti")
+        gathered = members.groupBy(*basket).agg(F.sort_array(F.collect_list("item")).alias("items"))
+        self._narrow = materialize(gathered.where(F.size("items") > 1).select("items"))
 
     def frequent_pairs(self) -> DataFrame:
         """The frequent sets of two, with the baskets of each item alone as `count_1` and `count_2`."""
-        counts = (
-            spread(self._baskets.where(self._is_narrow).select("items"))
+        proposed = (
+            spread(self._narrow)
             .select("items", F.posexplode("items").alias("place", "a"))
             .select("a", F.explode(F.slice("items", F.col("place") + 2, F.size("items"))).alias("b"))
-            .groupBy("a", "b")
-            .agg(F.count("*").alias("basket_count"))
         )
-        wide = self._baskets.where(~self._is_narrow)
-        if not wide.isEmpty():
-            counts = self._add_wide_baskets(counts, wide)
-        pairs = counts.where(F.col("basket_count") >= self._needed)
-        return _rarer_first(pairs, self._frequent_items)
+        counts = _counted(proposed, ["a", "b"])
+        if self._wide is not None:
+            counts = self._add_wide_baskets(counts)
+        return _rarer_first(counts.where(F.col("basket_count") >= self._needed), self._frequent_items)
 
     def frequent_sets(self, max_size: int) -> Iterator[tuple[int, DataFrame]]:
-        """Each size from 2 to `max_size` with its frequent sets, ending early once a size has none."""
+        """Each size from 2 to `max_size` with its frequent sets, ending early once a size has no candidate."""
         sets = materialize(self.frequent_pairs().drop("count_1", "count_2"))
         yield 2, sets
         for size in range(3, max_size + 1):
             candidates = materialize(_extensions(sets.drop("basket_count"), size))
             if candidates.isEmpty():
                 return
-            sets = materialize(self._often(_occurrences(self._baskets, candidates), item_columns(size)))
+            found = _search_narrow(self._narrow, candidates)
+            if self._wide is not None:
+                found = found.unionByName(_search_wide(self._wide, candidates))
+            sets = materialize(_counted(found, item_columns(size), self._needed))
             yield size, sets
 
-    def _often(self, occurrences: DataFrame, columns: Sequence[str]) -> DataFrame:
-        counts = occurrences.groupBy(*columns).agg(F.count("*").alias("basket_count"))
-        return counts.where(F.col("basket_count") >= self._needed)
-
-    def _add_wide_baskets(self, narrow_counts: DataFrame, wide: DataFrame) -> DataFrame:
+    def _add_wide_baskets(self, narrow_counts: DataFrame) -> DataFrame:
         """Complete the counts of all pairs that wide baskets could make frequent.
 
         A pair is in no more wide baskets than its rarer item. If both items are frequent among the wide baskets
         alone, that rules nothing out, and the pair is counted there by a join. Any other pair must occur in
         narrow baskets too, and is looked for in wide ones only if the bound would carry it over the threshold.
         """
-        members = wide.select("basket", F.explode("items").alias("item"))
-        in_wide = materialize(members.groupBy("item").agg(F.count("*").alias("basket_count")))
-
-        bounded = _rarer_first(narrow_counts, in_wide)
+        in_wide = materialize(_counted(self._wide, ["item"]))
         within_reach = F.col("basket_count") + F.col("count_1") >= self._needed
-        hopeful = materialize(bounded.where(within_reach))
-        to_test = hopeful.where(F.col("count_1").between(1, self._needed - 1)).select("item_1", "item_2")
+        hopeful = materialize(_rarer_first(narrow_counts, in_wide).where(within_reach))
+        to_search = hopeful.where(F.col("count_1").between(1, self._needed - 1)).select("item_1", "item_2")
 
-        staples = lookup_join(members, in_wide.where(F.col("basket_count") >= self._needed), "item", "left_semi")
+        staples = lookup_join(self._wide, in_wide.where(F.col("basket_count") >= self._needed), "item", "left_semi")
         sides = (staples.withColumnRenamed("item", column) for column in item_columns(2))
         staple_pairs = fan_out_join(*sides, ["basket"]).where(F.col("item_1") < F.col("item_2")).drop("basket")
 
         return (
-            _occurrences(wide, to_test)
+            _search_wide(self._wide, to_search)
             .unionByName(staple_pairs)
             .withColumn("basket_count", F.lit(1))
             .unionByName(hopeful.drop("count_1", "count_2"))
@@ -117,6 +102,11 @@ class Baskets:
         )
 
 
+def _counted(rows: DataFrame, columns: Sequence[str], at_least: int = 1) -> DataFrame:
+    counts = rows.groupBy(*columns).agg(F.count("*").alias("basket_count"))
+    return counts.where(F.col("basket_count") >= at_least)
+
+
 def _rarer_first(pairs: DataFrame, item_counts: DataFrame) -> DataFrame:
     """Turn pairs (`a`, `b`) into `item_1`, `count_1`, `item_2` and `count_2`; an uncounted item has 0."""
     for end in ("a", "b"):
@@ -139,8 +129,17 @@ def _extensions(sets: DataFrame, size: int) -> DataFrame:
     return candidates.select(*columns)
 
 
-def _occurrences(baskets: DataFrame, candidates: DataFrame) -> DataFrame:
-    """One row per candidate and basket that holds it. A basket meets only candidates whose rarest item it has."""
-    holds_rest = reduce(and_, (F.array_contains("items", F.col(column)) for column in candidates.columns[1:]))
-    anchored = spread(baskets.select("items")).withColumn("item_1", F.explode("items"))
-    return lookup_join(anchored, candidates, "item_1").where(holds_rest).select(*candidates.columns)
+def _search_narrow(baskets: DataFrame, candidates: DataFrame) -> DataFrame:
+    """One row per candidate and array that holds it. An array meets only candidates whose rarest item it has."""
+    found = lookup_join(spread(baskets).withColumn("item_1", F.explode("items")), candidates, "item_1")
+    for column in candidates.columns[1:]:
+        found = found.where(F.array_contains("items", F.col(column)))
+    return found.select(*candidates.columns)
+
+
+def _search_wide(members: DataFrame, candidates: DataFrame) -> DataFrame:
+    """The same for baskets kept as rows (`basket`, `item`), with one join per item."""
+    found = lookup_join(spread(members).toDF("basket", "item_1"), candidates, "item_1")
+    for column in candidates.columns[1:]:
+        found = lookup_join(found, members.toDF("basket", column), ["basket", column], "left_semi")
+    return found.select(*candidates.columns)

@@ -32,7 +32,8 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), keys, how)
-    route = {"_route": F.hash(*keys)}
+    # Equal values of different types hash differently, so both sides are hashed in the same type.
+    route = {"_route": F.hash(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))}
     return rows.withColumns(route).join(lookup.withColumns(route), [*keys, "_route"], how).drop("_route")
 
 

@@ -25,8 +25,10 @@ def number_rows(rows: DataFrame, name: str, order_by: Sequence[str], after: int
         .sortWithinPartitions(*order_by)
         .withColumns({"_range": F.spark_partition_id(), name: F.monotonically_increasing_id()})
     )
-    ranges = sorted(placed.groupBy("_range").agg(F.min(name), F.count("*")).collect())
+    if placed.rdd.getNumPartitions() <= 1:
+        return placed.withColumn(name, F.col(name) + (after + 1)).drop("_range")
 
+    ranges = sorted(placed.groupBy("_range").agg(F.min(name), F.count("*")).collect())
     shifts = [0] * (ranges[-1][0] + 1 if ranges else 1)
     next_number = after + 1
     for index, first, size in ranges:

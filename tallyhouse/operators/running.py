@@ -1,8 +1,9 @@
-"""Running values within a key, computed in two levels so that no task sorts a whole key.
+"""Running values within a key, computed in two levels so that no task sorts a whole hot key.
 
-A plain window sends all rows of a key to one task. Here the caller cuts each key's order into slices, such as
-the hours of a time line. One window runs inside each slice, a second runs over one summary row per slice, and
-the two are combined. `slice_by` must never decrease along `order_by`, and neither it nor a key may be null.
+A plain window sends all rows of a key to one task. Here the caller cuts a key's order into slices, such as
+the hours of a time line. One window runs inside each slice, a second runs over one summary row per slice,
+and the two are combined. `slice_by` must never decrease along `order_by`; where it is null for all rows of a
+key, that key is left whole and costs no summaries. Keys may not be null.
 """
 
 from __future__ import annotations
@@ -12,6 +13,19 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+# A key with more rows than this is hot.
+ROWS_PER_TASK = 100_000
+# The most hot keys to list. If there are more, all keys are treated as hot.
+MAX_HOT_KEYS = 1_000
+
+
+def is_hot_key(rows: DataFrame, key: str) -> Column:
+    """A condition that holds for every key with too many rows for one task, to limit slicing to those."""
+    hot = rows.groupBy(key).count().where(F.col("count") > ROWS_PER_TASK).take(MAX_HOT_KEYS + 1)
+    if 0 < len(hot) <= MAX_HOT_KEYS:
+        return F.col(key).isin([row[key] for row in hot])
+    return F.lit(bool(hot))
+
 
 def _earlier(partition_by: Sequence[str], order_by: Column | str) -> WindowSpec:
     return Window.partitionBy(*partition_by).orderBy(order_by).rowsBetween(Window.unboundedPreceding, -1)
@@ -24,20 +38,22 @@ def with_sum_before(
     slice_keys = [*keys, "_slice"]
     sliced = rows.withColumn("_slice", slice_by)
     slices = (
-        sliced.groupBy(*slice_keys)
+        sliced.where(F.isnotnull("_slice"))
+        .groupBy(*slice_keys)
         .agg(F.sum(value).alias("_sum"))
         .select(
             *slice_keys,
             F.sum("_sum").over(_earlier(keys, "_slice")).alias("_carried"),
-            F.sum("_sum").over(Window.partitionBy(*keys)).alias("sum_all"),
+            F.sum("_sum").over(Window.partitionBy(*keys)).alias("_total"),
         )
     )
-    in_slice = F.sum(value).over(_earlier(slice_keys, order_by))
-    return (
-        sliced.join(slices, slice_keys)
-        .withColumn("sum_before", F.zeroifnull("_carried") + F.zeroifnull(in_slice))
-        .drop("_slice", "_carried")
-    )
+    in_slice = _earlier(slice_keys, order_by)
+    whole_slice = in_slice.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    sums = {
+        "sum_before": F.zeroifnull("_carried") + F.zeroifnull(F.sum(value).over(in_slice)),
+        "sum_all": F.coalesce("_total", F.sum(value).over(whole_slice)),
+    }
+    return sliced.join(slices, slice_keys, "left").withColumns(sums).drop("_slice", "_carried", "_total")
 
 
 def with_last_before(
@@ -46,20 +62,22 @@ def with_last_before(
     """Add `last_before`, the latest non-null `value` among the key's earlier rows."""
     slice_keys = [*keys, "_slice"]
     sliced = rows.withColumn("_slice", slice_by)
+    carried = F.last("_last", ignorenulls=True).over(_earlier(keys, "_slice"))
     slices = (
-        sliced.groupBy(*slice_keys)
+        sliced.where(F.isnotnull("_slice"))
+        .groupBy(*slice_keys)
         .agg(F.max_by(value, F.when(F.isnotnull(value), order_by)).alias("_last"))
-        .select(*slice_keys, F.last("_last", ignorenulls=True).over(_earlier(keys, "_slice")).alias("_carried"))
+        .select(*slice_keys, carried.alias("_carried"))
     )
     in_slice = F.last(value, ignorenulls=True).over(_earlier(slice_keys, order_by))
     return (
-        sliced.join(slices, slice_keys)
+        sliced.join(slices, slice_keys, "left")
         .withColumn("last_before", F.coalesce(in_slice, "_carried"))
         .drop("_slice", "_carried")
     )
 
 
-def with_sum_below(histogram: DataFrame, weight: Column | str, keys: Sequence[str], value: Column) -> DataFrame:
+def with_sum_below(histogram: DataFrame, weight: str, keys: Sequence[str], value: Column) -> DataFrame:
     """`with_sum_before` for a histogram: one row per key and distinct `value`, in whole numbers or cents.
 
     Slices follow the square root of the value, so both their number and the values in one grow only with the

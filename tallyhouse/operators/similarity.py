@@ -37,11 +37,11 @@ def similar_sets(rows: DataFrame, owner: str, item: str, threshold: float, min_s
     """
     members = materialize(rows.select(F.col(owner).alias("owner"), F.col(item).alias("item")).distinct())
     owners = materialize(_group_equal_sets(members, min_size))
-    distinct_sets = owners.where(F.col("owner") == F.col("set_id")).select("owner", "size")
+    distinct_sets = owners.where(F.col("owner") == F.col("set_id")).select("owner", "size", "parity")
     members = lookup_join(members, distinct_sets, "owner")
 
     candidates = materialize(_band_mates(members, *band_shape(distinct_sets.count(), threshold), threshold))
-    unequal = _confirmed(candidates, members.drop("size"), threshold)
+    unequal = _confirmed(candidates, members.select("owner", "item"), threshold)
     equal = (
         owners.where(F.col("owner") != F.col("set_id"))
         .select(F.col("set_id").alias("a"), F.col("set_id").alias("b"), F.col("size").alias("shared"))
@@ -66,34 +66,41 @@ def member_pairs(group_pairs: DataFrame, membership: DataFrame) -> DataFrame:
 
 
 def _group_equal_sets(members: DataFrame, min_size: int) -> DataFrame:
-    """Each owner's `size` and `set_id`, the lowest owner whose items have the same 128-bit fingerprint."""
+    """Each owner's `size`, `parity` and `set_id`, the lowest owner with the same 128-bit fingerprint.
+
+    Every item flips one of the 64 bits of `parity`, so two sets differ in at least as many items as bits.
+    """
+    parity = F.expr("bit_xor(shiftleft(1L, pmod(hash(item), 64)))").alias("parity")
     halves = {f"_fingerprint_{seed}": F.bit_xor(F.xxhash64(F.lit(seed), "item")) for seed in (1, 2)}
     identity = ["size", *halves]
     summaries = (
         members.groupBy("owner")
-        .agg(F.count("*").alias("size"), *(half.alias(name) for name, half in halves.items()))
+        .agg(F.count("*").alias("size"), parity, *(half.alias(name) for name, half in halves.items()))
         .where(F.col("size") >= min_size)
     )
     firsts = summaries.groupBy(*identity).agg(F.min("owner").alias("set_id"))
-    return lookup_join(summaries, firsts, identity).select("owner", "size", "set_id")
+    return lookup_join(summaries, firsts, identity).select("owner", "size", "parity", "set_id")
 
 
 def _band_mates(members: DataFrame, bands: int, hashes: int, threshold: float) -> DataFrame:
-    """The pairs of sets that agree in a whole band and are close enough in size to reach the threshold."""
+    """The pairs of sets that agree in a whole band and whose sizes and parities let them reach the threshold."""
     piece = F.pmod(F.xxhash64("item"), F.ceil(F.col("size") / ITEMS_PER_TASK))
     minima = [F.min(F.xxhash64(F.col("band") * hashes + place, "item")) for place in range(hashes)]
     buckets = materialize(
         spread(members, "owner", piece)
         .withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(bands - 1))))
-        .groupBy("owner", "size", "band")
+        .groupBy("owner", "size", "parity", "band")
         .agg(F.xxhash64(*minima).alias("bucket"))
-        .select("bucket", "owner", "size")
+        .select("bucket", "owner", "size", "parity")
     )
-    comparable = F.least("size_a", "size_b") >= F.greatest("size_a", "size_b") * Decimal(str(threshold))
+    both = F.col("size_a") + F.col("size_b")
+    differing = F.greatest(F.expr("bit_count(parity_a ^ parity_b)"), F.abs(F.col("size_a") - F.col("size_b")))
+    within_reach = both - differing >= (both + differing) * Decimal(str(threshold))
+    sides = (buckets.toDF("bucket", end, f"size_{end}", f"parity_{end}") for end in ("a", "b"))
     return (
-        fan_out_join(buckets.toDF("bucket", "a", "size_a"), buckets.toDF("bucket", "b", "size_b"), ["bucket"])
-        .where((F.col("a") < F.col("b")) & comparable)
-        .drop("bucket")
+        fan_out_join(*sides, ["bucket"])
+        .where((F.col("a") < F.col("b")) & within_reach)
+        .select("a", "b", "size_a", "size_b")
         .distinct()
     )
 

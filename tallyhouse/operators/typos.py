@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import fan_out_join, lookup_join
+from tallyhouse.sources.scratch import materialize
 
 # A longer text gets wider holes instead of more, which keeps the work linear in its length.
 MAX_HOLES = 64
@@ -28,11 +29,18 @@ def one_edit_pairs(texts: DataFrame, key: str, text: str, within: Sequence[str])
         .where(length > 0)
         .withColumn("_width", F.ceil(length / MAX_HOLES).cast("int"))
         .withColumn("_start", F.explode(F.sequence(F.lit(0), length - 1, width)))
-        .withColumn("_pattern", F.xxhash64(*within, length, start, before_hole, after_hole))
+        .select(
+            F.xxhash64(*within, length, start, before_hole, after_hole).alias("_pattern"),
+            key,
+            (length == F.length(text)).alias("_as_it_is"),
+        )
     )
-    as_they_are = patterns.where(length == F.length(text)).select("_pattern", F.col(key).alias("a"))
+    # Nearly all patterns belong to one text alone. Counting weeds them out more cheaply than joining would.
+    repeated = materialize(patterns.groupBy("_pattern").count().where(F.col("count") > 1))
+    shared = materialize(lookup_join(patterns, repeated, "_pattern", "left_semi"))
+    as_they_are = shared.where("_as_it_is").select("_pattern", F.col(key).alias("a"))
     candidates = (
-        fan_out_join(as_they_are, patterns.select("_pattern", F.col(key).alias("b")), ["_pattern"])
+        fan_out_join(as_they_are, shared.select("_pattern", F.col(key).alias("b")), ["_pattern"])
         .where(F.col("a") != F.col("b"))
         .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
         .distinct()

@@ -1,5 +1,7 @@
-"""Ready-made jobs. Each takes a session and a folder of `<table>.parquet` inputs, and returns a DataFrame.
+"""Ready-made jobs. Each takes a session and an input folder, and returns a DataFrame.
+
+The folder is a warehouse or holds plain `<table name>.parquet` data. A job that writes tables also takes
+`output`, the warehouse to write to, and leaves the input as it is unless the two are the same.
 
-A job that writes tables also takes `output`, the warehouse to write to; the input folder is never changed.
 Beside each module, a `_sql` module states the same results in DuckDB's SQL, and the tests compare the two.
 """

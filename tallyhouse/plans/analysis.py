@@ -12,62 +12,62 @@ from tallyhouse.schema import MODEL_TABLES, ORDER_DETAIL
 
 def profile_model_columns(spark: SparkSession, folder: str) -> DataFrame:
     """The range, distinct values and commonest value of every column of the six tables."""
-    return exploration.profile_columns(SalesModel.from_folder(spark, folder), MODEL_TABLES)
+    return exploration.profile_columns(SalesModel.open(spark, folder), MODEL_TABLES)
 
 
 def line_amount_statistics(spark: SparkSession, folder: str) -> DataFrame:
     """Mean, spread and exact quartiles of line amounts per category, and how price and quantity correlate."""
-    return exploration.amount_statistics(SalesModel.from_folder(spark, folder))
+    return exploration.amount_statistics(SalesModel.open(spark, folder))
 
 
 def sales_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """Yearly and all-time revenue and buyers of every city, country and region, with subtotals."""
-    return exploration.sales_rollup(SalesModel.from_folder(spark, folder))
+    return exploration.sales_rollup(SalesModel.open(spark, folder))
 
 
 def monthly_sales_trend(spark: SparkSession, folder: str) -> DataFrame:
     """The monthly revenue of each category, with growth on the month and on the year."""
-    return trends.monthly_trend(SalesModel.from_folder(spark, folder))
+    return trends.monthly_trend(SalesModel.open(spark, folder))
 
 
 def daily_sales_running_totals(spark: SparkSession, folder: str) -> DataFrame:
     """The daily revenue of each country, with moving averages and the year to date."""
-    return trends.daily_running_totals(SalesModel.from_folder(spark, folder))
+    return trends.daily_running_totals(SalesModel.open(spark, folder))
 
 
 def seasonal_index(spark: SparkSession, folder: str) -> DataFrame:
     """How far each calendar month runs above or below trend, per category."""
-    return trends.seasonal_index(SalesModel.from_folder(spark, folder))
+    return trends.seasonal_index(SalesModel.open(spark, folder))
 
 
 def peak_sales_weeks(spark: SparkSession, folder: str) -> DataFrame:
     """The three best weeks of each region and year."""
-    return trends.peak_weeks(SalesModel.from_folder(spark, folder))
+    return trends.peak_weeks(SalesModel.open(spark, folder))
 
 
 def unusual_sales_days(spark: SparkSession, folder: str) -> DataFrame:
     """The days on which a region sold far more or less than is usual for that weekday."""
-    return trends.unusual_days(SalesModel.from_folder(spark, folder))
+    return trends.unusual_days(SalesModel.open(spark, folder))
 
 
 def sales_level_shifts(spark: SparkSession, folder: str) -> DataFrame:
     """The dates from which a product's sales lastingly rose or fell, apart from seasons and rushes."""
-    return level_shifts.level_shifts(SalesModel.from_folder(spark, folder))
+    return level_shifts.level_shifts(SalesModel.open(spark, folder))
 
 
 def top_products_per_category(spark: SparkSession, folder: str) -> DataFrame:
     """The five best-selling products of each category in each year."""
-    return products.top_products_per_category(SalesModel.from_folder(spark, folder))
+    return products.top_products_per_category(SalesModel.open(spark, folder))
 
 
 def category_share_by_region(spark: SparkSession, folder: str) -> DataFrame:
     """The demand for each category in each region, against its share everywhere."""
-    return products.category_share_by_region(SalesModel.from_folder(spark, folder))
+    return products.category_share_by_region(SalesModel.open(spark, folder))
 
 
 def product_abc_classes(spark: SparkSession, folder: str) -> DataFrame:
     """The range sorted into the few products that make most revenue, the middle, the tail and the unsold."""
-    return products.abc_classes(SalesModel.from_folder(spark, folder))
+    return products.abc_classes(SalesModel.open(spark, folder))
 
 
 def product_repeat_rate(spark: SparkSession, folder: str) -> DataFrame:
@@ -87,29 +87,29 @@ def frequent_product_sets(spark: SparkSession, folder: str) -> DataFrame:
 
 def store_performance(spark: SparkSession, folder: str) -> DataFrame:
     """Stores compared by revenue, buyers, footfall and use of floor space."""
-    return stores.store_performance(SalesModel.from_folder(spark, folder))
+    return stores.store_performance(SalesModel.open(spark, folder))
 
 
 def customer_favourite_category(spark: SparkSession, folder: str) -> DataFrame:
     """Each customer's preferred category, and how strong the preference is."""
-    return customers.favourite_categories(SalesModel.from_folder(spark, folder))
+    return customers.favourite_categories(SalesModel.open(spark, folder))
 
 
 def rfm_segments(spark: SparkSession, folder: str) -> DataFrame:
     """Every customer scored from 1 to 5 on recency, frequency and spend."""
-    return customers.rfm_segments(SalesModel.from_folder(spark, folder))
+    return customers.rfm_segments(SalesModel.open(spark, folder))
 
 
 def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
     """How many of each month's new customers keep buying, and what they spend."""
-    return customers.cohort_retention(SalesModel.from_folder(spark, folder))
+    return customers.cohort_retention(SalesModel.open(spark, folder))
 
 
 def lapsed_customers(spark: SparkSession, folder: str) -> DataFrame:
     """A win-back list: regular customers who have now been away for longer than ever before."""
-    return pauses.lapsed_customers(SalesModel.from_folder(spark, folder))
+    return pauses.lapsed_customers(SalesModel.open(spark, folder))
 
 
 def demographic_target_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Which age and income groups favour which categories."""
-    return customers.target_groups(SalesModel.from_folder(spark, folder))
+    return customers.target_groups(SalesModel.open(spark, folder))

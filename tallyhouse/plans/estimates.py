@@ -20,13 +20,13 @@ DEMAND_CUTOFF = date(2024, 9, 30)
 def approx_distinct_buyers(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Store a sketch of buyers per category and month, and estimate months, years and all time from them."""
     warehouse = open_output(spark, output)
-    sketches.store_buyer_sketches(SalesModel.from_folder(spark, folder), warehouse)
+    sketches.store_buyer_sketches(SalesModel.open(spark, folder), warehouse)
     return sketches.estimate_buyers(warehouse.read(sketches.BUYER_SKETCHES_TABLE))
 
 
 def approx_amount_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Estimates of typical and high line amounts per country and year."""
-    return sketches.estimate_amount_quantiles(SalesModel.from_folder(spark, folder))
+    return sketches.estimate_amount_quantiles(SalesModel.open(spark, folder))
 
 
 def approx_best_sellers(spark: SparkSession, folder: str) -> DataFrame:
@@ -41,35 +41,35 @@ def approx_similar_customers(spark: SparkSession, folder: str) -> DataFrame:
 
 def stratified_order_sample(spark: SparkSession, folder: str, seed: int = 42) -> DataFrame:
     """A weighted sample of order lines that keeps small countries visible."""
-    return exploration.sample_by_country(SalesModel.from_folder(spark, folder), seed=seed)
+    return exploration.sample_by_country(SalesModel.open(spark, folder), seed=seed)
 
 
 def forecast_linear_trend(spark: SparkSession, folder: str) -> DataFrame:
     """A straight trend through each product's monthly units, projected one month on."""
-    return demand.product_trends(SalesModel.from_folder(spark, folder))
+    return demand.product_trends(SalesModel.open(spark, folder))
 
 
 def forecast_category_demand(spark: SparkSession, folder: str, cutoff: date = DEMAND_CUTOFF) -> DataFrame:
     """Each category's weekly units for the quarter from the cutoff, as forecast and as sold."""
-    return demand.forecast_categories(SalesModel.from_folder(spark, folder), cutoff)
+    return demand.forecast_categories(SalesModel.open(spark, folder), cutoff)
 
 
 def cluster_customers(spark: SparkSession, folder: str) -> DataFrame:
     """Six customer segments, learned from the mix of categories that each customer buys."""
-    return segments.cluster_customers(SalesModel.from_folder(spark, folder))
+    return segments.cluster_customers(SalesModel.open(spark, folder))
 
 
 def predict_customer_churn(spark: SparkSession, folder: str, cutoff: date = CUSTOMER_CUTOFF) -> DataFrame:
     """Each customer's chance of buying nothing in the half year from the cutoff, and what happened."""
-    model = SalesModel.from_folder(spark, folder)
+    model = SalesModel.open(spark, folder)
     return customer_outlook.predict_churn(model.lines, model.table(CUSTOMER_PROFILE), cutoff)
 
 
 def predict_customer_spend(spark: SparkSession, folder: str, cutoff: date = CUSTOMER_CUTOFF) -> DataFrame:
     """Each customer's revenue in the half year from the cutoff, as predicted and as spent."""
-    return customer_outlook.predict_spend(SalesModel.from_folder(spark, folder).priced_lines(), cutoff)
+    return customer_outlook.predict_spend(SalesModel.open(spark, folder).priced_lines(), cutoff)
 
 
 def recommend_products(spark: SparkSession, folder: str, cutoff: date = CUSTOMER_CUTOFF) -> DataFrame:
     """Ten products for each customer that they had not bought by the cutoff."""
-    return recommendations.recommend_products(SalesModel.from_folder(spark, folder), cutoff)
+    return recommendations.recommend_products(SalesModel.open(spark, folder), cutoff)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.loading.export import REJECTS_TABLE, Export, good_items, parse_items
+from tallyhouse.loading.export import ITEMS_TABLE, REJECTS_TABLE, Export, good_items, parse_items
 from tallyhouse.loading.load import load_tables, quarantine
 from tallyhouse.model import SalesModel
 from tallyhouse.plans.workspace import archived_records, open_output, read_table, working_copy
@@ -22,13 +22,14 @@ def quarantine_export_items(spark: SparkSession, folder: str, output: str | None
     """Write the export's readable and unreadable purchases to a table each; returns the unreadable ones."""
     warehouse = open_output(spark, output)
     with warehouse.commit() as draft:
+        draft.drop(ITEMS_TABLE, REJECTS_TABLE)
         quarantine(draft, Export(archived_records(spark, folder)))
     return warehouse.read(REJECTS_TABLE)
 
 
 def unknown_export_names(spark: SparkSession, folder: str) -> DataFrame:
     """The export's names that the stored model cannot resolve."""
-    return exports.unknown_names(archived_records(spark, folder), SalesModel.from_folder(spark, folder))
+    return exports.unknown_names(archived_records(spark, folder), SalesModel.open(spark, folder))
 
 
 def export_attribute_conflicts(spark: SparkSession, folder: str) -> DataFrame:
@@ -50,22 +51,22 @@ def fill_missing_prices(spark: SparkSession, folder: str) -> DataFrame:
 
 def check_foreign_keys(spark: SparkSession, folder: str) -> DataFrame:
     """The references in the model and the feeds that find no parent."""
-    return constraints.missing_parents(SalesModel.from_folder(spark, folder), MODEL_TABLES + FEED_TABLES)
+    return constraints.missing_parents(SalesModel.open(spark, folder), MODEL_TABLES + FEED_TABLES)
 
 
 def check_primary_keys(spark: SparkSession, folder: str) -> DataFrame:
     """The repeated keys in the model and the feeds, telling mere repeats from conflicts."""
-    return constraints.repeated_keys(SalesModel.from_folder(spark, folder), MODEL_TABLES + FEED_TABLES)
+    return constraints.repeated_keys(SalesModel.open(spark, folder), MODEL_TABLES + FEED_TABLES)
 
 
 def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
     """The nulls and empty texts in every column of the model and the feeds."""
-    return constraints.missing_values(SalesModel.from_folder(spark, folder), MODEL_TABLES + FEED_TABLES)
+    return constraints.missing_values(SalesModel.open(spark, folder), MODEL_TABLES + FEED_TABLES)
 
 
 def duplicate_order_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Order lines that may have been loaded twice, and the revenue at stake."""
-    return order_lines.duplicate_lines(SalesModel.from_folder(spark, folder))
+    return order_lines.duplicate_lines(SalesModel.open(spark, folder))
 
 
 def quantity_outliers(spark: SparkSession, folder: str) -> DataFrame:

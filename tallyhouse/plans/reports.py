@@ -10,56 +10,56 @@ from tallyhouse.model import SalesModel
 
 def customer_order_lines(spark: SparkSession, folder: str, name: str | None = None) -> DataFrame:
     """Every purchase of one named customer, with its price and amount."""
-    model = SalesModel.from_folder(spark, folder)
+    model = SalesModel.open(spark, folder)
     return reports.customer_order_lines(model, reports.first_customer_name(model) if name is None else name)
 
 
 def customer_total(spark: SparkSession, folder: str, name: str | None = None) -> DataFrame:
     """The revenue of one named customer."""
-    model = SalesModel.from_folder(spark, folder)
+    model = SalesModel.open(spark, folder)
     return reports.customer_total(model, reports.first_customer_name(model) if name is None else name)
 
 
 def sales_by_customer(spark: SparkSession, folder: str) -> DataFrame:
     """The revenue of every customer, highest first."""
-    return reports.sales_by_customer(SalesModel.from_folder(spark, folder))
+    return reports.sales_by_customer(SalesModel.open(spark, folder))
 
 
 def sales_by_region(spark: SparkSession, folder: str) -> DataFrame:
     """The revenue of every region, highest first."""
-    return reports.sales_by_region(SalesModel.from_folder(spark, folder))
+    return reports.sales_by_region(SalesModel.open(spark, folder))
 
 
 def sales_by_country(spark: SparkSession, folder: str) -> DataFrame:
     """The revenue of every country in whole units, highest first."""
-    return reports.sales_by_country(SalesModel.from_folder(spark, folder))
+    return reports.sales_by_country(SalesModel.open(spark, folder))
 
 
 def country_rank_in_region(spark: SparkSession, folder: str) -> DataFrame:
     """The countries of each region, ranked by revenue."""
-    return reports.country_rank_in_region(SalesModel.from_folder(spark, folder))
+    return reports.country_rank_in_region(SalesModel.open(spark, folder))
 
 
 def top_country_per_region(spark: SparkSession, folder: str) -> DataFrame:
     """The best-selling country of each region, with all ties."""
-    return reports.top_country_per_region(SalesModel.from_folder(spark, folder))
+    return reports.top_country_per_region(SalesModel.open(spark, folder))
 
 
 def quarterly_customer_sales(spark: SparkSession, folder: str) -> DataFrame:
     """The revenue of each customer in each calendar quarter."""
-    return reports.quarterly_customer_sales(SalesModel.from_folder(spark, folder))
+    return reports.quarterly_customer_sales(SalesModel.open(spark, folder))
 
 
 def top_customers_per_quarter(spark: SparkSession, folder: str) -> DataFrame:
     """The five best customers of each quarter, with all ties."""
-    return reports.top_customers_per_quarter(SalesModel.from_folder(spark, folder))
+    return reports.top_customers_per_quarter(SalesModel.open(spark, folder))
 
 
 def monthly_sales_rank(spark: SparkSession, folder: str) -> DataFrame:
     """The twelve calendar months ranked by revenue, all years pooled."""
-    return reports.monthly_sales_rank(SalesModel.from_folder(spark, folder))
+    return reports.monthly_sales_rank(SalesModel.open(spark, folder))
 
 
 def longest_order_gap(spark: SparkSession, folder: str) -> DataFrame:
     """Each customer's longest pause between purchases, with the two dates around it."""
-    return reports.longest_order_gap(SalesModel.from_folder(spark, folder))
+    return reports.longest_order_gap(SalesModel.open(spark, folder))

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.calendar import clock_seconds
 from tallyhouse.functions.money import as_double
-from tallyhouse.model import SalesModel
 from tallyhouse.plans.workspace import open_output, read_table, working_copy
 from tallyhouse.schema import (
     COUNTRY,

@@ -15,17 +15,7 @@ from tallyhouse.loading.lookups import name_lookup, name_lookups
 from tallyhouse.model import SalesModel
 from tallyhouse.operators.frames import run_together
 from tallyhouse.plans.workspace import open_output, read_table, working_copy
-from tallyhouse.schema import (
-    CATEGORY,
-    COUNTRY,
-    CUSTOMER,
-    CUSTOMER_FEED,
-    MODEL_TABLES,
-    ORDER_DETAIL,
-    ORDER_FEED,
-    PRODUCT,
-    REGION,
-)
+from tallyhouse.schema import CATEGORY, COUNTRY, CUSTOMER, CUSTOMER_FEED, ORDER_DETAIL, ORDER_FEED, PRODUCT, REGION
 from tallyhouse.sql import run_statement
 
 YEARLY_CATEGORY_SALES = """
@@ -44,11 +34,11 @@ YEARLY_CATEGORY_SALES = """
 
 def create_table(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Create the six tables, fill them and ask for them again, which changes nothing; returns their columns."""
-    model, warehouse = SalesModel.from_folder(spark, folder), open_output(spark, output)
+    model, warehouse = SalesModel.open(spark, folder), open_output(spark, output)
     with warehouse.commit() as draft:
-        create_model(draft)
+        created = create_model(draft)
     with warehouse.commit() as draft:
-        run_together(spark, *(partial(draft.append, table.name, model.table(table)) for table in MODEL_TABLES))
+        run_together(spark, *(partial(draft.append, table.name, model.table(table)) for table in created))
     with warehouse.commit() as draft:
         create_model(draft)
     return describe_model(warehouse.snapshot())
@@ -72,7 +62,7 @@ def append_table(spark: SparkSession, folder: str, output: str | None = None) ->
 def scan_table(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Publish priced order lines in folders by year and quarter, and read five of their columns back."""
     warehouse = open_output(spark, output)
-    order_lines.publish_priced_lines(SalesModel.from_folder(spark, folder), warehouse)
+    order_lines.publish_priced_lines(SalesModel.open(spark, folder), warehouse)
     columns = ["order_id", "customer_id", "order_year", "order_quarter", "amount"]
     return order_lines.read_priced_lines(warehouse, columns).withColumn("amount", as_double("amount"))
 
@@ -83,7 +73,7 @@ def run_sql(
     """Run the caller's SQL over the six tables; by default, yearly sales per category without returns."""
     if statement is None:
         statement, parameters = YEARLY_CATEGORY_SALES, parameters or {"min_quantity": 1}
-    return run_statement(SalesModel.from_folder(spark, folder), statement, parameters or {})
+    return run_statement(SalesModel.open(spark, folder), statement, parameters or {})
 
 
 def lookup_customer(spark: SparkSession, folder: str) -> DataFrame:
@@ -98,7 +88,7 @@ def lookup_product(spark: SparkSession, folder: str) -> DataFrame:
 
 def lookup_region_country_category(spark: SparkSession, folder: str) -> DataFrame:
     """The id to which each region, country and category name resolves."""
-    return name_lookups(SalesModel.from_folder(spark, folder), REGION, COUNTRY, CATEGORY)
+    return name_lookups(SalesModel.open(spark, folder), REGION, COUNTRY, CATEGORY)
 
 
 def upsert_order_feed(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -118,12 +108,12 @@ def refresh_quarterly_sales(spark: SparkSession, folder: str, output: str | None
 
 def customer_address_history(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Store each customer's addresses as dated versions, from the stored row and the customer feed."""
-    model, warehouse = SalesModel.from_folder(spark, folder), open_output(spark, output)
+    model, warehouse = SalesModel.open(spark, folder), open_output(spark, output)
     history.store_address_history(model, model.table(CUSTOMER_FEED), warehouse)
     return warehouse.read(history.HISTORY_TABLE)
 
 
 def sales_by_country_as_of(spark: SparkSession, folder: str) -> DataFrame:
     """The feed's monthly revenue by the country in which each customer lived at the moment of the sale."""
-    model = SalesModel.from_folder(spark, folder)
+    model = SalesModel.open(spark, folder)
     return history.monthly_sales_by_home_country(model, model.table(ORDER_FEED), model.table(CUSTOMER_FEED))

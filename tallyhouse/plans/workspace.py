@@ -6,7 +6,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.model import SalesModel, table_path
+from tallyhouse.model import SalesModel
 from tallyhouse.schema import EXPORT_LINES, Table
 from tallyhouse.sources.export_files import records_from_lines, write_export_files
 from tallyhouse.sources.scratch import scratch_path, shared_folder
@@ -15,7 +15,7 @@ from tallyhouse.sources.warehouse import Warehouse
 
 def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     """One input table."""
-    return SalesModel.from_folder(spark, folder).table(table)
+    return SalesModel.open(spark, folder).table(table)
 
 
 def open_output(spark: SparkSession, output: str | None) -> Warehouse:
@@ -25,11 +25,11 @@ def open_output(spark: SparkSession, output: str | None) -> Warehouse:
 
 def working_copy(spark: SparkSession, folder: str, output: str | None, *tables: Table) -> Warehouse:
     """The output warehouse, with a copy of each of these input tables that it does not hold yet."""
-    warehouse = open_output(spark, output)
+    source, warehouse = SalesModel.open(spark, folder), open_output(spark, output)
     with warehouse.commit() as draft:
         for table in tables:
             if table.name not in draft.tables:
-                draft.clone(table.name, table.schema, table_path(folder, table))
+                draft.clone(table.name, source.table(table))
     return warehouse
 
 

@@ -1,23 +1,38 @@
-"""Primary keys, foreign keys and required values. Parquet enforces none of them, so jobs check them."""
+"""Primary keys, foreign keys and required values. Parquet enforces none of them, so jobs check them.
+
+Keys are compared as bitmaps of 64 neighbouring values. Loads hand out consecutive keys, so this shuffles a
+sixty-fourth of what grouping by the key would, and scattered keys cost no more than that grouping.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tallyhouse.model import SalesModel
 from tallyhouse.operators.frames import union_all
 from tallyhouse.operators.joins import lookup_join
-from tallyhouse.schema import ID, TEXT, Table
+from tallyhouse.schema import TEXT, Table
 from tallyhouse.sources.scratch import materialize
 
+# The ways in which a row can name a key.
+_STORED, _ADDED, _INCOMPLETE, _REFERRED = range(4)
+
 
 class ConstraintViolation(ValueError):
     """Rows that were about to be committed break a constraint of the model."""
 
 
+def _block_of(key: str) -> Column:
+    return F.shiftright(key, 6)
+
+
+def _bit_of(key: str) -> Column:
+    return F.expr(f"shiftleft(1L, CAST({key} & 63 AS INT))")
+
+
 def missing_parents(model: SalesModel, tables: Sequence[Table]) -> DataFrame:
     """Every reference that finds no parent, with the number of rows that hold it. Nulls refer to nothing."""
     return union_all(
@@ -40,24 +55,33 @@ def missing_parents(model: SalesModel, tables: Sequence[Table]) -> DataFrame:
 def repeated_keys(model: SalesModel, tables: Sequence[Table]) -> DataFrame:
     """Every key that several rows hold. `distinct_rows` is 1 for a mere repeat and more for a conflict.
 
-    Only the keys are shuffled to find the repeats; whole rows are compared for those few keys alone.
+    Key bitmaps show which blocks hold a repeat; whole rows are compared in those blocks alone.
     """
-
-    def label(table: Table) -> list[Column]:
-        return [F.lit(table.name).alias("table_name"), F.col(table.key).alias("key_value")]
-
-    key_counts = (model.table(table).groupBy(table.key).count().select(*label(table), "count") for table in tables)
-    repeated = materialize(union_all(key_counts).where(F.isnotnull("key_value") & (F.col("count") > 1)))
-
-    def versions(table: Table) -> DataFrame:
-        keys = repeated.where(F.col("table_name") == table.name).select(F.col("key_value").alias(table.key))
-        rows = lookup_join(model.table(table), keys, table.key, "left_semi")
-        return rows.groupBy(*table.columns).count().select(*label(table), "count")
+    keys = union_all(
+        model.table(table).select(F.lit(no).alias("table_no"), F.col(table.key).alias("key"))
+        for no, table in enumerate(tables)
+    )
+    suspects = materialize(
+        keys.groupBy("table_no", _block_of("key").alias("block"))
+        .agg((F.count("key") > F.bit_count(F.bit_or(_bit_of("key")))).alias("has_repeat"))
+        .where("has_repeat")
+    )
+    affected = {row.table_no for row in suspects.select("table_no").distinct().collect()}
+
+    def versions(no: int, table: Table) -> DataFrame:
+        rows = model.table(table).withColumn("block", _block_of(table.key))
+        return (
+            lookup_join(rows, suspects.where(F.col("table_no") == no).select("block"), "block", "left_semi")
+            .groupBy(*table.columns)
+            .count()
+            .select(F.lit(table.name).alias("table_name"), F.col(table.key).alias("key_value"), "count")
+        )
 
     return (
-        union_all(versions(table) for table in tables)
+        union_all(versions(no, tables[no]) for no in sorted(affected) or [0])
         .groupBy("table_name", "key_value")
         .agg(F.sum("count").alias("row_count"), F.count("*").alias("distinct_rows"))
+        .where(F.col("row_count") > 1)
     )
 
 
@@ -65,17 +89,14 @@ def missing_values(model: SalesModel, tables: Sequence[Table]) -> DataFrame:
     """The nulls and empty texts in every column, from one scan of each table."""
 
     def counts(table: Table) -> DataFrame:
-        columns = [
-            F.struct(
-                F.lit(table.name).alias("table_name"),
-                F.lit(field.name).alias("column_name"),
-                F.count("*").alias("row_count"),
-                F.count_if(F.isnull(field.name)).alias("null_count"),
-                F.count_if(F.col(field.name) == "" if field.dataType == TEXT else F.lit(False)).alias("empty_count"),
-            )
+        columns = (
+            f"""named_struct(
+                'table_name', '{table.name}', 'column_name', '{field.name}', 'row_count', count(*),
+                'null_count', count(*) - count({field.name}),
+                'empty_count', count_if({f"{field.name} = ''" if field.dataType == TEXT else "false"}))"""
             for field in table.schema
-        ]
-        return model.table(table).agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
+        )
+        return model.table(table).selectExpr(f"inline(array({', '.join(columns)}))")
 
     return union_all(counts(table) for table in tables)
 
@@ -83,34 +104,37 @@ def missing_values(model: SalesModel, tables: Sequence[Table]) -> DataFrame:
 def require_sound(added: Mapping[Table, DataFrame], stored: Mapping[Table, DataFrame] | None = None) -> None:
     """Raise `ConstraintViolation` if added rows hold a null, repeat a key or refer to a missing parent.
 
-    `stored` rows are not judged, but their keys count as taken and as parents. Every row makes one claim on
-    its own key and one on each parent's, so all constraints cost one scan per table and a single shuffle, in
-    which the claims on a hot parent are already summed.
+    `stored` rows are not judged, but their keys count as taken and as parents. Every row marks its own key and
+    those of its parents in bitmaps, so all constraints together cost one scan per table and one small shuffle.
     """
     stored = stored or {}
     tables = list(dict.fromkeys([*added, *stored, *(parent for table in added for parent in table.parents)]))
-    counters = ("held", "added", "referred", "incomplete")
 
-    def claim(table: Table, **counts: Column | int) -> Column:
-        return F.struct(
-            F.lit(tables.index(table)).alias("table_no"),
-            F.col(table.key).cast(ID).alias("key"),
-            *(F.lit(counts.get(counter, 0)).cast("int").alias(counter) for counter in counters),
-        )
+    def marks(rows: DataFrame, roles: Mapping[Table, object]) -> DataFrame:
+        values = ", ".join(f"{tables.index(table)}, {table.key}, {role}" for table, role in roles.items())
+        return rows.selectExpr(f"stack({len(roles)}, {values}) AS (table_no, key, role)")
 
-    def claims_of_added(table: Table) -> Column:
-        has_null = F.greatest(*(F.isnull(column) for column in table.columns))
-        own = claim(table, held=1, added=1, incomplete=has_null)
-        return F.inline(F.array(own, *(claim(parent, referred=1) for parent in table.parents)))
+    def roles_when_added(table: Table) -> dict[Table, object]:
+        has_null = " OR ".join(f"{column} IS NULL" for column in table.columns)
+        return {table: f"if({has_null}, {_INCOMPLETE}, {_ADDED})", **dict.fromkeys(table.parents, _REFERRED)}
 
-    claims = [rows.select(claims_of_added(table)) for table, rows in added.items()]
-    claims += [rows.select(F.inline(F.array(claim(table, held=1)))) for table, rows in stored.items()]
+    marked = union_all(
+        [marks(rows, roles_when_added(table)) for table, rows in added.items()]
+        + [marks(rows, {table: _STORED}) for table, rows in stored.items()]
+    )
+    role, bit = F.col("role"), _bit_of("key")
+    new, old, referred = (F.bit_or(F.when(role == one, bit).otherwise(0)) for one in (_ADDED, _STORED, _REFERRED))
     fault = (
-        F.when(F.sum("incomplete") > 0, "has a missing value")
-        .when((F.sum("added") > 0) & (F.sum("held") > 1), "is repeated")
-        .when((F.sum("referred") > 0) & (F.sum("held") == 0) & F.isnotnull("key"), "is referred to but absent")
+        F.when(F.bool_or(role == _INCOMPLETE), "has a missing value")
+        .when(F.count_if(role == _ADDED) > F.bit_count(new.bitwiseAND(F.bitwise_not(old))), "is repeated")
+        .when(referred.bitwiseAND(F.bitwise_not(new.bitwiseOR(old))) != 0, "is referred to but absent")
     )
-    faults = union_all(claims).groupBy("table_no", "key").agg(fault.alias("fault")).where(F.isnotnull("fault"))
-    if examples := faults.orderBy("table_no", "key").take(5):
-        described = (f"{tables[no].name}: {tables[no].key} {key} {problem}" for no, key, problem in examples)
-        raise ConstraintViolation("; ".join(described))
+
+    def first_fault(rows: DataFrame, unit: Column) -> Row | None:
+        faults = rows.groupBy("table_no", unit.alias("unit")).agg(fault.alias("fault")).dropna(subset="fault")
+        return faults.orderBy("table_no", "unit").first()
+
+    if block := first_fault(marked, _block_of("key")):
+        in_block = (F.col("table_no") == block.table_no) & _block_of("key").eqNullSafe(block.unit)
+        key, table = first_fault(marked.where(in_block), F.col("key")), tables[block.table_no]
+        raise ConstraintViolation(f"{table.name}: {table.key} {key.unit} {key.fault}")

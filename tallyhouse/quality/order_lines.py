@@ -20,9 +20,9 @@ def duplicate_lines(model: SalesModel) -> DataFrame:
         .agg(F.count("*").alias("line_count"), F.min("order_id").alias("first_order_id"))
         .where(F.col("line_count") > 1)
     )
-    surplus_units = (F.col("line_count") - 1) * F.col("quantity_ordered")
+    surplus = (F.col("line_count") - 1) * F.col("amount")
     return model.with_amount(repeated, how="left").select(
-        *content, "line_count", "first_order_id", as_double(surplus_units * F.col("unit_price")).alias("surplus_revenue")
+        *content, "line_count", "first_order_id", as_double(surplus).alias("surplus_revenue")
     )
 
 

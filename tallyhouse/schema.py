@@ -145,3 +145,8 @@ CUSTOMER_PROFILE = Table(
     key="customer_id",
     parents=(CUSTOMER,),
 )
+
+TABLES = {
+    table.name: table
+    for table in (*MODEL_TABLES, *FEED_TABLES, EXPORT_LINES, STORE, DOOR_COUNTS, CUSTOMER_PROFILE)
+}

@@ -22,6 +22,12 @@ RECOMMENDED_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # The streams emit updates, so an extra batch after each move of the watermark would have nothing to say.
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+    # A load or a micro-batch has more stages than the default cache of generated code holds, and a class
+    # loader per stream would have each restart compile them all again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every expression costs more than planning most of these jobs.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -68,6 +68,17 @@ class Warehouse:
         yield draft
         self._publish(base, {"tables": draft.tables, "notes": draft.notes})
 
+    def unused_files(self) -> DataFrame:
+        """The data files that no current table uses, with their size and age, for a retention job to remove.
+
+        Recent ones may belong to a commit in the making, or to a snapshot that is still being read.
+        """
+        snapshot = self.snapshot()
+        used = [(path_from_uri(uri),) for name in snapshot.tables for uri in snapshot.read(name).inputFiles()]
+        listing = self.spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter="*.parquet")
+        files = listing.load(self.root).where(F.col("path").contains("/write=")).drop("content")
+        return files.join(self.spark.createDataFrame(used, "path string"), "path", "left_anti")
+
     def _latest_manifest(self) -> dict[str, Any]:
         path = self._files.last_match(f"{self.root}/_manifests/*.json")
         return json.loads(self._files.read_text(path)) if path else {"version": 0, "tables": {}, "notes": {}}
@@ -144,14 +155,19 @@ class Draft(Snapshot):
         for name in names:
             self.tables.pop(name, None)
 
-    def clone(self, name: str, schema: StructType, path: str) -> None:
-        """Start a table as a copy of the Parquet data at `path` that shares its files instead of rewriting them.
+    def clone(self, name: str, scan: DataFrame) -> None:
+        """Start a table as a copy of an unfiltered Parquet scan, sharing its files instead of rewriting them.
 
-        Later commits never touch those files, and whoever owns them must leave them in place.
+        Later commits never touch those files, and their owner must leave them in place. Data that keeps a
+        column in its folder names cannot be shared and is written out.
         """
-        self.drop(name)
-        self.create(name, schema)
-        self._list(name, self._files_of(self.spark.read.schema(schema).parquet(path)))
+        files = self._files_of(scan)
+        if any(f"/{column}=" in file for file in files for column in scan.columns):
+            self.replace(name, scan)
+        else:
+            self.drop(name)
+            self.create(name, scan.schema)
+            self._list(name, files)
 
     def append(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Add rows to a table, creating it if need be, and return them as written."""
@@ -195,8 +211,8 @@ class Draft(Snapshot):
         files = self._files_of(self.read(name))
         if len(files) < 2:
             return
-        sizes = self.spark.read.format("binaryFile").load(self._absolute(files))
-        small = {self._relative(row[0]) for row in sizes.where(F.col("length") < below_bytes).select("_metadata.file_path").collect()}
+        listing = self.spark.read.format("binaryFile").load(self._absolute(files)).where(F.col("length") < below_bytes)
+        small = {self._relative(row[0]) for row in listing.select("_metadata.file_path").collect()}
         if len(small) > 1:
             self._list(name, [file for file in files if file not in small])
             self.append(name, self._scan(name, sorted(small)).hint("rebalance"))

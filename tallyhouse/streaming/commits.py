@@ -8,10 +8,11 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from tallyhouse.operators.frames import span_of
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.sources.scratch import materialize, scratch_scope
 from tallyhouse.sources.warehouse import Draft, Warehouse
@@ -58,13 +59,6 @@ def drain(job: DataStreamWriter) -> None:
     job.trigger(availableNow=True).start().awaitTermination()
 
 
-def span_of(rows: DataFrame, column: str) -> tuple[Column, Column]:
-    """A column's lowest and highest value as literals, which a scan can use to skip row groups."""
-    extremes = rows.agg(F.min(column).cast("string"), F.max(column).cast("string")).first()
-    lowest, highest = (F.lit(text).cast(rows.schema[column].dataType) for text in extremes)
-    return lowest, highest
-
-
 def append_unseen(
     draft: Draft, table: str, rows: DataFrame, keys: Sequence[str], time: str, partition_by: Sequence[str] = ()
 ) -> DataFrame:

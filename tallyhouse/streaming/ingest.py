@@ -78,11 +78,11 @@ def upsert_customers(changes: DataFrame, warehouse: Warehouse) -> DataStreamWrit
     A change is applied only if it is newer than the one already applied, so arrival order does not matter.
     """
 
-    def upsert(valid: DataFrame, draft: Draft) -> None:
+    def upsert(valid: DataFrame, mentioned: DataFrame, draft: Draft) -> None:
         newest = latest_per_key(valid, ["customer_id"], _CHANGE_ORDER)
         draft.create(APPLIED_CHANGES_TABLE, newest.select("customer_id", *_CHANGE_ORDER).schema)
-        applied = lookup_join(draft.read(APPLIED_CHANGES_TABLE), valid.select("customer_id"), "customer_id", "left_semi")
-        applied = applied.select("customer_id", F.struct(*_CHANGE_ORDER).alias("applied"))
+        applied = draft.read(APPLIED_CHANGES_TABLE).select("customer_id", F.struct(*_CHANGE_ORDER).alias("applied"))
+        applied = lookup_join(applied, mentioned, "customer_id", "left_semi")
         is_newer = F.isnull("applied") | (F.struct(*_CHANGE_ORDER) > F.col("applied"))
         newer = materialize(newest.join(applied, "customer_id", "left").where(is_newer))
         run_together(
@@ -95,7 +95,7 @@ def upsert_customers(changes: DataFrame, warehouse: Warehouse) -> DataStreamWrit
         valid, refused = feeds.split_customer_changes(batch, draft.read(COUNTRY.name))
         run_together(
             draft.spark,
-            lambda: upsert(valid, draft),
+            lambda: upsert(valid, batch.select("customer_id").distinct(), draft),
             lambda: append_unseen(draft, feeds.CUSTOMER_REJECTS_TABLE, refused, ["change_id"], "change_id"),
         )
 

@@ -86,7 +86,8 @@ def top_customers(messages: DataFrame, warehouse: Warehouse, places: int = 5) ->
     def follow_messages(batch: DataFrame, draft: Draft) -> None:
         incoming = standing_lines(batch, SalesModel.from_warehouse(draft))
         draft.create(STANDING_LINES_TABLE, incoming.schema)
-        earlier = lookup_join(draft.read(STANDING_LINES_TABLE), batch.select("order_id"), "order_id", "left_semi")
+        mentioned = batch.select("order_id").distinct()
+        earlier = lookup_join(draft.read(STANDING_LINES_TABLE), mentioned, "order_id", "left_semi")
         current = materialize(latest_per_key(earlier.unionByName(incoming), ["order_id"], ["sent_at", "feed_id"]))
         run_together(
             draft.spark,

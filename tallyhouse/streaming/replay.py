@@ -14,7 +14,7 @@ from tallyhouse.sources.filesystem import FileSystem
 from tallyhouse.sources.scratch import scratch_path
 from tallyhouse.streaming.commits import drain
 
-DELIVERIES = 3
+DELIVERIES = 2
 
 
 def watch_folder(spark: SparkSession, folder: str, schema: StructType, max_bytes: int | None = None) -> DataFrame:

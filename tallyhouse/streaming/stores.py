@@ -9,9 +9,10 @@ from pyspark.sql.streaming import DataStreamWriter
 from tallyhouse.functions.calendar import clock_slot, hour_start
 from tallyhouse.functions.money import share
 from tallyhouse.loading import feeds
+from tallyhouse.operators.frames import span_of
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.sources.warehouse import Draft, Warehouse
-from tallyhouse.streaming.commits import add_to_totals, append_unseen, commit_each_batch, span_of
+from tallyhouse.streaming.commits import add_to_totals, append_unseen, commit_each_batch
 from tallyhouse.streaming.live_reports import timely_sales
 
 VISITS_TABLE = "live_store_visits"
@@ -106,4 +107,5 @@ def store_traffic(messages: DataFrame, readings: DataFrame, warehouse: Warehouse
 
 def conversion(traffic: DataFrame) -> DataFrame:
     """The traffic table with buyers per visitor, which is null for an hour in which nobody was counted."""
-    return traffic.select("store_id", "hour_start", "buyers", "footfall", share("buyers", "footfall").alias("conversion"))
+    rate = share("buyers", "footfall").alias("conversion")
+    return traffic.select("store_id", "hour_start", "buyers", "footfall", rate)

@@ -15,17 +15,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tallyhouse import schema
 from tallyhouse.model import SalesModel
+from tallyhouse.schema import TABLES
 
-ALL_TABLES = (
-    *schema.MODEL_TABLES,
-    *schema.FEED_TABLES,
-    schema.EXPORT_LINES,
-    schema.STORE,
-    schema.DOOR_COUNTS,
-    schema.CUSTOMER_PROFILE,
-)
+# Makes small inputs run the way large ones do: nothing is broadcast, and shuffles keep all their partitions.
+LIKE_A_CLUSTER = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.shuffle.partitions": "3",
+}
 
 _SPARK_TYPE_NAMES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
 
@@ -49,7 +47,7 @@ def frame(spark: SparkSession, columns: StructType | str, rows: Sequence[tuple])
 def write_tables(folder: Path, **rows: Sequence[tuple]) -> str:
     """Write an input folder with these rows, by table name; the other tables are empty."""
     folder.mkdir(parents=True, exist_ok=True)
-    for table in ALL_TABLES:
+    for table in TABLES.values():
         pq.write_table(_arrow(table.schema, rows.pop(table.name, [])), folder / f"{table.name}.parquet")
     assert not rows, f"unknown tables {list(rows)}"
     return str(folder)
@@ -93,7 +91,7 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
 def query_duckdb(folder: str, statement: str) -> list[tuple]:
     """The rows of a DuckDB statement over an input folder."""
     with duckdb.connect() as connection:
-        for table in ALL_TABLES:
+        for table in TABLES.values():
             connection.execute(f"CREATE VIEW {table.name} AS SELECT * FROM '{folder}/{table.name}.parquet'")
         return connection.sql(statement).fetchall()
 
@@ -115,3 +113,9 @@ def _agree(found: object, wanted: object) -> bool:
     if isinstance(found, float) and isinstance(wanted, float):
         return math.isclose(found, wanted, rel_tol=1e-10, abs_tol=1e-9)
     return found == wanted
+
+
+def final_plan(result: DataFrame) -> str:
+    """The physical plan that a result really ran with."""
+    result.collect()
+    return result._jdf.queryExecution().executedPlan().toString().split("\n+- == Initial Plan ==")[0]

@@ -119,6 +119,40 @@ def cohort_retention(model: SalesModel) -> DataFrame:
     )
 
 
+def revenue_bridge(model: SalesModel) -> DataFrame:
+    """Each year's change in revenue, split by what its customers did: new, returning, grown, steady, shrunk, lost.
+
+    A customer is new in the year of their first line, lost in a year without lines that follows one with some,
+    and returning after such a year. A year's changes add up to its revenue less that of the year before.
+    """
+    yearly = (
+        model.priced_lines()
+        .groupBy("customer_id", F.year("order_date").alias("order_year"))
+        .agg(F.count("*").alias("lines"), F.sum("amount").alias("revenue"))
+    )
+    timeline = Window.partitionBy("customer_id").orderBy("order_year")
+    lines_before, change = F.lag("lines").over(timeline), F.col("revenue") - F.lag("revenue", 1, 0).over(timeline)
+    movement = (
+        F.when(lines_before.isNull(), "new")
+        .when(F.col("lines") == 0, F.when(lines_before > 0, "lost"))
+        .when(lines_before == 0, "returning")
+        .when(change > 0, "grown")
+        .when(change < 0, "shrunk")
+        .otherwise("steady")
+    )
+    return (
+        fill_periods(yearly, ["customer_id"], "order_year", None, F.year(model.last_day()))
+        .withColumns({"movement": movement, "change": change})
+        .where(F.isnotnull("movement"))
+        .groupBy("order_year", "movement")
+        .agg(
+            F.count("*").alias("customers"),
+            as_double(F.sum("revenue")).alias("revenue"),
+            as_double(F.sum("change")).alias("revenue_change"),
+        )
+    )
+
+
 def similar_customers(lines: DataFrame, threshold: float = 0.7, min_products: int = 10) -> DataFrame:
     """Pairs of customers whose bought products overlap by `threshold`: look-alikes, or one history under two ids."""
     bought = lines.where(F.col("quantity_ordered") > 0)

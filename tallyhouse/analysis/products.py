@@ -111,6 +111,35 @@ def repeat_rates(lines: DataFrame) -> DataFrame:
     )
 
 
+def return_rates(lines: DataFrame) -> DataFrame:
+    """Per product: the share of sold units that came back, how soon, and the returns with no purchase behind them.
+
+    A return is a line with a negative quantity. It belongs to the customer's latest purchase of the product on
+    or before its day. Lines are summed per day first, so the calendar bounds the window.
+    """
+    quantity = F.col("quantity_ordered")
+    timeline = Window.partitionBy("product_id", "customer_id").orderBy("order_date")
+    bought_on = F.max(F.when(F.col("sold") > 0, F.col("order_date"))).over(timeline)
+    matched_returns = F.zeroifnull(F.sum(F.when(F.isnotnull("days_kept"), F.col("returns"))))
+    return (
+        lines.groupBy("product_id", "customer_id", "order_date")
+        .agg(
+            F.sum(F.greatest(quantity, F.lit(0))).alias("sold"),
+            (-F.sum(F.least(quantity, F.lit(0)))).alias("returned"),
+            F.count_if(quantity < 0).alias("returns"),
+        )
+        .withColumn("days_kept", F.datediff("order_date", bought_on))
+        .groupBy("product_id")
+        .agg(
+            F.sum("sold").alias("units_sold"),
+            F.sum("returned").alias("units_returned"),
+            share(F.sum("returned"), F.sum("sold")).alias("return_rate"),
+            share(F.sum(F.col("returns") * F.col("days_kept")), matched_returns).alias("mean_days_to_return"),
+            (F.sum("returns") - matched_returns).alias("unmatched_returns"),
+        )
+    )
+
+
 def _bought(lines: DataFrame) -> DataFrame:
     return lines.where(F.col("quantity_ordered") > 0)
 

@@ -11,28 +11,31 @@ from tallyhouse.model import SalesModel
 from tallyhouse.schema import DOOR_COUNTS, ORDER_FEED, STORE
 
 
+def _store_sales(model: SalesModel, *columns: str) -> DataFrame:
+    """Each sale with a store and an `amount`, once."""
+    stated = model.table(ORDER_FEED).where(feeds.has_all(["store_id", "quantity_ordered"]))
+    return model.with_amount(feeds.sales(stated, "store_id", "product_id", "quantity_ordered", *columns))
+
+
+def _door_readings(model: SalesModel, *columns: str) -> DataFrame:
+    """Each reading once, without the negative ones of a faulty counter."""
+    readings = model.table(DOOR_COUNTS).where(F.col("visitors") >= 0)
+    return readings.select("reading_id", "store_id", "visitors", *columns).distinct()
+
+
 def store_performance(model: SalesModel) -> DataFrame:
     """Every store's revenue, buyers and footfall, its revenue per visitor and square metre, and its rank.
 
-    Repeated messages and readings count once, and a faulty counter's negative readings not at all. Sales are
-    summed per customer first, which spreads a busy store; the ranking then sees one row per store.
+    Sales are summed per customer first, which spreads a busy store; the ranking sees one row per store.
     """
-    counted = model.table(ORDER_FEED).where(feeds.has_all(["store_id", "quantity_ordered"]))
     takings = (
-        model.with_amount(feeds.sales(counted, "store_id", "customer_id", "product_id", "quantity_ordered"))
+        _store_sales(model, "customer_id")
         .groupBy("store_id", "customer_id")
         .agg(F.sum("amount").alias("revenue"))
         .groupBy("store_id")
         .agg(F.sum("revenue").alias("revenue"), F.count("customer_id").alias("buyers"))
     )
-    entries = (
-        model.table(DOOR_COUNTS)
-        .where(F.col("visitors") >= 0)
-        .select("reading_id", "store_id", "visitors")
-        .distinct()
-        .groupBy("store_id")
-        .agg(F.sum("visitors").alias("footfall"))
-    )
+    entries = _door_readings(model).groupBy("store_id").agg(F.sum("visitors").alias("footfall"))
     return (
         model.table(STORE)
         .join(takings, "store_id", "left")
@@ -49,3 +52,24 @@ def store_performance(model: SalesModel) -> DataFrame:
             F.rank().over(Window.orderBy(F.desc("revenue"))).cast("long").alias("store_rank"),
         )
     )
+
+
+def busy_hours(model: SalesModel) -> DataFrame:
+    """Each store's footfall, sales and revenue by hour of the week, to plan staffing by. Monday is day 1.
+
+    `footfall_share` is the hour's part of the store's visitors; its window sees at most 168 rows.
+    """
+    sales = _store_sales(model, "sold_at").select("store_id", F.col("sold_at").alias("moment"), "amount")
+    entries = _door_readings(model, "counted_at").select("store_id", F.col("counted_at").alias("moment"), "visitors")
+    hours = (
+        sales.unionByName(entries, allowMissingColumns=True)
+        .where(F.isnotnull("moment"))
+        .groupBy("store_id", (F.weekday("moment") + 1).alias("day_of_week"), F.hour("moment").alias("hour_of_day"))
+        .agg(
+            F.zeroifnull(F.sum("visitors")).alias("footfall"),
+            F.count("amount").alias("line_count"),
+            as_double(F.zeroifnull(F.sum("amount"))).alias("revenue"),
+        )
+    )
+    all_week = F.sum("footfall").over(Window.partitionBy("store_id"))
+    return model.follow(hours, STORE, how="left_semi").withColumn("footfall_share", share("footfall", all_week))

@@ -75,6 +75,11 @@ def product_repeat_rate(spark: SparkSession, folder: str) -> DataFrame:
     return products.repeat_rates(read_table(spark, folder, ORDER_DETAIL))
 
 
+def product_return_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each product comes back, how soon, and how many returns have no purchase behind them."""
+    return products.return_rates(read_table(spark, folder, ORDER_DETAIL))
+
+
 def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
     """Pairs of products that customers often buy on the same day, with confidence and lift."""
     return products.bought_together(read_table(spark, folder, ORDER_DETAIL))
@@ -90,6 +95,11 @@ def store_performance(spark: SparkSession, folder: str) -> DataFrame:
     return stores.store_performance(SalesModel.open(spark, folder))
 
 
+def store_busy_hours(spark: SparkSession, folder: str) -> DataFrame:
+    """Each store's footfall, sales and revenue by hour of the week."""
+    return stores.busy_hours(SalesModel.open(spark, folder))
+
+
 def customer_favourite_category(spark: SparkSession, folder: str) -> DataFrame:
     """Each customer's preferred category, and how strong the preference is."""
     return customers.favourite_categories(SalesModel.open(spark, folder))
@@ -105,6 +115,11 @@ def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
     return customers.cohort_retention(SalesModel.open(spark, folder))
 
 
+def customer_revenue_bridge(spark: SparkSession, folder: str) -> DataFrame:
+    """Each year's change in revenue, split among new, returning, growing, shrinking and lost customers."""
+    return customers.revenue_bridge(SalesModel.open(spark, folder))
+
+
 def lapsed_customers(spark: SparkSession, folder: str) -> DataFrame:
     """A win-back list: regular customers who have now been away for longer than ever before."""
     return pauses.lapsed_customers(SalesModel.open(spark, folder))

@@ -181,6 +181,21 @@ PRODUCT_REPEAT_RATE = """
            repeat_buyers / buyers AS repeat_rate, median(gap)::DOUBLE AS median_days_between
     FROM purchases GROUP BY 1"""
 
+PRODUCT_RETURN_RATES = """
+    WITH matched AS (
+        SELECT r.product_id, r.quantity_ordered AS units, r.order_date - max(p.order_date) AS days_kept
+        FROM order_detail r LEFT JOIN (SELECT * FROM order_detail WHERE quantity_ordered > 0) p
+          ON p.customer_id = CASE WHEN r.quantity_ordered < 0 THEN r.customer_id END
+         AND p.product_id = r.product_id AND p.order_date <= r.order_date
+        GROUP BY r.order_id, r.product_id, r.quantity_ordered, r.order_date
+    )
+    SELECT product_id, coalesce(sum(units) FILTER (units > 0), 0)::BIGINT AS units_sold,
+           coalesce(-sum(units) FILTER (units < 0), 0)::BIGINT AS units_returned,
+           CASE WHEN units_sold > 0 THEN units_returned / units_sold END AS return_rate,
+           avg(days_kept) AS mean_days_to_return,
+           count(*) FILTER (units < 0 AND days_kept IS NULL) AS unmatched_returns
+    FROM matched GROUP BY 1"""
+
 PRODUCTS_BOUGHT_TOGETHER = f"""
     WITH {_BASKETS},
     singles AS (SELECT product_id, count(*) AS alone FROM members GROUP BY 1)
@@ -217,6 +232,25 @@ STORE_PERFORMANCE = f"""
            rank() OVER (ORDER BY coalesce(total, 0) DESC) AS store_rank
     FROM dim_store LEFT JOIN takings USING (store_id) LEFT JOIN entries USING (store_id)"""
 
+STORE_BUSY_HOURS = f"""
+    WITH {MESSAGES},
+    tills AS (
+        SELECT store_id, isodow(sold_at)::INT AS day_of_week, hour(sold_at)::INT AS hour_of_day, count(*) AS sold,
+               sum(quantity_ordered * unit_price::DECIMAL(28, 2)) AS total
+        FROM sales JOIN dim_product USING (product_id)
+        WHERE sold_at IS NOT NULL AND quantity_ordered IS NOT NULL GROUP BY 1, 2, 3
+    ),
+    doors AS (
+        SELECT store_id, isodow(counted_at)::INT AS day_of_week, hour(counted_at)::INT AS hour_of_day,
+               sum(visitors)::BIGINT AS entered
+        FROM (SELECT DISTINCT * FROM door_counts) WHERE counted_at IS NOT NULL AND visitors >= 0 GROUP BY 1, 2, 3
+    )
+    SELECT store_id, day_of_week, hour_of_day, coalesce(entered, 0) AS footfall, coalesce(sold, 0) AS line_count,
+           coalesce(total, 0)::DOUBLE AS revenue,
+           coalesce(entered, 0) / nullif(sum(entered) OVER (PARTITION BY store_id), 0) AS footfall_share
+    FROM tills FULL JOIN doors USING (store_id, day_of_week, hour_of_day)
+    WHERE store_id IN (SELECT store_id FROM dim_store)"""
+
 CUSTOMER_FAVOURITE_CATEGORY = f"""
     WITH {LINES},
     totals AS (SELECT customer_id, category_name, sum(amount) AS total FROM by_category GROUP BY 1, 2)
@@ -259,6 +293,22 @@ COHORT_RETENTION = f"""
            active_customers / cohort_size AS retention, coalesce(sum(amount), 0)::DOUBLE AS revenue
     FROM grid LEFT JOIN dated USING (cohort_month, months_since) GROUP BY 1, 2, 3"""
 
+CUSTOMER_REVENUE_BRIDGE = f"""
+    WITH {LINES},
+    yearly AS (
+        SELECT customer_id, order_year, sum(amount) AS total,
+               order_year = min(order_year) OVER (PARTITION BY customer_id) AS is_first
+        FROM (SELECT *, year(order_date)::INT AS order_year FROM priced) GROUP BY 1, 2
+    )
+    SELECT order_year,
+           CASE WHEN is_first THEN 'new' WHEN total IS NULL THEN 'lost' WHEN earlier IS NULL THEN 'returning'
+                WHEN total > earlier THEN 'grown' WHEN total < earlier THEN 'shrunk' ELSE 'steady' END AS movement,
+           count(*) AS customers, sum(coalesce(total, 0))::DOUBLE AS revenue,
+           sum(coalesce(total, 0) - coalesce(earlier, 0))::DOUBLE AS revenue_change
+    FROM yearly FULL JOIN (SELECT customer_id, order_year + 1 AS order_year, total AS earlier FROM yearly)
+        USING (customer_id, order_year)
+    WHERE order_year <= (SELECT year(max(order_date)) FROM order_detail) GROUP BY 1, 2"""
+
 LAPSED_CUSTOMERS = f"""
     WITH {GAPS},
     habits AS (

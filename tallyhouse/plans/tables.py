@@ -76,6 +76,21 @@ def run_sql(
     return run_statement(SalesModel.open(spark, folder), statement, parameters or {})
 
 
+def lookup_region(spark: SparkSession, folder: str) -> DataFrame:
+    """The id to which each region name resolves."""
+    return name_lookup(REGION, read_table(spark, folder, REGION))
+
+
+def lookup_country(spark: SparkSession, folder: str) -> DataFrame:
+    """The id to which each country name resolves."""
+    return name_lookup(COUNTRY, read_table(spark, folder, COUNTRY))
+
+
+def lookup_category(spark: SparkSession, folder: str) -> DataFrame:
+    """The id to which each category name resolves."""
+    return name_lookup(CATEGORY, read_table(spark, folder, CATEGORY))
+
+
 def lookup_customer(spark: SparkSession, folder: str) -> DataFrame:
     """The id to which each full name resolves, and how many customers bear the name."""
     return name_lookup(CUSTOMER, read_table(spark, folder, CUSTOMER))
@@ -87,7 +102,7 @@ def lookup_product(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def lookup_region_country_category(spark: SparkSession, folder: str) -> DataFrame:
-    """The id to which each region, country and category name resolves."""
+    """The lookups of regions, countries and categories in one list."""
     return name_lookups(SalesModel.open(spark, folder), REGION, COUNTRY, CATEGORY)
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.analysis.pauses import order_days, with_longest_gap
 from tallyhouse.functions.calendar import month_name, quarter_label
-from tallyhouse.functions.money import as_double, whole_units
+from tallyhouse.functions.money import as_double, line_amount, whole_units
 from tallyhouse.functions.text import full_name, full_name_of
 from tallyhouse.model import SalesModel
 from tallyhouse.operators.frames import run_together
@@ -23,7 +23,6 @@ from tallyhouse.schema import COUNTRY
 from tallyhouse.sources.warehouse import Warehouse
 
 QUARTER = ("Year", "Quarter")
-QUARTER_TOTAL_COLUMNS = ("Quarter", "Year", "CustomerID", "Total")
 
 
 class UnknownCustomer(KeyError):
@@ -122,24 +121,20 @@ def quarter_columns() -> dict[str, Column]:
     }
 
 
-def _quarter_revenue(priced_lines: DataFrame) -> DataFrame:
-    return (
-        priced_lines.groupBy(F.trunc("order_date", "quarter").alias("order_date"), "customer_id")
-        .agg(F.sum("amount").alias("revenue"))
-        .withColumns(quarter_columns())
-    )
+def rounded_quarters(quarter_revenue: DataFrame) -> DataFrame:
+    """The columns of the quarterly report, from each customer's exact `revenue` per quarter."""
+    return quarter_revenue.select("Quarter", "Year", "CustomerID", as_double(whole_units("revenue")).alias("Total"))
 
 
 def quarter_totals(priced_lines: DataFrame) -> DataFrame:
-    """The rows of `quarterly_customer_sales` for any priced lines, unsorted."""
-    totals = _quarter_revenue(priced_lines).withColumn("Total", as_double(whole_units("revenue")))
-    return totals.select(*QUARTER_TOTAL_COLUMNS)
+    """The rows of the quarterly report for any priced lines, unsorted."""
+    by_quarter = priced_lines.groupBy(F.trunc("order_date", "quarter").alias("order_date"), "customer_id")
+    return rounded_quarters(by_quarter.agg(F.sum("amount").alias("revenue")).withColumns(quarter_columns()))
 
 
-def quarter_leaders(quarter_revenue: DataFrame, places: int) -> DataFrame:
-    """The rows of `top_customers_per_quarter`, unsorted, from each customer's exact `revenue` per quarter."""
-    totals = quarter_revenue.withColumn("Total", whole_units("revenue")).select(*QUARTER_TOTAL_COLUMNS)
-    return top_ranked(totals, QUARTER, "Total", places, "CustomerRank").withColumn("Total", as_double("Total"))
+def quarter_leaders(totals: DataFrame, places: int) -> DataFrame:
+    """The rows of the quarterly report that rank `places` or better in their quarter, unsorted."""
+    return top_ranked(totals, QUARTER, "Total", places, "CustomerRank")
 
 
 def quarterly_customer_sales(model: SalesModel) -> DataFrame:
@@ -149,16 +144,21 @@ def quarterly_customer_sales(model: SalesModel) -> DataFrame:
 
 def top_customers_per_quarter(model: SalesModel, places: int = 5) -> DataFrame:
     """The best customers of each quarter. Ties share a rank, so there can be more than `places`."""
-    leaders = quarter_leaders(_quarter_revenue(model.priced_lines()), places)
+    leaders = quarter_leaders(quarter_totals(model.priced_lines()), places)
     return leaders.orderBy(*QUARTER, "CustomerRank", "CustomerID")
 
 
 def monthly_sales_rank(model: SalesModel) -> DataFrame:
-    """The calendar months by revenue, all years pooled. The ranking window sees at most twelve rows."""
+    """The calendar months by revenue, all years pooled. The ranking window sees at most twelve rows.
+
+    Lines of one price and quantity round alike, so they are counted first and the decimal work is done once.
+    """
     return (
         model.priced_lines()
-        .groupBy(F.month("order_date").alias("month_no"))
-        .agg(F.sum(whole_units("amount")).alias("revenue"))
+        .groupBy(F.month("order_date").alias("month_no"), "unit_price", "quantity_ordered")
+        .count()
+        .groupBy("month_no")
+        .agg(F.sum(whole_units(line_amount()) * F.col("count")).alias("revenue"))
         .select(
             month_name("month_no").alias("Month"),
             as_double("revenue").alias("Total"),

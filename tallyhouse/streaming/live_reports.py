@@ -79,7 +79,7 @@ def top_customers(messages: DataFrame, warehouse: Warehouse, places: int = 5) ->
             .agg(F.sum("sign").alias("line_count"), F.sum(F.col("sign") * F.col("amount")).alias("revenue"))
         )
         moved = add_to_totals(draft, QUARTER_TOTALS_TABLE, increments, group).select(*reports.QUARTER).distinct()
-        totals = draft.read(QUARTER_TOTALS_TABLE).where(F.col("line_count") > 0)
+        totals = reports.rounded_quarters(draft.read(QUARTER_TOTALS_TABLE).where(F.col("line_count") > 0))
         leaders = reports.quarter_leaders(lookup_join(totals, moved, reports.QUARTER, "left_semi"), places)
         draft.merge(TOP_CUSTOMERS_TABLE, leaders, reports.QUARTER, replacing=moved)
 

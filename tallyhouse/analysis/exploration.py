@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.money import as_double, line_amount
 from tallyhouse.model import SalesModel
 from tallyhouse.operators.frames import union_all
-from tallyhouse.operators.joins import lookup_join
+from tallyhouse.operators.joins import lookup_join, measured
 from tallyhouse.operators.quantiles import exact_quantiles
 from tallyhouse.operators.sampling import stratified_sample
 from tallyhouse.schema import CUSTOMER, Table
@@ -102,7 +102,7 @@ def amount_statistics(model: SalesModel) -> DataFrame:
     correlation = F.try_divide(co_moment("unit_price", "quantity_ordered"), scales)
     scatter = F.when(varies("amount"), co_moment("amount", "amount")).otherwise(0.0)
     moments = (
-        lookup_join(counts, centres, "category_name")
+        lookup_join(counts, measured(centres), "category_name")
         .groupBy("category_name", "mean_amount")
         .agg(
             F.sum(lines).alias("line_count"),
@@ -160,5 +160,5 @@ def sales_rollup(model: SalesModel) -> DataFrame:
 
 def sample_by_country(model: SalesModel, one_in: int = 100, at_least: int = 30, seed: int = 42) -> DataFrame:
     """A weighted sample of order lines, drawn per country so that small countries stay visible."""
-    located = model.follow(model.lines, CUSTOMER, "country_id", how="left").select("order_id", "country_id")
-    return stratified_sample(located, "order_id", "country_id", one_in, at_least, seed)
+    located = model.follow(model.lines, CUSTOMER, "country_id", how="left", hot_in=model.lines)
+    return stratified_sample(located.select("order_id", "country_id"), "order_id", "country_id", one_in, at_least, seed)

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.model import SalesModel
-from tallyhouse.operators.joins import lookup_join
+from tallyhouse.operators.joins import lookup_join, measured
 from tallyhouse.operators.series import fill_periods
 from tallyhouse.schema import PRODUCT
 from tallyhouse.sources.scratch import materialize
@@ -69,7 +69,7 @@ def _pair_weeks(model: SalesModel, min_weeks: int) -> DataFrame:
         .groupBy("product_id", _week_of("order_date").alias("week"))
         .agg(F.count("*").alias("early"))
     )
-    market = weekly.groupBy("week").agg(F.sum("early").alias("all_early"))
+    market = measured(weekly.groupBy("week").agg(F.sum("early").alias("all_early")))
     first, last = (weekly.agg(extreme("week")).scalar() for extreme in (F.min, F.max))
     product = Window.partitionBy("product_id")
     regulars = weekly.withColumn("sold", F.count("*").over(product)).where(F.col("sold") >= min_weeks).drop("sold")

@@ -11,7 +11,7 @@ from tallyhouse.functions.money import as_double, share
 from tallyhouse.model import SalesModel
 from tallyhouse.operators.frames import union_all
 from tallyhouse.operators.itemsets import Baskets, item_columns
-from tallyhouse.operators.joins import lookup_join
+from tallyhouse.operators.joins import lookup_join, measured
 from tallyhouse.operators.ranking import top_ranked
 from tallyhouse.operators.running import with_sum_below
 from tallyhouse.schema import CATEGORY
@@ -69,7 +69,7 @@ def abc_classes(model: SalesModel, a_share: float = 0.8, b_share: float = 0.95)
     abc_class = (
         F.when(F.isnull("revenue"), "unsold").when(ahead_below(a_share), "A").when(ahead_below(b_share), "B")
     ).otherwise("C")
-    return lookup_join(products, standings, "revenue", "left").select(
+    return lookup_join(products, measured(standings), "revenue", "left", hot_in=products).select(
         "product_id",
         as_double(F.zeroifnull("revenue")).alias("revenue"),
         share("sum_before", "sum_all").alias("share_ahead"),

@@ -42,7 +42,7 @@ def estimate_amount_quantiles(model: SalesModel, rank_error: float = 0.001) -> D
     quantiles = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
     estimates = F.percentile_approx(as_double("amount"), list(quantiles.values()), round(1 / rank_error))
     return (
-        model.with_country(model.priced_lines())
+        model.with_country(model.priced_lines(), hot_in=model.lines)
         .groupBy("country_name", F.year("order_date").alias("order_year"))
         .agg(F.count("*").alias("line_count"), *(estimates[at].alias(name) for at, name in enumerate(quantiles)))
     )

@@ -14,7 +14,7 @@ from tallyhouse.schema import DOOR_COUNTS, ORDER_FEED, STORE
 def _store_sales(model: SalesModel, *columns: str) -> DataFrame:
     """Each sale with a store and an `amount`, once."""
     stated = model.table(ORDER_FEED).where(feeds.has_all(["store_id", "quantity_ordered"]))
-    return model.with_amount(feeds.sales(stated, "store_id", "product_id", "quantity_ordered", *columns))
+    return model.with_amount(feeds.sales(stated, "store_id", "product_id", "quantity_ordered", *columns), hot_in=stated)
 
 
 def _door_readings(model: SalesModel, *columns: str) -> DataFrame:

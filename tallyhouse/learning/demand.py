@@ -56,8 +56,7 @@ def forecast_categories(model: SalesModel, cutoff: date, weeks: int = 13) -> Dat
         raise ValueError(f"the horizon must be 1 to {WEEKS_PER_YEAR - 2} weeks")
     week = F.col("week")
     weekly = (
-        model.category_lines()
-        .where(F.col("order_date") < F.date_add(F.lit(cutoff), 7 * weeks))
+        model.category_lines(F.col("order_date") < F.date_add(F.lit(cutoff), 7 * weeks))
         .groupBy("category_name", F.floor(F.datediff("order_date", F.lit(cutoff)) / 7).cast("int").alias("week"))
         .agg(F.count("*").alias("lines"), F.sum("quantity_ordered").alias("units"))
     )

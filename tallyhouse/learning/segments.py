@@ -17,7 +17,7 @@ def category_mixes(model: SalesModel) -> DataFrame:
     """Each customer's `line_count` and `mix`: the share of those lines in each category, in name order."""
     slots = model.categories.select("category_id", F.dense_rank().over(Window.orderBy("category_name")).alias("slot"))
     width = slots.agg(F.max("slot")).first()[0] or 1
-    bought = model.follow(model.lines.where(F.col("quantity_ordered") > 0), PRODUCT, "category_id")
+    bought = model.follow(model.lines.where(F.col("quantity_ordered") > 0), PRODUCT, "category_id", hot_in=model.lines)
     mix = F.transform(
         F.sequence(F.lit(1), F.lit(width)),
         lambda slot: F.zeroifnull(F.try_element_at("counts", slot)) / F.col("line_count"),

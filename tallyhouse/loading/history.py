@@ -10,10 +10,9 @@ from tallyhouse.functions.money import as_double
 from tallyhouse.loading import feeds
 from tallyhouse.model import SalesModel
 from tallyhouse.operators.frames import run_together
-from tallyhouse.operators.joins import lookup_join
 from tallyhouse.operators.ranking import latest_per_key
 from tallyhouse.operators.running import is_hot_key, with_last_before, with_sum_before
-from tallyhouse.schema import COUNTRY
+from tallyhouse.schema import COUNTRY, CUSTOMER
 from tallyhouse.sources.scratch import materialize, scratch_scope
 from tallyhouse.sources.warehouse import Warehouse
 
@@ -84,8 +83,7 @@ def with_country_as_of(model: SalesModel, sales: DataFrame, changes: DataFrame)
     is_sale = F.isnull("_moved_to")
     hours = _hours_if_busy(events, clock_seconds("sold_at"))
     dated = with_last_before(events, "_moved_to", ["customer_id"], F.struct("sold_at", is_sale), hours)
-    stored = model.customers.select("customer_id", "country_id")
-    located = lookup_join(dated.where(is_sale), stored, "customer_id", "left").select(
+    located = model.follow(dated.where(is_sale), CUSTOMER, "country_id", how="left", hot_in=sales).select(
         *sales.columns, F.coalesce("last_before", "country_id").alias("country_id")
     )
     return located.unionByName(sales.where(F.isnull("customer_id")), allowMissingColumns=True)
@@ -94,10 +92,11 @@ def with_country_as_of(model: SalesModel, sales: DataFrame, changes: DataFrame)
 def monthly_sales_by_home_country(model: SalesModel, order_feed: DataFrame, customer_feed: DataFrame) -> DataFrame:
     """Sales and revenue per month and the country the customer then lived in; null where it is unknown."""
     dated = order_feed.where(feeds.has_all(["sold_at", "quantity_ordered"]))
-    sales = model.with_amount(feeds.sales(dated, *feeds.LINE_FIELDS)).select("customer_id", "sold_at", "amount")
+    priced = model.with_amount(feeds.sales(dated, *feeds.LINE_FIELDS), hot_in=dated)
+    sales = materialize(priced.select("customer_id", "sold_at", "amount"))
     changes, _ = feeds.split_customer_changes(customer_feed, model.countries)
     return (
-        model.follow(with_country_as_of(model, materialize(sales), changes), COUNTRY, "country_name", how="left")
+        model.follow(with_country_as_of(model, sales, changes), COUNTRY, "country_name", how="left")
         .groupBy(month_start(F.col("sold_at").cast("date")).alias("sale_month"), "country_name")
         .agg(F.count("*").alias("line_count"), as_double(F.sum("amount")).alias("revenue"))
     )

@@ -53,18 +53,15 @@ def name_lookups(model: SalesModel, *dimensions: Table) -> DataFrame:
     )
 
 
-def _join_ids(rows: DataFrame, dimension: Table, stored: DataFrame, how: str) -> DataFrame:
-    return lookup_join(rows, name_lookup(dimension, stored).drop("id_count"), NAME_COLUMN[dimension], how)
-
-
 def resolve_or_drop(rows: DataFrame, dimension: Table, stored: DataFrame) -> DataFrame:
     """Replace the dimension's name by its id, dropping rows whose name is not stored."""
-    return _join_ids(rows, dimension, stored, "inner").drop(NAME_COLUMN[dimension])
+    name = NAME_COLUMN[dimension]
+    return lookup_join(rows, name_lookup(dimension, stored).drop("id_count"), name).drop(name)
 
 
-def resolve_or_fail(rows: DataFrame, dimension: Table, stored: DataFrame) -> DataFrame:
+def resolve_or_fail(rows: DataFrame, dimension: Table, stored: DataFrame, hot_in: DataFrame | None = None) -> DataFrame:
     """Replace the dimension's name by its id. A name that is not stored fails the job, and the error shows it."""
     name = NAME_COLUMN[dimension]
     unknown = F.raise_error(F.concat(F.lit(f"unknown {kind_of(dimension)} '"), name, F.lit("'")))
-    joined = _join_ids(rows, dimension, stored, "left")
+    joined = lookup_join(rows, name_lookup(dimension, stored).drop("id_count"), name, "left", hot_in)
     return joined.withColumn(dimension.key, F.coalesce(dimension.key, unknown)).drop(name)

@@ -87,7 +87,8 @@ def _refresh_quarterly_sales(draft: Draft, changed_lines: DataFrame) -> None:
 
     model = SalesModel.from_warehouse(draft)
     recent = model.lines.where(F.col("order_date") >= earliest).withColumns(quarter_start)
-    totals = reports.quarter_totals(model.with_amount(lookup_join(recent, touched, group, "left_semi")))
+    lines = lookup_join(recent, touched, group, "left_semi", hot_in=recent)
+    totals = reports.quarter_totals(model.with_amount(lines, hot_in=recent))
     stale = touched.withColumnRenamed("quarter_start", "order_date").withColumns(reports.quarter_columns())
     draft.merge(
         QUARTERLY_SALES_TABLE, totals, [*reports.QUARTER, "CustomerID"], stale, within=F.col("Year") >= F.year(earliest)
@@ -98,7 +99,9 @@ def remove_orphan_lines(warehouse: Warehouse) -> None:
     """Replace the fact table by its lines whose customer and product exist, once their keys prove sound."""
     with warehouse.commit() as draft:
         model = SalesModel.from_warehouse(draft)
-        kept = model.follow(model.follow(model.lines, CUSTOMER, how="left_semi"), PRODUCT, how="left_semi")
+        kept = model.lines
+        for parent in ORDER_DETAIL.parents:
+            kept = model.follow(kept, parent, how="left_semi", hot_in=model.lines)
         reloaded = draft.replace(ORDER_DETAIL.name, kept.select(*ORDER_DETAIL.columns))
         require_sound({ORDER_DETAIL: reloaded}, {CUSTOMER: model.customers, PRODUCT: model.products})
 
@@ -115,7 +118,7 @@ def compare_by_month(before: DataFrame, after: DataFrame) -> DataFrame:
 
 def publish_priced_lines(model: SalesModel, warehouse: Warehouse) -> None:
     """Store every order line with its product's name, price and amount, one folder per year and quarter."""
-    priced = model.with_amount(model.lines, "product_name", how="left").select(
+    priced = model.priced_lines("product_name", how="left").select(
         *ORDER_DETAIL.columns,
         "product_name",
         "unit_price",

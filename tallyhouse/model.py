@@ -59,31 +59,36 @@ class SalesModel:
     def lines(self) -> DataFrame:
         return self.table(schema.ORDER_DETAIL)
 
-    def follow(self, rows: DataFrame, parent: Table, *columns: str, how: str = "inner") -> DataFrame:
+    def follow(
+        self, rows: DataFrame, parent: Table, *columns: str, how: str = "inner", hot_in: DataFrame | None = None
+    ) -> DataFrame:
         """Add columns of the parent row that each row refers to. By default, rows without one are dropped."""
-        return lookup_join(rows, self.table(parent).select(parent.key, *columns), parent.key, how)
+        return lookup_join(rows, self.table(parent).select(parent.key, *columns), parent.key, how, hot_in)
 
-    def with_amount(self, rows: DataFrame, *product_columns: str, how: str = "inner") -> DataFrame:
+    def with_amount(
+        self, rows: DataFrame, *product_columns: str, how: str = "inner", hot_in: DataFrame | None = None
+    ) -> DataFrame:
         """Add `unit_price` and the exact `amount` to rows with a product and a quantity."""
-        priced = self.follow(rows, schema.PRODUCT, "unit_price", *product_columns, how=how)
+        priced = self.follow(rows, schema.PRODUCT, "unit_price", *product_columns, how=how, hot_in=hot_in)
         return priced.withColumn("amount", line_amount())
 
-    def with_country(self, rows: DataFrame, *customer_columns: str) -> DataFrame:
+    def with_country(self, rows: DataFrame, *customer_columns: str, hot_in: DataFrame | None = None) -> DataFrame:
         """Add `country_name` and `region_id` to rows with a customer."""
-        located = self.follow(rows, schema.CUSTOMER, "country_id", *customer_columns)
-        return self.follow(located, schema.COUNTRY, "country_name", "region_id")
+        located = self.follow(rows, schema.CUSTOMER, "country_id", *customer_columns, hot_in=hot_in)
+        return self.follow(located, schema.COUNTRY, "country_name", "region_id", hot_in=self.customers)
 
     def with_region(self, rows: DataFrame, *customer_columns: str) -> DataFrame:
         """Add `country_name` and `region_name` to rows with a customer."""
         return self.follow(self.with_country(rows, *customer_columns), schema.REGION, "region_name")
 
-    def priced_lines(self) -> DataFrame:
-        """The order lines whose product exists, with `unit_price` and `amount`."""
-        return self.with_amount(self.lines)
+    def priced_lines(self, *product_columns: str, how: str = "inner") -> DataFrame:
+        """The order lines with `unit_price` and `amount`; by default, only those whose product exists."""
+        return self.with_amount(self.lines, *product_columns, how=how, hot_in=self.lines)
 
-    def category_lines(self) -> DataFrame:
-        """The priced lines whose category exists, with `category_name`."""
-        return self.follow(self.with_amount(self.lines, "category_id"), schema.CATEGORY, "category_name")
+    def category_lines(self, condition: Column | None = None) -> DataFrame:
+        """The priced lines whose category exists and that meet the condition, with `category_name`."""
+        lines = self.lines if condition is None else self.lines.where(condition)
+        return self.follow(self.with_amount(lines, "category_id", hot_in=lines), schema.CATEGORY, "category_name")
 
     def sum_by_place(
         self, rows: DataFrame, place: Sequence[str], by: Sequence[str] = (), **measures: Column | str

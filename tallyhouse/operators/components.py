@@ -31,22 +31,27 @@ def connected_components(edges: DataFrame, batches_at_once: int = 200) -> DataFr
     while True:
         roots = materialize(_best_visible_nodes(edges, len(passes), batches_at_once))
         passes.append(roots)
-        for end in ("a", "b"):
-            moved = lookup_join(edges, roots.withColumnRenamed("node", end), end)
-            edges = moved.withColumn(end, F.col("root")).drop("root")
-        edges = edges.where(F.col("a") != F.col("b"))
-        edges = materialize(edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+        edges = materialize(_contracted(edges, roots))
         if edges.isEmpty():
             break
 
     final = passes.pop()
-    while passes:
+    for roots in reversed(passes):
         later = final.select(F.col("node").alias("root"), F.col("root").alias("_final"))
-        followed = lookup_join(passes.pop(), later, "root", "left")
+        followed = lookup_join(roots, later, "root", "left", hot_in=roots)
         final = materialize(followed.select("node", F.coalesce("_final", "root").alias("root")))
     return final
 
 
+def _contracted(edges: DataFrame, roots: DataFrame) -> DataFrame:
+    """The distinct edges that remain between different roots."""
+    moved = edges
+    for end in ("a", "b"):
+        moved = lookup_join(moved, roots.toDF(end, f"root_{end}"), end, hot_in=edges)
+    ends = F.least("root_a", "root_b").alias("a"), F.greatest("root_a", "root_b").alias("b")
+    return moved.where(F.col("root_a") != F.col("root_b")).select(*ends).distinct()
+
+
 def _best_visible_nodes(edges: DataFrame, seed: int, batches_at_once: int) -> DataFrame:
     """For each node, the node of lowest priority that some task's share of the edges connects it to."""
 

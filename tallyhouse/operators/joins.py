@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -9,32 +10,64 @@ from pyspark.sql import functions as F
 
 from tallyhouse.sources.scratch import materialize
 
+# Hot keys are looked for in this share of the rows. Only the hottest are salted; Spark splits any others.
+HOT_KEY_SAMPLE = 0.001
+MAX_SALTED_KEYS = 64
+
 
 def fits_broadcast(frame: DataFrame) -> bool:
     """Whether the frame's size is within the session's `spark.sql.autoBroadcastJoinThreshold`.
 
-    The size comes from the files behind the frame. The size of a join is overstated, which errs on the safe
-    side; `materialize` such a frame to have it judged by its real size.
+    The size comes from the files behind the frame. That of a join or an aggregate is overstated, which errs on
+    the safe side.
     """
     size = frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     return size <= frame.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
-def lookup_join(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
+def measured(summary: DataFrame) -> DataFrame:
+    """A summary of a table, written out if the table is large, so that a join judges it by its own size."""
+    return summary if fits_broadcast(summary) else materialize(summary)
+
+
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner", hot_in: DataFrame | None = None
+) -> DataFrame:
     """Join many rows to a lookup that has one row, or a few, per key.
 
-    A lookup that passes the size check is broadcast, and the rows do not move. Any other is shuffled, and
-    adaptive execution splits a hot key's rows over many tasks. It does so only when both sides come straight
-    from a shuffle and no later step counts on that shuffle, so it would skip a join next to an aggregation on
-    the same key. Joining on the key's hash as well gives the join a shuffle of its own that can always be
-    split.
+    A lookup that passes the size check is broadcast, and the rows do not move. Any other is shuffled, with two
+    defences against hot keys:
+
+    - Keys that are hot in `hot_in`, a cheap scan such as the table behind `rows`, are salted: their rows are
+      dealt over as many tasks as their share calls for, and their lookup rows are copied to each.
+    - Adaptive execution splits whatever partition is still too large. It would skip a join that shares its
+      shuffle with an aggregation on the same key; the extra join column gives this one a shuffle of its own.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), keys, how)
+
     # Equal values of different types hash differently, so both sides are hashed in the same type.
-    route = {"_route": F.hash(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))}
-    return rows.withColumns(route).join(lookup.withColumns(route), [*keys, "_route"], how).drop("_route")
+    route = F.hash(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys)).cast("long")
+    rows, lookup = rows.withColumn("_route", route), lookup.withColumn("_route", route)
+    if hot_in is not None and (hot := _tasks_per_hot_key(hot_in.select(route.alias("_route")))):
+        tasks = F.expr(f"CASE _route {' '.join(f'WHEN {key} THEN {count}' for key, count in hot.items())} ELSE 1 END")
+        # A random salt could send a row elsewhere when a lost task is run again; its partition stays the same.
+        rows = rows.withColumn("_route", F.col("_route") + F.spark_partition_id() % tasks)
+        lookup = lookup.withColumn("_route", F.explode(F.sequence("_route", F.col("_route") + tasks - 1)))
+    return rows.join(lookup, [*keys, "_route"], how).drop("_route")
+
+
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _tasks_per_hot_key(routes: DataFrame) -> dict[int, int]:
+    """The routes that hold more than one task's fair share of a sample, each with the tasks that it needs."""
+    counts = routes.sample(HOT_KEY_SAMPLE, seed=0).rollup("_route").count()
+    top = dict(counts.orderBy(F.desc("count"), "_route").take(MAX_SALTED_KEYS + 1))
+    fair_share = max(top.pop(None, 0) / _shuffle_partitions(routes), 2)
+    return {route: math.ceil(2 * count / fair_share) for route, count in top.items() if count > fair_share}
 
 
 def spread(rows: DataFrame, *by: Column | str) -> DataFrame:
@@ -42,7 +75,7 @@ def spread(rows: DataFrame, *by: Column | str) -> DataFrame:
 
     The number is stated because adaptive execution would judge the rows by their present size and merge them.
     """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *by)
+    return rows.repartition(_shuffle_partitions(rows), *by)
 
 
 def fan_out_join(left: DataFrame, right: DataFrame, on: Sequence[str], rows_per_tile: int = 256) -> DataFrame:

@@ -38,10 +38,10 @@ def similar_sets(rows: DataFrame, owner: str, item: str, threshold: float, min_s
     members = materialize(rows.select(F.col(owner).alias("owner"), F.col(item).alias("item")).distinct())
     owners = materialize(_group_equal_sets(members, min_size))
     distinct_sets = owners.where(F.col("owner") == F.col("set_id")).select("owner", "size", "parity")
-    members = lookup_join(members, distinct_sets, "owner")
+    described = lookup_join(members, distinct_sets, "owner", hot_in=members)
 
-    candidates = materialize(_band_mates(members, *band_shape(distinct_sets.count(), threshold), threshold))
-    unequal = _confirmed(candidates, members.select("owner", "item"), threshold)
+    candidates = materialize(_band_mates(described, *band_shape(distinct_sets.count(), threshold), threshold))
+    unequal = _confirmed(candidates, members, threshold)
     equal = (
         owners.where(F.col("owner") != F.col("set_id"))
         .select(F.col("set_id").alias("a"), F.col("set_id").alias("b"), F.col("size").alias("shared"))

@@ -9,7 +9,7 @@ from tallyhouse.functions.text import cleaned, full_name
 from tallyhouse.model import SalesModel
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.frames import run_together, union_all
-from tallyhouse.operators.joins import lookup_join
+from tallyhouse.operators.joins import lookup_join, measured
 from tallyhouse.operators.similarity import member_pairs
 from tallyhouse.operators.typos import one_edit_pairs
 from tallyhouse.schema import CUSTOMER, ORDER_DETAIL
@@ -23,14 +23,9 @@ _TOWN = ("country_id", "city")
 
 
 def _comparable(customers: DataFrame) -> DataFrame:
-    """Each customer's name, address and city without differences of case or spacing."""
-    return customers.select(
-        "customer_id",
-        "country_id",
-        cleaned("city").alias("city"),
-        cleaned(full_name()).alias("name"),
-        cleaned("address").alias("address"),
-    )
+    """Each customer's name, address and city without differences of case or spacing, cleaned once and stored."""
+    texts = {"city": cleaned("city"), "name": cleaned(full_name()), "address": cleaned("address")}
+    return materialize(customers.withColumns(texts).select("customer_id", "country_id", *texts))
 
 
 def repeated_customers(customers: DataFrame) -> DataFrame:
@@ -42,7 +37,8 @@ def repeated_customers(customers: DataFrame) -> DataFrame:
         .agg(F.max("customer_id").alias("survivor_id"), F.count("*").alias("group_size"))
         .where(F.col("group_size") > 1)
     )
-    return lookup_join(matchable, groups, identity).select("customer_id", "survivor_id", "group_size")
+    repeated = lookup_join(matchable, measured(groups), identity, hot_in=matchable)
+    return repeated.select("customer_id", "survivor_id", "group_size")
 
 
 def merge_repeated_customers(warehouse: Warehouse) -> None:
@@ -56,7 +52,7 @@ def merge_repeated_customers(warehouse: Warehouse) -> None:
         customers, lines = model.customers, model.lines
         repeated = materialize(repeated_customers(customers))
         merged = repeated.where(F.col("customer_id") != F.col("survivor_id")).drop("group_size")
-        moving = materialize(lookup_join(lines, merged, "customer_id"))
+        moving = materialize(lookup_join(lines, merged, "customer_id", hot_in=lines))
         moved = moving.withColumn("customer_id", F.col("survivor_id")).select(*ORDER_DETAIL.columns)
         outcome = (
             customers.select("customer_id")
@@ -82,13 +78,13 @@ def near_duplicates(customers: DataFrame) -> DataFrame:
 
     The search runs over distinct names, so a name that many bear costs nothing until its pairs are written.
     """
-    named = materialize(_comparable(customers).where((F.col("city") != "") & (F.col("name") != "")))
+    named = _comparable(customers).where((F.col("city") != "") & (F.col("name") != ""))
     names = materialize(
         named.groupBy(*_TOWN, "name").agg(F.min("customer_id").alias("name_id"), F.count("*").alias("bearers"))
     )
     equal = names.where(F.col("bearers") > 1).select("name_id", "name_id", F.lit(0))
     close = one_edit_pairs(names, "name_id", "name", _TOWN).withColumn("name_distance", F.lit(1))
-    bearers = lookup_join(named, names, [*_TOWN, "name"]).select("name_id", "customer_id")
+    bearers = lookup_join(named, names, [*_TOWN, "name"], hot_in=named).select("name_id", "customer_id")
 
     pairs = member_pairs(close.union(equal), bearers)
     for end in ("a", "b"):
@@ -106,19 +102,19 @@ def households(customers: DataFrame) -> DataFrame:
 
     Everyone who shares a value is linked to the first of them alone, so links grow with customers, not pairs.
     """
-    located = materialize(_comparable(customers).where(F.col("city") != ""))
+    located = _comparable(customers).where(F.col("city") != "")
 
     def links_by(value: str) -> DataFrame:
         sharers = located.where(F.col(value) != "").select(*_TOWN, value, F.col("customer_id").alias("a"))
         firsts = sharers.groupBy(*_TOWN, value).agg(F.min("a").alias("b"), F.count("*").alias("sharers"))
-        linked = lookup_join(sharers, firsts.where(F.col("sharers") > 1), [*_TOWN, value])
+        linked = lookup_join(sharers, measured(firsts.where(F.col("sharers") > 1)), [*_TOWN, value], hot_in=sharers)
         return linked.where(F.col("a") != F.col("b")).select(*_TOWN, "a", "b")
 
     # Links never leave a city, so keeping a city together settles it at once. A huge one is still split.
     links = union_all(links_by(value) for value in ("address", "name")).hint("rebalance", *_TOWN)
     members = connected_components(links)
     homes = members.groupBy("root").agg(F.min("node").alias("household_id"), F.count("*").alias("records"))
-    linked = lookup_join(members, homes, "root").withColumnRenamed("node", "customer_id")
+    linked = lookup_join(members, homes, "root", hot_in=members).withColumnRenamed("node", "customer_id")
     return customers.select("customer_id").join(linked, "customer_id", "left").select(
         "customer_id",
         F.coalesce("household_id", "customer_id").alias("household_id"),

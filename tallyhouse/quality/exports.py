@@ -120,7 +120,7 @@ def reconcile_revenue(purchases: DataFrame, loaded: SalesModel) -> DataFrame:
         F.count("*").alias("export_items"), F.sum(line_amount()).alias("export_revenue")
     )
     stored = (
-        loaded.with_amount(loaded.lines, "product_name")
+        loaded.priced_lines("product_name")
         .groupBy("product_name")
         .agg(F.count("*").alias("loaded_lines"), F.sum("amount").alias("loaded_revenue"))
     )

@@ -38,7 +38,7 @@ def quantity_outliers(lines: DataFrame, spreads: float = 3.0) -> DataFrame:
     fence = F.col("q3") + spreads * F.greatest(F.col("q3") - F.col("q1"), F.lit(1.0))
     fences = materialize(quartiles.select("product_id", fence.alias("upper_fence")))
     return (
-        lookup_join(bought, fences, "product_id")
+        lookup_join(bought, fences, "product_id", hot_in=bought)
         .where(F.col("quantity_ordered") > F.col("upper_fence"))
         .select(*bought.columns, "upper_fence")
     )

@@ -15,7 +15,7 @@ from tallyhouse.functions.calendar import as_instant
 from tallyhouse.loading import feeds
 from tallyhouse.model import SalesModel
 from tallyhouse.operators.frames import run_together
-from tallyhouse.operators.joins import lookup_join
+from tallyhouse.operators.joins import lookup_join, measured
 from tallyhouse.operators.ranking import latest_per_key
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.warehouse import Draft, Warehouse
@@ -78,9 +78,10 @@ def top_customers(messages: DataFrame, warehouse: Warehouse, places: int = 5) ->
             .groupBy(*group)
             .agg(F.sum("sign").alias("line_count"), F.sum(F.col("sign") * F.col("amount")).alias("revenue"))
         )
-        moved = add_to_totals(draft, QUARTER_TOTALS_TABLE, increments, group).select(*reports.QUARTER).distinct()
-        totals = reports.rounded_quarters(draft.read(QUARTER_TOTALS_TABLE).where(F.col("line_count") > 0))
-        leaders = reports.quarter_leaders(lookup_join(totals, moved, reports.QUARTER, "left_semi"), places)
+        added = add_to_totals(draft, QUARTER_TOTALS_TABLE, increments, group)
+        moved = measured(added.select(*reports.QUARTER).distinct())
+        totals = lookup_join(draft.read(QUARTER_TOTALS_TABLE), moved, reports.QUARTER, "left_semi")
+        leaders = reports.quarter_leaders(reports.rounded_quarters(totals.where(F.col("line_count") > 0)), places)
         draft.merge(TOP_CUSTOMERS_TABLE, leaders, reports.QUARTER, replacing=moved)
 
     def follow_messages(batch: DataFrame, draft: Draft) -> None:

@@ -37,6 +37,18 @@ def test_a_hot_key_is_split_where_a_plain_join_would_keep_it_whole(spark):
         assert "skew=true" in plan_of(lookup_join(rows, lookup, "key"))
 
 
+def test_salting_balances_a_join_without_adaptive_execution(spark):
+    key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 1000).alias("key")
+    rows, lookup = spark.range(0, 300_000, numPartitions=16).select(key), spark.range(1000).toDF("key")
+
+    def largest_task(joined):
+        return joined.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+
+    with settings(spark, SPLIT_SMALL_SKEWS | {"spark.sql.adaptive.enabled": "false"}):
+        assert largest_task(lookup_join(rows, lookup, "key")) > 100_000
+        assert largest_task(lookup_join(rows, lookup, "key", hot_in=rows)) < 30_000
+
+
 def test_dimensions_are_broadcast_only_while_they_pass_the_size_check(spark):
     folder = data_folder("sf0.01")
     assert final_plan(reports.sales_by_region(spark, folder)).count("BroadcastHashJoin") == 4

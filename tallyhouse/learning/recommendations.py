@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.model import SalesModel
-from tallyhouse.operators.joins import lookup_join, spread
+from tallyhouse.operators.joins import lookup_join, measured, spread
 from tallyhouse.operators.numbering import number_rows
 from tallyhouse.schema import PRODUCT
 from tallyhouse.sources.scratch import materialize
@@ -26,6 +26,8 @@ from tallyhouse.sources.scratch import materialize
 # A customer who must look further down a shelf than this is shared among tasks.
 PLACES_PER_TASK = 10_000
 
+_ALL_PRODUCTS = "all"
+
 
 def recommend_products(model: SalesModel, cutoff: date, picks: int = 10, smoothing: float = 10.0) -> DataFrame:
     """The best `picks` new products for everyone who bought before the cutoff, from those purchases alone.
@@ -33,15 +35,16 @@ def recommend_products(model: SalesModel, cutoff: date, picks: int = 10, smoothi
     `smoothing` is the number of products after which a customer's own taste weighs as much as everybody's.
     """
     earlier = model.lines.where((F.col("quantity_ordered") > 0) & (F.col("order_date") < cutoff))
-    owned = materialize(model.follow(earlier.select("customer_id", "product_id").distinct(), PRODUCT, "category_id"))
-    on_shelves = owned.withColumn("shelf", F.explode(F.array(F.col("category_id").cast("string"), F.lit("all"))))
+    bought = earlier.select("customer_id", "product_id").distinct()
+    owned = materialize(model.follow(bought, PRODUCT, "category_id", hot_in=earlier))
+    both_shelves = F.array(F.col("category_id").cast("string"), F.lit(_ALL_PRODUCTS))
+    on_shelves = owned.withColumn("shelf", F.explode(both_shelves))
 
     popularity = on_shelves.groupBy("shelf", "product_id").agg(F.count("*").alias("buyers"))
     by_buyers = popularity.withColumn("rarity", -F.col("buyers"))
     places = materialize(number_rows(by_buyers, "place", ["shelf", "rarity", "product_id"]))
+    scored = _contenders(materialize(_stretches(on_shelves, places, picks, smoothing)), places)
 
-    candidates = lookup_join(_places_to_try(on_shelves, places, picks, smoothing), places.drop("shelf"), "place")
-    scored = candidates.select("customer_id", "product_id", (F.col("per_buyer") * F.col("buyers")).alias("score"))
     # An owned product enters with an endless score, so one aggregation both removes it and merges the shelves.
     barred = owned.select("customer_id", "product_id", F.lit(float("inf")).alias("score"))
     standing = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
@@ -56,20 +59,48 @@ def recommend_products(model: SalesModel, cutoff: date, picks: int = 10, smoothi
     )
 
 
-def _places_to_try(on_shelves: DataFrame, places: DataFrame, picks: int, smoothing: float) -> DataFrame:
-    """For each customer, the shelf places worth scoring, with the score that one buyer is worth there."""
+def _stretches(on_shelves: DataFrame, places: DataFrame, picks: int, smoothing: float) -> DataFrame:
+    """Per customer and shelf: the places worth scoring, and the score that one buyer is worth there.
+
+    A stretch `is_full` if it is sure to hold `picks` products that the customer does not own.
+    """
     shelves = places.groupBy("shelf").agg(
-        F.min("place").alias("first_place"), F.max("place").alias("last_place"), F.sum("buyers").alias("shelf_buyers")
+        F.min("place").alias("first_place"), F.max("place").alias("shelf_end"), F.sum("buyers").alias("shelf_buyers")
     )
-    all_buyers = places.where(F.col("shelf") == "all").agg(F.sum("buyers")).scalar()
-    own_taste = F.when(F.col("shelf") == "all", 0.0).otherwise(F.col("owned") / F.col("shelf_buyers"))
+    is_all = F.col("shelf") == _ALL_PRODUCTS
+    common_taste = smoothing / places.where(is_all).agg(F.sum("buyers")).scalar()
+    own_taste = F.when(is_all, 0.0).otherwise(F.col("owned") / F.col("shelf_buyers"))
     all_owned = F.max("owned").over(Window.partitionBy("customer_id"))
-    reach = F.least(F.col("first_place") + F.col("owned") + (picks - 1), "last_place")
-    stretches = (
-        lookup_join(on_shelves.groupBy("customer_id", "shelf").agg(F.count("*").alias("owned")), shelves, "shelf")
-        .withColumns({"per_buyer": (own_taste + smoothing / all_buyers) / (all_owned + smoothing), "reach": reach})
-        .withColumn("start", F.explode(F.sequence("first_place", "reach", F.lit(PLACES_PER_TASK))))
-        .withColumn("end", F.least("reach", F.col("start") + (PLACES_PER_TASK - 1)))
-        .select("customer_id", "per_buyer", "start", "end")
+    reach = F.col("first_place") + F.col("owned") + (picks - 1)
+    holdings = on_shelves.groupBy("customer_id", "shelf").agg(F.count("*").alias("owned"))
+    return lookup_join(holdings, measured(shelves), "shelf").select(
+        "customer_id",
+        "first_place",
+        F.least(reach, "shelf_end").alias("last_place"),
+        (reach <= F.col("shelf_end")).alias("is_full"),
+        ((own_taste + common_taste) / (all_owned + smoothing)).alias("per_buyer"),
     )
-    return spread(stretches, "customer_id", "start").withColumn("place", F.explode(F.sequence("start", "end")))
+
+
+def _contenders(stretches: DataFrame, places: DataFrame) -> DataFrame:
+    """The scored products of all stretches, without those that a full stretch of the same customer outscores."""
+    score = F.col("per_buyer") * F.col("buyers")
+    ends = stretches.withColumn("place", F.col("last_place"))
+    bar = F.max(F.when(F.col("is_full"), score).otherwise(0.0)).over(Window.partitionBy("customer_id"))
+    with_bar = lookup_join(ends, places, "place", hot_in=ends).select(*stretches.columns, bar.alias("bar"))
+    tried = _each_place(spread(_in_pieces(with_bar), "customer_id", "first_place"))
+    return (
+        lookup_join(tried, places, "place", hot_in=_each_place(_in_pieces(stretches)))
+        .where(score >= F.col("bar"))
+        .select("customer_id", "product_id", score.alias("score"))
+    )
+
+
+def _in_pieces(stretches: DataFrame) -> DataFrame:
+    starts = F.sequence("first_place", "last_place", F.lit(PLACES_PER_TASK))
+    end = F.least("last_place", F.col("first_place") + (PLACES_PER_TASK - 1))
+    return stretches.withColumn("first_place", F.explode(starts)).withColumn("last_place", end)
+
+
+def _each_place(stretches: DataFrame) -> DataFrame:
+    return stretches.withColumn("place", F.explode(F.sequence("first_place", "last_place")))

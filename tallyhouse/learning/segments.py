@@ -2,19 +2,26 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.model import SalesModel
+from tallyhouse.operators.frames import run_together
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.schema import PRODUCT
 from tallyhouse.sources.scratch import materialize
 
 
 def category_mixes(model: SalesModel) -> DataFrame:
-    """Each customer's `line_count` and `mix`: the share of those lines in each category, in name order."""
+    """Each customer's `line_count` and `mix`: the share of those lines in each category, in name order.
+
+    The category names are numbered in one task; they must all fit into a single vector anyway.
+    """
     slots = model.categories.select("category_id", F.dense_rank().over(Window.orderBy("category_name")).alias("slot"))
     width = slots.agg(F.max("slot")).first()[0] or 1
     bought = model.follow(model.lines.where(F.col("quantity_ordered") > 0), PRODUCT, "category_id", hot_in=model.lines)
@@ -35,15 +42,19 @@ def category_mixes(model: SalesModel) -> DataFrame:
     )
 
 
-def cluster_customers(model: SalesModel, clusters: int = 6, seed: int = 42) -> DataFrame:
-    """Each customer's k-means cluster of category mixes, and their squared distance from that cluster's mean."""
-    mixes = materialize(category_mixes(model)).withColumn("features", array_to_vector("mix"))
+def _assign_clusters(mixes: DataFrame, clusters: int, seeds: Sequence[int]) -> DataFrame:
+    """Add `cluster_no` by the tightest of several k-means runs; a single one often merges two real segments."""
     if mixes.isEmpty():
-        assigned = mixes.withColumn("cluster_no", F.lit(0))
-    else:
-        k_means = KMeans(k=clusters, seed=seed, maxIter=50, tol=1e-3, predictionCol="cluster_no")
-        assigned = k_means.fit(mixes).transform(mixes)
+        return mixes.withColumn("cluster_no", F.lit(0))
+    vectors = mixes.withColumn("features", array_to_vector("mix"))
+    runs = (KMeans(k=clusters, seed=seed, maxIter=50, tol=1e-3, predictionCol="cluster_no") for seed in seeds)
+    fitted = run_together(mixes.sparkSession, *(partial(run.fit, vectors) for run in runs))
+    return min(fitted, key=lambda run: run.summary.trainingCost).transform(vectors)
+
 
+def cluster_customers(model: SalesModel, clusters: int = 6, seeds: Sequence[int] = (1, 2, 3)) -> DataFrame:
+    """Each customer's cluster of category mixes, and their squared distance from that cluster's mean."""
+    assigned = _assign_clusters(materialize(category_mixes(model)), clusters, seeds)
     means = (
         assigned.select("cluster_no", F.posexplode("mix").alias("slot", "part"))
         .groupBy("cluster_no", "slot")

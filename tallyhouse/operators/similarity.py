@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import fan_out_join, lookup_join, spread
@@ -15,6 +15,8 @@ from tallyhouse.sources.scratch import materialize
 MISS_RATE = 0.01
 # A larger set is hashed by several tasks.
 ITEMS_PER_TASK = 10_000
+# Hashing several bands per aggregated row saves lookups; many more would overgrow the generated code.
+BANDS_PER_PASS = 6
 
 
 def band_shape(set_count: int, threshold: float) -> tuple[int, int]:
@@ -40,8 +42,8 @@ def similar_sets(rows: DataFrame, owner: str, item: str, threshold: float, min_s
     distinct_sets = owners.where(F.col("owner") == F.col("set_id")).select("owner", "size", "parity")
     described = lookup_join(members, distinct_sets, "owner", hot_in=members)
 
-    candidates = materialize(_band_mates(described, *band_shape(distinct_sets.count(), threshold), threshold))
-    unequal = _confirmed(candidates, members, threshold)
+    buckets = materialize(_buckets(described, *band_shape(distinct_sets.count(), threshold)))
+    unequal = _confirmed(materialize(_bucket_mates(buckets, threshold)), members, threshold)
     equal = (
         owners.where(F.col("owner") != F.col("set_id"))
         .select(F.col("set_id").alias("a"), F.col("set_id").alias("b"), F.col("size").alias("shared"))
@@ -82,17 +84,25 @@ def _group_equal_sets(members: DataFrame, min_size: int) -> DataFrame:
     return lookup_join(summaries, firsts, identity).select("owner", "size", "parity", "set_id")
 
 
-def _band_mates(members: DataFrame, bands: int, hashes: int, threshold: float) -> DataFrame:
-    """The pairs of sets that agree in a whole band and whose sizes and parities let them reach the threshold."""
-    piece = F.pmod(F.xxhash64("item"), F.ceil(F.col("size") / ITEMS_PER_TASK))
-    minima = [F.min(F.xxhash64(F.col("band") * hashes + place, "item")) for place in range(hashes)]
-    buckets = materialize(
-        spread(members, "owner", piece)
-        .withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(bands - 1))))
-        .groupBy("owner", "size", "parity", "band")
-        .agg(F.xxhash64(*minima).alias("bucket"))
-        .select("bucket", "owner", "size", "parity")
+def _buckets(members: DataFrame, bands: int, hashes: int) -> DataFrame:
+    """One row per set and band. Its `bucket` stands for the set's lowest hash under each of the band's seeds."""
+
+    def bucket(band: int) -> Column:
+        seeds = (f"pass * {BANDS_PER_PASS * hashes} + {band * hashes + place}" for place in range(hashes))
+        return F.xxhash64(*(F.expr(f"min(xxhash64(scrambled ^ ({seed})))") for seed in seeds))
+
+    piece = F.pmod("scrambled", F.ceil(F.col("size") / ITEMS_PER_TASK))
+    return (
+        spread(members.withColumn("scrambled", F.xxhash64("item")), "owner", piece)
+        .withColumn("pass", F.explode(F.sequence(F.lit(1), F.lit(math.ceil(bands / BANDS_PER_PASS)))))
+        .groupBy("owner", "size", "parity", "pass")
+        .agg(F.array(*map(bucket, range(BANDS_PER_PASS))).alias("buckets"))
+        .select(F.explode("buckets").alias("bucket"), "owner", "size", "parity")
     )
+
+
+def _bucket_mates(buckets: DataFrame, threshold: float) -> DataFrame:
+    """The pairs of sets that share a bucket and whose sizes and parities let them reach the threshold."""
     both = F.col("size_a") + F.col("size_b")
     differing = F.greatest(F.expr("bit_count(parity_a ^ parity_b)"), F.abs(F.col("size_a") - F.col("size_b")))
     within_reach = both - differing >= (both + differing) * Decimal(str(threshold))

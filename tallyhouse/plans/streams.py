@@ -1,4 +1,4 @@
-"""Jobs that backfill a streaming table from archived input, in several deliveries with a restart between them."""
+"""Jobs that replay archived input through a stream, in several deliveries with a restart between them."""
 
 from __future__ import annotations
 
@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.calendar import clock_seconds
 from tallyhouse.functions.money import as_double
-from tallyhouse.plans.workspace import open_output, read_table, working_copy
+from tallyhouse.loading.export import ITEMS_TABLE
+from tallyhouse.plans.workspace import read_table, working_copy
 from tallyhouse.schema import (
     COUNTRY,
     CUSTOMER,
@@ -20,20 +21,30 @@ from tallyhouse.schema import (
     ORDER_FEED,
     PRODUCT,
     REGION,
+    Table,
 )
 from tallyhouse.sources.export_files import write_export_files
+from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming import ingest, live_reports, stores
-from tallyhouse.streaming.commits import drain
+from tallyhouse.streaming.commits import drain, has_run
 from tallyhouse.streaming.replay import in_deliveries, landing_folder, replay
 
 
+def _new_target(spark: SparkSession, folder: str, output: str | None, stream: str, *tables: Table) -> Warehouse:
+    """The warehouse to replay into, holding the tables that the stream looks up."""
+    warehouse = working_copy(spark, folder, output, *tables)
+    if has_run(warehouse, stream):
+        raise ValueError(f"a stream has already written {stream} in {warehouse.root}; replay into a new warehouse")
+    return warehouse
+
+
 def _till_messages(spark: SparkSession, folder: str) -> tuple[DataFrame, Column]:
     return read_table(spark, folder, ORDER_FEED), clock_seconds("sent_at")
 
 
 def stream_export_ingest(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Take in export files as they land, appending purchases and rejects once; returns a row per file."""
-    warehouse, landing = open_output(spark, output), landing_folder(spark)
+    warehouse, landing = _new_target(spark, folder, output, ITEMS_TABLE), landing_folder(spark)
     for whole_files in in_deliveries(read_table(spark, folder, EXPORT_LINES), F.col("file_id")):
         write_export_files(whole_files, landing)
         drain(ingest.ingest_exports(landing, warehouse))
@@ -42,14 +53,14 @@ def stream_export_ingest(spark: SparkSession, folder: str, output: str | None =
 
 def stream_order_ingest(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Land till messages exactly once, sorted into on-time, late and invalid."""
-    warehouse = open_output(spark, output)
+    warehouse = _new_target(spark, folder, output, ingest.MESSAGES_TABLE)
     replay(partial(ingest.ingest_orders, warehouse=warehouse), _till_messages(spark, folder))
     return warehouse.read(ingest.MESSAGES_TABLE).select("feed_id", "order_id", "status")
 
 
 def stream_customer_upsert(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Keep the customer table current from a stream of changes, refusing those that break its constraints."""
-    warehouse = working_copy(spark, folder, output, CUSTOMER, COUNTRY)
+    warehouse = _new_target(spark, folder, output, CUSTOMER.name, CUSTOMER, COUNTRY)
     changes = read_table(spark, folder, CUSTOMER_FEED), F.col("change_id")
     replay(partial(ingest.upsert_customers, warehouse=warehouse), changes)
     return warehouse.read(CUSTOMER.name)
@@ -57,7 +68,7 @@ def stream_customer_upsert(spark: SparkSession, folder: str, output: str | None
 
 def stream_daily_region_sales(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Keep daily revenue per region current, taking sales up to a day late."""
-    warehouse = working_copy(spark, folder, output, PRODUCT, CUSTOMER, COUNTRY, REGION)
+    warehouse = _new_target(spark, folder, output, live_reports.DAILY_SALES_TABLE, PRODUCT, CUSTOMER, COUNTRY, REGION)
     replay(partial(live_reports.daily_region_sales, warehouse=warehouse), _till_messages(spark, folder))
     totals = warehouse.read(live_reports.DAILY_SALES_TABLE)
     return totals.select("sale_date", "region_name", "line_count", as_double("revenue"))
@@ -65,14 +76,14 @@ def stream_daily_region_sales(spark: SparkSession, folder: str, output: str | No
 
 def stream_top_customers(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Keep each quarter's five best customers current through sales, corrections and voids."""
-    warehouse = working_copy(spark, folder, output, PRODUCT)
+    warehouse = _new_target(spark, folder, output, live_reports.TOP_CUSTOMERS_TABLE, PRODUCT)
     replay(partial(live_reports.top_customers, warehouse=warehouse), _till_messages(spark, folder))
     return warehouse.read(live_reports.TOP_CUSTOMERS_TABLE)
 
 
 def stream_longest_order_gap(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Keep each customer's longest pause current as order lines arrive, also when a late line splits it."""
-    warehouse = open_output(spark, output)
+    warehouse = _new_target(spark, folder, output, live_reports.ORDER_GAPS_TABLE)
     lines = read_table(spark, folder, ORDER_DETAIL).select("order_id", "customer_id", "order_date")
     replay(partial(live_reports.longest_order_gaps, warehouse=warehouse), (lines, F.col("order_id")))
     return warehouse.read(live_reports.ORDER_GAPS_TABLE)
@@ -80,14 +91,14 @@ def stream_longest_order_gap(spark: SparkSession, folder: str, output: str | Non
 
 def stream_store_visits(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Group till lines into store visits as they arrive."""
-    warehouse = open_output(spark, output)
+    warehouse = _new_target(spark, folder, output, stores.VISITS_TABLE)
     replay(partial(stores.store_visits, warehouse=warehouse), _till_messages(spark, folder))
     return warehouse.read(stores.VISITS_TABLE)
 
 
 def stream_store_conversion(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Combine the till and door streams into the share of visitors who buy, per store and hour."""
-    warehouse = open_output(spark, output)
+    warehouse = _new_target(spark, folder, output, stores.TRAFFIC_TABLE)
     readings = read_table(spark, folder, DOOR_COUNTS), F.col("reading_id")
     replay(partial(stores.store_traffic, warehouse=warehouse), _till_messages(spark, folder), readings)
     return stores.conversion(warehouse.read(stores.TRAFFIC_TABLE))

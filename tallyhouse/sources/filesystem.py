@@ -5,7 +5,7 @@ from __future__ import annotations
 import uuid
 from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def path_from_uri(uri: str) -> str:
@@ -13,6 +13,12 @@ def path_from_uri(uri: str) -> str:
     return unquote(uri).replace(":///", ":/", 1)
 
 
+def list_parquet_files(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """The `path`, `modificationTime` and `length` of every Parquet file at or below the paths."""
+    reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter="*.parquet")
+    return reader.load(paths).drop("content")
+
+
 class FileSystem:
     """The file system that holds `location`."""
 

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.operators.joins import lookup_join
-from tallyhouse.sources.filesystem import FileSystem, path_from_uri
+from tallyhouse.sources.filesystem import FileSystem, list_parquet_files, path_from_uri
 
 _publishing = threading.Lock()
 
@@ -75,8 +75,7 @@ class Warehouse:
         """
         snapshot = self.snapshot()
         used = [(path_from_uri(uri),) for name in snapshot.tables for uri in snapshot.read(name).inputFiles()]
-        listing = self.spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter="*.parquet")
-        files = listing.load(self.root).where(F.col("path").contains("/write=")).drop("content")
+        files = list_parquet_files(self.spark, [self.root]).where(F.col("path").contains("/write="))
         return files.join(self.spark.createDataFrame(used, "path string"), "path", "left_anti")
 
     def _latest_manifest(self) -> dict[str, Any]:
@@ -195,27 +194,30 @@ class Draft(Snapshot):
         to meet; it lets the search skip folders and row groups.
         """
         self.create(name, rows.schema)
-        stored = self.read(name)
         keys = (rows if replacing is None else replacing).select(*on)
-        if files := self._files_of(stored):
-            located = stored.withColumn("_file", F.col("_metadata.file_path"))
-            found = lookup_join(located if within is None else located.where(within), keys, on, "left_semi")
-            stale = {self._relative(row[0]) for row in found.select("_file").distinct().collect()}
-            if stale:
-                rows = lookup_join(self._scan(name, sorted(stale)), keys, on, "left_anti").unionByName(rows)
-                self._list(name, [file for file in files if file not in stale])
+        if self._entry(name)["paths"]:
+            stored = self.read(name).withColumn("_file", F.col("_metadata.file_path"))
+            found = lookup_join(stored if within is None else stored.where(within), keys, on, "left_semi")
+            if stale := [row[0] for row in found.select("_file").distinct().collect()]:
+                rows = lookup_join(self._take_out(name, stale), keys, on, "left_anti").unionByName(rows)
         self.append(name, rows)
 
     def compact(self, name: str, below_bytes: int = 16 * 2**20) -> None:
         """Rewrite the small files that many commits have left into few well-sized ones."""
-        files = self._files_of(self.read(name))
-        if len(files) < 2:
-            return
-        listing = self.spark.read.format("binaryFile").load(self._absolute(files)).where(F.col("length") < below_bytes)
-        small = {self._relative(row[0]) for row in listing.select("_metadata.file_path").collect()}
-        if len(small) > 1:
-            self._list(name, [file for file in files if file not in small])
-            self.append(name, self._scan(name, sorted(small)).hint("rebalance"))
+        if paths := self._entry(name)["paths"]:
+            small = list_parquet_files(self.spark, self._absolute(paths)).where(F.col("length") < below_bytes)
+            files = [row[0] for row in small.select("_metadata.file_path").collect()]
+            if len(files) > 1:
+                self.append(name, self._take_out(name, files).hint("rebalance"))
+
+    def _take_out(self, name: str, uris: Sequence[str]) -> DataFrame:
+        """Stop listing these files of a table and return their rows. Only their folders are listed file by file."""
+        files = {self._relative(uri) for uri in uris}
+        paths = set(self._entry(name)["paths"])
+        folders = paths & {"/".join(file.split("/")[:2]) for file in files}
+        neighbours = self._files_of(self._scan(name, sorted(folders)))
+        self._list(name, sorted((paths - folders).union(neighbours) - files))
+        return self._scan(name, sorted(files))
 
     def _write(self, name: str, rows: DataFrame) -> str:
         declared = {field.name: field.dataType.simpleString() for field in self._schema(name)}

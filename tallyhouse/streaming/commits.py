@@ -14,12 +14,22 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tallyhouse.operators.frames import span_of
 from tallyhouse.operators.joins import lookup_join
+from tallyhouse.sources.filesystem import FileSystem
 from tallyhouse.sources.scratch import materialize, scratch_scope
 from tallyhouse.sources.warehouse import Draft, Warehouse
 
 BATCHES_BETWEEN_COMPACTIONS = 50
 
 
+def _note_of(name: str) -> str:
+    return f"last_batch_of_{name}"
+
+
+def has_run(warehouse: Warehouse, name: str) -> bool:
+    """Whether the stream of that name has ever committed a batch to the warehouse."""
+    return _note_of(name) in warehouse.snapshot().notes
+
+
 def commit_each_batch(
     stream: DataFrame,
     warehouse: Warehouse,
@@ -35,7 +45,9 @@ def commit_each_batch(
     A `staged` batch is first written to scratch space. It can then be read many times, has a known size, and
     is joined with adaptive execution, which Spark turns off inside a stateful stream.
     """
-    note = f"last_batch_of_{name}"
+    note, checkpoint = _note_of(name), f"{warehouse.root}/_streams/{name}"
+    if has_run(warehouse, name) and not FileSystem(warehouse.spark, checkpoint).exists(checkpoint):
+        raise FileNotFoundError(f"{checkpoint} is gone, so new batches could not be told from committed ones")
 
     def commit_once(batch: DataFrame, number: int) -> None:
         with scratch_scope(warehouse.spark), warehouse.commit() as draft:
@@ -50,7 +62,6 @@ def commit_each_batch(
                 for table in [table for table, entry in draft.tables.items() if entry != before.get(table)]:
                     draft.compact(table)
 
-    checkpoint = f"{warehouse.root}/_streams/{name}"
     return stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(commit_once)
 
 

@@ -42,7 +42,7 @@ def in_deliveries(archive: DataFrame, arrival: Column, deliveries: int = DELIVER
 def replay(
     job: Callable[..., DataStreamWriter], *feeds: tuple[DataFrame, Column], deliveries: int = DELIVERIES
 ) -> None:
-    """Backfill a streaming job from archived feeds, each given with the order in which its rows arrived.
+    """Run a streaming job over archived feeds, each given with the order in which its rows arrived.
 
     `job` gets one stream per feed. After every delivery it is started, catches up and stops, as a scheduled
     incremental job would, so each further delivery resumes from the checkpoint.

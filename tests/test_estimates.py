@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse import SalesModel
 from tallyhouse.analysis.level_shifts import level_shifts
+from tallyhouse.learning import recommendations
 from tallyhouse.plans import estimates, estimates_sql
 from tallyhouse.plans.estimates import CUSTOMER_CUTOFF, DEMAND_CUTOFF
 from tallyhouse.plans.shared_sql import LINES
@@ -178,9 +179,10 @@ def test_recommendations_beat_the_best_seller_list(spark):
     assert sum(product in later[customer] for customer, _, product, _ in picks) > baseline
 
 
-def test_recommendations_equal_scoring_every_product(spark, awkward):
-    earlier = purchases(awkward, "<")
-    category_of = dict(query_duckdb(awkward, "SELECT product_id, category_id FROM dim_product"))
+def test_recommendations_equal_scoring_every_product(spark, folder, monkeypatch):
+    monkeypatch.setattr(recommendations, "PLACES_PER_TASK", 7)
+    earlier = purchases(folder, "<")
+    category_of = dict(query_duckdb(folder, "SELECT product_id, category_id FROM dim_product"))
     buyers = Counter(product for owned in earlier.values() for product in owned)
     category_buyers = Counter(category_of[product] for product in buyers.elements())
 
@@ -193,7 +195,7 @@ def test_recommendations_equal_scoring_every_product(spark, awkward):
         }
         ranked = sorted((-per_buyer[category_of[new]] * buyers[new], new) for new in buyers.keys() - owned)
         expected += [(customer, rank, new, -score) for rank, (score, new) in enumerate(ranked[:10], start=1)]
-    assert sorted_rows(estimates.recommend_products(spark, awkward)) == expected
+    assert sorted_rows(estimates.recommend_products(spark, folder)) == expected
 
 
 @pytest.mark.parametrize(

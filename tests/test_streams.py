@@ -12,7 +12,7 @@ from tallyhouse import Warehouse
 from tallyhouse.functions.money import as_double
 from tallyhouse.loading import feeds
 from tallyhouse.loading.export import ITEMS_TABLE, REJECTS_TABLE, bad_items, good_items, parse_items
-from tallyhouse.plans import streams_sql
+from tallyhouse.plans import streams, streams_sql
 from tallyhouse.plans.workspace import working_copy
 from tallyhouse.schema import CUSTOMER, CUSTOMER_FEED, DOOR_COUNTS, MODEL_TABLES, ORDER_DETAIL, ORDER_FEED
 from tallyhouse.streaming import commits, ingest, live_reports, stores
@@ -135,6 +135,15 @@ def test_a_crash_before_or_after_the_commit_neither_loses_nor_doubles_a_batch(sp
     assert_matches_sql(result, folder, streams_sql.STREAM_DAILY_REGION_SALES)
 
 
+def test_a_stream_refuses_to_start_over_on_tables_it_has_written(spark, warehouse, folder):
+    with warehouse.commit() as draft:
+        draft.notes[f"last_batch_of_{ingest.MESSAGES_TABLE}"] = 7
+    with pytest.raises(FileNotFoundError, match="is gone"):
+        ingest.ingest_orders(Landing(spark, ORDER_FEED).stream, warehouse)
+    with pytest.raises(ValueError, match="replay into a new warehouse"):
+        streams.stream_order_ingest(spark, folder, warehouse.root)
+
+
 def test_a_late_sale_joins_two_visits(spark, warehouse):
     def at(minutes):
         return datetime(2025, 1, 1) + timedelta(minutes=minutes)

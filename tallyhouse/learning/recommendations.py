@@ -18,8 +18,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.model import SalesModel
-from tallyhouse.operators.joins import lookup_join, measured, spread
+from tallyhouse.operators.joins import lookup_join, measured
 from tallyhouse.operators.numbering import number_rows
+from tallyhouse.operators.partitions import spread
 from tallyhouse.schema import PRODUCT
 from tallyhouse.sources.scratch import materialize
 

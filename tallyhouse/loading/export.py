@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.parsing import parse_date, parse_price, parse_quantity
 from tallyhouse.functions.text import strip
+from tallyhouse.operators.partitions import fill_idle_cores
 from tallyhouse.sources.export_files import LIST_FIELDS
 from tallyhouse.sources.scratch import materialize
 
@@ -47,7 +48,8 @@ def parse_items(records: DataFrame) -> DataFrame:
     """
     zipped = F.arrays_zip(*(F.split(name, ";").alias(name) for name in LIST_FIELDS))
     elements = (
-        records.select(*RECORD_PLACE, "name", F.posexplode(zipped).alias("position", "item"))
+        fill_idle_cores(records, *RECORD_PLACE)
+        .select(*RECORD_PLACE, "name", F.posexplode(zipped).alias("position", "item"))
         .where(F.isnotnull("item.products"))
         .withColumns({name: strip(f"item.{name}") for name in LIST_FIELDS})
     )

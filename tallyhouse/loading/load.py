@@ -17,14 +17,14 @@ from tallyhouse.model import SalesModel
 from tallyhouse.operators.frames import run_together, union_all
 from tallyhouse.quality.constraints import require_sound
 from tallyhouse.schema import CATEGORY, COUNTRY, CUSTOMER, ID, MODEL_TABLES, ORDER_DETAIL, PRODUCT, REGION, Table
-from tallyhouse.sources.export_files import read_export
+from tallyhouse.sources.export_files import file_fingerprints, read_export
 from tallyhouse.sources.scratch import scratch_scope
 from tallyhouse.sources.warehouse import Draft, Snapshot, Warehouse
 
 # The note in which a table-by-table load records its export and the run that committed each table.
 PROGRESS_NOTE = "load_progress"
-# One row for each export file that has been merged into the model.
-MERGED_FILES_TABLE = "merged_export_files"
+# The fingerprint of each export file that has been loaded into the model.
+LOADED_FILES_TABLE = "loaded_export_files"
 
 
 def load_export(warehouse: Warehouse, export_path: str, strict: bool = False) -> None:
@@ -92,13 +92,20 @@ def resume_load(
                 written = draft.replace(table.name, BUILDERS[table](export, loaded))
                 require_sound({table: written}, {parent: loaded.table(parent) for parent in table.parents})
                 if table is ORDER_DETAIL:
-                    draft.replace(REJECTS_TABLE, export.rejects)
+                    draft.drop(REJECTS_TABLE, LOADED_FILES_TABLE)
+                    record_load(draft, export)
                 runs = runs | {table.name: this_run}
                 draft.notes[PROGRESS_NOTE] = {"export": export_path, "runs": runs}
                 before_commit(table)
     return pending
 
 
+def record_load(draft: Draft, export: Export) -> None:
+    """Keep what a load set aside, and which files it took, so that a later merge can recognise them."""
+    draft.append(REJECTS_TABLE, export.rejects)
+    draft.append(LOADED_FILES_TABLE, file_fingerprints(export.records))
+
+
 def quarantine(draft: Draft, export: Export) -> None:
     """Append an export's good items and its rejects to a table each, without touching the model."""
     purchases, rejects = export.purchases, export.rejects
@@ -117,7 +124,7 @@ def create_model(draft: Draft) -> list[Table]:
 
 def drop_model(draft: Draft) -> None:
     """Drop the six model tables, and with them every record of what was loaded into them."""
-    draft.drop(REJECTS_TABLE, MERGED_FILES_TABLE, *(table.name for table in MODEL_TABLES))
+    draft.drop(REJECTS_TABLE, LOADED_FILES_TABLE, *(table.name for table in MODEL_TABLES))
     draft.notes.pop(PROGRESS_NOTE, None)
 
 
@@ -191,7 +198,7 @@ def _append_all(draft: Draft, export: Export, highest: dict[Table, int]) -> None
         rows = BUILDERS[table](export, SalesModel(added.__getitem__), highest[table])
         added[table] = draft.append(table.name, rows)
 
-    parents_first(draft.spark, append_table, lambda: draft.append(REJECTS_TABLE, export.rejects))
+    parents_first(draft.spark, append_table, lambda: record_load(draft, export))
     require_sound(added)
 
 

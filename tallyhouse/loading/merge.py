@@ -3,19 +3,18 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import full_name
 from tallyhouse.loading import builders
-from tallyhouse.loading.export import ITEM_PLACE, RECORD_PLACE, REJECTS_TABLE, Export
-from tallyhouse.loading.load import MERGED_FILES_TABLE, create_model, highest_ids, parents_first
+from tallyhouse.loading.export import ITEM_PLACE, RECORD_PLACE, Export
+from tallyhouse.loading.load import LOADED_FILES_TABLE, create_model, highest_ids, parents_first, record_load
 from tallyhouse.loading.lookups import NAME_COLUMN, resolve_or_fail, stored_name
 from tallyhouse.model import SalesModel
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.operators.ranking import latest_per_key
 from tallyhouse.quality.constraints import require_sound
 from tallyhouse.schema import CATEGORY, COUNTRY, CUSTOMER, MODEL_TABLES, ORDER_DETAIL, PRODUCT, REGION, Table
-from tallyhouse.sources.export_files import RECORD_FIELDS
+from tallyhouse.sources.export_files import file_fingerprints
 from tallyhouse.sources.scratch import materialize, scratch_scope
 from tallyhouse.sources.warehouse import Draft, Warehouse
 
@@ -25,11 +24,11 @@ def merge_export(warehouse: Warehouse, records: DataFrame, strict: bool = False)
 
     Stored rows never change. A name that is not stored yet gets one new row, with ids continuing in name
     order, and every purchase is appended under the highest ids of its names. Files are remembered by their
-    content, so one that is delivered again, under any name, adds nothing.
+    content, so one that any earlier load took in, under whatever name, adds nothing.
     """
     with scratch_scope(warehouse.spark), warehouse.commit() as draft:
         create_model(draft)
-        new_files = _unmerged_files(draft, records)
+        new_files = _unloaded_files(draft, records)
         if new_files.isEmpty():
             return draft.read(ORDER_DETAIL.name).limit(0)
 
@@ -46,18 +45,15 @@ def merge_export(warehouse: Warehouse, records: DataFrame, strict: bool = False)
                 rows = _unknown_names(table, export, merged, highest[table])
             added[table] = draft.append(table.name, rows)
 
-        parents_first(draft.spark, append_table, lambda: draft.append(REJECTS_TABLE, export.rejects))
-        draft.append(MERGED_FILES_TABLE, new_files)
+        parents_first(draft.spark, append_table, lambda: record_load(draft, export))
         require_sound(added, stored)
     return added[ORDER_DETAIL]
 
 
-def _unmerged_files(draft: Draft, records: DataFrame) -> DataFrame:
-    """The files whose fingerprint is not on record. It is a sum of line hashes, so any task can add to it."""
-    line_hash = F.xxhash64("line_no", *RECORD_FIELDS).cast("decimal(28,0)")
-    files = records.groupBy("file_id").agg(F.count("*").alias("record_count"), F.sum(line_hash).alias("fingerprint"))
-    draft.create(MERGED_FILES_TABLE, files.schema)
-    return materialize(files.join(draft.read(MERGED_FILES_TABLE), ["record_count", "fingerprint"], "left_anti"))
+def _unloaded_files(draft: Draft, records: DataFrame) -> DataFrame:
+    files = file_fingerprints(records)
+    draft.create(LOADED_FILES_TABLE, files.schema)
+    return materialize(files.join(draft.read(LOADED_FILES_TABLE), ["record_count", "fingerprint"], "left_anti"))
 
 
 def _latest_customers(export: Export) -> DataFrame:

@@ -50,7 +50,7 @@ def apply_order_feed(warehouse: Warehouse, feed: DataFrame) -> None:
 
     Only files that hold a changed line are rewritten, and invalid messages go to the rejects table. If the
     warehouse keeps the quarterly report, the same commit brings it up to date, so the two never disagree.
-    Applying a feed again changes nothing.
+    Applying a feed again changes nothing; of two different feeds, the one applied last wins.
     """
     with scratch_scope(warehouse.spark), warehouse.commit() as draft:
         draft.create(ORDER_DETAIL.name, ORDER_DETAIL.schema)

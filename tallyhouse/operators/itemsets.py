@@ -16,7 +16,8 @@ from itertools import combinations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import fan_out_join, lookup_join, spread
+from tallyhouse.operators.joins import fan_out_join, lookup_join
+from tallyhouse.operators.partitions import spread
 from tallyhouse.sources.scratch import materialize
 
 NARROW_BASKET = 128

@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.partitions import estimated_bytes, shuffle_partitions, spread
 from tallyhouse.sources.scratch import materialize
 
 # Hot keys are looked for in this share of the rows. Only the hottest are salted; Spark splits any others.
@@ -16,13 +17,8 @@ MAX_SALTED_KEYS = 64
 
 
 def fits_broadcast(frame: DataFrame) -> bool:
-    """Whether the frame's size is within the session's `spark.sql.autoBroadcastJoinThreshold`.
-
-    The size comes from the files behind the frame. That of a join or an aggregate is overstated, which errs on
-    the safe side.
-    """
-    size = frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return size <= frame.sparkSession._jconf.autoBroadcastJoinThreshold()
+    """Whether the frame's size is within the session's `spark.sql.autoBroadcastJoinThreshold`."""
+    return estimated_bytes(frame) <= frame.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def measured(summary: DataFrame) -> DataFrame:
@@ -58,26 +54,14 @@ def lookup_join(
     return rows.join(lookup, [*keys, "_route"], how).drop("_route")
 
 
-def _shuffle_partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def _tasks_per_hot_key(routes: DataFrame) -> dict[int, int]:
     """The routes that hold more than one task's fair share of a sample, each with the tasks that it needs."""
     counts = routes.sample(HOT_KEY_SAMPLE, seed=0).rollup("_route").count()
     top = dict(counts.orderBy(F.desc("count"), "_route").take(MAX_SALTED_KEYS + 1))
-    fair_share = max(top.pop(None, 0) / _shuffle_partitions(routes), 2)
+    fair_share = max(top.pop(None, 0) / shuffle_partitions(routes), 2)
     return {route: math.ceil(2 * count / fair_share) for route, count in top.items() if count > fair_share}
 
 
-def spread(rows: DataFrame, *by: Column | str) -> DataFrame:
-    """Deal rows out over all shuffle partitions before a step that multiplies them.
-
-    The number is stated because adaptive execution would judge the rows by their present size and merge them.
-    """
-    return rows.repartition(_shuffle_partitions(rows), *by)
-
-
 def fan_out_join(left: DataFrame, right: DataFrame, on: Sequence[str], rows_per_tile: int = 256) -> DataFrame:
     """An inner join in which a key can have many rows on both sides. Each side is read more than once.
 

@@ -8,7 +8,8 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import fan_out_join, lookup_join, spread
+from tallyhouse.operators.joins import fan_out_join, lookup_join
+from tallyhouse.operators.partitions import spread
 from tallyhouse.sources.scratch import materialize
 
 # The chance of missing a pair that is right at the threshold. Closer pairs are missed far less often.

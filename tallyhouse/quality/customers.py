@@ -10,6 +10,7 @@ from tallyhouse.model import SalesModel
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.frames import run_together, union_all
 from tallyhouse.operators.joins import lookup_join, measured
+from tallyhouse.operators.partitions import fill_idle_cores
 from tallyhouse.operators.similarity import member_pairs
 from tallyhouse.operators.typos import one_edit_pairs
 from tallyhouse.schema import CUSTOMER, ORDER_DETAIL
@@ -25,7 +26,8 @@ _TOWN = ("country_id", "city")
 def _comparable(customers: DataFrame) -> DataFrame:
     """Each customer's name, address and city without differences of case or spacing, cleaned once and stored."""
     texts = {"city": cleaned("city"), "name": cleaned(full_name()), "address": cleaned("address")}
-    return materialize(customers.withColumns(texts).select("customer_id", "country_id", *texts))
+    comparable = fill_idle_cores(customers, "customer_id").withColumns(texts)
+    return materialize(comparable.select("customer_id", "country_id", *texts))
 
 
 def repeated_customers(customers: DataFrame) -> DataFrame:

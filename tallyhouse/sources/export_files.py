@@ -13,6 +13,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from tallyhouse.functions.text import is_blank, strip_start
 from tallyhouse.operators.joins import lookup_join
+from tallyhouse.operators.numbering import number_rows
 from tallyhouse.sources.scratch import materialize
 
 # The eleven fields of a record, in the order of the line.
@@ -47,6 +48,12 @@ def read_export(spark: SparkSession, path: str) -> DataFrame:
     return records_from_text(scan_text(spark.read, path))
 
 
+def file_fingerprints(records: DataFrame) -> DataFrame:
+    """Each file's `record_count` and a `fingerprint` of its records: a sum of hashes, which any task can add to."""
+    line_hash = F.xxhash64("line_no", *RECORD_FIELDS).cast("decimal(28,0)")
+    return records.groupBy("file_id").agg(F.count("*").alias("record_count"), F.sum(line_hash).alias("fingerprint"))
+
+
 def scan_text(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
     """Raw lines, as a batch or a stream, each with the file and the block of that file it was read from."""
     return (
@@ -65,7 +72,7 @@ def records_from_text(text: DataFrame, after_file_id: int = 0) -> DataFrame:
     """
     counted = text.withColumns({"_read_no": F.monotonically_increasing_id(), "_blank": is_blank("line_text")})
     staged = materialize(_split_fields(counted))
-    blocks = materialize(_place_blocks(staged, after_file_id))
+    blocks = _with_file_ids(materialize(_place_blocks(staged)), after_file_id)
     line_in_file = F.col("_read_no") + F.col("_shift")
     return (
         lookup_join(staged.where(~F.col("_blank")), blocks, _BLOCK)
@@ -79,21 +86,28 @@ def _folder_number(name: str) -> Column:
     return F.regexp_extract("file_path", rf"/{name}=(-?[0-9]+)/", 1).try_cast("long")
 
 
-def _place_blocks(staged: DataFrame, after_file_id: int) -> DataFrame:
-    """One row per block read, which is as many as the scan planned, with its file's id and its shift."""
+def _place_blocks(staged: DataFrame) -> DataFrame:
+    """One row per block read, with what its path states and the shift from its own numbers to line numbers."""
     blocks = staged.groupBy(*_BLOCK).agg(F.min("_read_no").alias("_first"), F.count("*").alias("_lines"))
-    stated_id = _folder_number("file_id")
-    highest_id = F.greatest(F.max(stated_id).over(Window.partitionBy()), F.lit(after_file_id))
-    next_id = highest_id + F.dense_rank().over(Window.orderBy(stated_id.isNotNull(), "file_path"))
     lines_through = F.sum("_lines").over(Window.partitionBy("file_path").orderBy("file_block_start"))
     return blocks.select(
         *_BLOCK,
-        F.coalesce(stated_id, next_id).alias("file_id"),
+        _folder_number("file_id").alias("file_id"),
         F.zeroifnull(_folder_number("line_offset")).alias("line_offset"),
         (lines_through - F.col("_lines") + 1 - F.col("_first")).alias("_shift"),
     )
 
 
+def _with_file_ids(blocks: DataFrame, after_file_id: int) -> DataFrame:
+    """Number the files whose path states no id in path order, after all stated ids."""
+    highest, any_missing = blocks.agg(F.max("file_id"), F.bool_or(F.isnull("file_id"))).first()
+    if not any_missing:
+        return blocks
+    paths = blocks.where(F.isnull("file_id")).select("file_path").distinct()
+    numbered = number_rows(paths, "_file_no", ["file_path"], max(highest or 0, after_file_id))
+    return materialize(blocks.join(numbered, "file_path", "left").withColumn("file_id", F.nvl("file_id", "_file_no")))
+
+
 def write_export_files(lines: DataFrame, folder: str, lines_per_part: int = LINES_PER_PART) -> None:
     """Restore archived lines as text files below `folder`, one per `file_id`, beside any already there.
 

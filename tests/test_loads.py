@@ -13,6 +13,7 @@ from tallyhouse.loading.export import REJECTS_TABLE, BadExport, Export
 from tallyhouse.loading.merge import merge_export
 from tallyhouse.quality.constraints import ConstraintViolation
 from tallyhouse.schema import CATEGORY, MODEL_TABLES, REGION
+from tallyhouse.sources.export_files import read_export
 from tallyhouse.sources.warehouse import MissingTable
 from tests.small_export import RECORDS, TABLES, as_text, records_of, stored_tables, write_export
 from tests.support import LIKE_A_CLUSTER, frame, model_of, settings, sorted_rows
@@ -35,12 +36,14 @@ def filled(spark, warehouse):
     return warehouse
 
 
-def test_a_load_replaces_the_model_and_numbers_alike_on_many_partitions(spark, filled, tmp_path):
+def test_a_load_on_many_partitions_replaces_the_model_and_remembers_its_file(spark, filled, tmp_path):
     damaged = RECORDS[3].replace("Rice", "Rice;Oats")
+    path = write_export(tmp_path / "sales.tsv", [*RECORDS[:3], damaged, RECORDS[4]])
     with settings(spark, LIKE_A_CLUSTER):
-        load.load_export(filled, write_export(tmp_path / "sales.tsv", [*RECORDS[:3], damaged, RECORDS[4]]))
+        load.load_export(filled, path)
     assert stored_tables(filled) == TABLES
     assert sorted_rows(filled.read(REJECTS_TABLE)) == [(1, 5, 2, "Oats", "missing_element", None)]
+    assert merge_export(filled, read_export(spark, path)).isEmpty()
 
 
 def test_a_strict_load_names_the_first_bad_value_and_writes_nothing(warehouse, tmp_path):

@@ -75,6 +75,11 @@ def test_each_value_of_an_export_is_parsed_once_and_without_a_shuffle(spark):
     assert "Exchange" not in plan
 
 
+def test_an_export_archived_as_one_row_group_is_still_parsed_on_several_cores(spark):
+    items = loads.parse_export_items(spark, data_folder("sf0.1"))
+    assert items.select(F.spark_partition_id()).distinct().count() >= min(4, spark.sparkContext.defaultParallelism)
+
+
 @pytest.mark.parametrize(
     "job",
     [

@@ -1,9 +1,9 @@
 """Exact frequent itemsets of bounded size, level by level (Agrawal and Srikant's Apriori).
 
 MLlib's FP-growth cannot stop at a size, so a few large baskets that are alike make it enumerate all their
-subsets. Here the work per basket stays linear in its size. A *narrow* basket, of bounded size, is gathered into
-an array and proposes the pairs of its frequent items. A *wide* one stays spread over tasks as plain rows and is
-only searched for candidates. Sets of three or more are always proposed by the level below, never by a basket.
+subsets. Here a *narrow* basket, of bounded size, is gathered into an array and proposes the pairs of its
+frequent items, which is a bounded number per line. A *wide* one stays spread over tasks as plain rows and is
+searched for candidates instead. Sets of three or more are always proposed by the level below, never by a basket.
 
 A set is a row of `item_1`, `item_2`, ..., rarest item first, with its `basket_count`.
 """
@@ -16,10 +16,13 @@ from itertools import combinations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import fan_out_join, lookup_join
+from tallyhouse.functions.bitmaps import bit_of, block_of
+from tallyhouse.operators.joins import fan_out_join, lookup_join, measured
+from tallyhouse.operators.numbering import number_rows
 from tallyhouse.operators.partitions import spread
 from tallyhouse.sources.scratch import materialize
 
+# No larger basket is ever gathered into an array.
 NARROW_BASKET = 128
 
 
@@ -35,33 +38,31 @@ class Baskets:
         self, rows: DataFrame, basket: Sequence[str], item: str, one_in: int, at_least: int, narrow: int = NARROW_BASKET
     ):
         members = materialize(rows.select(*basket, F.col(item).alias("item")).distinct())
-        # The census names each wide basket, and counts all narrow ones in a single row.
-        wide_basket = F.when(F.col("count") > narrow, F.struct(*basket))
-        census = materialize(members.groupBy(*basket).count().groupBy(wide_basket.alias("basket")).count())
-        self.count, wide_count = census.agg(F.zeroifnull(F.sum("count")), F.count("basket")).first()
+
+        # The census names each large basket and counts all others in one row. Once any basket is too wide to
+        # gather, all the large ones are kept with it, where they are quicker to search.
+        large = F.when(F.col("count") > narrow // 4, F.struct(*basket)).alias("large")
+        sizes = members.groupBy(*basket).count()
+        census = materialize(sizes.groupBy(large).agg(F.count("*").alias("baskets"), F.max("count").alias("size")))
+        self.count, widest = census.agg(F.sum("baskets"), F.max("size")).fillna(0).first()
+
         self._needed = max(at_least, -(-self.count // one_in))
-        self._frequent_items = materialize(_counted(members, ["item"], self._needed))
+        self._frequent_items = materialize(self._frequent(_summed(_once_each(members), ["item"])))
+        members = lookup_join(members, self._frequent_items, "item", "left_semi", hot_in=members)
 
-        members = lookup_join(members, self._frequent_items, "item", "left_semi")
         self._wide = None
-        if wide_count:
-            in_wide = lookup_join(members, census.select("basket.*"), basket, "left_semi")
-            self._wide = materialize(in_wide.select(F.struct(*basket).alias("basket"), "item"))
-            members = lookup_join(members, census.select("basket.*"), basket, "left_anti")
-        gathered = members.groupBy(*basket).agg(F.sort_array(F.collect_list("item")).alias("items"))
-        self._narrow = materialize(gathered.where(F.size("items") > 1).select("items"))
+        if widest > narrow:
+            wide = materialize(number_rows(census.where(F.isnotnull("large")).select("large.*"), "basket_no", basket))
+            self._wide = _WideBaskets(lookup_join(members, wide, basket).select("basket_no", "item"))
+            members = lookup_join(members, wide, basket, "left_anti")
+        self._narrow = _NarrowBaskets(members, basket)
 
     def frequent_pairs(self) -> DataFrame:
         """The frequent sets of two, with the baskets of each item alone as `count_1` and `count_2`."""
-        proposed = (
-            spread(self._narrow)
-            .select("items", F.posexplode("items").alias("place", "a"))
-            .select("a", F.explode(F.slice("items", F.col("place") + 2, F.size("items"))).alias("b"))
-        )
-        counts = _counted(proposed, ["a", "b"])
-        if self._wide is not None:
-            counts = self._add_wide_baskets(counts)
-        return _rarer_first(counts.where(F.col("basket_count") >= self._needed), self._frequent_items)
+        counts = self._narrow.pair_counts()
+        if self._wide:
+            counts = self._wide.complete_pair_counts(counts, self._needed)
+        return _rarer_first(self._frequent(counts), self._frequent_items)
 
     def frequent_sets(self, max_size: int) -> Iterator[tuple[int, DataFrame]]:
         """Each size from 2 to `max_size` with its frequent sets, ending early once a size has no candidate."""
@@ -71,41 +72,84 @@ class Baskets:
             candidates = materialize(_extensions(sets.drop("basket_count"), size))
             if candidates.isEmpty():
                 return
-            found = _search_narrow(self._narrow, candidates)
-            if self._wide is not None:
-                found = found.unionByName(_search_wide(self._wide, candidates))
-            sets = materialize(_counted(found, item_columns(size), self._needed))
+            found = self._narrow.search(candidates)
+            if self._wide:
+                found = found.unionByName(self._wide.search(candidates))
+            sets = materialize(self._frequent(_summed(found, item_columns(size))))
             yield size, sets
 
-    def _add_wide_baskets(self, narrow_counts: DataFrame) -> DataFrame:
-        """Complete the counts of all pairs that wide baskets could make frequent.
+    def _frequent(self, counts: DataFrame) -> DataFrame:
+        return counts.where(F.col("basket_count") >= self._needed)
 
-        A pair is in no more wide baskets than its rarer item. If both items are frequent among the wide baskets
-        alone, that rules nothing out, and the pair is counted there by a join. Any other pair must occur in
-        narrow baskets too, and is looked for in wide ones only if the bound would carry it over the threshold.
+
+class _NarrowBaskets:
+    """Baskets of bounded size, each as one sorted array."""
+
+    def __init__(self, members: DataFrame, basket: Sequence[str]):
+        gathered = members.groupBy(*basket).agg(F.sort_array(F.collect_list("item")).alias("items"))
+        self._arrays = spread(materialize(gathered.where(F.size("items") > 1).select("items")))
+
+    def pair_counts(self) -> DataFrame:
+        """The baskets of every pair `a` < `b` that occurs."""
+        later_items = F.slice("items", F.col("place") + 2, F.size("items"))
+        firsts = self._arrays.select("items", F.posexplode("items").alias("place", "a"))
+        return _summed(_once_each(firsts.select("a", F.explode(later_items).alias("b"))), ["a", "b"])
+
+    def search(self, candidates: DataFrame) -> DataFrame:
+        """Partial counts of the candidates. A basket meets only those whose rarest item it holds."""
+        found = lookup_join(self._arrays.withColumn("item_1", F.explode("items")), candidates, "item_1")
+        for column in candidates.columns[1:]:
+            found = found.where(F.array_contains("items", F.col(column)))
+        return _once_each(found.select(*candidates.columns))
+
+
+class _WideBaskets:
+    """Baskets of any size, as rows (`basket_no`, `item`) and as each item's bitmaps over blocks of baskets."""
+
+    def __init__(self, members: DataFrame):
+        self._members = materialize(members)
+        blocks = self._members.groupBy(block_of("basket_no").alias("block"), "item")
+        self._bitmaps = materialize(blocks.agg(F.bit_or(bit_of("basket_no")).alias("holders")))
+
+    def search(self, candidates: DataFrame) -> DataFrame:
+        """Partial counts of the candidates, from one join per item that intersects their bitmaps."""
+        found = lookup_join(spread(self._bitmaps).withColumnRenamed("item", "item_1"), candidates, "item_1")
+        for column in candidates.columns[1:]:
+            found = (
+                lookup_join(found, self._bitmaps.toDF("block", column, "_holders"), ["block", column])
+                .withColumn("holders", F.col("holders").bitwiseAND(F.col("_holders")))
+                .where(F.col("holders") != 0)
+                .drop("_holders")
+            )
+        return found.select(*candidates.columns, F.bit_count("holders").alias("basket_count"))
+
+    def complete_pair_counts(self, narrow_counts: DataFrame, needed: int) -> DataFrame:
+        """Add these baskets to the counts of all pairs (`a`, `b`) that could reach `needed` with them.
+
+        A pair is in no more wide baskets than its rarer item. If both items are *staples*, frequent among the
+        wide baskets alone, that rules nothing out, and the pair is counted there by a join. Any other pair must
+        occur in narrow baskets too, and is searched for only if the bound would carry it over the threshold.
         """
-        in_wide = materialize(_counted(self._wide, ["item"]))
-        within_reach = F.col("basket_count") + F.col("count_1") >= self._needed
-        hopeful = materialize(_rarer_first(narrow_counts, in_wide).where(within_reach))
-        to_search = hopeful.where(F.col("count_1").between(1, self._needed - 1)).select("item_1", "item_2")
+        item_counts = measured(_summed(_once_each(self._members), ["item"]))
+        within_reach = F.col("basket_count") + F.col("count_1") >= needed
+        hopeful = materialize(_rarer_first(narrow_counts, item_counts).where(within_reach))
+        to_search = hopeful.where(F.col("count_1").between(1, needed - 1)).select("item_1", "item_2")
 
-        staples = lookup_join(self._wide, in_wide.where(F.col("basket_count") >= self._needed), "item", "left_semi")
+        staples = lookup_join(self._members, item_counts.where(F.col("basket_count") >= needed), "item", "left_semi")
         sides = (staples.withColumnRenamed("item", column) for column in item_columns(2))
-        staple_pairs = fan_out_join(*sides, ["basket"]).where(F.col("item_1") < F.col("item_2")).drop("basket")
+        staple_pairs = fan_out_join(*sides, ["basket_no"]).where(F.col("item_1") < F.col("item_2")).drop("basket_no")
 
-        return (
-            _search_wide(self._wide, to_search)
-            .unionByName(staple_pairs)
-            .withColumn("basket_count", F.lit(1))
-            .unionByName(hopeful.drop("count_1", "count_2"))
-            .groupBy(F.least("item_1", "item_2").alias("a"), F.greatest("item_1", "item_2").alias("b"))
-            .agg(F.sum("basket_count").alias("basket_count"))
-        )
+        parts = hopeful.drop("count_1", "count_2").unionByName(self.search(to_search))
+        ends = {"a": F.least("item_1", "item_2"), "b": F.greatest("item_1", "item_2")}
+        return _summed(parts.unionByName(_once_each(staple_pairs)).withColumns(ends), ["a", "b"])
 
 
-def _counted(rows: DataFrame, columns: Sequence[str], at_least: int = 1) -> DataFrame:
-    counts = rows.groupBy(*columns).agg(F.count("*").alias("basket_count"))
-    return counts.where(F.col("basket_count") >= at_least)
+def _once_each(occurrences: DataFrame) -> DataFrame:
+    return occurrences.withColumn("basket_count", F.lit(1))
+
+
+def _summed(counts: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return counts.groupBy(*columns).agg(F.sum("basket_count").alias("basket_count"))
 
 
 def _rarer_first(pairs: DataFrame, item_counts: DataFrame) -> DataFrame:
@@ -128,19 +172,3 @@ def _extensions(sets: DataFrame, size: int) -> DataFrame:
     for subset in others:
         candidates = lookup_join(candidates, sets.toDF(*subset), subset, "left_semi")
     return candidates.select(*columns)
-
-
-def _search_narrow(baskets: DataFrame, candidates: DataFrame) -> DataFrame:
-    """One row per candidate and array that holds it. An array meets only candidates whose rarest item it has."""
-    found = lookup_join(spread(baskets).withColumn("item_1", F.explode("items")), candidates, "item_1")
-    for column in candidates.columns[1:]:
-        found = found.where(F.array_contains("items", F.col(column)))
-    return found.select(*candidates.columns)
-
-
-def _search_wide(members: DataFrame, candidates: DataFrame) -> DataFrame:
-    """The same for baskets kept as rows (`basket`, `item`), with one join per item."""
-    found = lookup_join(spread(members).toDF("basket", "item_1"), candidates, "item_1")
-    for column in candidates.columns[1:]:
-        found = lookup_join(found, members.toDF("basket", column), ["basket", column], "left_semi")
-    return found.select(*candidates.columns)

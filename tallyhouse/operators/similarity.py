@@ -8,7 +8,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import fan_out_join, lookup_join
+from tallyhouse.operators.joins import fan_out_join, lookup_join, member_pairs
 from tallyhouse.operators.partitions import spread
 from tallyhouse.sources.scratch import materialize
 
@@ -54,20 +54,6 @@ def similar_sets(rows: DataFrame, owner: str, item: str, threshold: float, min_s
     return member_pairs(unequal.unionByName(equal), owners.select("set_id", "owner"))
 
 
-def member_pairs(group_pairs: DataFrame, membership: DataFrame) -> DataFrame:
-    """Turn pairs of groups (`a`, `b`) into the pairs `a` < `b` of their members; other columns carry over.
-
-    `membership` has two columns, group and member. A group paired with itself gives each inner pair once.
-    """
-    halves = materialize(fan_out_join(materialize(group_pairs), membership.toDF("a", "_a"), ["a"]))
-    return (
-        fan_out_join(halves, membership.toDF("b", "_b"), ["b"])
-        .where((F.col("a") != F.col("b")) | (F.col("_a") < F.col("_b")))
-        .withColumns({"a": F.least("_a", "_b"), "b": F.greatest("_a", "_b")})
-        .select(*group_pairs.columns)
-    )
-
-
 def _group_equal_sets(members: DataFrame, min_size: int) -> DataFrame:
     """Each owner's `size`, `parity` and `set_id`, the lowest owner with the same 128-bit fingerprint.
 

@@ -11,6 +11,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.bitmaps import bit_of, block_of
 from tallyhouse.model import SalesModel
 from tallyhouse.operators.frames import union_all
 from tallyhouse.operators.joins import lookup_join
@@ -25,14 +26,6 @@ class ConstraintViolation(ValueError):
     """Rows that were about to be committed break a constraint of the model."""
 
 
-def _block_of(key: str) -> Column:
-    return F.shiftright(key, 6)
-
-
-def _bit_of(key: str) -> Column:
-    return F.expr(f"shiftleft(1L, CAST({key} & 63 AS INT))")
-
-
 def missing_parents(model: SalesModel, tables: Sequence[Table]) -> DataFrame:
     """Every reference that finds no parent, with the number of rows that hold it. Nulls refer to nothing."""
     return union_all(
@@ -62,14 +55,14 @@ def repeated_keys(model: SalesModel, tables: Sequence[Table]) -> DataFrame:
         for no, table in enumerate(tables)
     )
     suspects = materialize(
-        keys.groupBy("table_no", _block_of("key").alias("block"))
-        .agg((F.count("key") > F.bit_count(F.bit_or(_bit_of("key")))).alias("has_repeat"))
+        keys.groupBy("table_no", block_of("key").alias("block"))
+        .agg((F.count("key") > F.bit_count(F.bit_or(bit_of("key")))).alias("has_repeat"))
         .where("has_repeat")
     )
     affected = {row.table_no for row in suspects.select("table_no").distinct().collect()}
 
     def versions(no: int, table: Table) -> DataFrame:
-        rows = model.table(table).withColumn("block", _block_of(table.key))
+        rows = model.table(table).withColumn("block", block_of(table.key))
         return (
             lookup_join(rows, suspects.where(F.col("table_no") == no).select("block"), "block", "left_semi")
             .groupBy(*table.columns)
@@ -109,32 +102,36 @@ def require_sound(added: Mapping[Table, DataFrame], stored: Mapping[Table, DataF
     """
     stored = stored or {}
     tables = list(dict.fromkeys([*added, *stored, *(parent for table in added for parent in table.parents)]))
+    marked = union_all(
+        [_key_marks(rows, _roles_when_added(table), tables) for table, rows in added.items()]
+        + [_key_marks(rows, {table: str(_STORED)}, tables) for table, rows in stored.items()]
+    )
+    if block := _first_fault(marked, block_of("key")):
+        in_block = (F.col("table_no") == block.table_no) & block_of("key").eqNullSafe(block.unit)
+        key, table = _first_fault(marked.where(in_block), F.col("key")), tables[block.table_no]
+        raise ConstraintViolation(f"{table.name}: {table.key} {key.unit} {key.fault}")
 
-    def marks(rows: DataFrame, roles: Mapping[Table, object]) -> DataFrame:
-        values = ", ".join(f"{tables.index(table)}, {table.key}, {role}" for table, role in roles.items())
-        return rows.selectExpr(f"stack({len(roles)}, {values}) AS (table_no, key, role)")
 
-    def roles_when_added(table: Table) -> dict[Table, object]:
-        has_null = " OR ".join(f"{column} IS NULL" for column in table.columns)
-        return {table: f"if({has_null}, {_INCOMPLETE}, {_ADDED})", **dict.fromkeys(table.parents, _REFERRED)}
+def _roles_when_added(table: Table) -> dict[Table, str]:
+    """SQL for the role in which an added row names its own key and each parent's."""
+    has_null = " OR ".join(f"{column} IS NULL" for column in table.columns)
+    return {table: f"if({has_null}, {_INCOMPLETE}, {_ADDED})", **dict.fromkeys(table.parents, str(_REFERRED))}
 
-    marked = union_all(
-        [marks(rows, roles_when_added(table)) for table, rows in added.items()]
-        + [marks(rows, {table: _STORED}) for table, rows in stored.items()]
-    )
-    role, bit = F.col("role"), _bit_of("key")
+
+def _key_marks(rows: DataFrame, roles: Mapping[Table, str], tables: list[Table]) -> DataFrame:
+    """One row (`table_no`, `key`, `role`) for each key that a row names."""
+    values = ", ".join(f"{tables.index(table)}, {table.key}, {role}" for table, role in roles.items())
+    return rows.selectExpr(f"stack({len(roles)}, {values}) AS (table_no, key, role)")
+
+
+def _first_fault(marks: DataFrame, unit: Column) -> Row | None:
+    """The first `unit`, a block of keys or a single key, whose marks break a constraint."""
+    role, bit = F.col("role"), bit_of("key")
     new, old, referred = (F.bit_or(F.when(role == one, bit).otherwise(0)) for one in (_ADDED, _STORED, _REFERRED))
     fault = (
         F.when(F.bool_or(role == _INCOMPLETE), "has a missing value")
         .when(F.count_if(role == _ADDED) > F.bit_count(new.bitwiseAND(F.bitwise_not(old))), "is repeated")
         .when(referred.bitwiseAND(F.bitwise_not(new.bitwiseOR(old))) != 0, "is referred to but absent")
     )
-
-    def first_fault(rows: DataFrame, unit: Column) -> Row | None:
-        faults = rows.groupBy("table_no", unit.alias("unit")).agg(fault.alias("fault")).dropna(subset="fault")
-        return faults.orderBy("table_no", "unit").first()
-
-    if block := first_fault(marked, _block_of("key")):
-        in_block = (F.col("table_no") == block.table_no) & _block_of("key").eqNullSafe(block.unit)
-        key, table = first_fault(marked.where(in_block), F.col("key")), tables[block.table_no]
-        raise ConstraintViolation(f"{table.name}: {table.key} {key.unit} {key.fault}")
+    faults = marks.groupBy("table_no", unit.alias("unit")).agg(fault.alias("fault")).where(F.isnotnull("fault"))
+    return faults.orderBy("table_no", "unit").first()

@@ -9,9 +9,8 @@ from tallyhouse.functions.text import cleaned, full_name
 from tallyhouse.model import SalesModel
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.frames import run_together, union_all
-from tallyhouse.operators.joins import lookup_join, measured
+from tallyhouse.operators.joins import lookup_join, measured, member_pairs
 from tallyhouse.operators.partitions import fill_idle_cores
-from tallyhouse.operators.similarity import member_pairs
 from tallyhouse.operators.typos import one_edit_pairs
 from tallyhouse.schema import CUSTOMER, ORDER_DETAIL
 from tallyhouse.sources.scratch import materialize, scratch_scope

@@ -140,7 +140,7 @@ def test_one_edit_pairs_equal_comparing_everything(spark):
     assert sorted_rows(found) == expected
 
 
-@pytest.mark.parametrize("narrow", [4, 100])
+@pytest.mark.parametrize("narrow", [4, 16, 100])
 def test_frequent_sets_equal_enumerating_every_basket(spark, narrow):
     draw = Random(4)
     weights = [1 / rank for rank in range(1, 26)]

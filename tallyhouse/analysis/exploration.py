@@ -19,62 +19,28 @@ from tallyhouse.sources.scratch import materialize
 
 def profile_columns(model: SalesModel, tables: Sequence[Table]) -> DataFrame:
     """Each column's exact number of distinct values, its range and its commonest value, shown as text."""
-    summaries = union_all(_frequency_classes(model.table(table), table) for table in tables)
-    profiles = summaries.groupBy("table_name", "column_name").agg(
-        F.sum(F.col("frequency") * F.col("groups")).alias("row_count"),
-        F.sum("distinct_values").alias("distinct_count"),
-        F.min("least")["text"].alias("min_value"),
-        F.max("greatest")["text"].alias("max_value"),
-        F.max_by("least.text", F.when(F.isnotnull("least"), F.col("frequency"))).alias("top_value"),
-        F.max(F.when(F.isnotnull("least"), F.col("frequency"))).alias("top_count"),
-    )
-    names = [
-        F.struct(F.lit(table.name).alias("table_name"), F.lit(column).alias("column_name"))
-        for table in tables
-        for column in table.columns
-    ]
-    all_columns = summaries.sparkSession.range(1).select(F.inline(F.array(*names)))
-    return all_columns.join(profiles, ["table_name", "column_name"], "left").fillna(0)
-
-
-def _frequency_classes(rows: DataFrame, table: Table) -> DataFrame:
-    """Per column and frequency: how many values occur that often, and the least and greatest of them.
-
-    All columns are counted in one scan, as grouping sets, and every value keeps its type until the few rows
-    that remain. Those hold it as `text` behind a `number` that sorts it.
-    """
-    fields = table.schema.fields
+    return union_all(_profile(model.table(table), table) for table in tables)
 
-    def sortable(extreme: str) -> Column:
-        def of(name: str, type_name: str) -> Column:
-            value = F.col(f"{extreme}_{name}")
-            number = F.lit(0) if type_name == "string" else F.unix_date(value) if type_name == "date" else value
-            pair = F.struct(number.cast("decimal(38,2)").alias("number"), value.cast("string").alias("text"))
-            return F.when(value.isNotNull(), pair)
 
-        return F.coalesce(*(of(field.name, field.dataType.typeName()) for field in fields)).alias(extreme)
+def _profile(rows: DataFrame, table: Table) -> DataFrame:
+    """Count all columns in one scan, as grouping sets: each row then holds one value, in its own type."""
+    frequencies = rows.groupingSets([[column] for column in table.columns], *table.columns).count()
 
-    counted_column = F.coalesce(*(F.when(F.grouping(column) == 0, column) for column in table.columns))
-    return (
-        rows.groupingSets([[column] for column in table.columns], *table.columns)
-        .agg(counted_column.alias("column_name"), F.count("*").alias("frequency"))
-        .groupBy("column_name", "frequency")
-        .agg(
-            F.count("*").alias("groups"),
-            sum(F.count(column) for column in table.columns).alias("distinct_values"),
-            *(F.min(column).alias(f"least_{column}") for column in table.columns),
-            *(F.max(column).alias(f"greatest_{column}") for column in table.columns),
-        )
-        .select(
+    def profile_of(column: str) -> Column:
+        standing = F.struct((-F.col("count")).alias("rarity"), F.col(column).alias("value"))
+        commonest = F.min(F.when(F.isnotnull(column), standing))
+        return F.struct(
             F.lit(table.name).alias("table_name"),
-            "column_name",
-            "frequency",
-            "groups",
-            "distinct_values",
-            sortable("least"),
-            sortable("greatest"),
+            F.lit(column).alias("column_name"),
+            F.zeroifnull(F.expr(f"sum(count) div {len(table.columns)}")).alias("row_count"),
+            F.count(column).alias("distinct_count"),
+            F.min(column).cast("string").alias("min_value"),
+            F.max(column).cast("string").alias("max_value"),
+            commonest["value"].cast("string").alias("top_value"),
+            F.zeroifnull(-commonest["rarity"]).alias("top_count"),
         )
-    )
+
+    return frequencies.agg(F.array(*map(profile_of, table.columns)).alias("profiles")).select(F.inline("profiles"))
 
 
 def amount_statistics(model: SalesModel) -> DataFrame:

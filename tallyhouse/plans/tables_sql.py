@@ -50,13 +50,6 @@ YEARLY_CATEGORY_SALES = f"""
            count(DISTINCT customer_id) AS buyers, sum(amount)::DOUBLE AS revenue
     FROM by_category WHERE quantity_ordered >= 1 GROUP BY 1, 2"""
 
-LOOKUP_REGION = "SELECT region_name, max(region_id) AS region_id, count(*) AS id_count FROM dim_region GROUP BY 1"
-
-LOOKUP_COUNTRY = "SELECT country_name, max(country_id) AS country_id, count(*) AS id_count FROM dim_country GROUP BY 1"
-
-LOOKUP_CATEGORY = """
-    SELECT category_name, max(category_id) AS category_id, count(*) AS id_count FROM dim_category GROUP BY 1"""
-
 LOOKUP_CUSTOMER = """
     SELECT first_name || ' ' || last_name AS full_name, max(customer_id) AS customer_id, count(*) AS id_count
     FROM dim_customer GROUP BY 1"""

@@ -20,6 +20,17 @@ REPORT_HEADINGS = {
     ORDER_DETAIL: ("OrderID", "CustomerID", "ProductID", "OrderDate", "QuantityOrdered"),
 }
 
+# Date functions that statements written for SQLite commonly use. Spark inlines them like any expression.
+DATE_FUNCTIONS = {
+    "julianday": "(day DATE) RETURNS DOUBLE RETURN unix_date(day) + 2440587.5D",
+    "strftime": """(pattern STRING, day DATE) RETURNS STRING RETURN if(
+        regexp_replace(pattern, '%[Ymdjw]', '') RLIKE '%',
+        raise_error('strftime supports only %Y, %m, %d, %j and %w'),
+        replace(replace(replace(replace(replace(pattern,
+            '%Y', date_format(day, 'yyyy')), '%m', date_format(day, 'MM')), '%d', date_format(day, 'dd')),
+            '%j', date_format(day, 'DDD')), '%w', CAST(dayofweek(day) - 1 AS STRING)))""",
+}
+
 
 def register_views(model: SalesModel, report_names: bool = False) -> None:
     """Make the six tables temporary views of the session, such as `order_detail` with `customer_id`.
@@ -40,10 +51,14 @@ def run_statement(
     parameters: Mapping[str, Any] | Sequence[Any] = (),
     report_names: bool = False,
 ) -> DataFrame:
-    """Run Spark SQL over the views of `register_views`.
+    """Run Spark SQL over the views of `register_views`, with `strftime` and `julianday` available on dates.
 
     Values for `:name` or `?` markers are bound by Spark and never become part of the statement's text.
     """
+    spark = model.lines.sparkSession
     register_views(model, report_names)
+    for name, definition in DATE_FUNCTIONS.items():
+        if name in statement.lower():
+            spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {name}{definition}")
     arguments = dict(parameters) if isinstance(parameters, Mapping) else list(parameters)
-    return model.lines.sparkSession.sql(statement, args=arguments or None)
+    return spark.sql(statement, args=arguments or None)

@@ -6,7 +6,7 @@ from datetime import date
 from decimal import Decimal
 
 import pytest
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, SparkRuntimeException
 
 from tallyhouse import SalesModel, Warehouse, reports
 from tallyhouse.loading.load import load_export
@@ -157,6 +157,19 @@ def test_sql_can_use_the_headings_of_the_reports(model):
     assert sorted_rows(result) == [("Mei Lin", Decimal("10.25")), ("Omar Diaz", Decimal("30.75"))]
 
 
+def test_sql_has_strftime_and_julianday(model):
+    statement = """
+        SELECT strftime('%Y', order_date) AS sold_in, strftime('%d.%m. %j/%w', min(order_date)),
+               julianday(min(order_date)), max(JULIANDAY(order_date)) - min(JULIANDAY(order_date))
+        FROM order_detail GROUP BY sold_in"""
+    assert sorted_rows(run_statement(model, statement)) == [
+        ("2020", "01.01. 001/3", 2458849.5, 365.0),
+        ("2021", "01.01. 001/5", 2459215.5, 14.0),
+    ]
+    with pytest.raises(SparkRuntimeException, match="supports only"):
+        run_statement(model, "SELECT strftime('%W', order_date) FROM order_detail").collect()
+
+
 def test_sql_errors_reach_the_caller(model):
     with pytest.raises(AnalysisException, match="no_such_column"):
         run_statement(model, "SELECT no_such_column FROM dim_region")

@@ -19,28 +19,36 @@ from tallyhouse.sources.scratch import materialize
 
 def profile_columns(model: SalesModel, tables: Sequence[Table]) -> DataFrame:
     """Each column's exact number of distinct values, its range and its commonest value, shown as text."""
-    return union_all(_profile(model.table(table), table) for table in tables)
+    return union_all(_profile(model.table(table), table) for table in tables).fillna(0)
 
 
 def _profile(rows: DataFrame, table: Table) -> DataFrame:
-    """Count all columns in one scan, as grouping sets: each row then holds one value, in its own type."""
-    frequencies = rows.groupingSets([[column] for column in table.columns], *table.columns).count()
+    """Count all columns in one scan, as grouping sets, and then sum up the values that are equally frequent.
+
+    That leaves so few rows that picking the commonest value, which needs a slow aggregate, costs nothing.
+    """
+    summaries = (f"{use}({column}) AS {use}_{column}" for column in table.columns for use in ("count", "min", "max"))
+    by_frequency = (
+        rows.groupingSets([[column] for column in table.columns], *table.columns)
+        .agg(F.count("*").alias("frequency"))
+        .groupBy("frequency")
+        .agg(F.sum("frequency").alias("cells"), *map(F.expr, summaries))
+    )
 
     def profile_of(column: str) -> Column:
-        standing = F.struct((-F.col("count")).alias("rarity"), F.col(column).alias("value"))
-        commonest = F.min(F.when(F.isnotnull(column), standing))
+        frequency = F.when(F.col(f"count_{column}") > 0, F.col("frequency"))
         return F.struct(
             F.lit(table.name).alias("table_name"),
             F.lit(column).alias("column_name"),
-            F.zeroifnull(F.expr(f"sum(count) div {len(table.columns)}")).alias("row_count"),
-            F.count(column).alias("distinct_count"),
-            F.min(column).cast("string").alias("min_value"),
-            F.max(column).cast("string").alias("max_value"),
-            commonest["value"].cast("string").alias("top_value"),
-            F.zeroifnull(-commonest["rarity"]).alias("top_count"),
+            F.expr(f"sum(cells) div {len(table.columns)}").alias("row_count"),
+            F.sum(f"count_{column}").alias("distinct_count"),
+            F.min(f"min_{column}").cast("string").alias("min_value"),
+            F.max(f"max_{column}").cast("string").alias("max_value"),
+            F.max_by(f"min_{column}", frequency).cast("string").alias("top_value"),
+            F.max(frequency).alias("top_count"),
         )
 
-    return frequencies.agg(F.array(*map(profile_of, table.columns)).alias("profiles")).select(F.inline("profiles"))
+    return by_frequency.agg(F.array(*map(profile_of, table.columns)).alias("profiles")).select(F.inline("profiles"))
 
 
 def amount_statistics(model: SalesModel) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.calendar import gaps_before
 from tallyhouse.functions.text import full_name
 from tallyhouse.model import SalesModel
 
@@ -27,11 +28,9 @@ def with_longest_gap(customer_days: DataFrame) -> DataFrame:
     """
     days = F.col("days")
     several_days, several_lines = F.size(days) > 1, F.col("line_count") > 1
-    # The first day has no day before it, which makes its gap null.
-    gaps = F.transform(days, lambda day, at: F.datediff(day, F.get(days, at - 1)))
     end_at = F.when(several_days, F.array_position("_gaps", F.array_max("_gaps")).cast("int") - 1).otherwise(0)
     return (
-        customer_days.withColumn("_gaps", gaps)
+        customer_days.withColumn("_gaps", gaps_before(days))
         .withColumn("_end_at", end_at)
         .withColumn("gap_start", F.when(several_lines, F.get(days, F.greatest(F.col("_end_at") - 1, F.lit(0)))))
         .withColumn("gap_end", F.get(days, "_end_at"))

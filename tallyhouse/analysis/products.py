@@ -7,6 +7,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.calendar import gaps_before
 from tallyhouse.functions.money import as_double, share
 from tallyhouse.model import SalesModel
 from tallyhouse.operators.frames import union_all
@@ -81,25 +82,19 @@ def repeat_rates(lines: DataFrame) -> DataFrame:
     """Per product: its buyers, how many came back on another day, and the median days until they did.
 
     A customer buys a product on at most 366 days a year, and the median is taken from counts per number of
-    days, so the calendar bounds both the window and the median's buffer.
+    days, so the calendar bounds both the set of days and the median's buffer.
     """
-    timeline = Window.partitionBy("product_id", "customer_id").orderBy("order_date")
     buyers, repeat_buyers = F.sum("firsts"), F.sum("seconds")
     return (
         _bought(lines)
-        .select("product_id", "customer_id", "order_date")
-        .distinct()
-        .withColumns(
-            {
-                "days_between": F.datediff("order_date", F.lag("order_date").over(timeline)),
-                "purchase_no": F.row_number().over(timeline),
-            }
-        )
+        .groupBy("product_id", "customer_id")
+        .agg(F.sort_array(F.collect_set("order_date")).alias("days"))
+        .select("product_id", F.posexplode(gaps_before("days")).alias("earlier_purchases", "days_between"))
         .groupBy("product_id", "days_between")
         .agg(
             F.count("*").alias("purchases"),
-            F.count_if(F.col("purchase_no") == 1).alias("firsts"),
-            F.count_if(F.col("purchase_no") == 2).alias("seconds"),
+            F.count_if(F.col("earlier_purchases") == 0).alias("firsts"),
+            F.count_if(F.col("earlier_purchases") == 1).alias("seconds"),
         )
         .groupBy("product_id")
         .agg(

@@ -41,6 +41,11 @@ def week_year(monday: Column | str) -> Column:
     return F.year(F.date_add(monday, 3))
 
 
+def gaps_before(days: Column | str) -> Column:
+    """For each date of a sorted array, the days since the one before it; null for the first."""
+    return F.transform(days, lambda day, at: F.datediff(day, F.get(days, at - 1)))
+
+
 def clock_seconds(moment: str) -> Column:
     """Exact seconds from 1970 to a wall-clock time, as if clocks never changed."""
     return (F.col(moment) - F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")).cast("decimal(20,6)")

@@ -6,6 +6,9 @@ import pytest
 
 from tallyhouse import Warehouse, build_session
 
+# Thousands of tiny jobs allocate and compile far more than they compute.
+JVM_OPTIONS = "-XX:+UseParallelGC -XX:+UseTransparentHugePages -Xmn1g -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -14,7 +17,7 @@ def spark(tmp_path_factory):
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": JVM_OPTIONS,
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             "spark.ui.showConsoleProgress": "false",
             "spark.log.level": "FATAL",

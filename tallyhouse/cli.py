@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import json
+import logging
 import sys
 from collections.abc import Callable, Sequence
 from contextlib import suppress
@@ -17,6 +18,7 @@ from tallyhouse.loading import load
 from tallyhouse.loading.export import BadExport
 from tallyhouse.loading.merge import merge_export
 from tallyhouse.loading.order_lines import apply_order_feed
+from tallyhouse.loading.stored_model import drop_model, table_sizes
 from tallyhouse.model import SalesModel
 from tallyhouse.plans import analysis, estimates, loads, quality, streams, tables
 from tallyhouse.plans import reports as report_jobs
@@ -58,7 +60,7 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     else:
         add = load.append_export if options.mode == "append" else merge_export
         add(warehouse, read_export(spark, options.export), options.strict)
-    return load.table_sizes(warehouse.snapshot())
+    return table_sizes(warehouse.snapshot())
 
 
 def _import(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -93,7 +95,7 @@ def _drop(spark: SparkSession, options: argparse.Namespace) -> None:
     """Drop tables, or the whole model, from a warehouse."""
     with Warehouse(spark, options.warehouse).commit() as draft:
         if options.model:
-            load.drop_model(draft)
+            drop_model(draft)
         else:
             draft.drop(*options.table)
 
@@ -197,6 +199,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     if options.command == "jobs":
         print(*(f"{name:32}{inspect.getdoc(job)}" for name, job in JOBS.items()), sep="\n")
         return 0
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("tallyhouse").setLevel(logging.INFO)
     try:
         result = options.action(SparkSession.getActiveSession() or build_session(), options)
     except (BadExport, CommitConflict, ConstraintViolation, MissingTable, reports.UnknownCustomer) as refusal:

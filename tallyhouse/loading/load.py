@@ -6,25 +6,27 @@ written to the warehouse.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallyhouse.loading.builders import BUILDERS
 from tallyhouse.loading.export import ITEMS_TABLE, REJECTS_TABLE, Export
+from tallyhouse.loading.stored_model import (
+    LOADED_FILES_TABLE,
+    PROGRESS_NOTE,
+    create_model,
+    drop_model,
+    growth_since,
+    highest_ids,
+)
 from tallyhouse.model import SalesModel
-from tallyhouse.operators.frames import run_together, union_all
+from tallyhouse.operators.frames import run_together
 from tallyhouse.quality.constraints import require_sound
-from tallyhouse.schema import CATEGORY, COUNTRY, CUSTOMER, ID, MODEL_TABLES, ORDER_DETAIL, PRODUCT, REGION, Table
+from tallyhouse.schema import CATEGORY, COUNTRY, CUSTOMER, MODEL_TABLES, ORDER_DETAIL, PRODUCT, REGION, Table
 from tallyhouse.sources.export_files import file_fingerprints, read_export
 from tallyhouse.sources.scratch import scratch_scope
-from tallyhouse.sources.warehouse import Draft, Snapshot, Warehouse
-
-# The note in which a table-by-table load records its export and the run that committed each table.
-PROGRESS_NOTE = "load_progress"
-# The fingerprint of each export file that has been loaded into the model.
-LOADED_FILES_TABLE = "loaded_export_files"
+from tallyhouse.sources.warehouse import Draft, Warehouse
 
 
 def load_export(warehouse: Warehouse, export_path: str, strict: bool = False) -> None:
@@ -48,7 +50,7 @@ def append_export(warehouse: Warehouse, records: DataFrame, strict: bool = False
         create_model(draft)
         highest = highest_ids(draft, MODEL_TABLES)
         _append_all(draft, Export(records, strict), highest)
-    return _growth(warehouse.snapshot(), highest)
+    return growth_since(warehouse.snapshot(), highest)
 
 
 def load_tables(warehouse: Warehouse, records: DataFrame, *tables: Table) -> None:
@@ -75,10 +77,7 @@ def resume_load(
     so a stop at any point loses only the table in progress. `before_commit` is called with each table once
     it is written and checked, and may raise to stop the run. Returns the tables that this run committed.
     """
-    progress = warehouse.snapshot().notes.get(PROGRESS_NOTE, {"export": export_path, "runs": {}})
-    if progress["export"] != export_path:
-        raise ValueError(f"{warehouse.root} holds a load of {progress['export']}, not of {export_path}")
-    runs = dict(progress["runs"])
+    runs = _committed_runs(warehouse, export_path)
     pending = [table for table in MODEL_TABLES if table.name not in runs]
     if not pending:
         return []
@@ -92,7 +91,6 @@ def resume_load(
                 written = draft.replace(table.name, BUILDERS[table](export, loaded))
                 require_sound({table: written}, {parent: loaded.table(parent) for parent in table.parents})
                 if table is ORDER_DETAIL:
-                    draft.drop(REJECTS_TABLE, LOADED_FILES_TABLE)
                     record_load(draft, export)
                 runs = runs | {table.name: this_run}
                 draft.notes[PROGRESS_NOTE] = {"export": export_path, "runs": runs}
@@ -100,6 +98,17 @@ def resume_load(
     return pending
 
 
+def _committed_runs(warehouse: Warehouse, export_path: str) -> dict[str, int]:
+    """The run that committed each table so far. Tables of another load would not match this one's keys."""
+    stored = warehouse.snapshot()
+    progress = stored.notes.get(PROGRESS_NOTE, {"export": export_path, "runs": {}})
+    if progress["export"] != export_path:
+        raise ValueError(f"{warehouse.root} holds a load of {progress['export']}, not of {export_path}")
+    if progress["runs"].keys() != {table.name for table in MODEL_TABLES if table.name in stored.tables}:
+        raise ValueError(f"the model in {warehouse.root} is not the one this load left; drop it first")
+    return progress["runs"]
+
+
 def record_load(draft: Draft, export: Export) -> None:
     """Keep what a load set aside, and which files it took, so that a later merge can recognise them."""
     draft.append(REJECTS_TABLE, export.rejects)
@@ -114,69 +123,6 @@ def quarantine(draft: Draft, export: Export) -> None:
     )
 
 
-def create_model(draft: Draft) -> list[Table]:
-    """Declare the six model tables where they are absent, and return those that were."""
-    absent = [table for table in MODEL_TABLES if table.name not in draft.tables]
-    for table in MODEL_TABLES:
-        draft.create(table.name, table.schema)
-    return absent
-
-
-def drop_model(draft: Draft) -> None:
-    """Drop the six model tables, and with them every record of what was loaded into them."""
-    draft.drop(REJECTS_TABLE, LOADED_FILES_TABLE, *(table.name for table in MODEL_TABLES))
-    draft.notes.pop(PROGRESS_NOTE, None)
-
-
-def highest_ids(stored: Snapshot, tables: Iterable[Table]) -> dict[Table, int]:
-    """Each table's highest key, or 0 if it is empty."""
-    by_entity = {table.entity: table for table in tables}
-    return {by_entity[row.table_name]: row.max_id or 0 for row in table_sizes(stored, by_entity.values()).collect()}
-
-
-def table_sizes(stored: Snapshot, tables: Iterable[Table] = MODEL_TABLES) -> DataFrame:
-    """Each table's short name, row count and highest key."""
-    return union_all(
-        stored.read(table.name).agg(
-            F.lit(table.entity).alias("table_name"),
-            F.count("*").alias("row_count"),
-            F.max(table.key).alias("max_id"),
-        )
-        for table in tables
-    )
-
-
-def load_summary(stored: Snapshot) -> DataFrame:
-    """`table_sizes` of the model, and a row that counts the rejects."""
-    rejects = stored.read(REJECTS_TABLE).agg(F.lit("rejects"), F.count("*"), F.lit(None).cast(ID))
-    return table_sizes(stored).union(rejects)
-
-
-def load_progress(stored: Snapshot) -> DataFrame:
-    """`table_sizes` of the tables that `resume_load` has committed, with the run that did so."""
-    runs = stored.notes[PROGRESS_NOTE]["runs"]
-    return union_all(
-        table_sizes(stored, [table]).withColumn("committed_in_run", F.lit(runs[table.name]))
-        for table in MODEL_TABLES
-        if table.name in runs
-    )
-
-
-def describe_model(stored: Snapshot) -> DataFrame:
-    """One row per column of the stored model tables, with its position, its type and its table's row count."""
-
-    def describe(name: str) -> DataFrame:
-        rows = stored.read(name)
-        columns = (
-            F.struct(F.lit(column).alias("column_name"), F.lit(no).alias("column_no"), F.lit(kind).alias("data_type"))
-            for no, (column, kind) in enumerate(rows.dtypes, start=1)
-        )
-        size = rows.agg(F.count("*").alias("row_count"))
-        return size.select(F.lit(name).alias("table_name"), F.inline(F.array(*columns)), "row_count")
-
-    return union_all(describe(table.name) for table in MODEL_TABLES)
-
-
 def parents_first(spark: SparkSession, write_table: Callable[[Table], None], *last_steps: Callable[[], object]) -> None:
     """Call `write_table` for each model table after its parents, and `last_steps` beside the fact table.
 
@@ -200,17 +146,3 @@ def _append_all(draft: Draft, export: Export, highest: dict[Table, int]) -> None
 
     parents_first(draft.spark, append_table, lambda: record_load(draft, export))
     require_sound(added)
-
-
-def _growth(stored: Snapshot, highest: dict[Table, int]) -> DataFrame:
-    def growth_of(table: Table) -> DataFrame:
-        new_id = F.when(F.col(table.key) > highest[table], F.col(table.key))
-        return stored.read(table.name).agg(
-            F.lit(table.name).alias("table_name"),
-            F.count_if(new_id.isNull()).alias("rows_before"),
-            F.count("*").alias("rows_after"),
-            F.min(new_id).alias("first_new_id"),
-            F.max(new_id).alias("last_new_id"),
-        )
-
-    return union_all(growth_of(table) for table in MODEL_TABLES)

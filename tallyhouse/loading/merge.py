@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame
 from tallyhouse.functions.text import full_name
 from tallyhouse.loading import builders
 from tallyhouse.loading.export import ITEM_PLACE, RECORD_PLACE, Export
-from tallyhouse.loading.load import LOADED_FILES_TABLE, create_model, highest_ids, parents_first, record_load
+from tallyhouse.loading.load import parents_first, record_load
 from tallyhouse.loading.lookups import NAME_COLUMN, resolve_or_fail, stored_name
+from tallyhouse.loading.stored_model import LOADED_FILES_TABLE, create_model, highest_ids
 from tallyhouse.model import SalesModel
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.operators.ranking import latest_per_key

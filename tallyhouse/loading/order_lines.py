@@ -13,7 +13,7 @@ from tallyhouse import reports
 from tallyhouse.functions.calendar import quarter_label
 from tallyhouse.loading import feeds
 from tallyhouse.loading.builders import keyed
-from tallyhouse.loading.load import highest_ids
+from tallyhouse.loading.stored_model import highest_ids
 from tallyhouse.model import SalesModel
 from tallyhouse.operators.frames import run_together, span_of
 from tallyhouse.operators.joins import lookup_join

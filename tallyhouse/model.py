@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse import schema
 from tallyhouse.functions.money import line_amount
-from tallyhouse.operators.joins import fits_broadcast, lookup_join
+from tallyhouse.operators.joins import lookup_join
+from tallyhouse.operators.partitions import fits_broadcast
 from tallyhouse.schema import Table
 from tallyhouse.sources.warehouse import Snapshot, Warehouse
 
@@ -62,7 +63,10 @@ class SalesModel:
     def follow(
         self, rows: DataFrame, parent: Table, *columns: str, how: str = "inner", hot_in: DataFrame | None = None
     ) -> DataFrame:
-        """Add columns of the parent row that each row refers to. By default, rows without one are dropped."""
+        """Add columns of the parent row that each row refers to. By default, rows without one are dropped.
+
+        `hot_in` is the table behind `rows`, in which `lookup_join` looks for keys that need salting.
+        """
         return lookup_join(rows, self.table(parent).select(parent.key, *columns), parent.key, how, hot_in)
 
     def with_amount(

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.partitions import estimated_bytes, shuffle_partitions, spread
+from tallyhouse.operators.partitions import fits_broadcast, shuffle_partitions, spread
 from tallyhouse.sources.scratch import materialize
 
 # Hot keys are looked for in this share of the rows. Only the hottest are salted; Spark splits any others.
@@ -16,11 +16,6 @@ HOT_KEY_SAMPLE = 0.001
 MAX_SALTED_KEYS = 64
 
 
-def fits_broadcast(frame: DataFrame) -> bool:
-    """Whether the frame's size is within the session's `spark.sql.autoBroadcastJoinThreshold`."""
-    return estimated_bytes(frame) <= frame.sparkSession._jconf.autoBroadcastJoinThreshold()
-
-
 def measured(summary: DataFrame) -> DataFrame:
     """A summary of a table, written out if the table is large, so that a join judges it by its own size."""
     return summary if fits_broadcast(summary) else materialize(summary)

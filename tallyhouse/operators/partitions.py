@@ -14,6 +14,11 @@ def estimated_bytes(frame: DataFrame) -> int:
     return frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
+def fits_broadcast(frame: DataFrame) -> bool:
+    """Whether the frame's size is within the session's `spark.sql.autoBroadcastJoinThreshold`."""
+    return estimated_bytes(frame) <= frame.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def shuffle_partitions(frame: DataFrame) -> int:
     """The number of partitions that the frame's session gives a shuffle."""
     return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -22,7 +27,7 @@ def shuffle_partitions(frame: DataFrame) -> int:
 def spread(rows: DataFrame, *by: Column | str) -> DataFrame:
     """Deal rows out over all shuffle partitions before a step that multiplies them.
 
-    The number is stated because adaptive execution would judge the rows by their present size and merge them.
+    The number is stated because adaptive execution would go by their present size and merge them.
     """
     return rows.repartition(shuffle_partitions(rows), *by)
 

@@ -8,7 +8,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import fan_out_join, lookup_join, member_pairs
+from tallyhouse.operators.joins import fan_out_join, lookup_join, measured, member_pairs
 from tallyhouse.operators.partitions import spread
 from tallyhouse.sources.scratch import materialize
 
@@ -62,13 +62,14 @@ def _group_equal_sets(members: DataFrame, min_size: int) -> DataFrame:
     parity = F.expr("bit_xor(shiftleft(1L, pmod(hash(item), 64)))").alias("parity")
     halves = {f"_fingerprint_{seed}": F.bit_xor(F.xxhash64(F.lit(seed), "item")) for seed in (1, 2)}
     identity = ["size", *halves]
-    summaries = (
+    summaries = materialize(
         members.groupBy("owner")
         .agg(F.count("*").alias("size"), parity, *(half.alias(name) for name, half in halves.items()))
         .where(F.col("size") >= min_size)
     )
-    firsts = summaries.groupBy(*identity).agg(F.min("owner").alias("set_id"))
-    return lookup_join(summaries, firsts, identity).select("owner", "size", "parity", "set_id")
+    groups = summaries.groupBy(*identity).agg(F.min("owner").alias("first_owner"), F.count("*").alias("owners"))
+    grouped = lookup_join(summaries, measured(groups.where(F.col("owners") > 1)), identity, "left", hot_in=summaries)
+    return grouped.select("owner", "size", "parity", F.coalesce("first_owner", "owner").alias("set_id"))
 
 
 def _buckets(members: DataFrame, bands: int, hashes: int) -> DataFrame:

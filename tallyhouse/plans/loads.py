@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.loading import load
 from tallyhouse.loading.export import good_items, parse_items
 from tallyhouse.loading.merge import merge_export
+from tallyhouse.loading.stored_model import load_progress, load_summary
 from tallyhouse.plans.workspace import archived_records, open_output, restored_export, working_copy
 from tallyhouse.reports import publish_reports
 from tallyhouse.schema import CATEGORY, COUNTRY, CUSTOMER, MODEL_TABLES, PRODUCT, REGION, Table
@@ -30,7 +31,7 @@ def normalize_export(spark: SparkSession, folder: str, output: str | None = None
     """Load the export's text files into the six checked tables; returns their sizes and that of the rejects."""
     warehouse = open_output(spark, output)
     load.load_export(warehouse, restored_export(spark, folder))
-    return load.load_summary(warehouse.snapshot())
+    return load_summary(warehouse.snapshot())
 
 
 def export_to_reports(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -53,7 +54,7 @@ def resume_stopped_load(spark: SparkSession, folder: str, output: str | None = N
         load.resume_load(Warehouse(spark, root), export_path, before_commit=stop_at_categories)
     for _ in range(2):
         load.resume_load(Warehouse(spark, root), export_path)
-    return load.load_progress(Warehouse(spark, root).snapshot())
+    return load_progress(Warehouse(spark, root).snapshot())
 
 
 def append_export_load(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.functions.money import as_double
 from tallyhouse.loading import history, order_lines
-from tallyhouse.loading.load import create_model, describe_model
 from tallyhouse.loading.lookups import name_lookup, name_lookups
+from tallyhouse.loading.stored_model import create_model, describe_model
 from tallyhouse.model import SalesModel
 from tallyhouse.operators.frames import run_together
 from tallyhouse.plans.workspace import open_output, read_table, working_copy

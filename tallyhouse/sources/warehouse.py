@@ -14,6 +14,7 @@ stops listing its files; the library never deletes them.
 from __future__ import annotations
 
 import json
+import logging
 import threading
 import uuid
 from collections.abc import Iterator, Sequence
@@ -27,6 +28,8 @@ from pyspark.sql.types import StructType
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.sources.filesystem import FileSystem, list_parquet_files, path_from_uri
 
+log = logging.getLogger(__name__)
+
 _publishing = threading.Lock()
 
 
@@ -93,12 +96,18 @@ class Warehouse:
             self._files.write_text(pending, json.dumps(manifest, indent=1))
             if not self._files.rename_if_free(pending, f"{self.root}/_manifests/{version:012d}.json"):
                 raise CommitConflict(f"another writer published commit {version} of {self.root}")
+        changed = sorted(_changed(base["tables"], drafted["tables"]))
+        log.info("commit %d of %s changed %s", version, self.root, ", ".join(changed) or "no table")
+
+
+def _changed(before: dict[str, Any], after: dict[str, Any]) -> set[str]:
+    return {name for name in before | after if before.get(name) != after.get(name)}
 
 
 def _rebase(base: dict[str, Any], mine: dict[str, Any], latest: dict[str, Any]) -> dict[str, Any]:
     """`latest` with the entries in which `mine` differs from `base`, so writers of other tables coexist."""
-    changed = {name for name in base | mine if mine.get(name) != base.get(name)}
-    if clashes := sorted(name for name in changed if latest.get(name) != base.get(name)):
+    changed = _changed(base, mine)
+    if clashes := sorted(changed & _changed(base, latest)):
         raise CommitConflict(f"another writer changed {', '.join(clashes)} first")
     kept = {name: entry for name, entry in latest.items() if name not in changed}
     return kept | {name: entry for name, entry in mine.items() if name in changed}

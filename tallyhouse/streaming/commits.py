@@ -6,6 +6,7 @@ Every streaming job returns a `DataStreamWriter`, so the caller picks the trigge
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
@@ -18,6 +19,8 @@ from tallyhouse.sources.filesystem import FileSystem
 from tallyhouse.sources.scratch import materialize, scratch_scope
 from tallyhouse.sources.warehouse import Draft, Warehouse
 
+log = logging.getLogger(__name__)
+
 BATCHES_BETWEEN_COMPACTIONS = 50
 
 
@@ -53,7 +56,10 @@ def commit_each_batch(
         with scratch_scope(warehouse.spark), warehouse.commit() as draft:
             # Staging comes first even for a repeated batch, because reading it is what advances stream state.
             rows = materialize(batch, warehouse.spark) if staged else batch
-            if number <= draft.notes.get(note, -1) or (note in draft.notes and rows.isEmpty()):
+            if number <= draft.notes.get(note, -1):
+                log.info("batch %d of %s was committed before the restart", number, name)
+                return
+            if note in draft.notes and rows.isEmpty():
                 return
             before = dict(draft.tables)
             apply_batch(rows, draft)
@@ -67,7 +73,10 @@ def commit_each_batch(
 
 def drain(job: DataStreamWriter) -> None:
     """Run a job over everything that has arrived, then stop it."""
-    job.trigger(availableNow=True).start().awaitTermination()
+    query = job.trigger(availableNow=True).start()
+    query.awaitTermination()
+    if late := sum(state.numRowsDroppedByWatermark for batch in query.recentProgress for state in batch.stateOperators):
+        log.warning("%d rows arrived behind the watermark and were taken for repeats", late)
 
 
 def append_unseen(

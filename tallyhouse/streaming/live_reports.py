@@ -50,7 +50,7 @@ def daily_region_sales(messages: DataFrame, warehouse: Warehouse) -> DataStreamW
 
     def add_sales(batch: DataFrame, draft: Draft) -> None:
         model = SalesModel.from_warehouse(draft)
-        sales = model.with_amount(batch).withColumn("sale_date", F.col("sold_at").cast("date"))
+        sales = model.with_amount(batch, hot_in=batch).withColumn("sale_date", F.col("sold_at").cast("date"))
         increments = model.sum_by_place(sales, ["region_name"], ["sale_date"], line_count=F.lit(1), revenue="amount")
         add_to_totals(draft, DAILY_SALES_TABLE, increments, ["sale_date", "region_name"])
 

@@ -11,6 +11,7 @@ from tallyhouse import Warehouse
 from tallyhouse.loading import builders, load
 from tallyhouse.loading.export import REJECTS_TABLE, BadExport, Export
 from tallyhouse.loading.merge import merge_export
+from tallyhouse.loading.stored_model import create_model, drop_model
 from tallyhouse.quality.constraints import ConstraintViolation
 from tallyhouse.schema import CATEGORY, MODEL_TABLES, REGION
 from tallyhouse.sources.export_files import read_export
@@ -88,6 +89,12 @@ def test_a_stopped_load_resumes_without_touching_committed_tables(spark, warehou
     assert stored_tables(restarted) == TABLES
 
 
+def test_a_table_by_table_load_never_mixes_with_another_model(filled, tmp_path):
+    with pytest.raises(ValueError, match="drop it first"):
+        load.resume_load(filled, write_export(tmp_path / "sales.tsv", LATER_RECORDS))
+    assert stored_tables(filled) == TABLES
+
+
 def added_rows(warehouse: Warehouse) -> dict[str, list[str]]:
     stored = stored_tables(warehouse)
     assert {name: rows[: len(TABLES[name])] for name, rows in stored.items()} == TABLES
@@ -155,8 +162,8 @@ def test_a_name_that_must_resolve_fails_the_job_by_name(spark, build, stored, me
 def test_the_model_is_created_only_where_absent_and_can_be_dropped_whole(filled):
     with filled.commit() as draft:
         draft.drop(REGION.name)
-        assert load.create_model(draft) == [REGION]
+        assert create_model(draft) == [REGION]
     assert stored_tables(filled) == TABLES | {REGION.name: []}
     with filled.commit() as draft:
-        load.drop_model(draft)
+        drop_model(draft)
     assert filled.snapshot().tables == {}

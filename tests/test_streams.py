@@ -39,7 +39,7 @@ class Landing:
 def overlapping_thirds(rows: list[tuple]) -> list[list[tuple]]:
     """Three deliveries, of which the later ones repeat some rows of the first."""
     third = len(rows) // 3
-    return [rows[:third], rows[third - 10 : 2 * third], rows[2 * third :] + rows[:20]]
+    return [rows[:third], rows[third - 10 : 2 * third], rows[2 * third :] + rows[:third:2]]
 
 
 def shuffled(table) -> list[tuple]:
@@ -95,9 +95,10 @@ def test_top_customers_follow_fixes_and_voids_in_any_order(feed_in, warehouse, f
     assert_matches_sql(warehouse.read(live_reports.TOP_CUSTOMERS_TABLE), folder, streams_sql.STREAM_TOP_CUSTOMERS)
 
 
-def test_visits_do_not_depend_on_batch_boundaries(feed_in, warehouse, folder):
+def test_visits_do_not_depend_on_batch_boundaries_or_old_repeats(feed_in, warehouse, folder, caplog):
     feed_in(stores.store_visits, ORDER_FEED, sorted(AWKWARD[ORDER_FEED.name], key=lambda row: row[-1]))
     assert_matches_sql(warehouse.read(stores.VISITS_TABLE), folder, streams_sql.STREAM_STORE_VISITS)
+    assert "behind the watermark" in caplog.text
 
 
 def test_no_buyer_or_reading_is_too_late_or_counted_twice(spark, warehouse, folder):

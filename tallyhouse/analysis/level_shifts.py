@@ -12,13 +12,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.calendar import WEEKS_PER_YEAR
 from tallyhouse.model import SalesModel
 from tallyhouse.operators.joins import lookup_join, measured
 from tallyhouse.operators.series import fill_periods
 from tallyhouse.schema import PRODUCT
 from tallyhouse.sources.scratch import materialize
 
-WEEKS_PER_YEAR = 52
 # Added to the variance of the surprises, so that a perfectly steady series has a finite score.
 VARIANCE_FLOOR = 1e-4
 # 1970-01-05, the Monday of week 0, in days since 1970.
@@ -70,7 +70,9 @@ def _pair_weeks(model: SalesModel, min_weeks: int) -> DataFrame:
         .agg(F.count("*").alias("early"))
     )
     market = measured(weekly.groupBy("week").agg(F.sum("early").alias("all_early")))
-    first, last = (weekly.agg(extreme("week")).scalar() for extreme in (F.min, F.max))
+    # No score looks further than two years from a sale, so a stray date lengthens only its own product's series.
+    first = F.greatest(weekly.agg(F.min("week")).scalar(), F.col("week") - 2 * WEEKS_PER_YEAR)
+    last = F.least(weekly.agg(F.max("week")).scalar(), F.col("week") + 2 * WEEKS_PER_YEAR)
     product = Window.partitionBy("product_id")
     regulars = weekly.withColumn("sold", F.count("*").over(product)).where(F.col("sold") >= min_weeks).drop("sold")
 

@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Going back this many weeks lands on the same weekday, within two days of the same date.
+WEEKS_PER_YEAR = 52
+
 
 def quarter_label(day: Column | str) -> Column:
     """Q1 to Q4."""

@@ -7,11 +7,10 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.calendar import month_index
+from tallyhouse.functions.calendar import WEEKS_PER_YEAR, month_index
 from tallyhouse.model import SalesModel
 from tallyhouse.operators.series import fill_periods
 
-WEEKS_PER_YEAR = 52
 # The weeks before a cutoff whose mean is a category's current level.
 LEVEL_WEEKS = 26
 
@@ -60,27 +59,16 @@ def forecast_categories(model: SalesModel, cutoff: date, weeks: int = 13) -> Dat
         .groupBy("category_name", F.floor(F.datediff("order_date", F.lit(cutoff)) / 7).cast("int").alias("week"))
         .agg(F.count("*").alias("lines"), F.sum("quantity_ordered").alias("units"))
     )
-    category = Window.partitionBy("category_name")
-    timeline = category.orderBy("week")
-    week_of_cycle = F.pmod(week, F.lit(WEEKS_PER_YEAR))
+    series = _with_levels(fill_periods(weekly, ["category_name"], "week", None, F.lit(weeks - 1)))
 
-    def past(value: Column | str) -> Column:
-        return F.when(week < 0, F.col(value) if isinstance(value, str) else value)
+    def past_ratio(part: str, whole: str, *within: Column) -> Column:
+        usable = (week < 0) & (F.col(whole) > 0)
+        group = Window.partitionBy("category_name", *within)
+        return F.sum(F.when(usable, F.col(part))).over(group) / F.sum(F.when(usable, F.col(whole))).over(group)
 
-    smoothed = (F.lag("lines", 1, 0).over(timeline) + 2 * F.col("lines") + F.lead("lines").over(timeline)) / 4
-    recent = timeline.rowsBetween(-LEVEL_WEEKS, -1)
-    starts_cycle = (week == 0) | ((week_of_cycle == 0) & (F.count("*").over(recent) == LEVEL_WEEKS))
-    same_week = Window.partitionBy("category_name", week_of_cycle)
-    lift = F.try_divide(
-        F.sum(past(F.when(F.isnotnull("level"), F.col("smoothed")))).over(same_week),
-        F.sum(past("level")).over(same_week),
-    )
-    units_per_line = F.try_divide(F.sum(past("units")).over(category), F.sum(past("lines")).over(category))
+    lift = F.coalesce(past_ratio("smoothed", "level", F.pmod(week, F.lit(WEEKS_PER_YEAR))), F.lit(1.0))
     return (
-        fill_periods(weekly, ["category_name"], "week", None, F.lit(weeks - 1))
-        .withColumns({"smoothed": smoothed, "level": F.when(starts_cycle, F.avg("lines").over(recent))})
-        .withColumn("level", F.last("level", ignorenulls=True).over(timeline))
-        .withColumn("forecast", F.col("level") * F.coalesce(lift, F.lit(1.0)) * units_per_line)
+        series.withColumn("forecast", F.col("level") * lift * past_ratio("units", "lines"))
         .where((week >= 0) & F.isnotnull("forecast"))
         .select(
             "category_name",
@@ -89,3 +77,14 @@ def forecast_categories(model: SalesModel, cutoff: date, weeks: int = 13) -> Dat
             F.greatest("forecast", F.lit(0.0)).alias("forecast_units"),
         )
     )
+
+
+def _with_levels(series: DataFrame) -> DataFrame:
+    """Add each week's `smoothed` lines, and the `level` as it stood at the cutoff or its latest anniversary."""
+    week, timeline = F.col("week"), Window.partitionBy("category_name").orderBy("week")
+    smoothed = (F.lag("lines", 1, 0).over(timeline) + 2 * F.col("lines") + F.lead("lines").over(timeline)) / 4
+    recent = timeline.rowsBetween(-LEVEL_WEEKS, -1)
+    is_anniversary = (week % WEEKS_PER_YEAR == 0) & (F.count("*").over(recent) == LEVEL_WEEKS)
+    level = F.when((week == 0) | is_anniversary, F.avg("lines").over(recent))
+    marked = series.withColumns({"smoothed": smoothed, "level": level})
+    return marked.withColumn("level", F.last("level", ignorenulls=True).over(timeline))

@@ -13,7 +13,7 @@ from tallyhouse.operators.frames import run_together
 from tallyhouse.operators.ranking import latest_per_key
 from tallyhouse.operators.running import is_hot_key, with_last_before, with_sum_before
 from tallyhouse.schema import COUNTRY, CUSTOMER
-from tallyhouse.sources.scratch import materialize, scratch_scope
+from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.warehouse import Warehouse
 
 HISTORY_TABLE = "customer_address_history"
@@ -64,7 +64,7 @@ def address_versions(customers: DataFrame, changes: DataFrame) -> DataFrame:
 def store_address_history(model: SalesModel, customer_feed: DataFrame, warehouse: Warehouse) -> None:
     """Write the address history, and the changes that had to be refused, in one commit."""
     valid, refused = feeds.split_customer_changes(customer_feed, model.countries)
-    with scratch_scope(warehouse.spark), warehouse.commit() as draft:
+    with warehouse.commit() as draft:
         run_together(
             warehouse.spark,
             lambda: draft.replace(HISTORY_TABLE, address_versions(model.customers, valid)),
@@ -90,13 +90,19 @@ def with_country_as_of(model: SalesModel, sales: DataFrame, changes: DataFrame)
 
 
 def monthly_sales_by_home_country(model: SalesModel, order_feed: DataFrame, customer_feed: DataFrame) -> DataFrame:
-    """Sales and revenue per month and the country the customer then lived in; null where it is unknown."""
+    """Sales and revenue per month and the country the customer then lived in; null where it is unknown.
+
+    A customer's sales of one instant are summed first, since no slice of time could tell them apart.
+    """
     dated = order_feed.where(feeds.has_all(["sold_at", "quantity_ordered"]))
-    priced = model.with_amount(feeds.sales(dated, *feeds.LINE_FIELDS), hot_in=dated)
-    sales = materialize(priced.select("customer_id", "sold_at", "amount"))
+    sales = materialize(
+        model.with_amount(feeds.sales(dated, *feeds.LINE_FIELDS), hot_in=dated)
+        .groupBy("customer_id", "sold_at")
+        .agg(F.count("*").alias("line_count"), F.sum("amount").alias("revenue"))
+    )
     changes, _ = feeds.split_customer_changes(customer_feed, model.countries)
     return (
         model.follow(with_country_as_of(model, sales, changes), COUNTRY, "country_name", how="left")
         .groupBy(month_start(F.col("sold_at").cast("date")).alias("sale_month"), "country_name")
-        .agg(F.count("*").alias("line_count"), as_double(F.sum("amount")).alias("revenue"))
+        .agg(F.sum("line_count").alias("line_count"), as_double(F.sum("revenue")).alias("revenue"))
     )

@@ -16,6 +16,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Above 2,000 partitions Spark reports average block sizes, which would hide a hot key from the splitter.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # Where a dimension's partitions turn out this small, hash them rather than sort the order lines.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Stream state lives off the heap, and each batch uploads only what it changed.
     "spark.sql.streaming.stateStore.providerClass": (

@@ -252,6 +252,7 @@ def test_level_shifts_are_told_from_seasons_rushes_and_growth(spark, tmp_path):
         for product, rate in enumerate(daily_rates.values())
         for _ in range(draw.poisson(rate(day) * (1 + age / 2000)))
     ]
+    sold.append((0, date(1900, 1, 1)))
     folder = write_tables(
         tmp_path,
         dim_product=[(product, name, 1, 1) for product, name in enumerate(daily_rates)],

@@ -1,10 +1,12 @@
 """Dates from which a product sold lastingly more or less.
 
 Every week is paired with the same week a year later, which cancels the seasons, including a product's own. If
-nothing changed, the later week should hold the same share of the pair's lines as it does for all products
+nothing changed, the later week should hold the same share of the pair's units as it does for all products
 together; the `surprise` is how far it is off. A shift makes all pairs that straddle it surprising in the same
 direction, so each Monday is scored by the t-statistic of those pairs' surprises. A surprise cannot exceed 1, so
-a rush of a day or a few weeks never scores high, however large it is.
+a bulk order, or a rush of a day or a few weeks, never scores high, however large it is. Returns are left out.
+
+A product that makes up nearly all sales is the business, and so never shifts against it.
 """
 
 from __future__ import annotations
@@ -34,13 +36,13 @@ def level_shifts(
 ) -> DataFrame:
     """One row per product and Monday from which its sales rose or fell against the business as a whole.
 
-    `weekly_lines_before` and `weekly_lines_after` are means over the same `weeks_compared` calendar weeks, up to
-    a year on either side. `weekly_lines_expected` is the earlier level grown like all sales. A shift needs
+    `weekly_units_before` and `weekly_units_after` are means over the same `weeks_compared` calendar weeks, up to
+    a year on either side. `weekly_units_expected` is the earlier level grown like all sales. A shift needs
     `min_weeks` such weeks, a `score` of `min_score`, and one level `min_change` above the other. Within a year,
     only the strongest shift in each direction is reported.
     """
     scored = _score_mondays(_pair_weeks(model, min_weeks))
-    after, expected = F.col("weekly_lines_after"), F.col("weekly_lines_expected")
+    after, expected = F.col("weekly_units_after"), F.col("weekly_units_expected")
     shifts = scored.where(
         (F.col("weeks_compared") >= min_weeks)
         & (F.col("score") >= min_score)
@@ -55,19 +57,19 @@ def level_shifts(
         F.date_from_unix_date(F.col("week") * 7 + _FIRST_MONDAY).alias("shift_date"),
         "direction",
         "weeks_compared",
-        "weekly_lines_before",
-        "weekly_lines_expected",
-        "weekly_lines_after",
+        "weekly_units_before",
+        "weekly_units_expected",
+        "weekly_units_after",
         "score",
     )
 
 
 def _pair_weeks(model: SalesModel, min_weeks: int) -> DataFrame:
-    """Per product and week: its lines and all lines, then and a year later, and the later week's surprise."""
+    """Per product and week: its units and all units, then and a year later, and the later week's surprise."""
     weekly = materialize(
         model.lines.where(F.col("quantity_ordered") > 0)
         .groupBy("product_id", _week_of("order_date").alias("week"))
-        .agg(F.count("*").alias("early"))
+        .agg(F.sum("quantity_ordered").alias("early"))
     )
     market = measured(weekly.groupBy("week").agg(F.sum("early").alias("all_early")))
     # No score looks further than two years from a sale, so a stray date lengthens only its own product's series.
@@ -84,7 +86,6 @@ def _pair_weeks(model: SalesModel, min_weeks: int) -> DataFrame:
 
     return (
         lookup_join(fill_periods(regulars, ["product_id"], "week", first, last), market, "week", "left")
-        .fillna(0, "all_early")
         .withColumns({"late": a_year_on("early"), "all_late": a_year_on("all_early")})
         .withColumn("surprise", F.zeroifnull(later_share("early", "late") - later_share("all_early", "all_late")))
     )
@@ -95,23 +96,24 @@ def _score_mondays(pairs: DataFrame) -> DataFrame:
     timeline = Window.partitionBy("product_id").orderBy("week")
     terms = {name: F.col(name) for name in ("early", "late", "all_early", "all_late", "surprise")}
     terms |= {"pairs": F.lit(1), "squares": F.col("surprise") * F.col("surprise")}
+    both_traded = F.isnotnull("all_early") & F.isnotnull("all_late")
     earlier = timeline.rowsBetween(Window.unboundedPreceding, -1)
     sums = pairs.select(
         "product_id",
         "week",
-        *(F.sum(F.when(F.isnotnull("late"), term)).over(earlier).alias(name) for name, term in terms.items()),
+        *(F.sum(F.when(both_traded, term)).over(earlier).alias(name) for name, term in terms.items()),
     ).withColumns({name: F.col(name) - F.zeroifnull(F.lag(name, WEEKS_PER_YEAR).over(timeline)) for name in terms})
 
     count = F.col("pairs")
     mean = F.col("surprise") / count
     variance = (F.col("squares") - count * mean * mean) / (count - 1) + VARIANCE_FLOOR
-    return sums.where((count > 1) & (F.col("all_early") > 0)).select(
+    return sums.where(count > 1).select(
         "product_id",
         "week",
         F.when(mean > 0, "rise").otherwise("fall").alias("direction"),
         count.cast("int").alias("weeks_compared"),
-        (F.col("early") / count).alias("weekly_lines_before"),
-        (F.col("early") / count * F.col("all_late") / F.col("all_early")).alias("weekly_lines_expected"),
-        (F.col("late") / count).alias("weekly_lines_after"),
+        (F.col("early") / count).alias("weekly_units_before"),
+        (F.col("early") / count * F.col("all_late") / F.col("all_early")).alias("weekly_units_expected"),
+        (F.col("late") / count).alias("weekly_units_after"),
         (F.abs(mean) / F.sqrt(variance / count)).alias("score"),
     )

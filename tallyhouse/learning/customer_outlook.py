@@ -23,43 +23,12 @@ from tallyhouse.sources.scratch import materialize
 SPEND_SPANS = (0, 3, 6, 12, 24)
 
 
-def _as_of(customers: DataFrame, cutoff: date, months_back: list[int]) -> DataFrame:
-    """One row per customer and `as_of` date, for the cutoff moved back by each of these numbers of months."""
-    dates = F.array(*(F.add_months(F.lit(cutoff), -months) for months in months_back))
-    return customers.withColumn("as_of", F.explode(dates))
-
-
 def predict_churn(lines: DataFrame, profiles: DataFrame, cutoff: date, months: int = 6) -> DataFrame:
     """Each earlier customer's chance of buying nothing in the `months` from the cutoff, and whether they did.
 
     A logistic regression on how recently, how often and for how long they bought, and on their profile.
     """
-
-    def days_between(start: int | None, end: int) -> Column:
-        """The order days from `start` up to `end` months after `as_of`."""
-        before_end = F.filter("days", lambda day: day < F.add_months("as_of", end))
-        return before_end if start is None else F.filter(before_end, lambda day: day >= F.add_months("as_of", start))
-
-    histories = order_days(lines).join(tidy_profiles(profiles), "customer_id", "left")
-    snapshots = materialize(
-        _as_of(histories, cutoff, [0, months, 2 * months])
-        .where(F.get("days", 0) < F.col("as_of"))
-        .withColumn("known_days", days_between(None, 0))
-        .select(
-            "customer_id",
-            "as_of",
-            F.datediff("as_of", F.array_max("known_days")).alias("days_away"),
-            F.datediff("as_of", F.get("days", 0)).alias("days_known"),
-            F.size("known_days").alias("visits"),
-            F.size(days_between(-6, 0)).alias("half_year_visits"),
-            F.size(days_between(-12, 0)).alias("year_visits"),
-            (F.year("as_of") - F.col("birth_year")).alias("age"),
-            F.when(F.col("household_size") > 0, F.col("household_size")).alias("household_size"),
-            "income_band",
-            (F.size(days_between(0, months)) == 0).alias("churned"),
-        )
-    )
-
+    snapshots = materialize(_churn_snapshots(lines, profiles, cutoff, months))
     visits_missed = F.col("days_away") * (F.col("visits") / F.col("days_known"))
     features = [
         *(F.log1p(count) for count in ("days_away", "days_known", "visits", "half_year_visits", "year_visits")),
@@ -79,6 +48,36 @@ def predict_churn(lines: DataFrame, profiles: DataFrame, cutoff: date, months: i
     return snapshots.where(is_now).select("customer_id", "churned", probability.alias("churn_probability"))
 
 
+def _churn_snapshots(lines: DataFrame, profiles: DataFrame, cutoff: date, months: int) -> DataFrame:
+    """Per customer, `as_of` the cutoff and one and two horizons earlier: what was known, and what followed."""
+
+    def visits_between(start: int, end: int) -> Column:
+        first, after_last = F.add_months("as_of", start), F.add_months("as_of", end)
+        return F.size(F.filter("days", lambda day: (day >= first) & (day < after_last)))
+
+    dates = F.array(*(F.add_months(F.lit(cutoff), -horizons * months) for horizons in range(3)))
+    return (
+        order_days(lines)
+        .join(tidy_profiles(profiles), "customer_id", "left")
+        .withColumn("as_of", F.explode(dates))
+        .where(F.get("days", 0) < F.col("as_of"))
+        .withColumn("known_days", F.filter("days", lambda day: day < F.col("as_of")))
+        .select(
+            "customer_id",
+            "as_of",
+            F.datediff("as_of", F.array_max("known_days")).alias("days_away"),
+            F.datediff("as_of", F.get("days", 0)).alias("days_known"),
+            F.size("known_days").alias("visits"),
+            visits_between(-6, 0).alias("half_year_visits"),
+            visits_between(-12, 0).alias("year_visits"),
+            (F.year("as_of") - F.col("birth_year")).alias("age"),
+            F.when(F.col("household_size") > 0, F.col("household_size")).alias("household_size"),
+            "income_band",
+            (visits_between(0, months) == 0).alias("churned"),
+        )
+    )
+
+
 def predict_spend(priced_lines: DataFrame, cutoff: date, months: int = 6) -> DataFrame:
     """Each earlier customer's expected revenue in the `months` from the cutoff, beside their actual revenue.
 
@@ -87,30 +86,8 @@ def predict_spend(priced_lines: DataFrame, cutoff: date, months: int = 6) -> Dat
     """
     if not 0 < months <= 12:
         raise ValueError("the horizon must be 1 to 12 months, or the training targets would pass the cutoff")
-    spans = {f"spend_{older}_to_{newer}": (-older, -newer) for newer, older in pairwise(SPEND_SPANS)}
-
-    def snapshot(months_back: int) -> Column:
-        def edge(offset: int) -> Column:
-            return F.add_months(F.lit(cutoff), offset - months_back)
-
-        def spend(start: int, end: int) -> Column:
-            in_span = (F.col("order_date") >= edge(start)) & (F.col("order_date") < edge(end))
-            return as_double(F.zeroifnull(F.sum(F.when(in_span, F.col("amount")))))
-
-        return F.struct(
-            F.lit(months_back == 0).alias("is_now"),
-            (F.min("order_date") < edge(0)).alias("is_customer"),
-            spend(0, months).alias("actual_spend"),
-            *(F.greatest(spend(*span), F.lit(0.0)).alias(name) for name, span in spans.items()),
-        )
-
-    snapshots = materialize(
-        priced_lines.groupBy("customer_id")
-        .agg(F.array(*(snapshot(months_back) for months_back in (0, 12, 24))).alias("snapshots"))
-        .select("customer_id", F.inline("snapshots"))
-        .where("is_customer")
-    )
-    features = [F.col(name) for name in spans]
+    snapshots = materialize(_spend_snapshots(priced_lines, cutoff, months))
+    features = [F.get("earlier_spend", span) for span in range(len(SPEND_SPANS) - 1)]
     examples = snapshots.where(~F.col("is_now"))
     usual_size = 1 + examples.agg(F.avg(sum(features))).scalar()
     weight = usual_size / (usual_size + sum(features))
@@ -121,3 +98,33 @@ def predict_spend(priced_lines: DataFrame, cutoff: date, months: int = 6) -> Dat
     return snapshots.where("is_now").select(
         "customer_id", "actual_spend", F.greatest(expected, F.lit(0.0)).alias("predicted_spend")
     )
+
+
+def _spend_snapshots(priced_lines: DataFrame, cutoff: date, months: int) -> DataFrame:
+    """Per customer, at the cutoff and its two last anniversaries: the spend in each span before, and that after."""
+    months_back = (0, 12, 24)
+    edges = {edge - back for back in months_back for edge in (months, *(-age for age in SPEND_SPANS))}
+    # Lines are first summed between neighbouring edges, so the shuffles carry one total per row and not fifteen.
+    passed = (F.when(F.col("order_date") >= F.add_months(F.lit(cutoff), edge), edge) for edge in sorted(edges))
+    periods = priced_lines.groupBy("customer_id", F.greatest(F.lit(min(edges) - 1), *passed).alias("month"))
+
+    def spend(start: int, end: int) -> Column:
+        return as_double(F.zeroifnull(F.sum(F.when(F.col("month").between(start, end - 1), F.col("spend")))))
+
+    def snapshot(back: int) -> Column:
+        spans = (spend(-back - older, -back - newer) for newer, older in pairwise(SPEND_SPANS))
+        return F.struct(
+            F.lit(back == 0).alias("is_now"),
+            (F.min("month") < -back).alias("is_customer"),
+            F.array(*(F.greatest(span, F.lit(0.0)) for span in spans)).alias("earlier_spend"),
+            spend(-back, months - back).alias("actual_spend"),
+        )
+
+    return (
+        periods.agg(F.sum("amount").alias("spend"))
+        .repartition("customer_id")
+        .groupBy("customer_id")
+        .agg(F.array(*map(snapshot, months_back)).alias("snapshots"))
+        .select("customer_id", F.inline("snapshots"))
+        .where("is_customer")
+    )

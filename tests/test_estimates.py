@@ -235,6 +235,19 @@ def test_a_single_line_is_too_little_to_learn_from_but_no_error(spark, tmp_path,
     assert len(result) == rows and all(0 <= row[-1] < float("inf") for row in result)
 
 
+def test_larger_orders_are_a_level_shift_too(spark, tmp_path):
+    monday = date(2023, 1, 2)
+    days = pd.date_range("2021-01-04", "2024-12-29").date
+    sold = [(1, day, 3 if day >= monday else 1) for day in days] + [(2, day, 99) for day in days]
+    folder = write_tables(
+        tmp_path,
+        dim_product=[(1, "Tea", 1, 1), (2, "Rice", 1, 1)],
+        order_detail=[(key, 1, *line) for key, line in enumerate(sold)],
+    )
+    shifts = level_shifts(SalesModel.open(spark, folder)).drop("score")
+    assert rows_of(shifts) == [(1, "Tea", monday, "rise", 52, 7.0, pytest.approx(7.14), 21.0)]
+
+
 def test_level_shifts_are_told_from_seasons_rushes_and_growth(spark, tmp_path):
     rise, fall, late_rise = date(2022, 4, 4), date(2023, 9, 4), date(2024, 6, 3)
     daily_rates = {

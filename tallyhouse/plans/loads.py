@@ -11,7 +11,7 @@ from tallyhouse.loading.export import good_items, parse_items
 from tallyhouse.loading.merge import merge_export
 from tallyhouse.loading.stored_model import load_progress, load_summary
 from tallyhouse.plans.workspace import archived_records, open_output, restored_export, working_copy
-from tallyhouse.reports import publish_reports
+from tallyhouse.reports import country_rank_in_region, publish_reports, table_of
 from tallyhouse.schema import CATEGORY, COUNTRY, CUSTOMER, MODEL_TABLES, PRODUCT, REGION, Table
 from tallyhouse.sources.export_files import read_export
 from tallyhouse.sources.warehouse import Warehouse
@@ -39,7 +39,7 @@ def export_to_reports(spark: SparkSession, folder: str, output: str | None = Non
     warehouse = open_output(spark, output)
     load.load_export(warehouse, restored_export(spark, folder))
     publish_reports(warehouse)
-    return warehouse.read("report_country_rank_in_region").orderBy("Region", "CountryRegionalRank", "Country")
+    return warehouse.read(table_of(country_rank_in_region)).orderBy("Region", "CountryRegionalRank", "Country")
 
 
 def resume_stopped_load(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:

@@ -3,10 +3,14 @@
 Revenue is summed exactly and rounded afterwards, except in the monthly ranking, which rounds each line.
 Rankings compare the rounded totals. Every report joins only the tables it needs, so a line counts in the
 quarterly reports even if its customer is unknown. Ties are ordered, so row order is repeatable.
+
+Seven reports need no more than each customer's revenue per quarter. They accept `quarter_amounts` as `amounts`,
+so that a run of several reads and prices the fact table once.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
@@ -20,6 +24,7 @@ from tallyhouse.model import SalesModel
 from tallyhouse.operators.frames import run_together
 from tallyhouse.operators.ranking import top_ranked
 from tallyhouse.schema import COUNTRY
+from tallyhouse.sources.scratch import materialize, scratch_scope
 from tallyhouse.sources.warehouse import Warehouse
 
 QUARTER = ("Year", "Quarter")
@@ -66,36 +71,46 @@ def customer_total(model: SalesModel, name: str) -> DataFrame:
     return _lines_of(model, name).agg(F.max("Name").alias("Name"), as_double(F.sum("amount")).alias("Total"))
 
 
-def sales_by_customer(model: SalesModel) -> DataFrame:
+def quarter_amounts(priced_lines: DataFrame) -> DataFrame:
+    """Each customer's exact `amount` per quarter, with the quarter's first day as `order_date`."""
+    by_quarter = priced_lines.groupBy(F.trunc("order_date", "quarter").alias("order_date"), "customer_id")
+    return by_quarter.agg(F.sum("amount").alias("amount"))
+
+
+def _amounts(model: SalesModel, given: DataFrame | None) -> DataFrame:
+    return model.priced_lines() if given is None else given
+
+
+def sales_by_customer(model: SalesModel, amounts: DataFrame | None = None) -> DataFrame:
     """Revenue per customer, highest first. Namesakes stay apart."""
-    totals = model.priced_lines().groupBy("customer_id").agg(as_double(F.sum("amount")).alias("Total"))
+    totals = _amounts(model, amounts).groupBy("customer_id").agg(as_double(F.sum("amount")).alias("Total"))
     names = model.customers.select("customer_id", full_name().alias("Name"))
     return totals.join(names, "customer_id").orderBy(F.desc("Total"), "customer_id").select("Name", "Total")
 
 
-def sales_by_region(model: SalesModel) -> DataFrame:
+def sales_by_region(model: SalesModel, amounts: DataFrame | None = None) -> DataFrame:
     """Revenue per region name, highest first."""
     return (
-        model.sum_by_place(model.priced_lines(), ["region_name"], revenue="amount")
+        model.sum_by_place(_amounts(model, amounts), ["region_name"], revenue="amount")
         .select(F.col("region_name").alias("Region"), as_double("revenue").alias("Total"))
         .orderBy(F.desc("Total"), "Region")
     )
 
 
-def sales_by_country(model: SalesModel) -> DataFrame:
+def sales_by_country(model: SalesModel, amounts: DataFrame | None = None) -> DataFrame:
     """Revenue per country name in whole units, highest first."""
     return (
-        model.sum_by_place(model.priced_lines(), ["country_name"], revenue="amount")
+        model.sum_by_place(_amounts(model, amounts), ["country_name"], revenue="amount")
         .select(F.col("country_name").alias("Country"), as_double(whole_units("revenue")).alias("CountryTotal"))
         .orderBy(F.desc("CountryTotal"), "Country")
     )
 
 
-def country_rank_in_region(model: SalesModel) -> DataFrame:
+def country_rank_in_region(model: SalesModel, amounts: DataFrame | None = None) -> DataFrame:
     """The countries of each region by revenue in whole units. Ties share a rank and none is skipped."""
     standing = Window.partitionBy("Region").orderBy(F.desc("CountryTotal"))
     return (
-        model.sum_by_place(model.priced_lines(), ["region_name", "country_name"], revenue="amount")
+        model.sum_by_place(_amounts(model, amounts), ["region_name", "country_name"], revenue="amount")
         .select(
             F.col("region_name").alias("Region"),
             F.col("country_name").alias("Country"),
@@ -107,9 +122,9 @@ def country_rank_in_region(model: SalesModel) -> DataFrame:
     )
 
 
-def top_country_per_region(model: SalesModel, places: int = 1) -> DataFrame:
+def top_country_per_region(model: SalesModel, places: int = 1, amounts: DataFrame | None = None) -> DataFrame:
     """The best-selling countries of each region, with all ties."""
-    return country_rank_in_region(model).where(F.col("CountryRegionalRank") <= places)
+    return country_rank_in_region(model, amounts).where(F.col("CountryRegionalRank") <= places)
 
 
 def quarter_columns() -> dict[str, Column]:
@@ -128,8 +143,8 @@ def rounded_quarters(quarter_revenue: DataFrame) -> DataFrame:
 
 def quarter_totals(priced_lines: DataFrame) -> DataFrame:
     """The rows of the quarterly report for any priced lines, unsorted."""
-    by_quarter = priced_lines.groupBy(F.trunc("order_date", "quarter").alias("order_date"), "customer_id")
-    return rounded_quarters(by_quarter.agg(F.sum("amount").alias("revenue")).withColumns(quarter_columns()))
+    revenue = quarter_amounts(priced_lines).withColumnRenamed("amount", "revenue")
+    return rounded_quarters(revenue.withColumns(quarter_columns()))
 
 
 def quarter_leaders(totals: DataFrame, places: int) -> DataFrame:
@@ -137,14 +152,14 @@ def quarter_leaders(totals: DataFrame, places: int) -> DataFrame:
     return top_ranked(totals, QUARTER, "Total", places, "CustomerRank")
 
 
-def quarterly_customer_sales(model: SalesModel) -> DataFrame:
+def quarterly_customer_sales(model: SalesModel, amounts: DataFrame | None = None) -> DataFrame:
     """Revenue of each customer in each calendar quarter, in whole units."""
-    return quarter_totals(model.priced_lines()).orderBy(*QUARTER, "CustomerID")
+    return quarter_totals(_amounts(model, amounts)).orderBy(*QUARTER, "CustomerID")
 
 
-def top_customers_per_quarter(model: SalesModel, places: int = 5) -> DataFrame:
+def top_customers_per_quarter(model: SalesModel, places: int = 5, amounts: DataFrame | None = None) -> DataFrame:
     """The best customers of each quarter. Ties share a rank, so there can be more than `places`."""
-    leaders = quarter_leaders(quarter_totals(model.priced_lines()), places)
+    leaders = quarter_leaders(quarter_totals(_amounts(model, amounts)), places)
     return leaders.orderBy(*QUARTER, "CustomerRank", "CustomerID")
 
 
@@ -188,7 +203,8 @@ def longest_order_gap(model: SalesModel) -> DataFrame:
 
 
 CUSTOMER_REPORTS = (customer_order_lines, customer_total)
-MODEL_REPORTS = (
+LINE_REPORTS = (monthly_sales_rank, longest_order_gap)
+REVENUE_REPORTS = (
     sales_by_customer,
     sales_by_region,
     sales_by_country,
@@ -196,26 +212,28 @@ MODEL_REPORTS = (
     top_country_per_region,
     quarterly_customer_sales,
     top_customers_per_quarter,
-    monthly_sales_rank,
-    longest_order_gap,
 )
 
 
+def table_of(report: Callable[..., DataFrame]) -> str:
+    """The warehouse table to which a report is published."""
+    return f"report_{report.__name__}"
+
+
 def publish_reports(warehouse: Warehouse, customer_name: str | None = None) -> None:
-    """Write every report on the warehouse's model to a table `report_<name>`, all in one commit.
+    """Write every report on the warehouse's model to a table of its own, all in one commit.
 
     The two reports on one customer take `customer_name`, by default that of the first customer. A model
     without customers has neither.
     """
-    with warehouse.commit() as draft:
+    with scratch_scope(warehouse.spark), warehouse.commit() as draft:
         model = SalesModel.from_warehouse(draft)
         name = first_customer_name(model) if customer_name is None else customer_name
-        results = {report: report(model) for report in MODEL_REPORTS}
-        if name is None:
-            draft.drop(*(f"report_{report.__name__}" for report in CUSTOMER_REPORTS))
-        else:
-            results |= {report: report(model, name) for report in CUSTOMER_REPORTS}
-        run_together(
-            warehouse.spark,
-            *(partial(draft.replace, f"report_{report.__name__}", rows) for report, rows in results.items()),
-        )
+        results = {} if name is None else {report: report(model, name) for report in CUSTOMER_REPORTS}
+        results |= {report: report(model) for report in LINE_REPORTS}
+        amounts = materialize(quarter_amounts(model.priced_lines()))
+        results |= {report: report(model, amounts=amounts) for report in REVENUE_REPORTS}
+
+        draft.drop(*map(table_of, CUSTOMER_REPORTS))
+        writes = (partial(draft.replace, table_of(report), rows) for report, rows in results.items())
+        run_together(warehouse.spark, *writes)

@@ -89,7 +89,7 @@ def test_the_export_loads_into_the_expected_tables(loaded):
     assert stored_tables(loaded) == TABLES
 
 
-@pytest.mark.parametrize("report", reports.MODEL_REPORTS)
+@pytest.mark.parametrize("report", reports.REVENUE_REPORTS + reports.LINE_REPORTS)
 def test_report_rows_and_their_order(model, report):
     assert as_text(rows_of(report(model))) == EXPECTED[report.__name__]
 

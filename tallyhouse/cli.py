@@ -9,8 +9,10 @@ import logging
 import sys
 from collections.abc import Callable, Sequence
 from contextlib import suppress
+from datetime import date
 from decimal import Decimal
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse import reports, schema
@@ -38,6 +40,17 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
 }
 
+# The parameters that some jobs take, each with its reader and its meaning.
+JOB_OPTIONS = {
+    "output": (str, "the warehouse in which a job that writes tables puts them"),
+    "name": (str, "the customer of a one-customer report"),
+    "cutoff": (date.fromisoformat, "the first day that a model may not learn from, as YYYY-MM-DD"),
+    "seed": (int, "the seed of a sample"),
+}
+
+# Errors that the caller can put right, and that need no traceback.
+REFUSALS = (AnalysisException, BadExport, CommitConflict, ConstraintViolation, MissingTable, reports.UnknownCustomer)
+
 # Each stream of Parquet files, with the feeds whose landing folders it takes.
 FEED_STREAMS = {
     "orders": (ingest.ingest_orders, [schema.ORDER_FEED]),
@@ -100,6 +113,12 @@ def _drop(spark: SparkSession, options: argparse.Namespace) -> None:
             draft.drop(*options.table)
 
 
+def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Rewrite the small files that many commits have left in a table."""
+    with Warehouse(spark, options.warehouse).commit() as draft:
+        draft.compact(options.table)
+
+
 def _unused(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """List the files of a warehouse that no current table uses."""
     return Warehouse(spark, options.warehouse).unused_files()
@@ -114,7 +133,7 @@ def _sql(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Run a ready-made job on a warehouse or a folder of Parquet tables."""
     job = JOBS[options.job]
-    given = {key: value for key in ("output", "name") if (value := getattr(options, key)) is not None}
+    given = {key: value for key in JOB_OPTIONS if (value := getattr(options, key)) is not None}
     if surplus := given.keys() - inspect.signature(job).parameters.keys():
         raise SystemExit(f"{options.job} takes no --{min(surplus)}")
     return job(spark, options.folder, **given)
@@ -168,6 +187,7 @@ def _parser() -> argparse.ArgumentParser:
     command(_apply, "feed", "warehouse")
     command(_publish, "warehouse").add_argument("--name", help="the customer of the one-customer reports")
     command(_show, "warehouse").add_argument("table", nargs="?")
+    command(_compact, "warehouse", "table")
     command(_unused, "warehouse")
 
     dropping = command(_drop, "warehouse").add_mutually_exclusive_group(required=True)
@@ -181,8 +201,8 @@ def _parser() -> argparse.ArgumentParser:
     running = command(_run)
     running.add_argument("job", choices=JOBS, metavar="job")
     running.add_argument("folder")
-    running.add_argument("--output", metavar="WAREHOUSE", help="where a job that writes tables puts them")
-    running.add_argument("--name", help="the customer of a one-customer report")
+    for key, (read, meaning) in JOB_OPTIONS.items():
+        running.add_argument(f"--{key}", type=read, help=meaning)
 
     streaming = command(_stream)
     streaming.add_argument("stream", choices=["exports", *FEED_STREAMS])
@@ -203,7 +223,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("tallyhouse").setLevel(logging.INFO)
     try:
         result = options.action(SparkSession.getActiveSession() or build_session(), options)
-    except (BadExport, CommitConflict, ConstraintViolation, MissingTable, reports.UnknownCustomer) as refusal:
+    except REFUSALS as refusal:
         print(f"{type(refusal).__name__}: {refusal}", file=sys.stderr)
         return 1
     if result is not None and options.save:

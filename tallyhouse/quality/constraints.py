@@ -63,8 +63,9 @@ def repeated_keys(model: SalesModel, tables: Sequence[Table]) -> DataFrame:
 
     def versions(no: int, table: Table) -> DataFrame:
         rows = model.table(table).withColumn("block", block_of(table.key))
+        blocks = suspects.where(F.col("table_no") == no).select("block")
         return (
-            lookup_join(rows, suspects.where(F.col("table_no") == no).select("block"), "block", "left_semi")
+            lookup_join(rows, blocks, "block", "left_semi", hot_in=rows)
             .groupBy(*table.columns)
             .count()
             .select(F.lit(table.name).alias("table_name"), F.col(table.key).alias("key_value"), "count")

@@ -205,10 +205,12 @@ class Draft(Snapshot):
         self.create(name, rows.schema)
         keys = (rows if replacing is None else replacing).select(*on)
         if self._entry(name)["paths"]:
-            stored = self.read(name).withColumn("_file", F.col("_metadata.file_path"))
-            found = lookup_join(stored if within is None else stored.where(within), keys, on, "left_semi")
+            stored = self.read(name) if within is None else self.read(name).where(within)
+            located = stored.withColumn("_file", F.col("_metadata.file_path"))
+            found = lookup_join(located, keys, on, "left_semi", hot_in=stored)
             if stale := [row[0] for row in found.select("_file").distinct().collect()]:
-                rows = lookup_join(self._take_out(name, stale), keys, on, "left_anti").unionByName(rows)
+                taken_out = self._take_out(name, stale)
+                rows = lookup_join(taken_out, keys, on, "left_anti", hot_in=taken_out).unionByName(rows)
         self.append(name, rows)
 
     def compact(self, name: str, below_bytes: int = 16 * 2**20) -> None:

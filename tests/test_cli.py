@@ -48,4 +48,13 @@ def test_tables_are_imported_and_kept_current(run, tmp_path):
     run("--save", tmp_path / "landing", "show", warehouse, "order_detail")
     run("stream", "order-gaps", tmp_path / "landing", warehouse)
     assert run("show", warehouse).split() == ["live_order_gaps", "order_detail", "order_feed_rejects"]
+    run("compact", warehouse, "order_detail")
     assert "order_detail/write=" in run("unused", warehouse)
+
+
+def test_a_job_takes_only_its_own_options(run, tmp_path):
+    folder = write_tables(tmp_path, **awkward_tables())
+    assert "2023-07-10" in run("run", "forecast_category_demand", folder, "--cutoff", "2023-07-03")
+    assert "PATH_NOT_FOUND" in run("run", "sales_by_region", tmp_path / "nowhere", status=1)
+    with pytest.raises(SystemExit, match="takes no --cutoff"):
+        run("run", "sales_by_region", folder, "--cutoff", "2023-07-03")

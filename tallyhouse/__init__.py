@@ -1,7 +1,14 @@
 """A retail sales warehouse on PySpark: loads, checks, reports, streams and forecasts."""
 
+import sys
+
+from pyspark import cloudpickle
+
 from tallyhouse.model import SalesModel
 from tallyhouse.session import build_session
 from tallyhouse.sources.warehouse import Warehouse
 
 __all__ = ["SalesModel", "Warehouse", "build_session"]
+
+# Tasks carry the library code that they run, so executors need only the third-party packages.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

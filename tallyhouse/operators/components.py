@@ -43,6 +43,17 @@ def connected_components(edges: DataFrame, batches_at_once: int = 200) -> DataFr
     return final
 
 
+def lowest_connected(ends: np.ndarray, nodes: int) -> np.ndarray:
+    """Within one task: for nodes numbered from 0, the lowest that the edges, given as two rows, connect each to."""
+    root = np.arange(nodes)
+    while np.any(ends[0] != ends[1]):
+        np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
+        while np.any(root != root[root]):
+            root = root[root]
+        ends = root[ends]
+    return root
+
+
 def _contracted(edges: DataFrame, roots: DataFrame) -> DataFrame:
     """The distinct edges that remain between different roots."""
     moved = edges
@@ -62,13 +73,7 @@ def _best_visible_nodes(edges: DataFrame, seed: int, batches_at_once: int) -> Da
                 np.concatenate([priority_a, priority_b]), return_index=True, return_inverse=True
             )
             nodes = np.concatenate([a, b])[first_seen]
-            ends = ends.reshape(2, -1)
-            root = np.arange(len(nodes))
-            while np.any(ends[0] != ends[1]):
-                np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
-                while np.any(root != root[root]):
-                    root = root[root]
-                ends = root[ends]
+            root = lowest_connected(ends.reshape(2, -1), len(nodes))
             yield pa.record_batch([nodes, nodes[root], priorities[root]], names=["node", "root", "priority"])
 
     return (

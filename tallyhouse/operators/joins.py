@@ -5,14 +5,17 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.partitions import fits_broadcast, shuffle_partitions, spread
+from tallyhouse.operators.partitions import estimated_bytes, fits_broadcast, fits_one_task, shuffle_partitions, spread
 from tallyhouse.sources.scratch import materialize
 
-# Hot keys are looked for in this share of the rows. Only the hottest are salted; Spark splits any others.
+# Hot keys are looked for in this share of the rows of files that add up to about this size. Only the hottest are
+# salted; Spark splits any others.
 HOT_KEY_SAMPLE = 0.001
+HOT_KEY_SAMPLE_BYTES = 2**33
 MAX_SALTED_KEYS = 64
 
 
@@ -29,8 +32,8 @@ def lookup_join(
     A lookup that passes the size check is broadcast, and the rows do not move. Any other is shuffled, with two
     defences against hot keys:
 
-    - Keys that are hot in `hot_in`, a cheap scan such as the table behind `rows`, are salted: their rows are
-      dealt over as many tasks as their share calls for, and their lookup rows are copied to each.
+    - Keys that are hot in a sample of `hot_in`, a scan such as the table behind `rows`, are salted: their rows
+      are dealt over as many tasks as their share calls for, and their lookup rows are copied to each.
     - Adaptive execution splits whatever partition is still too large. It would skip a join that shares its
       shuffle with an aggregation on the same key; the extra join column gives this one a shuffle of its own.
     """
@@ -41,7 +44,7 @@ def lookup_join(
     # Equal values of different types hash differently, so both sides are hashed in the same type.
     route = F.hash(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys)).cast("long")
     rows, lookup = rows.withColumn("_route", route), lookup.withColumn("_route", route)
-    if hot_in is not None and (hot := _tasks_per_hot_key(hot_in.select(route.alias("_route")))):
+    if hot_in is not None and (hot := _tasks_per_hot_key(hot_in, route)):
         tasks = F.expr(f"CASE _route {' '.join(f'WHEN {key} THEN {count}' for key, count in hot.items())} ELSE 1 END")
         # A random salt could send a row elsewhere when a lost task is run again; its partition stays the same.
         rows = rows.withColumn("_route", F.col("_route") + F.spark_partition_id() % tasks)
@@ -49,8 +52,20 @@ def lookup_join(
     return rows.join(lookup, [*keys, "_route"], how).drop("_route")
 
 
-def _tasks_per_hot_key(routes: DataFrame) -> dict[int, int]:
+def _some_files(scan: DataFrame) -> DataFrame:
+    """A scan of a sample of the files, which leaves the others unopened. Rows that come from no file all stay."""
+    one_in = min(estimated_bytes(scan) // HOT_KEY_SAMPLE_BYTES, 2**62) + 1
+    try:
+        return scan.where(F.xxhash64(scan.metadataColumn("_metadata")["file_path"]) % one_in == 0)
+    except AnalysisException:
+        return scan
+
+
+def _tasks_per_hot_key(scan: DataFrame, route: Column) -> dict[int, int]:
     """The routes that hold more than one task's fair share of a sample, each with the tasks that it needs."""
+    if fits_one_task(scan):
+        return {}
+    routes = _some_files(scan).select(route.alias("_route"))
     counts = routes.sample(HOT_KEY_SAMPLE, seed=0).rollup("_route").count()
     top = dict(counts.orderBy(F.desc("count"), "_route").take(MAX_SALTED_KEYS + 1))
     fair_share = max(top.pop(None, 0) / shuffle_partitions(routes), 2)

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tallyhouse.sources.scratch import freeze
+from tallyhouse.sources.scratch import materialize
 
 
 def number_rows(rows: DataFrame, name: str, order_by: Sequence[str], after: int = 0) -> DataFrame:
@@ -15,17 +15,19 @@ def number_rows(rows: DataFrame, name: str, order_by: Sequence[str], after: int
 
     The rows are range-partitioned on the whole sort key, so a hot leading value spans many partitions. Each
     partition counts its own rows and is then shifted by the sizes of those before it; one row per shuffle
-    partition is collected for that. Range bounds come from a sample, so the sorted rows are checkpointed:
+    partition is collected for that. Range bounds come from a sample, so the sorted rows are written out:
     the sizes and the numbers must come from the same bounds, also after an executor is lost.
 
     `order_by` must tell all rows apart. The numbers then do not depend on how the input is partitioned.
     """
-    placed = freeze(
+    counters = Observation()
+    placed = materialize(
         rows.repartitionByRange(*order_by)
         .sortWithinPartitions(*order_by)
         .withColumns({"_range": F.spark_partition_id(), name: F.monotonically_increasing_id()})
+        .observe(counters, F.max("_range").alias("last_range"))
     )
-    if placed.rdd.getNumPartitions() <= 1:
+    if not counters.get.get("last_range"):
         return placed.withColumn(name, F.col(name) + (after + 1)).drop("_range")
 
     ranges = sorted(placed.groupBy("_range").agg(F.min(name), F.count("*")).collect())

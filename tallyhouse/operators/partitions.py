@@ -19,6 +19,13 @@ def fits_broadcast(frame: DataFrame) -> bool:
     return estimated_bytes(frame) <= frame.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
+def fits_one_task(frame: DataFrame) -> bool:
+    """Whether all of the frame, even if a shuffle swells it fourfold, is less than Spark calls a skewed partition."""
+    spark = frame.sparkSession
+    limit = spark.conf.get("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes")
+    return 4 * estimated_bytes(frame) <= getattr(spark._jvm, "org.apache.spark.util.Utils").byteStringAsBytes(limit)
+
+
 def shuffle_partitions(frame: DataFrame) -> int:
     """The number of partitions that the frame's session gives a shuffle."""
     return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -6,7 +6,9 @@ Nothing is kept on an executor's own disk or in its memory, so losing one costs
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
+from collections import Counter
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
@@ -18,6 +20,10 @@ from tallyhouse.sources.filesystem import TemporaryFolder
 
 _innermost_scope: ContextVar[TemporaryFolder | None] = ContextVar("scratch_scope", default=None)
 
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_writes_under_way: Counter[SparkSession] = Counter()
+_counting = threading.Lock()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may leave it unset."""
@@ -55,19 +61,34 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{folder.path}/{label}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have queries give up their shuffle files when they end, unless the session has chosen for itself."""
+    with _counting:
+        is_ours = _writes_under_way[spark] > 0 or spark.conf.get(_FREE_SHUFFLES, None) is None
+        if is_ours:
+            _writes_under_way[spark] += 1
+            spark.conf.set(_FREE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        with _counting:
+            if is_ours:
+                _writes_under_way[spark] -= 1
+                if not _writes_under_way[spark]:
+                    del _writes_under_way[spark]
+                    spark.conf.unset(_FREE_SHUFFLES)
+
+
 def materialize(frame: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     """Compute a frame once into Parquet and read it back, through its own session or `reader`.
 
     This cuts lineage, lets each later use read only its columns, and replaces the planner's guess of the
-    frame's size by its real size.
+    frame's size by its real size. The shuffles behind it leave the executors' disks at once, where Spark would
+    keep them until it happens to collect its garbage.
     """
     spark = reader or frame.sparkSession
     path = scratch_path(spark, "table")
-    frame.write.parquet(path)
+    with _freeing_shuffles(frame.sparkSession):
+        frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
-
-
-def freeze(frame: DataFrame) -> DataFrame:
-    """Checkpoint a frame reliably. Unlike `materialize`, this keeps its partitions and their row order."""
-    shared_folder(frame.sparkSession)
-    return frame.checkpoint()

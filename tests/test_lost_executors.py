@@ -16,7 +16,11 @@ ROWS = 30_000
 @pytest.fixture
 def skewed(spark):
     """Rows that come out of a shuffle, half of them under one key."""
-    with settings(spark, LIKE_A_CLUSTER | {"spark.sql.shuffle.partitions": "8"}):
+    small_tasks = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+    }
+    with settings(spark, LIKE_A_CLUSTER | small_tasks):
         yield spark.range(ROWS).withColumn("key", F.expr("id % 2 * (id % 100)")).repartition(5, "id")
 
 

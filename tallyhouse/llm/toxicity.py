@@ -8,8 +8,8 @@ would differ by chance more than by those words, and a long window would bury th
 - The ordinary dictionary is trained on the windows of ordinary documents that the toxic one also compresses,
   which cancels innocent resemblances.
 
-A document's score rises with the number of its windows that the toxic dictionary shortens by more than each of
-several thresholds. Their weights are calibrated on documents that the dictionaries were not trained on.
+A document's score rises with the number of windows, in its worst passage, that the toxic dictionary shortens by
+each of several thresholds. Their weights are calibrated on documents that the dictionaries were not trained on.
 """
 
 from __future__ import annotations
@@ -33,6 +33,8 @@ from tallyhouse.llm.words import Words, chunks
 TOXIC_FROM = 0.7
 # The bytes by which a window must compress better with the toxic dictionary to count as suspect.
 THRESHOLDS = (2, 3, 4, 5, 6)
+# Suspect windows are counted in every run of this many words, so a long text cannot dilute a toxic passage.
+PASSAGE_WORDS = 512
 TOXIC_DICTIONARY_BYTES = 2**14
 ORDINARY_DICTIONARY_BYTES = 2**18
 
@@ -86,11 +88,14 @@ class Dictionaries:
 
 
 def _features(words: Words, saving: Callable[[bytes], int]) -> np.ndarray:
-    """Per text, in logarithms: the windows that reach each threshold, and its length, which excuses a few."""
+    """Per text, in logarithms: the most windows in a passage that reach each threshold, and a passage's length."""
     saved = np.fromiter(map(saving, words.vocabulary), np.int16, len(words.vocabulary))[words.indices]
-    owners = words.owners()
-    suspects = [np.bincount(owners[saved >= threshold], minlength=len(words.per_text)) for threshold in THRESHOLDS]
-    return np.log1p(np.column_stack([*suspects, words.per_text / 100]))
+    owners, suspects = words.owners(), np.zeros((len(THRESHOLDS), len(words.per_text)))
+    for most, threshold in zip(suspects, THRESHOLDS):
+        found = np.flatnonzero(saved >= threshold)
+        places = found + owners[found] * PASSAGE_WORDS
+        np.maximum.at(most, owners[found], np.searchsorted(places, places + PASSAGE_WORDS) - np.arange(len(found)))
+    return np.log1p(np.column_stack([*suspects, np.minimum(words.per_text / PASSAGE_WORDS, 1)]))
 
 
 @dataclass(frozen=True)

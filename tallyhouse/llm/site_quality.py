@@ -3,8 +3,9 @@
 A text classifier gives each document a chance of being good. The mean chance of a path is taken to vary around
 that of its host, and a host's around that of the corpus. How much they vary is estimated from all documents by
 the method of moments, and decides how far a sparse path is shrunk towards its host and a sparse host towards
-the corpus (Jewell, "The use of collateral data in credibility theory", 1975). The result replaces the
-classifier's own prior.
+the corpus (Jewell, "The use of collateral data in credibility theory", 1975). An unsure classifier draws
+all mean chances together, which is undone to get shares of good documents (Bella et al., "Quantification via
+Probability Estimators", 2010). The share on a document's path then replaces the classifier's own prior.
 """
 
 from __future__ import annotations
@@ -68,8 +69,8 @@ def weigh_sites(documents: DataFrame, prior_log_odds: float) -> DataFrame:
     """Add to rows of `doc_id`, `host`, `path` and any classifier's `evidence`, a log-likelihood ratio:
 
     - `text_score`: the chance that the document is good, by its evidence and `prior_log_odds`.
-    - `host_quality`: the posterior mean of that chance on its host.
-    - `site_prior`: the posterior mean on its path, from all documents but itself, so that none counts twice.
+    - `host_quality`: the posterior share of good documents on its host.
+    - `site_prior`: that share on its path, from all documents but itself, so that none counts twice.
     - `score`: the chance that it is good, by its evidence and `site_prior`.
 
     Every row counts and is returned, repeated or not. A null host or path is a site like any other, and null
@@ -83,6 +84,7 @@ def weigh_sites(documents: DataFrame, prior_log_odds: float) -> DataFrame:
     moments = F.count("*").alias("n"), F.avg("text_score").alias("mean"), F.var_pop("text_score").alias("variance")
     paths = materialize(rows.groupBy("host_key", "path_key").agg(*moments))
     in_path, between_paths = _path_variances(paths)
+    overall, sureness = _sureness(paths)
 
     def precision(documents_seen: Column) -> Column:
         """How precisely the mean of so many documents of one path measures their host."""
@@ -96,6 +98,10 @@ def weigh_sites(documents: DataFrame, prior_log_odds: float) -> DataFrame:
     def host_posterior(total_weight: Column, weighted: Column) -> Column:
         return (corpus_mean + between_hosts * weighted) / (1 + between_hosts * total_weight)
 
+    def good_share(mean_chance: Column) -> Column:
+        share = overall + (mean_chance - overall) / sureness
+        return F.greatest(F.least(share, F.lit(1 - PRIOR_MARGIN)), F.lit(PRIOR_MARGIN))
+
     peers = F.col("n") - 1
     peer_mean = (F.col("n") * F.col("mean") - F.col("text_score")) / F.greatest(peers, F.lit(1))
     host_prior = host_posterior(
@@ -106,8 +112,8 @@ def weigh_sites(documents: DataFrame, prior_log_odds: float) -> DataFrame:
     sites = materialize(lookup_join(paths, hosts, "host_key").drop("host_key"))
     return (
         lookup_join(rows, sites, "path_key", hot_in=rows)
-        .withColumn("host_quality", host_posterior(F.col("weight"), F.col("weighted")))
-        .withColumn("site_prior", F.greatest(F.least(site_prior, F.lit(1 - PRIOR_MARGIN)), F.lit(PRIOR_MARGIN)))
+        .withColumn("host_quality", good_share(host_posterior(F.col("weight"), F.col("weighted"))))
+        .withColumn("site_prior", good_share(site_prior))
         .withColumn("score", _chance(F.col("evidence") + F.log(F.col("site_prior") / (1 - F.col("site_prior")))))
         .select("doc_id", "path_key.*", "evidence", "text_score", "host_quality", "site_prior", "score")
     )
@@ -125,6 +131,15 @@ def _excess_variance(excess: float, weight: float) -> float:
     return max(excess, 0.0) / weight if weight > 1e-6 else 0.0
 
 
+def _sureness(paths: DataFrame) -> tuple[float, float]:
+    """The mean chance of all documents, and their variance as a part of what a sure classifier's would be."""
+    n, mean = F.col("n"), F.col("mean")
+    count, first, second = _sums(paths, n, n * mean, n * (F.col("variance") + mean**2))
+    overall = first / max(count, 1)
+    variance = second / max(count, 1) - overall**2
+    return overall, variance / (overall * (1 - overall)) if variance > _LEAST_VARIANCE else 1.0
+
+
 def _path_variances(paths: DataFrame) -> tuple[float, float]:
     """The variance among the documents of a path, and that among the paths of a host, by nested ANOVA."""
     n, mean = F.col("n"), F.col("mean")

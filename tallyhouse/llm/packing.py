@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import heapq
 import math
+from bisect import insort
 
 import numpy as np
 import pyarrow as pa
@@ -49,7 +50,8 @@ def pack_documents(documents: DataFrame, tokenizer_file: str, end_id: int, capac
             .append_column("offset", [before - before[np.searchsorted(sequences, sequences)]])
         )
 
-    dealt = pieces.withColumn("ticket", F.xxhash64("doc_no", "start")).withColumn("pool", F.pmod("ticket", F.lit(pools)))
+    ticket = F.xxhash64("doc_no", "start")
+    dealt = pieces.withColumns({"ticket": ticket, "pool": F.pmod(ticket, F.lit(pools))})
     schema = StructType([*pieces.schema, *StructType.fromDDL("sequence_id long, offset long")])
     return dealt.groupBy("pool").applyInArrow(pack_pool, schema)
 
@@ -96,22 +98,23 @@ def largest_differencing(sizes: np.ndarray, parts: int) -> np.ndarray:
 
     Each size starts as a partition of its own, with all other parts empty. The two partitions with the widest
     gap between their fullest and emptiest part are merged, fullest with emptiest, until one is left. A partition
-    lists only its occupied parts, by rising sum, each with one member that stands for it.
+    lists only its occupied parts, as their sums and members, emptiest first.
     """
-    joined_to = np.arange(len(sizes))
-    heap = [(-size, item, np.array([size]), np.array([item])) for item, size in enumerate(sizes.tolist())]
+    heap = [(-size, item, [(size, [item])]) for item, size in enumerate(sizes.tolist())]
     heapq.heapify(heap)
     while len(heap) > 1:
-        (_, tie_break, sums, heads), (_, _, other_sums, other_heads) = heapq.heappop(heap), heapq.heappop(heap)
+        (_, tie_break, first), (_, _, second) = heapq.heappop(heap), heapq.heappop(heap)
+        added, merged = sorted((first, second), key=len)
         # The fullest parts of each meet empty ones of the other, and only this many meet an occupied one.
-        met = max(len(sums) + len(other_sums) - parts, 0)
-        joined_to[other_heads[:met][::-1]] = heads[:met]
-        sums = np.concatenate([sums[:met] + other_sums[:met][::-1], sums[met:], other_sums[met:]])
-        rising = np.argsort(sums, kind="stable")
-        sums, heads = sums[rising], np.concatenate([heads, other_heads[met:]])[rising]
-        gap = int(sums[-1] - (sums[0] if len(sums) == parts else 0))
-        heapq.heappush(heap, (-gap, tie_break, sums, heads))
-
-    while np.any(joined_to != joined_to[joined_to]):
-        joined_to = joined_to[joined_to]
-    return np.unique(joined_to, return_inverse=True)[1]
+        met = max(len(added) + len(merged) - parts, 0)
+        joined = [(a[0] + b[0], a[1] + b[1]) for a, b in zip(merged[:met], reversed(added[:met]))]
+        del merged[:met]
+        for part in joined + added[met:]:
+            insort(merged, part)
+        gap = merged[-1][0] - (merged[0][0] if len(merged) == parts else 0)
+        heapq.heappush(heap, (-gap, tie_break, merged))
+
+    part_of = np.empty(len(sizes), np.int64)
+    for number, (_, members) in enumerate(heap[0][2]):
+        part_of[members] = number
+    return part_of

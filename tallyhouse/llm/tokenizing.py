@@ -1,15 +1,20 @@
 """Documents as token ids, by a tokenizer file of the `tokenizers` library.
 
 Ids are carried as `binary`, in little-endian unsigned 32-bit numbers, which is what a training loader maps.
+
+Tokenizing is slow, and a corpus says the same words over and over. A tokenizer that ignores white space and
+case, and parts punctuation from letters, is therefore shown each distinct word once; any other gets whole texts.
 """
 
 from __future__ import annotations
 
+import string
 from collections.abc import Iterator
-from itertools import chain, islice, pairwise
+from itertools import chain, compress, islice, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -23,7 +28,8 @@ REMEMBERED_WORDS = 1_000_000
 
 _WORDS_PER_CALL = 256
 _BYTES_PER_CALL = 2**18
-_PROBE = "It's  a\tTest,\r\n12 é ́ ?! \x0b\x0cend. "
+_PROBE = "It's  a\tTEST,\r\n12 é \u0301 ?! \x0b\x0c" + "".join(f"Word{mark}s end{mark} " for mark in string.punctuation)
+_IS_PUNCTUATION = bytes(chr(byte) in string.punctuation for byte in range(256))
 
 
 def token_pieces(documents: DataFrame, tokenizer_file: str, end_id: int, max_length: int) -> DataFrame:
@@ -36,7 +42,7 @@ def token_pieces(documents: DataFrame, tokenizer_file: str, end_id: int, max_len
     tokenizer = Tokenizer.from_file(tokenizer_file)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    by_word = _ignores_white_space(tokenizer)
+    by_word = _works_by_word(tokenizer)
     if by_word:
         tokenizer.add_tokens([AddedToken("\n", normalized=False)])
     # A worker keeps a broadcast value from task to task, and with it the words that it has learned.
@@ -56,10 +62,32 @@ def token_pieces(documents: DataFrame, tokenizer_file: str, end_id: int, max_len
     return numbered.mapInArrow(cut_documents, StructType([*numbered.schema[:2], *of_piece]))
 
 
-def _ignores_white_space(tokenizer: Tokenizer) -> bool:
-    """Whether white space only separates words, so that a text's ids are those of its words."""
-    whole, *words = tokenizer.encode_batch_fast([_PROBE, *_PROBE.split()], add_special_tokens=False)
-    return whole.ids == [token for word in words for token in word.ids]
+def _works_by_word(tokenizer: Tokenizer) -> bool:
+    """Whether a text's ids are those of its `_plain_words`."""
+    plain = _plain_words(pa.array([_PROBE]), tokenizer)
+    words = [plain.vocabulary[index].decode() for index in plain.indices]
+    whole, *parts = tokenizer.encode_batch_fast([_PROBE, *words], add_special_tokens=False)
+    return whole.ids == [token for part in parts for token in part.ids]
+
+
+def _plain_words(texts: pa.Array, tokenizer: Tokenizer) -> Words:
+    """The words of texts, with ASCII letters in lower case and parted from the ASCII punctuation that follows."""
+    texts = pa.concat_arrays([texts.fill_null("").cast(pa.large_string())])
+    ends = np.frombuffer(texts.buffers()[1], np.int64, len(texts) + 1)
+    written = np.frombuffer(texts.buffers()[2], np.uint8, ends[-1])
+    lowered = bytearray(written).lower()
+    special = [token.content.encode().lower() for token in tokenizer.get_added_tokens_decoder().values()]
+    if any(token in lowered for token in special if token.strip()):
+        return Words.of(texts)
+
+    content = np.frombuffer(lowered, np.uint8)
+    # A combining accent, which begins with such a byte, may compose with a capital otherwise than with its letter.
+    accented = np.flatnonzero(content[1:] >= 0xCC)
+    content[accented] = written[accented]
+    marks = np.flatnonzero(np.frombuffer(lowered.translate(_IS_PUNCTUATION), bool))
+    parted = marks[(content[marks - 1] >= ord("a")) & (content[marks - 1] <= ord("z"))]
+    buffers = ends + np.searchsorted(parted, ends), np.insert(content, parted, ord(" "))
+    return Words.of(pa.Array.from_buffers(pa.large_string(), len(texts), [None, *map(pa.py_buffer, buffers)]))
 
 
 def _encode(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -67,7 +95,8 @@ def _encode(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.ndarr
     encoded = []
     for chunk in chunks(texts, _BYTES_PER_CALL):
         decoded = [(text or b"").decode(errors="replace") for text in texts[chunk].cast(pa.large_binary()).to_pylist()]
-        encoded += [np.array(text.ids, ID_TYPE) for text in tokenizer.encode_batch_fast(decoded, False, False)]
+        encodings = tokenizer.encode_batch_fast(decoded, add_special_tokens=False)
+        encoded += [np.array(encoding.ids, ID_TYPE) for encoding in encodings]
     return np.concatenate(encoded), np.array([len(ids) for ids in encoded])
 
 
@@ -75,15 +104,14 @@ def _encode_by_word(
     tokenizer: Tokenizer, texts: pa.Array, remembered: dict[bytes, bytes]
 ) -> tuple[np.ndarray, np.ndarray]:
     """As `_encode`, but the tokenizer sees only the distinct words that are not `remembered`."""
-    words = Words.of(texts)
-    known = list(map(remembered.get, words.vocabulary))
-    unknown = [word for word, ids in zip(words.vocabulary, known) if ids is None]
+    words = _plain_words(texts, tokenizer)
+    known = pa.array(list(map(remembered.get, words.vocabulary)), pa.large_binary())
+    unknown = list(compress(words.vocabulary, known.is_null().to_numpy(zero_copy_only=False).tolist()))
     calls = (unknown[start : start + _WORDS_PER_CALL] for start in range(0, len(unknown), _WORDS_PER_CALL))
     learned = list(chain.from_iterable(_encode_words(tokenizer, some) for some in calls))
     remembered.update(islice(zip(unknown, learned), REMEMBERED_WORDS - len(remembered)))
 
-    fresh = iter(learned)
-    spelled = pa.array([next(fresh) if ids is None else ids for ids in known], pa.large_binary()).take(words.indices)
+    spelled = pc.replace_with_mask(known, known.is_null(), pa.array(learned, known.type)).take(words.indices)
     _, ends, content = spelled.buffers()
     text_ends = np.frombuffer(ends, np.int64)[offsets_of(words.per_text)] // ID_TYPE.itemsize
     return np.frombuffer(content, ID_TYPE, text_ends[-1]), np.diff(text_ends)
@@ -93,8 +121,9 @@ def _encode_words(tokenizer: Tokenizer, words: list[bytes]) -> list[bytes]:
     """The ids of each word, from one call in which the line feed, a token added for this, keeps them apart."""
     (lines,) = tokenizer.encode_batch_fast([b"\n".join(words).decode(errors="replace")], add_special_tokens=False)
     ids = np.array(lines.ids, ID_TYPE)
-    breaks = np.flatnonzero(ids == tokenizer.token_to_id("\n")).tolist()
-    return [ids[before + 1 : after].tobytes() for before, after in pairwise([-1, *breaks, len(ids)])]
+    content, width = ids.tobytes(), ID_TYPE.itemsize
+    breaks = (np.flatnonzero(ids == tokenizer.token_to_id("\n")) * width).tolist()
+    return [content[before + width : after] for before, after in pairwise([-width, *breaks, len(content)])]
 
 
 def _pieces(documents: pa.RecordBatch, ids: np.ndarray, doc_tokens: np.ndarray, max_length: int) -> pa.RecordBatch:

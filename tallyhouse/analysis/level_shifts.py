@@ -1,12 +1,17 @@
 """Dates from which a product sold lastingly more or less.
 
-Every week is paired with the same week a year later, which cancels the seasons, including a product's own. If
-nothing changed, the later week should hold the same share of the pair's units as it does for all products
-together; the `surprise` is how far it is off. A shift makes all pairs that straddle it surprising in the same
-direction, so each Monday is scored by the t-statistic of those pairs' surprises. A surprise cannot exceed 1, so
-a bulk order, or a rush of a day or a few weeks, never scores high, however large it is. Returns are left out.
-
-A product that makes up nearly all sales is the business, and so never shifts against it.
+Every week of a product is paired with the same week a year later, which cancels the seasons, including its own.
+If nothing changed, the later week holds half of the pair's units; the `surprise` is how far it is off. A shift
+makes all pairs that straddle it surprising in the same direction, so each Monday is scored by the t-statistic of
+those pairs' surprises. A surprise is at most a half, so a bulk order, or a rush of a day or a few weeks, never
+scores high, however large it is. Returns are left out.
+
+Where the history is too short for enough pairs, the weeks after the Monday are scored against those before it,
+in logarithms, and whatever pairs there are must show the change too.
+
+Only a product's own sales decide whether and which way it moved. Other products say how much of that is the
+usual growth of the business: the median product's, in the years that the Monday does not touch. No single
+product can move that, and a step that all products take together is not part of it.
 """
 
 from __future__ import annotations
@@ -21,35 +26,40 @@ from tallyhouse.operators.series import fill_periods
 from tallyhouse.schema import PRODUCT
 from tallyhouse.sources.scratch import materialize
 
-# Added to the variance of the surprises, so that a perfectly steady series has a finite score.
+# Added to every variance, so that a perfectly steady series has a finite score.
 VARIANCE_FLOOR = 1e-4
 # 1970-01-05, the Monday of week 0, in days since 1970.
 _FIRST_MONDAY = 4
 
 
-def _week_of(day: Column | str) -> Column:
-    return F.floor((F.unix_date(day) - _FIRST_MONDAY) / 7).cast("int")
-
-
-def level_shifts(
-    model: SalesModel, min_weeks: int = 13, min_score: float = 5.0, min_change: float = 0.2
-) -> DataFrame:
-    """One row per product and Monday from which its sales rose or fell against the business as a whole.
+def level_shifts(model: SalesModel, min_weeks: int = 13, min_score: float = 5.0, min_change: float = 0.2) -> DataFrame:
+    """One row per product and Monday from which its sales rose or fell.
 
-    `weekly_units_before` and `weekly_units_after` are means over the same `weeks_compared` calendar weeks, up to
-    a year on either side. `weekly_units_expected` is the earlier level grown like all sales. A shift needs
-    `min_weeks` such weeks, a `score` of `min_score`, and one level `min_change` above the other. Within a year,
-    only the strongest shift in each direction is reported.
+    A shift is lasting if `min_weeks` of trade lie on either side. `weekly_units_after` must be `min_change` apart,
+    with a `score` of `min_score`, from both `weekly_units_before` and `weekly_units_expected`, which is the earlier
+    level after a year of usual growth. `weeks_compared` counts the pairs of weeks a year apart; where it is 0, the
+    history is too short to rule out a season. Within a year, only the strongest shift in each direction is reported.
     """
-    scored = _score_mondays(_pair_weeks(model, min_weeks))
-    after, expected = F.col("weekly_units_after"), F.col("weekly_units_expected")
-    shifts = scored.where(
-        (F.col("weeks_compared") >= min_weeks)
-        & (F.col("score") >= min_score)
-        & (F.greatest(after, expected) >= F.least(after, expected) * (1 + min_change))
+    mondays = materialize(_score_mondays(_sums_around_mondays(_weekly_units(model)), min_weeks))
+    growth = mondays.groupBy("week").agg(F.median(F.round("log_growth_elsewhere", 2)).alias("log_growth"))
+    after, is_rise = F.col("weekly_units_after"), F.col("direction") == "rise"
+    usual = F.exp(F.zeroifnull("log_growth"))
+    owed_to_growth = F.when(is_rise, 1).otherwise(-1) * (usual / (1 + usual) - 0.5) * F.col("score_per_surprise")
+
+    def has_left(earlier: str, later: Column) -> Column:
+        rose, fell = later >= F.col(earlier) * (1 + min_change), F.col(earlier) >= later * (1 + min_change)
+        return F.when(is_rise, rose).otherwise(fell) & (later != F.col(earlier))
+
+    shifts = (
+        lookup_join(mondays.where(F.col("score") >= min_score), measured(growth), "week")
+        .withColumn("weekly_units_expected", F.col("weekly_units_before") * usual)
+        .withColumn("score", F.col("score") - F.greatest(owed_to_growth, F.lit(0)))
+        .where(F.col("score") >= min_score)
+        .where(has_left("weekly_units_before", after) & has_left("weekly_units_expected", after))
+        .where((F.col("weeks_compared") == 0) | has_left("early", F.col("late")))
     )
     rivals = Window.partitionBy("product_id", "direction").orderBy("week").rangeBetween(-WEEKS_PER_YEAR, WEEKS_PER_YEAR)
-    strongest = F.max_by("week", F.struct("score", -F.col("week"))).over(rivals)
+    strongest = F.max_by("week", F.struct("strength", -F.col("week"))).over(rivals)
     peaks = shifts.withColumn("peak_week", strongest).where(F.col("week") == F.col("peak_week"))
     return model.follow(peaks, PRODUCT, "product_name").select(
         "product_id",
@@ -64,56 +74,85 @@ def level_shifts(
     )
 
 
-def _pair_weeks(model: SalesModel, min_weeks: int) -> DataFrame:
-    """Per product and week: its units and all units, then and a year later, and the later week's surprise."""
-    weekly = materialize(
-        model.lines.where(F.col("quantity_ordered") > 0)
-        .groupBy("product_id", _week_of("order_date").alias("week"))
-        .agg(F.sum("quantity_ordered").alias("early"))
-    )
-    market = measured(weekly.groupBy("week").agg(F.sum("early").alias("all_early")))
+def _weekly_units(model: SalesModel) -> DataFrame:
+    """Each product's `units` in consecutive weeks. They are null in a week in which nothing at all was sold."""
+    week = F.floor((F.unix_date("order_date") - _FIRST_MONDAY) / 7).cast("int").alias("week")
+    sold = model.lines.where(F.col("quantity_ordered") > 0)
+    weekly = materialize(sold.groupBy("product_id", week).agg(F.sum("quantity_ordered").alias("units")))
+    traded = measured(weekly.groupBy("week").agg(F.lit(True).alias("traded")))
     # No score looks further than two years from a sale, so a stray date lengthens only its own product's series.
     first = F.greatest(weekly.agg(F.min("week")).scalar(), F.col("week") - 2 * WEEKS_PER_YEAR)
     last = F.least(weekly.agg(F.max("week")).scalar(), F.col("week") + 2 * WEEKS_PER_YEAR)
-    product = Window.partitionBy("product_id")
-    regulars = weekly.withColumn("sold", F.count("*").over(product)).where(F.col("sold") >= min_weeks).drop("sold")
+    series = lookup_join(fill_periods(weekly, ["product_id"], "week", first, last), traded, "week", "left")
+    return series.withColumn("units", F.when(F.col("traded"), F.col("units")))
+
+
+def _sums_around_mondays(series: DataFrame) -> DataFrame:
+    """For each week, three structs of sums: over the year `before` it, the year `after` its Monday, and `overall`.
+
+    The pairs that begin in the year before a Monday are those that straddle it.
+    """
+    timeline = Window.partitionBy("product_id").orderBy("week")
+    units, late = F.col("units"), F.col("late")
+    surprise = F.zeroifnull(F.try_divide(late, units + late) - 0.5)
+    of_weeks = {"weeks": F.lit(1), "units": units, "logs": F.log1p(units), "log_squares": F.log1p(units) ** 2}
+    of_pairs = {"pairs": F.lit(1), "early": units, "late": late, "surprises": surprise, "squares": surprise**2}
+    terms = {name: F.when(units.isNotNull(), term).otherwise(0) for name, term in of_weeks.items()}
+    terms |= {name: F.when((units + late).isNotNull(), term).otherwise(0) for name, term in of_pairs.items()}
 
-    def a_year_on(column: str) -> Column:
-        return F.lead(column, WEEKS_PER_YEAR).over(product.orderBy("week"))
+    def sums(last_row: int) -> Column:
+        frame = timeline.rowsBetween(Window.unboundedPreceding, last_row)
+        return F.struct(*(F.zeroifnull(F.sum(term).over(frame)).alias(name) for name, term in terms.items()))
 
-    def later_share(early: str, late: str) -> Column:
-        return F.try_divide(late, F.col(early) + F.col(late))
+    def between(start: str, end: str) -> Column:
+        return F.struct(*((F.col(end)[name] - F.zeroifnull(F.col(start)[name])).alias(name) for name in terms))
 
     return (
-        lookup_join(fill_periods(regulars, ["product_id"], "week", first, last), market, "week", "left")
-        .withColumns({"late": a_year_on("early"), "all_late": a_year_on("all_early")})
-        .withColumn("surprise", F.zeroifnull(later_share("early", "late") - later_share("all_early", "all_late")))
+        series.withColumn("late", F.lead("units", WEEKS_PER_YEAR).over(timeline))
+        .select("product_id", "week", sums(-1).alias("so_far"), sums(Window.unboundedFollowing).alias("overall"))
+        .withColumn("a_year_ago", F.lag("so_far", WEEKS_PER_YEAR).over(timeline))
+        .withColumn("a_year_on", F.coalesce(F.lead("so_far", WEEKS_PER_YEAR).over(timeline), "overall"))
+        .withColumns({"before": between("a_year_ago", "so_far"), "after": between("so_far", "a_year_on")})
     )
 
 
-def _score_mondays(pairs: DataFrame) -> DataFrame:
-    """Sum up, for each week, the pairs that straddle its Monday: those that begin in the year before it."""
-    timeline = Window.partitionBy("product_id").orderBy("week")
-    terms = {name: F.col(name) for name in ("early", "late", "all_early", "all_late", "surprise")}
-    terms |= {"pairs": F.lit(1), "squares": F.col("surprise") * F.col("surprise")}
-    both_traded = F.isnotnull("all_early") & F.isnotnull("all_late")
-    earlier = timeline.rowsBetween(Window.unboundedPreceding, -1)
-    sums = pairs.select(
-        "product_id",
-        "week",
-        *(F.sum(F.when(both_traded, term)).over(earlier).alias(name) for name, term in terms.items()),
-    ).withColumns({name: F.col(name) - F.zeroifnull(F.lag(name, WEEKS_PER_YEAR).over(timeline)) for name in terms})
+def _score_mondays(sums: DataFrame, min_weeks: int) -> DataFrame:
+    """The levels and the score of every Monday with enough weeks on either side."""
+    before, after, overall = F.col("before"), F.col("after"), F.col("overall")
+
+    def scatter(total: Column, squares: Column, count: Column) -> Column:
+        return squares - total * total / count
+
+    pairs = F.greatest(before["pairs"], F.lit(2))
+    pair_variance = scatter(before["surprises"], before["squares"], pairs) / (pairs - 1) + VARIANCE_FLOOR
+    score_per_surprise = F.sqrt(pairs / pair_variance)
+    paired = before["surprises"] / pairs * score_per_surprise
+
+    scatters = (scatter(side["logs"], side["log_squares"], side["weeks"]) for side in (before, after))
+    variance = sum(scatters) / F.greatest(before["weeks"] + after["weeks"] - 2, F.lit(1)) + VARIANCE_FLOOR
+    step = after["logs"] / after["weeks"] - before["logs"] / before["weeks"]
+    unpaired = step / F.sqrt(variance * (1 / before["weeks"] + 1 / after["weeks"]))
+
+    def by_pairs(of_pairs: Column, of_weeks: Column) -> Column:
+        return F.when(before["pairs"] >= min_weeks, of_pairs).otherwise(of_weeks)
+
+    def elsewhere(name: str) -> Column:
+        return overall[name] - before[name]
 
-    count = F.col("pairs")
-    mean = F.col("surprise") / count
-    variance = (F.col("squares") - count * mean * mean) / (count - 1) + VARIANCE_FLOOR
-    return sums.where(count > 1).select(
+    score = by_pairs(paired, unpaired)
+    growth = F.when(elsewhere("pairs") >= min_weeks, F.log(F.try_divide(elsewhere("late"), elsewhere("early"))))
+    return sums.where(F.least(before["weeks"], after["weeks"]) >= max(min_weeks, 1)).select(
         "product_id",
         "week",
-        F.when(mean > 0, "rise").otherwise("fall").alias("direction"),
-        count.cast("int").alias("weeks_compared"),
-        (F.col("early") / count).alias("weekly_units_before"),
-        (F.col("early") / count * F.col("all_late") / F.col("all_early")).alias("weekly_units_expected"),
-        (F.col("late") / count).alias("weekly_units_after"),
-        (F.abs(mean) / F.sqrt(variance / count)).alias("score"),
+        "before.early",
+        "before.late",
+        F.when(score > 0, "rise").otherwise("fall").alias("direction"),
+        before["pairs"].cast("int").alias("weeks_compared"),
+        by_pairs(before["early"] / pairs, before["units"] / before["weeks"]).alias("weekly_units_before"),
+        by_pairs(before["late"] / pairs, after["units"] / after["weeks"]).alias("weekly_units_after"),
+        F.abs(score).alias("score"),
+        by_pairs(score_per_surprise, F.lit(0.0)).alias("score_per_surprise"),
+        # In a short history many Mondays have the same pairs, and the weeks around them decide.
+        (F.signum(score) * (paired + unpaired)).alias("strength"),
+        growth.alias("log_growth_elsewhere"),
     )

@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import math
 import os
+from collections import Counter
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -30,6 +33,8 @@ _SPARK_TYPE_NAMES = {"varchar": "string", "integer": "int", "timestamp": "timest
 
 def data_folder(name: str) -> str:
     """One of the folders of sample tables."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 
@@ -115,6 +120,22 @@ def _agree(found: object, wanted: object) -> bool:
     return found == wanted
 
 
+@contextmanager
+def work_done(spark: SparkSession) -> Iterator[Counter]:
+    """After the block: the `jobs` that it ran, and the rows that they have `read`, `written` and `shuffled`."""
+    context, work = spark.sparkContext._jsc.sc(), Counter()
+    first_job = context.dagScheduler().numTotalJobs()
+    yield work
+    context.listenerBus().waitUntilEmpty()
+    jobs = range(first_job, context.dagScheduler().numTotalJobs())
+    work["jobs"] = len(jobs)
+    for stage_id in {stage for job in jobs for stage in spark.sparkContext.statusTracker().getJobInfo(job).stageIds}:
+        # Spark forgets skipped stages first, and they did no work.
+        with suppress(Py4JJavaError):
+            done = context.statusStore().lastStageAttempt(stage_id)
+            work.update(read=done.inputRecords(), written=done.outputRecords(), shuffled=done.shuffleWriteRecords())
+
+
 def final_plan(result: DataFrame) -> str:
     """The physical plan that a result really ran with."""
     result.collect()

@@ -18,7 +18,7 @@ from tallyhouse.plans import estimates, estimates_sql
 from tallyhouse.plans.estimates import CUSTOMER_CUTOFF, DEMAND_CUTOFF
 from tallyhouse.plans.shared_sql import LINES
 from tests.awkward import awkward_tables
-from tests.support import data_folder, query_duckdb, rows_of, sorted_rows, write_tables
+from tests.support import data_folder, model_of, query_duckdb, rows_of, sorted_rows, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -245,7 +245,33 @@ def test_larger_orders_are_a_level_shift_too(spark, tmp_path):
         order_detail=[(key, 1, *line) for key, line in enumerate(sold)],
     )
     shifts = level_shifts(SalesModel.open(spark, folder)).drop("score")
-    assert rows_of(shifts) == [(1, "Tea", monday, "rise", 52, 7.0, pytest.approx(7.14), 21.0)]
+    assert rows_of(shifts) == [(1, "Tea", monday, "rise", 52, 7.0, 7.0, 21.0)]
+
+
+@pytest.mark.parametrize(
+    ("weeks", "weekly_units", "expected"),
+    [
+        (156, [lambda week: 2000 * (1 + (week >= 78)), *[lambda week: 70] * 10], [(0, 78, "rise")]),
+        (156, [lambda week: 70 * (1 + (week >= 78))] * 5, [(product, 78, "rise") for product in range(5)]),
+        (60, [lambda week: 700 if week < 30 else 70, lambda week: 70], [(0, 30, "fall")]),
+        (70, [lambda week: 700 if week >= 33 else 70], [(0, 33, "rise")]),
+        (60, [lambda week: 700 if 20 <= week % 52 < 46 else 70], []),
+        (208, [lambda week: round(70 * 1.4 ** (week / 52))] * 3, []),
+    ],
+    ids=["leader", "all together", "60 weeks", "70 weeks", "long season in 60 weeks", "steady growth"],
+)
+def test_a_level_shift_is_one_in_the_products_own_sales(spark, weeks, weekly_units, expected):
+    def monday(week):
+        return date(2021, 1, 4) + timedelta(weeks=week)
+
+    sold = [(product, monday(week), units(week)) for product, units in enumerate(weekly_units) for week in range(weeks)]
+    model = model_of(
+        spark,
+        dim_product=[(product, "Tea", 1, 1) for product in range(len(weekly_units))],
+        order_detail=[(key, 1, *line) for key, line in enumerate(sold)],
+    )
+    found = sorted_rows(level_shifts(model).select("product_id", "shift_date", "direction"))
+    assert found == [(product, monday(week), direction) for product, week, direction in expected]
 
 
 def test_level_shifts_are_told_from_seasons_rushes_and_growth(spark, tmp_path):

@@ -57,8 +57,9 @@ def amount_statistics(model: SalesModel) -> DataFrame:
     The lines are read once, into counts per price and quantity. Deviations are then taken from the exact
     means, which avoids the cancellation in a sum of squares.
     """
-    counts = materialize(model.category_lines().groupBy("category_name", "unit_price", "quantity_ordered").count())
-    counts = counts.withColumn("amount", line_amount())
+    sold = model.category_sums({"quantity_ordered": F.col("quantity_ordered")})
+    counts = sold.groupBy("category_name", "unit_price", "quantity_ordered").agg(F.sum("lines").alias("count"))
+    counts = materialize(counts).withColumn("amount", line_amount())
     lines = F.col("count")
     measures = ("amount", "unit_price", "quantity_ordered")
 

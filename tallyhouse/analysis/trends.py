@@ -14,17 +14,19 @@ from tallyhouse.functions.money import as_double, share
 from tallyhouse.model import SalesModel
 from tallyhouse.operators.ranking import top_ranked
 from tallyhouse.operators.series import fill_periods
+from tallyhouse.sources.scratch import materialize
 
 
 def _monthly_revenue(model: SalesModel) -> DataFrame:
     """Each category's `revenue` in every `month` from the first to the last of the fact table."""
-    totals = (
-        model.category_lines()
-        .groupBy("category_name", month_index("order_date").alias("month"))
-        .agg(F.sum("amount").alias("revenue"))
+    # Lines without a category are summed too, so that one pass also finds the first and the last month.
+    totals = materialize(
+        model.category_sums({"month": month_index("order_date")}, how="left")
+        .groupBy("category_name", "month")
+        .agg(F.sum(F.col("units") * F.col("unit_price")).alias("revenue"))
     )
-    first, last = month_index(model.first_day()), month_index(model.last_day())
-    return fill_periods(totals, ["category_name"], "month", first, last)
+    first, last = (totals.agg(end("month")).scalar() for end in (F.min, F.max))
+    return fill_periods(totals.where(F.isnotnull("category_name")), ["category_name"], "month", first, last)
 
 
 def _daily_revenue(model: SalesModel, place: str) -> DataFrame:

@@ -54,10 +54,11 @@ def forecast_categories(model: SalesModel, cutoff: date, weeks: int = 13) -> Dat
     if not 0 < weeks < WEEKS_PER_YEAR - 1:
         raise ValueError(f"the horizon must be 1 to {WEEKS_PER_YEAR - 2} weeks")
     week = F.col("week")
+    by_week = {"week": F.floor(F.datediff("order_date", F.lit(cutoff)) / 7).cast("int")}
     weekly = (
-        model.category_lines(F.col("order_date") < F.date_add(F.lit(cutoff), 7 * weeks))
-        .groupBy("category_name", F.floor(F.datediff("order_date", F.lit(cutoff)) / 7).cast("int").alias("week"))
-        .agg(F.count("*").alias("lines"), F.sum("quantity_ordered").alias("units"))
+        model.category_sums(by_week, where=F.col("order_date") < F.date_add(F.lit(cutoff), 7 * weeks))
+        .groupBy("category_name", "week")
+        .agg(F.sum("lines").alias("lines"), F.sum("units").alias("units"))
     )
     series = _with_levels(fill_periods(weekly, ["category_name"], "week", None, F.lit(weeks - 1)))
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -89,10 +89,28 @@ class SalesModel:
         """The order lines with `unit_price` and `amount`; by default, only those whose product exists."""
         return self.with_amount(self.lines, *product_columns, how=how, hot_in=self.lines)
 
-    def category_lines(self, condition: Column | None = None) -> DataFrame:
-        """The priced lines whose category exists and that meet the condition, with `category_name`."""
-        lines = self.lines if condition is None else self.lines.where(condition)
-        return self.follow(self.with_amount(lines, "category_id", hot_in=lines), schema.CATEGORY, "category_name")
+    def category_lines(self) -> DataFrame:
+        """The priced lines whose category exists, with `category_name`."""
+        return self.follow(self.priced_lines("category_id"), schema.CATEGORY, "category_name")
+
+    def product_sums(
+        self, by: Mapping[str, Column], *columns: str, where: Column | None = None, how: str = "inner"
+    ) -> DataFrame:
+        """Partial sums of `lines` and `units` by the named expressions, with `unit_price` and product columns.
+
+        For jobs that need no customer. When the products are too many to broadcast, the lines are first summed
+        per product, so that the shuffle for the join carries sums instead of lines and has no hot key.
+        """
+        measures = {"lines": F.lit(1), "units": F.col("quantity_ordered")}
+        rows = (self.lines if where is None else self.lines.where(where)).withColumns({**by, **measures})
+        if not fits_broadcast(self.products.select("product_id", "unit_price", *columns)):
+            rows = rows.groupBy("product_id", *by).agg(*_sums({name: name for name in measures}))
+        return self.follow(rows.select("product_id", *by, *measures), schema.PRODUCT, "unit_price", *columns, how=how)
+
+    def category_sums(self, by: Mapping[str, Column], where: Column | None = None, how: str = "inner") -> DataFrame:
+        """The `product_sums` with `category_name`; by default, only those whose product and category exist."""
+        sums = self.product_sums(by, "category_id", where=where, how=how)
+        return self.follow(sums, schema.CATEGORY, "category_name", how=how)
 
     def sum_by_place(
         self, rows: DataFrame, place: Sequence[str], by: Sequence[str] = (), **measures: Column | str

@@ -156,8 +156,8 @@ def fill_missing_prices(export: Export, products: DataFrame) -> DataFrame:
         F.when(F.isnotnull("usual_price"), "export").when(F.isnotnull("stored_price"), "stored").otherwise("none")
     )
     return (
-        unpriced.transform(lookup_join, usual, "product_name", "left")
-        .transform(lookup_join, stored, "product_name", "left")
+        unpriced.transform(lookup_join, usual, "product_name", "left", hot_in=unpriced)
+        .transform(lookup_join, stored, "product_name", "left", hot_in=unpriced)
         .select(
             *ITEM_PLACE,
             "product_name",

@@ -21,7 +21,7 @@ def duplicate_lines(model: SalesModel) -> DataFrame:
         .where(F.col("line_count") > 1)
     )
     surplus = (F.col("line_count") - 1) * F.col("amount")
-    return model.with_amount(repeated, how="left").select(
+    return model.with_amount(repeated, how="left", hot_in=model.lines).select(
         *content, "line_count", "first_order_id", as_double(surplus).alias("surplus_revenue")
     )
 

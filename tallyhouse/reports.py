@@ -11,7 +11,8 @@ so that a run of several reads and prices the fact table once.
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import partial
+from functools import partial, reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -28,6 +29,7 @@ from tallyhouse.sources.scratch import materialize, scratch_scope
 from tallyhouse.sources.warehouse import Warehouse
 
 QUARTER = ("Year", "Quarter")
+CUSTOMER_QUARTER = (*QUARTER, "CustomerID")
 
 
 class UnknownCustomer(KeyError):
@@ -136,6 +138,13 @@ def quarter_columns() -> dict[str, Column]:
     }
 
 
+def in_quarters(rows: DataFrame) -> Column:
+    """A filter, made of literals, for the quarters that these rows have."""
+    quarters = rows.select(*QUARTER).distinct().collect()
+    each = ((F.col("Year") == row.Year) & (F.col("Quarter") == row.Quarter) for row in quarters)
+    return reduce(or_, each, F.lit(False))
+
+
 def rounded_quarters(quarter_revenue: DataFrame) -> DataFrame:
     """The columns of the quarterly report, from each customer's exact `revenue` per quarter."""
     return quarter_revenue.select("Quarter", "Year", "CustomerID", as_double(whole_units("revenue")).alias("Total"))
@@ -169,9 +178,9 @@ def monthly_sales_rank(model: SalesModel) -> DataFrame:
     Lines of one price and quantity round alike, so they are counted first and the decimal work is done once.
     """
     return (
-        model.priced_lines()
-        .groupBy(F.month("order_date").alias("month_no"), "unit_price", "quantity_ordered")
-        .count()
+        model.product_sums({"month_no": F.month("order_date"), "quantity_ordered": F.col("quantity_ordered")})
+        .groupBy("month_no", "unit_price", "quantity_ordered")
+        .agg(F.sum("lines").alias("count"))
         .groupBy("month_no")
         .agg(F.sum(whole_units(line_amount()) * F.col("count")).alias("revenue"))
         .select(

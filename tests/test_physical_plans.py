@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import re
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
+from tallyhouse.operators import joins
 from tallyhouse.operators.joins import lookup_join
-from tallyhouse.plans import analysis, loads, quality, reports
-from tests.support import LIKE_A_CLUSTER, data_folder, final_plan, settings
+from tallyhouse.plans import analysis, estimates, loads, quality, reports
+from tests.support import LIKE_A_CLUSTER, data_folder, final_plan, settings, work_done, write_tables
 
 SPLIT_SMALL_SKEWS = LIKE_A_CLUSTER | {
     "spark.sql.shuffle.partitions": "32",
@@ -49,6 +51,38 @@ def test_salting_balances_a_join_without_adaptive_execution(spark):
         assert largest_task(lookup_join(rows, lookup, "key", hot_in=rows)) < 30_000
 
 
+def test_hot_keys_are_sampled_from_a_few_files(spark, tmp_path, monkeypatch):
+    spark.range(0, 640_000, numPartitions=64).selectExpr("id % 2 * id AS key").write.parquet(str(tmp_path / "rows"))
+    rows = spark.read.parquet(str(tmp_path / "rows"))
+    monkeypatch.setattr(joins, "HOT_KEY_SAMPLE_BYTES", joins.estimated_bytes(rows) // 4)
+    with settings(spark, SPLIT_SMALL_SKEWS), work_done(spark) as work:
+        joined = lookup_join(rows, spark.range(1000).toDF("key"), "key", hot_in=rows)
+    assert 0 < work["read"] < 320_000
+    assert "SPARK_PARTITION_ID" in joined._jdf.queryExecution().analyzed().toString()
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        reports.monthly_sales_rank,
+        analysis.monthly_sales_trend,
+        analysis.seasonal_index,
+        analysis.line_amount_statistics,
+        estimates.forecast_category_demand,
+    ],
+)
+def test_jobs_without_customers_read_the_lines_once_and_shuffle_only_sums(spark, tmp_path, job):
+    folder = write_tables(
+        tmp_path,
+        dim_category=[(1, "Drinks", "")],
+        dim_product=[(key, "Tea", 2, 1) for key in range(5)],
+        order_detail=[(key, key, key % 5, date(2024, 1 + key % 12, 1), 1) for key in range(20_000)],
+    )
+    with settings(spark, SPLIT_SMALL_SKEWS | LIKE_A_CLUSTER), work_done(spark) as work:
+        job(spark, folder).collect()
+    assert work["read"] < 20_100 and work["shuffled"] < 500
+
+
 def test_dimensions_are_broadcast_only_while_they_pass_the_size_check(spark):
     folder = data_folder("sf0.01")
     assert final_plan(reports.sales_by_region(spark, folder)).count("BroadcastHashJoin") == 4

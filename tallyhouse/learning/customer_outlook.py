@@ -7,6 +7,7 @@ what really happened.
 
 from __future__ import annotations
 
+import logging
 from datetime import date
 from itertools import pairwise
 
@@ -19,6 +20,8 @@ from tallyhouse.functions.money import as_double
 from tallyhouse.learning.regression import fit_linear_score
 from tallyhouse.sources.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 # The edges, in months before a cutoff, of the spans whose spend predicts the spend after it.
 SPEND_SPANS = (0, 3, 6, 12, 24)
 
@@ -42,7 +45,7 @@ def predict_churn(lines: DataFrame, profiles: DataFrame, cutoff: date, months: i
     is_now = F.col("as_of") == cutoff
     log_odds = fit_linear_score(snapshots.where(~is_now), features, F.col("churned"), "binomial")
     if log_odds is None:
-        # With nothing to learn from, an absence as long as the horizon makes the odds even.
+        log.warning("nothing to learn churn from; an absence as long as the horizon is taken to make the odds even")
         log_odds = F.log(F.col("days_away") / (30 * months))
     probability = 1 / (1 + F.exp(-log_odds))
     return snapshots.where(is_now).select("customer_id", "churned", probability.alias("churn_probability"))
@@ -93,7 +96,7 @@ def predict_spend(priced_lines: DataFrame, cutoff: date, months: int = 6) -> Dat
     weight = usual_size / (usual_size + sum(features))
     expected = fit_linear_score(examples, features, F.col("actual_spend"), "gaussian", weight, intercept=False)
     if expected is None:
-        # With nothing to learn from, the last half year goes on.
+        log.warning("nothing to learn spend from; the last half year is taken to go on")
         expected = (features[0] + features[1]) * months / 6
     return snapshots.where("is_now").select(
         "customer_id", "actual_spend", F.greatest(expected, F.lit(0.0)).alias("predicted_spend")

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import first_name_of, full_name_of, last_name_of
@@ -18,9 +18,15 @@ from tallyhouse.operators.numbering import number_rows
 from tallyhouse.operators.ranking import latest_per_key
 from tallyhouse.schema import CATEGORY, COUNTRY, CUSTOMER, ORDER_DETAIL, PRODUCT, REGION, Table
 
+# The world and the catalogue bound these tables, not the sales, so one task numbers them.
+_SHORT_TABLES = (REGION, COUNTRY, CATEGORY)
+
 
 def keyed(table: Table, rows: DataFrame, order_by: Sequence[str], after: int) -> DataFrame:
     """The rows with the table's columns, under consecutive keys in the given order."""
+    if table in _SHORT_TABLES:
+        key = F.row_number().over(Window.orderBy(*order_by)).cast("long") + after
+        return rows.withColumn(table.key, key).select(*table.columns)
     needed = dict.fromkeys([*table.columns, *order_by])
     del needed[table.key]
     return number_rows(rows.select(*needed), table.key, order_by, after).select(*table.columns)

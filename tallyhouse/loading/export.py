@@ -38,7 +38,7 @@ REJECTS_TABLE = "export_rejects"
 
 
 class BadExport(ValueError):
-    """A strict load met an item that it cannot read."""
+    """A strict load met an item that it cannot read, or an export changed in the middle of its load."""
 
 
 def parse_items(records: DataFrame) -> DataFrame:

@@ -9,9 +9,10 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.loading.builders import BUILDERS
-from tallyhouse.loading.export import ITEMS_TABLE, REJECTS_TABLE, Export
+from tallyhouse.loading.export import ITEMS_TABLE, REJECTS_TABLE, BadExport, Export
 from tallyhouse.loading.stored_model import (
     LOADED_FILES_TABLE,
     PROGRESS_NOTE,
@@ -24,7 +25,7 @@ from tallyhouse.model import SalesModel
 from tallyhouse.operators.frames import run_together
 from tallyhouse.quality.constraints import require_sound
 from tallyhouse.schema import CATEGORY, COUNTRY, CUSTOMER, MODEL_TABLES, ORDER_DETAIL, PRODUCT, REGION, Table
-from tallyhouse.sources.export_files import file_fingerprints, read_export
+from tallyhouse.sources.export_files import export_fingerprint, file_fingerprints, read_export
 from tallyhouse.sources.scratch import scratch_scope
 from tallyhouse.sources.warehouse import Draft, Warehouse
 
@@ -49,7 +50,7 @@ def append_export(warehouse: Warehouse, records: DataFrame, strict: bool = False
     with scratch_scope(warehouse.spark), warehouse.commit() as draft:
         create_model(draft)
         highest = highest_ids(draft, MODEL_TABLES)
-        _append_all(draft, Export(records, strict), highest)
+        _append_all(draft, Export(after_loaded_files(draft, records), strict), highest)
     return growth_since(warehouse.snapshot(), highest)
 
 
@@ -75,7 +76,8 @@ def resume_load(
 
     For a load so long that starting over would hurt. Each table is recorded in the same commit as its rows,
     so a stop at any point loses only the table in progress. `before_commit` is called with each table once
-    it is written and checked, and may raise to stop the run. Returns the tables that this run committed.
+    it is written and checked, and may raise to stop the run. An export that has changed since the first run is
+    refused. Returns the tables that this run committed.
     """
     runs = _committed_runs(warehouse, export_path)
     pending = [table for table in MODEL_TABLES if table.name not in runs]
@@ -85,6 +87,9 @@ def resume_load(
     this_run = max(runs.values(), default=0) + 1
     with scratch_scope(warehouse.spark):
         export = Export(read_export(warehouse.spark, export_path), strict)
+        fingerprint = export_fingerprint(export.records)
+        if runs and warehouse.snapshot().notes[PROGRESS_NOTE].get("fingerprint") != fingerprint:
+            raise BadExport(f"{export_path} has changed since its load began; drop the model and load it again")
         for table in pending:
             with warehouse.commit() as draft:
                 loaded = SalesModel.from_warehouse(draft)
@@ -93,7 +98,7 @@ def resume_load(
                 if table is ORDER_DETAIL:
                     record_load(draft, export)
                 runs = runs | {table.name: this_run}
-                draft.notes[PROGRESS_NOTE] = {"export": export_path, "runs": runs}
+                draft.notes[PROGRESS_NOTE] = {"export": export_path, "fingerprint": fingerprint, "runs": runs}
                 before_commit(table)
     return pending
 
@@ -109,6 +114,15 @@ def _committed_runs(warehouse: Warehouse, export_path: str) -> dict[str, int]:
     return progress["runs"]
 
 
+def after_loaded_files(draft: Draft, records: DataFrame) -> DataFrame:
+    """The records with their file ids moved past those of earlier loads, so that a reject names one file."""
+    if LOADED_FILES_TABLE not in draft.tables:
+        return records
+    highest = draft.read(LOADED_FILES_TABLE).agg(F.max("file_id")).scalar()
+    overlap = records.agg(highest - F.min("file_id") + 1).first()[0] or 0
+    return records.withColumn("file_id", F.col("file_id") + max(overlap, 0))
+
+
 def record_load(draft: Draft, export: Export) -> None:
     """Keep what a load set aside, and which files it took, so that a later merge can recognise them."""
     draft.append(REJECTS_TABLE, export.rejects)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from tallyhouse.functions.text import full_name
 from tallyhouse.loading import builders
 from tallyhouse.loading.export import ITEM_PLACE, RECORD_PLACE, Export
-from tallyhouse.loading.load import parents_first, record_load
+from tallyhouse.loading.load import after_loaded_files, parents_first, record_load
 from tallyhouse.loading.lookups import NAME_COLUMN, resolve_or_fail, stored_name
 from tallyhouse.loading.stored_model import LOADED_FILES_TABLE, create_model, highest_ids
 from tallyhouse.model import SalesModel
@@ -29,6 +29,7 @@ def merge_export(warehouse: Warehouse, records: DataFrame, strict: bool = False)
     """
     with scratch_scope(warehouse.spark), warehouse.commit() as draft:
         create_model(draft)
+        records = after_loaded_files(draft, records)
         new_files = _unloaded_files(draft, records)
         if new_files.isEmpty():
             return draft.read(ORDER_DETAIL.name).limit(0)

@@ -19,7 +19,7 @@ from tallyhouse.sources.warehouse import Warehouse
 
 def scan_export(spark: SparkSession, folder: str) -> DataFrame:
     """Read the export's text files into records of eleven fields, each with its file and line number."""
-    return read_export(spark, restored_export(spark, folder))
+    return read_export(spark, restored_export(spark, folder)).drop("file_path")
 
 
 def parse_export_items(spark: SparkSession, folder: str) -> DataFrame:

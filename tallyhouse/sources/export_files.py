@@ -44,14 +44,23 @@ def records_from_lines(lines: DataFrame) -> DataFrame:
 
 
 def read_export(spark: SparkSession, path: str) -> DataFrame:
-    """The records of one export file, or of all files below a folder. Compressed files are read as well."""
+    """The records of one export file or of all below a folder, compressed or not, each with its `file_path`."""
     return records_from_text(scan_text(spark.read, path))
 
 
 def file_fingerprints(records: DataFrame) -> DataFrame:
-    """Each file's `record_count` and a `fingerprint` of its records: a sum of hashes, which any task can add to."""
+    """Each file's `file_path` if it has one, its `record_count`, and a `fingerprint` that any task can add to."""
+    path = F.min("file_path") if "file_path" in records.columns else F.lit(None).cast("string")
     line_hash = F.xxhash64("line_no", *RECORD_FIELDS).cast("decimal(28,0)")
-    return records.groupBy("file_id").agg(F.count("*").alias("record_count"), F.sum(line_hash).alias("fingerprint"))
+    return records.groupBy("file_id").agg(
+        path.alias("file_path"), F.count("*").alias("record_count"), F.sum(line_hash).alias("fingerprint")
+    )
+
+
+def export_fingerprint(records: DataFrame) -> str:
+    """A text that changes with any record of an export, or with its place there."""
+    record_hash = F.xxhash64(*RECORD_COLUMNS).cast("decimal(28,0)")
+    return "{} records, {}".format(*records.agg(F.count("*"), F.sum(record_hash)).first())
 
 
 def scan_text(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
@@ -78,7 +87,7 @@ def records_from_text(text: DataFrame, after_file_id: int = 0) -> DataFrame:
         lookup_join(staged.where(~F.col("_blank")), blocks, _BLOCK)
         .where(line_in_file > 1)
         .withColumn("line_no", line_in_file + F.col("line_offset"))
-        .select(*RECORD_COLUMNS)
+        .select(*RECORD_COLUMNS, "file_path")
     )
 
 

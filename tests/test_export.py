@@ -111,4 +111,4 @@ def test_archived_lines_survive_a_round_trip_through_files_in_parts(spark, tmp_p
     lines = frame(spark, EXPORT_LINES.schema, awkward_tables()["export_lines"])
     write_export_files(lines, str(tmp_path), lines_per_part=10)
     assert len(list(tmp_path.glob("file_id=2/*/*.txt"))) == 4
-    assert sorted_rows(read_export(spark, str(tmp_path))) == sorted_rows(records_from_lines(lines))
+    assert sorted_rows(read_export(spark, str(tmp_path)).drop("file_path")) == sorted_rows(records_from_lines(lines))

@@ -11,10 +11,11 @@ from tallyhouse import Warehouse
 from tallyhouse.loading import builders, load
 from tallyhouse.loading.export import REJECTS_TABLE, BadExport, Export
 from tallyhouse.loading.merge import merge_export
-from tallyhouse.loading.stored_model import create_model, drop_model
+from tallyhouse.loading.stored_model import LOADED_FILES_TABLE, create_model, drop_model
 from tallyhouse.quality.constraints import ConstraintViolation
 from tallyhouse.schema import CATEGORY, MODEL_TABLES, REGION
 from tallyhouse.sources.export_files import read_export
+from tallyhouse.sources.scratch import shared_folder
 from tallyhouse.sources.warehouse import MissingTable
 from tests.small_export import RECORDS, TABLES, as_text, records_of, stored_tables, write_export
 from tests.support import LIKE_A_CLUSTER, frame, model_of, settings, sorted_rows
@@ -89,6 +90,31 @@ def test_a_stopped_load_resumes_without_touching_committed_tables(spark, warehou
     assert stored_tables(restarted) == TABLES
 
 
+def test_a_load_is_not_resumed_on_an_export_that_has_changed(warehouse, tmp_path):
+    def stop_at_countries(table):
+        if table is not REGION:
+            raise InterruptedError
+
+    write_export(tmp_path / "export" / "jan.tsv", RECORDS)
+    with pytest.raises(InterruptedError):
+        load.resume_load(warehouse, str(tmp_path / "export"), before_commit=stop_at_countries)
+    write_export(tmp_path / "export" / "feb.tsv", LATER_RECORDS)
+    with pytest.raises(BadExport, match="has changed"):
+        load.resume_load(warehouse, str(tmp_path / "export"))
+    assert list(warehouse.snapshot().tables) == [REGION.name]
+
+
+def test_every_reject_leads_to_its_file_and_loads_leave_no_scratch_data(spark, warehouse, tmp_path):
+    shared = Path(shared_folder(spark).removeprefix("file:"))
+    before = set(shared.rglob("*"))
+    load.load_export(warehouse, write_export(tmp_path / "jan.tsv", [RECORDS[1].replace("4.25", "abc")]))
+    assert set(shared.rglob("*")) <= before
+
+    merge_export(warehouse, read_export(spark, write_export(tmp_path / "feb.tsv", LATER_RECORDS[1:])))
+    traced = warehouse.read(REJECTS_TABLE).join(warehouse.read(LOADED_FILES_TABLE), "file_id").collect()
+    assert {(row.bad_value, Path(row.file_path).name) for row in traced} == {("abc", "jan.tsv"), ("oops", "feb.tsv")}
+
+
 def test_a_table_by_table_load_never_mixes_with_another_model(filled, tmp_path):
     with pytest.raises(ValueError, match="drop it first"):
         load.resume_load(filled, write_export(tmp_path / "sales.tsv", LATER_RECORDS))

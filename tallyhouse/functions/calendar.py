@@ -59,11 +59,6 @@ def clock_slot(moment: str, seconds: int) -> Column:
     return F.floor(clock_seconds(moment) / seconds).cast("long")
 
 
-def as_instant(moment: str) -> Column:
-    """A wall-clock time read as UTC. Watermarks accept only instants."""
-    return F.timestamp_seconds(clock_seconds(moment))
-
-
 def hour_start(moment: Column | str) -> Column:
     """A wall-clock time cut to the hour. `date_trunc` would move times in a daylight-saving gap."""
     return F.make_timestamp_ntz(

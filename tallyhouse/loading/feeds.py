@@ -19,6 +19,8 @@ from tallyhouse.schema import CUSTOMER_FEED
 # What a till message must state to stand as an order line.
 LINE_FIELDS = ("customer_id", "product_id", "sold_at", "quantity_ordered")
 LATE_AFTER_HOURS = 24
+# Of the messages on one line, the last in this order counts.
+MESSAGE_ORDER = ("sent_at", "feed_id")
 
 ORDER_REJECTS_TABLE = "order_feed_rejects"
 CUSTOMER_REJECTS_TABLE = "customer_feed_rejects"
@@ -45,6 +47,11 @@ def is_late() -> Column:
     return F.col("sent_at") - F.col("sold_at") > F.expr(f"INTERVAL {LATE_AFTER_HOURS} HOURS")
 
 
+def is_timely_sale() -> Column:
+    """Whether a message is a sale that was sent within a day of being made, however late it arrives."""
+    return is_kind("new") & ~is_late()
+
+
 def sales(feed: DataFrame, *columns: str) -> DataFrame:
     """These columns of every `new` message, each once. Later fixes do not alter a sale."""
     return feed.where(is_kind("new")).select("feed_id", *columns).distinct()
@@ -52,7 +59,7 @@ def sales(feed: DataFrame, *columns: str) -> DataFrame:
 
 def winning_messages(feed: DataFrame) -> DataFrame:
     """The last word on each order line: its valid message sent last, the highest `feed_id` on a tie."""
-    return latest_per_key(feed.where(is_valid_message()), ["order_id"], ["sent_at", "feed_id"])
+    return latest_per_key(feed.where(is_valid_message()), ["order_id"], MESSAGE_ORDER)
 
 
 def with_order_date(messages: DataFrame) -> DataFrame:

@@ -11,16 +11,18 @@ from pyspark.sql import functions as F
 
 from tallyhouse import reports
 from tallyhouse.functions.calendar import quarter_label
+from tallyhouse.functions.money import as_double, whole_units
 from tallyhouse.loading import feeds
 from tallyhouse.loading.builders import keyed
 from tallyhouse.loading.stored_model import highest_ids
 from tallyhouse.model import SalesModel
-from tallyhouse.operators.frames import run_together, span_of
+from tallyhouse.operators.frames import run_together
 from tallyhouse.operators.joins import lookup_join
+from tallyhouse.operators.ranking import latest_per_key
 from tallyhouse.quality.constraints import require_sound
 from tallyhouse.schema import CUSTOMER, ORDER_DETAIL, PRODUCT
 from tallyhouse.sources.scratch import materialize, scratch_scope
-from tallyhouse.sources.warehouse import Draft, Warehouse
+from tallyhouse.sources.warehouse import REMOVED, VERSION, Draft, Warehouse
 
 QUARTERLY_SALES_TABLE = "quarterly_customer_sales"
 PRICED_LINES_TABLE = "priced_order_lines"
@@ -48,51 +50,71 @@ def append_sales(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
 def apply_order_feed(warehouse: Warehouse, feed: DataFrame) -> None:
     """Merge new, corrected and voided lines into the fact table, in one commit.
 
-    Only files that hold a changed line are rewritten, and invalid messages go to the rejects table. If the
-    warehouse keeps the quarterly report, the same commit brings it up to date, so the two never disagree.
-    Applying a feed again changes nothing; of two different feeds, the one applied last wins.
+    Each line is stored with the message that last spoke of it, voids included, so feeds may overlap and come in
+    any order. Only the feed's lines are written, and invalid messages go to the rejects table. The fact table is
+    read only if the warehouse keeps the quarterly report, once, to bring that up to date in the same commit.
     """
     with scratch_scope(warehouse.spark), warehouse.commit() as draft:
         draft.create(ORDER_DETAIL.name, ORDER_DETAIL.schema)
-        winners = materialize(feeds.winning_messages(feed.drop("store_id")))
-        changed_ids = winners.select("order_id")
-        old_lines = lookup_join(draft.read(ORDER_DETAIL.name), changed_ids, "order_id", "left_semi")
-        new_lines = feeds.with_order_date(winners.where(~feeds.is_kind("void"))).select(*ORDER_DETAIL.columns)
-        run_together(
+        before = draft.read_with_removed(ORDER_DETAIL.name)
+        marks = F.struct(*feeds.MESSAGE_ORDER).alias(VERSION), feeds.is_kind("void").alias(REMOVED)
+        stated = feeds.with_order_date(feeds.winning_messages(feed.drop("store_id")))
+        changes, _ = run_together(
             warehouse.spark,
-            lambda: draft.merge(ORDER_DETAIL.name, new_lines, ["order_id"], replacing=changed_ids),
+            lambda: draft.upsert(ORDER_DETAIL.name, stated.select(*ORDER_DETAIL.columns, *marks), ["order_id"]),
             lambda: _set_aside(draft, feed.where(~feeds.is_valid_message())),
         )
         if QUARTERLY_SALES_TABLE in draft.tables:
-            _refresh_quarterly_sales(draft, old_lines.unionByName(new_lines))
+            _refresh_quarterly_sales(draft, before, changes)
 
 
 def _set_aside(draft: Draft, messages: DataFrame) -> None:
-    draft.merge(feeds.ORDER_REJECTS_TABLE, messages.distinct(), ["feed_id"])
+    draft.upsert(feeds.ORDER_REJECTS_TABLE, messages.distinct(), ["feed_id"])
 
 
 def store_quarterly_sales(warehouse: Warehouse) -> None:
-    """Keep the quarterly customer report in the warehouse, one folder per quarter."""
+    """Keep the quarterly customer report in the warehouse, one folder per quarter, with its exact sums.
+
+    `apply_order_feed` keeps it current. Any other change of the lines or the products drops it.
+    """
     with warehouse.commit() as draft:
-        model = SalesModel.from_warehouse(draft)
-        draft.replace(QUARTERLY_SALES_TABLE, reports.quarter_totals(model.priced_lines()), reports.QUARTER)
-
-
-def _refresh_quarterly_sales(draft: Draft, changed_lines: DataFrame) -> None:
-    """Sum again only the customers' quarters that gained or lost a line; other quarters keep their files."""
-    group = ["customer_id", "quarter_start"]
-    quarter_start = {"quarter_start": F.trunc("order_date", "quarter")}
-    touched = materialize(changed_lines.withColumns(quarter_start).select(*group).distinct())
-    earliest, _ = span_of(touched, "quarter_start")
-
-    model = SalesModel.from_warehouse(draft)
-    recent = model.lines.where(F.col("order_date") >= earliest).withColumns(quarter_start)
-    lines = lookup_join(recent, touched, group, "left_semi", hot_in=recent)
-    totals = reports.quarter_totals(model.with_amount(lines, hot_in=recent))
-    stale = touched.withColumnRenamed("quarter_start", "order_date").withColumns(reports.quarter_columns())
-    draft.merge(
-        QUARTERLY_SALES_TABLE, totals, [*reports.QUARTER, "CustomerID"], stale, within=F.col("Year") >= F.year(earliest)
-    )
+        lines = SalesModel.from_warehouse(draft).priced_lines().withColumn("sign", F.lit(1))
+        draft.replace(QUARTERLY_SALES_TABLE, _quarter_sums(_signed(lines)), reports.QUARTER)
+        draft.mark_derived(QUARTERLY_SALES_TABLE, ORDER_DETAIL.name, PRODUCT.name)
+
+
+def stored_quarterly_sales(warehouse: Warehouse) -> DataFrame:
+    """The rows of the report that `store_quarterly_sales` keeps."""
+    return warehouse.read(QUARTERLY_SALES_TABLE).select("Quarter", "Year", "CustomerID", "Total")
+
+
+def _signed(lines: DataFrame) -> DataFrame:
+    """What priced lines add to their customers' quarters, or take away where their `sign` is negative."""
+    sign = F.col("sign")
+    sums = F.sum(sign).alias("line_count"), F.sum(sign * F.col("amount")).alias("revenue")
+    summed = lines.groupBy(F.trunc("order_date", "quarter").alias("order_date"), "customer_id").agg(*sums)
+    return summed.withColumns(reports.quarter_columns()).select(*reports.CUSTOMER_QUARTER, "line_count", "revenue")
+
+
+def _quarter_sums(parts: DataFrame) -> DataFrame:
+    sums = (F.sum(name).alias(name) for name in ("line_count", "revenue"))
+    return parts.groupBy(*reports.CUSTOMER_QUARTER).agg(*sums).withColumn("Total", as_double(whole_units("revenue")))
+
+
+def _refresh_quarterly_sales(draft: Draft, before: DataFrame, changes: DataFrame) -> None:
+    """Take the changed lines off the report as they were and add them as they are; other rows are not written."""
+    old = materialize(lookup_join(before, changes.select("order_id"), "order_id", "left_semi"))
+    stated = changes.withColumn("sign", F.lit(1))
+    rivals = old.withColumn("sign", F.lit(-1)).unionByName(stated, allowMissingColumns=True)
+    new = latest_per_key(rivals, ["order_id"], [VERSION, "sign"]).withColumn("sign", F.lit(1))
+    moved = new.unionByName(rivals.where(F.col("sign") < 0)).where(~F.col(REMOVED))
+    increments = materialize(_signed(SalesModel.from_warehouse(draft).with_amount(moved, hot_in=changes)))
+
+    touched = draft.read(QUARTERLY_SALES_TABLE, reports.in_quarters(increments))
+    stored = lookup_join(touched, increments.select(*reports.CUSTOMER_QUARTER), reports.CUSTOMER_QUARTER, "left_semi")
+    sums = _quarter_sums(stored.drop("Total").unionByName(increments)).withColumn(REMOVED, F.col("line_count") == 0)
+    draft.upsert(QUARTERLY_SALES_TABLE, sums, reports.CUSTOMER_QUARTER)
+    draft.mark_derived(QUARTERLY_SALES_TABLE, ORDER_DETAIL.name, PRODUCT.name)
 
 
 def remove_orphan_lines(warehouse: Warehouse) -> None:

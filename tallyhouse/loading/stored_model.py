@@ -14,7 +14,7 @@ from tallyhouse.sources.warehouse import Draft, Snapshot
 
 # The note in which a table-by-table load records its export and the run that committed each table.
 PROGRESS_NOTE = "load_progress"
-# The fingerprint of each export file that has been loaded into the model.
+# The id, path and fingerprint of each export file that has been loaded into the model.
 LOADED_FILES_TABLE = "loaded_export_files"
 
 
@@ -33,9 +33,10 @@ def drop_model(draft: Draft) -> None:
 
 
 def highest_ids(stored: Snapshot, tables: Iterable[Table]) -> dict[Table, int]:
-    """Each table's highest key, or 0 if it is empty."""
-    by_entity = {table.entity: table for table in tables}
-    return {by_entity[row.table_name]: row.max_id or 0 for row in table_sizes(stored, by_entity.values()).collect()}
+    """Each table's highest key, or 0 if it is empty. A removed row's counts, as messages on it may still come."""
+    by_name = {table.name: table for table in tables}
+    highest = (stored.read_with_removed(name).agg(F.lit(name), F.max(table.key)) for name, table in by_name.items())
+    return {by_name[name]: key or 0 for name, key in union_all(row.toDF("name", "key") for row in highest).collect()}
 
 
 def table_sizes(stored: Snapshot, tables: Iterable[Table] = MODEL_TABLES) -> DataFrame:

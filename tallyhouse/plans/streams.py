@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.calendar import clock_seconds
-from tallyhouse.functions.money import as_double
 from tallyhouse.loading.export import ITEMS_TABLE
 from tallyhouse.plans.workspace import read_table, working_copy
 from tallyhouse.schema import (
@@ -70,8 +69,7 @@ def stream_daily_region_sales(spark: SparkSession, folder: str, output: str | No
     """Keep daily revenue per region current, taking sales up to a day late."""
     warehouse = _new_target(spark, folder, output, live_reports.DAILY_SALES_TABLE, PRODUCT, CUSTOMER, COUNTRY, REGION)
     replay(partial(live_reports.daily_region_sales, warehouse=warehouse), _till_messages(spark, folder))
-    totals = warehouse.read(live_reports.DAILY_SALES_TABLE)
-    return totals.select("sale_date", "region_name", "line_count", as_double("revenue"))
+    return live_reports.stored_daily_sales(warehouse)
 
 
 def stream_top_customers(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -93,7 +91,7 @@ def stream_store_visits(spark: SparkSession, folder: str, output: str | None = N
     """Group till lines into store visits as they arrive."""
     warehouse = _new_target(spark, folder, output, stores.VISITS_TABLE)
     replay(partial(stores.store_visits, warehouse=warehouse), _till_messages(spark, folder))
-    return warehouse.read(stores.VISITS_TABLE)
+    return stores.stored_visits(warehouse)
 
 
 def stream_store_conversion(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:

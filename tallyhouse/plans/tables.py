@@ -103,7 +103,7 @@ def refresh_quarterly_sales(spark: SparkSession, folder: str, output: str | None
     warehouse = working_copy(spark, folder, output, ORDER_DETAIL, PRODUCT)
     order_lines.store_quarterly_sales(warehouse)
     order_lines.apply_order_feed(warehouse, read_table(spark, folder, ORDER_FEED))
-    return warehouse.read(order_lines.QUARTERLY_SALES_TABLE)
+    return order_lines.stored_quarterly_sales(warehouse)
 
 
 def customer_address_history(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import uuid
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.model import SalesModel
+from tallyhouse.operators.frames import run_together
 from tallyhouse.schema import EXPORT_LINES, Table
 from tallyhouse.sources.export_files import records_from_lines, write_export_files
 from tallyhouse.sources.scratch import scratch_path, shared_folder
@@ -24,12 +26,19 @@ def open_output(spark: SparkSession, output: str | None) -> Warehouse:
 
 
 def working_copy(spark: SparkSession, folder: str, output: str | None, *tables: Table) -> Warehouse:
-    """The output warehouse, with a copy of each of these input tables that it does not hold yet."""
+    """The output warehouse, with a copy of each of these input tables that it does not hold yet.
+
+    An output that the caller names gets real copies. One that is made for this job alone borrows plain input.
+    """
     source, warehouse = SalesModel.open(spark, folder), open_output(spark, output)
+    may_borrow = output is None and not Warehouse(spark, folder).snapshot().version
     with warehouse.commit() as draft:
-        for table in tables:
-            if table.name not in draft.tables:
-                draft.clone(table.name, source.table(table))
+        absent = [table for table in tables if table.name not in draft.tables]
+        if may_borrow:
+            for table in absent:
+                draft.borrow(table.name, table.schema, f"{folder}/{table.name}.parquet")
+        else:
+            run_together(spark, *(partial(draft.append, table.name, source.table(table)) for table in absent))
     return warehouse
 
 

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import cleaned, full_name
-from tallyhouse.model import SalesModel
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.frames import run_together, union_all
 from tallyhouse.operators.joins import lookup_join, measured, member_pairs
@@ -14,7 +13,7 @@ from tallyhouse.operators.partitions import fill_idle_cores
 from tallyhouse.operators.typos import one_edit_pairs
 from tallyhouse.schema import CUSTOMER, ORDER_DETAIL
 from tallyhouse.sources.scratch import materialize, scratch_scope
-from tallyhouse.sources.warehouse import Warehouse
+from tallyhouse.sources.warehouse import REMOVED, Warehouse
 
 # What the last run of `merge_repeated_customers` did with each customer.
 MERGES_TABLE = "customer_merges"
@@ -45,16 +44,16 @@ def repeated_customers(customers: DataFrame) -> DataFrame:
 def merge_repeated_customers(warehouse: Warehouse) -> None:
     """Keep one customer of each repeated group and move the others' order lines to it, in one commit.
 
-    Only files that hold a merged customer or one of their lines are rewritten. `MERGES_TABLE` gets one row per
-    former customer with their survivor, the size of their group and the lines they gave up.
+    The lines are read once, and only those that move are written. `MERGES_TABLE` gets one row per former
+    customer with their survivor, the size of their group and the lines they gave up.
     """
     with scratch_scope(warehouse.spark), warehouse.commit() as draft:
-        model = SalesModel.from_warehouse(draft)
-        customers, lines = model.customers, model.lines
+        customers, lines = draft.read_to_edit(CUSTOMER.name), draft.read_to_edit(ORDER_DETAIL.name)
         repeated = materialize(repeated_customers(customers))
         merged = repeated.where(F.col("customer_id") != F.col("survivor_id")).drop("group_size")
         moving = materialize(lookup_join(lines, merged, "customer_id", hot_in=lines))
-        moved = moving.withColumn("customer_id", F.col("survivor_id")).select(*ORDER_DETAIL.columns)
+        moved = moving.withColumn("customer_id", F.col("survivor_id")).drop("survivor_id")
+        gone = lookup_join(customers, merged, "customer_id", "left_semi").withColumn(REMOVED, F.lit(True))
         outcome = (
             customers.select("customer_id")
             .join(repeated, "customer_id", "left")
@@ -68,8 +67,8 @@ def merge_repeated_customers(warehouse: Warehouse) -> None:
         )
         run_together(
             warehouse.spark,
-            lambda: draft.merge(CUSTOMER.name, customers.limit(0), ["customer_id"], replacing=merged),
-            lambda: draft.merge(ORDER_DETAIL.name, moved, ["customer_id"], replacing=merged),
+            lambda: draft.upsert(CUSTOMER.name, gone, [CUSTOMER.key]),
+            lambda: draft.upsert(ORDER_DETAIL.name, moved, [ORDER_DETAIL.key]),
             lambda: draft.replace(MERGES_TABLE, outcome),
         )
 

@@ -3,16 +3,10 @@
 from __future__ import annotations
 
 import uuid
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
 
-def path_from_uri(uri: str) -> str:
-    """The plain qualified path behind a URI from `inputFiles()` or `_metadata.file_path`."""
-    return unquote(uri).replace(":///", ":/", 1)
-
-
 def list_parquet_files(spark: SparkSession, paths: list[str]) -> DataFrame:
     """The `path`, `modificationTime` and `length` of every Parquet file at or below the paths."""
     reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter="*.parquet")
@@ -33,10 +27,9 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._hadoop.exists(self._path(path))
 
-    def last_match(self, pattern: str) -> str | None:
-        """The path that sorts last among those matching a glob."""
-        matches = self._hadoop.globStatus(self._path(pattern))
-        return matches[len(matches) - 1].getPath().toString() if matches else None
+    def size(self, path: str) -> int:
+        """The bytes of all files at or below a path."""
+        return self._hadoop.getContentSummary(self._path(path)).getLength()
 
     def read_text(self, path: str) -> str:
         stream = self._hadoop.open(self._path(path))

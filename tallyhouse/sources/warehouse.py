@@ -8,16 +8,21 @@ table:
     <root>/_manifests/000000000042.json      the tables as of commit 42
 
 Readers follow the latest manifest, so they never see unfinished work. Replacing or dropping a table only
-stops listing its files; the library never deletes them.
+stops listing its folders; the library never deletes them.
+
+An upsert writes just the changed rows, to a folder that is listed as `pending`, and reads nothing. Readers put
+the latest change of each key in place of the table's `paths`. Compaction does that once for all: it takes the
+changed keys out of the paths and keeps their latest changes as `settled`.
 """
 
 from __future__ import annotations
 
 import json
 import logging
+import math
 import threading
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from typing import Any
 
@@ -26,10 +31,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.operators.joins import lookup_join
-from tallyhouse.sources.filesystem import FileSystem, list_parquet_files, path_from_uri
+from tallyhouse.operators.partitions import MAX_TASK_BYTES
+from tallyhouse.operators.ranking import latest_per_key
+from tallyhouse.sources.filesystem import FileSystem, list_parquet_files
 
 log = logging.getLogger(__name__)
 
+# Columns that upserted rows may have besides the table's: which change of a key wins, and whether it deletes.
+VERSION, REMOVED = "_version", "_removed"
+
+_CHANGE_NO = "_change_no"
+_SMALL_FOLDER_BYTES = 16 * 2**20
 _publishing = threading.Lock()
 
 
@@ -54,6 +66,7 @@ class Warehouse:
         self.spark = spark
         self._files = FileSystem(spark, root)
         self.root = self._files.qualified(root)
+        self._version_seen = 0
 
     def snapshot(self) -> Snapshot:
         """All tables as of the latest commit, unaffected by later ones."""
@@ -76,14 +89,25 @@ class Warehouse:
 
         Recent ones may belong to a commit in the making, or to a snapshot that is still being read.
         """
-        snapshot = self.snapshot()
-        used = [(path_from_uri(uri),) for name in snapshot.tables for uri in snapshot.read(name).inputFiles()]
-        files = list_parquet_files(self.spark, [self.root]).where(F.col("path").contains("/write="))
-        return files.join(self.spark.createDataFrame(used, "path string"), "path", "left_anti")
+        used = [folder for entry in self.snapshot().tables.values() for folder in _folders(entry)]
+        folder = F.regexp_extract(F.substring("path", len(self.root) + 2, 2**16), "^[^/]+/write=[^/]+", 0)
+        return list_parquet_files(self.spark, [self.root]).where(~folder.isin("", *used))
+
+    def _manifest_path(self, version: int) -> str:
+        return f"{self.root}/_manifests/{version:012d}.json"
 
     def _latest_manifest(self) -> dict[str, Any]:
-        path = self._files.last_match(f"{self.root}/_manifests/*.json")
-        return json.loads(self._files.read_text(path)) if path else {"version": 0, "tables": {}, "notes": {}}
+        """Commits are numbered without gaps, so the last is found in a few probes and none are listed."""
+        version, step = self._version_seen, 1
+        while step:
+            if self._files.exists(self._manifest_path(version + step)):
+                version, step = version + step, 2 * step
+            else:
+                step //= 2
+        self._version_seen = version
+        if not version:
+            return {"version": 0, "tables": {}, "notes": {}}
+        return json.loads(self._files.read_text(self._manifest_path(version)))
 
     def _publish(self, base: dict[str, Any], drafted: dict[str, dict[str, Any]]) -> None:
         if all(entries == base[part] for part, entries in drafted.items()):
@@ -91,10 +115,11 @@ class Warehouse:
         with _publishing:
             latest = self._latest_manifest()
             manifest = {part: _rebase(base[part], entries, latest[part]) for part, entries in drafted.items()}
+            manifest["tables"] = _without_outdated(manifest["tables"])
             version = manifest["version"] = latest["version"] + 1
             pending = f"{self.root}/_manifests/{uuid.uuid4().hex}.pending"
             self._files.write_text(pending, json.dumps(manifest, indent=1))
-            if not self._files.rename_if_free(pending, f"{self.root}/_manifests/{version:012d}.json"):
+            if not self._files.rename_if_free(pending, self._manifest_path(version)):
                 raise CommitConflict(f"another writer published commit {version} of {self.root}")
         changed = sorted(_changed(base["tables"], drafted["tables"]))
         log.info("commit %d of %s changed %s", version, self.root, ", ".join(changed) or "no table")
@@ -113,6 +138,19 @@ def _rebase(base: dict[str, Any], mine: dict[str, Any], latest: dict[str, Any])
     return kept | {name: entry for name, entry in mine.items() if name in changed}
 
 
+def _without_outdated(tables: dict[str, dict[str, Any]]) -> dict[str, dict[str, Any]]:
+    """The tables, less those that were derived from one that has changed since."""
+    states = {name: entry.get("state") for name, entry in tables.items()}
+    outdated = [name for name, entry in tables.items() if not entry.get("sources", {}).items() <= states.items()]
+    if outdated:
+        log.warning("dropped %s, whose source has changed", ", ".join(outdated))
+    return {name: entry for name, entry in tables.items() if name not in outdated}
+
+
+def _folders(entry: dict[str, Any], parts: Sequence[str] = ("paths", "settled", "pending")) -> list[str]:
+    return [folder for part in parts for folder in entry.get(part, ())]
+
+
 class Snapshot:
     """The tables of one commit, and the small JSON `notes` that jobs commit with them."""
 
@@ -123,29 +161,70 @@ class Snapshot:
         self.tables: dict[str, dict[str, Any]] = dict(manifest["tables"])
         self.notes: dict[str, Any] = dict(manifest["notes"])
 
-    def read(self, name: str) -> DataFrame:
-        """A table's rows, with its declared columns even if it is empty."""
-        return self._scan(name, self._entry(name)["paths"])
+    def read(self, name: str, within: Column | None = None) -> DataFrame:
+        """A table's rows, with its declared columns even if it is empty.
+
+        `within` filters them in the scans, before upserts are applied. No upsert may take a row out of it.
+        """
+        return self.read_to_edit(name, within).select(*self._schema(name).names)
+
+    def read_to_edit(self, name: str, within: Column | None = None) -> DataFrame:
+        """As `read`, but with any `VERSION` that upserts gave the rows, which an edited row needs to replace them."""
+        return self.read_with_removed(name, within).where(~F.col(REMOVED))
+
+    def read_with_removed(self, name: str, within: Column | None = None) -> DataFrame:
+        """As `read_to_edit`, but also with the rows that upserts have marked as `REMOVED`."""
+        entry = self._entry(name)
+
+        def narrowed(rows: DataFrame) -> DataFrame:
+            return rows if within is None else rows.where(within)
+
+        rows = self._unchanged(name).withColumn(REMOVED, F.lit(False))
+        if "key" in entry:
+            changes = narrowed(self._scan(name, _folders(entry, ("settled", "pending")), "change_schema"))
+            if entry.get("pending"):
+                order = [column for column in (VERSION, _CHANGE_NO) if column in changes.columns]
+                changes = latest_per_key(changes, entry["key"], order)
+            rows = changes.unionByName(rows, allowMissingColumns=True)
+        return narrowed(rows)
+
+    def read_partitions(self, name: str, values: Iterable[object]) -> DataFrame:
+        """The rows with these values of the first partition column. Other folders are not even listed.
+
+        This is for tables that are only appended to, and values that need no escaping in a path.
+        """
+        entry, files = self._entry(name), FileSystem(self.spark, self.root)
+        partitions = [f"{entry['partition_by'][0]}={value}" for value in values]
+        folders = (f"{write}/{partition}" for write in entry["paths"] for partition in partitions)
+        return self._scan(name, [folder for folder in folders if files.exists(f"{self.root}/{folder}")])
 
     def _entry(self, name: str) -> dict[str, Any]:
         if name not in self.tables:
             raise MissingTable(f"no table {name} in {self.root}")
         return self.tables[name]
 
-    def _schema(self, name: str) -> StructType:
-        return StructType.fromJson(self._entry(name)["schema"])
-
-    def _scan(self, name: str, paths: Sequence[str]) -> DataFrame:
-        schema = self._schema(name)
-        if not paths:
+    def _schema(self, name: str, which: str = "schema") -> StructType:
+        return StructType.fromJson(self._entry(name)[which])
+
+    def _unchanged(self, name: str) -> DataFrame:
+        """The rows whose key no upsert has named."""
+        entry = self._entry(name)
+        rows = self._scan(name, entry["paths"])
+        if entry.get("borrowed"):
+            rows = rows.unionByName(self.spark.read.schema(rows.schema).parquet(entry["borrowed"]))
+        if entry.get("pending"):
+            changed = self._scan(name, entry["pending"], "change_schema").select(*entry["key"])
+            rows = lookup_join(rows, changed, entry["key"], "left_anti")
+        return rows
+
+    def _scan(self, name: str, folders: Sequence[str], which: str = "schema") -> DataFrame:
+        schema = self._schema(name, which)
+        if not folders:
             return no_rows(self.spark, schema)
         reader = self.spark.read.schema(schema)
         if self._entry(name)["partition_by"]:
             reader = reader.option("basePath", f"{self.root}/{name}")
-        return reader.parquet(*self._absolute(paths)).select(*schema.fieldNames())
-
-    def _absolute(self, paths: Sequence[str]) -> list[str]:
-        return [path if ":/" in path else f"{self.root}/{path}" for path in paths]
+        return reader.parquet(*(f"{self.root}/{folder}" for folder in folders)).select(*schema.names)
 
 
 class Draft(Snapshot):
@@ -163,25 +242,17 @@ class Draft(Snapshot):
         for name in names:
             self.tables.pop(name, None)
 
-    def clone(self, name: str, scan: DataFrame) -> None:
-        """Start a table as a copy of an unfiltered Parquet scan, sharing its files instead of rewriting them.
-
-        Later commits never touch those files, and their owner must leave them in place. Data that keeps a
-        column in its folder names cannot be shared and is written out.
-        """
-        files = self._files_of(scan)
-        if any(f"/{column}=" in file for file in files for column in scan.columns):
-            self.replace(name, scan)
-        else:
-            self.drop(name)
-            self.create(name, scan.schema)
-            self._list(name, files)
+    def borrow(self, name: str, schema: StructType, path: str) -> None:
+        """Start a table from Parquet data elsewhere, without copying it. Its owner must leave it as it is."""
+        self.drop(name)
+        self.create(name, schema)
+        self._update(name, borrowed=FileSystem(self.spark, path).qualified(path), state=path)
 
     def append(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Add rows to a table, creating it if need be, and return them as written."""
+        """Add rows to a table, creating it if need be, and return them as written. No upsert may have their keys."""
         self.create(name, rows.schema, partition_by)
         folder = self._write(name, rows)
-        self._list(name, [*self._entry(name)["paths"], folder])
+        self._update(name, paths=[*self._entry(name)["paths"], folder], state=folder)
         return self._scan(name, [folder])
 
     def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -189,49 +260,58 @@ class Draft(Snapshot):
         self.drop(name)
         return self.append(name, rows, partition_by)
 
-    def merge(
-        self,
-        name: str,
-        rows: DataFrame,
-        on: Sequence[str],
-        replacing: DataFrame | None = None,
-        within: Column | None = None,
-    ) -> None:
-        """Put `rows` in place of the stored rows whose `on` columns occur in `replacing`, by default `rows`.
-
-        Only files that hold such a row are rewritten. `within` is a condition that all those rows are known
-        to meet; it lets the search skip folders and row groups.
+    def upsert(self, name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+        """Put each row in place of the stored row with its `key`, if there is one, and return the rows as written.
+
+        Keys must be unique and not null. A row that is `REMOVED` only deletes. Where rows have a `VERSION`, the
+        highest wins in whatever order they come; otherwise, and on a tie, the later upsert does.
         """
-        self.create(name, rows.schema)
-        keys = (rows if replacing is None else replacing).select(*on)
-        if self._entry(name)["paths"]:
-            stored = self.read(name) if within is None else self.read(name).where(within)
-            located = stored.withColumn("_file", F.col("_metadata.file_path"))
-            found = lookup_join(located, keys, on, "left_semi", hot_in=stored)
-            if stale := [row[0] for row in found.select("_file").distinct().collect()]:
-                taken_out = self._take_out(name, stale)
-                rows = lookup_join(taken_out, keys, on, "left_anti", hot_in=taken_out).unionByName(rows)
-        self.append(name, rows)
-
-    def compact(self, name: str, below_bytes: int = 16 * 2**20) -> None:
-        """Rewrite the small files that many commits have left into few well-sized ones."""
-        if paths := self._entry(name)["paths"]:
-            small = list_parquet_files(self.spark, self._absolute(paths)).where(F.col("length") < below_bytes)
-            files = [row[0] for row in small.select("_metadata.file_path").collect()]
-            if len(files) > 1:
-                self.append(name, self._take_out(name, files).hint("rebalance"))
-
-    def _take_out(self, name: str, uris: Sequence[str]) -> DataFrame:
-        """Stop listing these files of a table and return their rows. Only their folders are listed file by file."""
-        files = {self._relative(uri) for uri in uris}
-        paths = set(self._entry(name)["paths"])
-        folders = paths & {"/".join(file.split("/")[:2]) for file in files}
-        neighbours = self._files_of(self._scan(name, sorted(folders)))
-        self._list(name, sorted((paths - folders).union(neighbours) - files))
-        return self._scan(name, sorted(files))
-
-    def _write(self, name: str, rows: DataFrame) -> str:
-        declared = {field.name: field.dataType.simpleString() for field in self._schema(name)}
+        self.create(name, rows.drop(VERSION, REMOVED).schema)
+        entry = self._entry(name)
+        if entry.get("key", list(key)) != list(key):
+            raise ValueError(f"{name} has the key {entry['key']}, not {list(key)}")
+        number = entry.get("upserts", 0) + 1
+        removed = F.col(REMOVED) if REMOVED in rows.columns else F.lit(False)
+        changes = rows.withColumns({REMOVED: removed, _CHANGE_NO: F.lit(number)})
+        known = self._schema(name, "change_schema" if "key" in entry else "schema")
+        added = [field for field in changes.schema if field.name in {VERSION, REMOVED, _CHANGE_NO} - set(known.names)]
+        schema = StructType([*known, *added]).toNullable()
+        self._update(name, key=list(key), upserts=number, change_schema=schema.jsonValue())
+        folder = self._write(name, changes.sortWithinPartitions(*key), "change_schema")
+        self._update(name, pending=[*entry.get("pending", ()), folder], state=folder)
+        return self._scan(name, [folder], "change_schema")
+
+    def mark_derived(self, name: str, *sources: str) -> None:
+        """Declare a table current with these others. A commit that changes one without doing so again drops it."""
+        self._update(name, sources={source: self._entry(source).get("state") for source in sources})
+
+    def compact(self, name: str, only_if_worthwhile: bool = False) -> None:
+        """Settle a table's upserts, and rewrite the small folders that many commits have left into one.
+
+        With `only_if_worthwhile`, upserts are settled once they outweigh the rest of the table. However often
+        that is called, a row is then rewritten only logarithmically often.
+        """
+        entry, files = self._entry(name), FileSystem(self.spark, self.root)
+        sizes = {folder: files.size(f"{self.root}/{folder}") for folder in _folders(entry)}
+        pending = sum(sizes[folder] for folder in entry.get("pending", ()))
+        if pending and (not only_if_worthwhile or 2 * pending > sum(sizes.values())):
+            changed = self.read_with_removed(name).where(F.isnotnull(_CHANGE_NO)).orderBy(*entry["key"])
+            settled = self._write(name, changed, "change_schema")
+            unchanged = self._write(name, self._unchanged(name).orderBy(*entry["key"]))
+            self._update(name, borrowed=None, paths=[unchanged], settled=[settled], pending=[])
+            return
+
+        for part, which in (("paths", "schema"), ("pending", "change_schema")):
+            kept, small = [], sorted(entry.get(part, ()), key=sizes.get)
+            while small and sizes[small[-1]] >= max(_SMALL_FOLDER_BYTES, sum(map(sizes.get, small[:-1]))):
+                kept.append(small.pop())
+            if len(small) > 1:
+                tasks = math.ceil((sum(map(sizes.get, small)) + 1) / MAX_TASK_BYTES)
+                joined = self._write(name, self._scan(name, small, which).coalesce(tasks), which)
+                self._update(name, **{part: [*kept, joined]})
+
+    def _write(self, name: str, rows: DataFrame, which: str = "schema") -> str:
+        declared = {field.name: field.dataType.simpleString() for field in self._schema(name, which)}
         if dict(rows.dtypes) != declared:
             raise ValueError(f"{name} has the columns {declared}, not {dict(rows.dtypes)}")
         partition_by = self._entry(name)["partition_by"]
@@ -242,11 +322,5 @@ class Draft(Snapshot):
         rows.select(*declared).write.partitionBy(*partition_by).parquet(f"{self.root}/{folder}")
         return folder
 
-    def _list(self, name: str, paths: list[str]) -> None:
-        self.tables[name] = self._entry(name) | {"paths": paths}
-
-    def _files_of(self, scan: DataFrame) -> list[str]:
-        return sorted(self._relative(uri) for uri in scan.inputFiles())
-
-    def _relative(self, uri: str) -> str:
-        return path_from_uri(uri).removeprefix(f"{self.root}/")
+    def _update(self, name: str, **parts: Any) -> None:
+        self.tables[name] = self._entry(name) | parts

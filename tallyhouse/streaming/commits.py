@@ -13,15 +13,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tallyhouse.operators.frames import span_of
 from tallyhouse.operators.joins import lookup_join
+from tallyhouse.operators.pruning import near_days
 from tallyhouse.sources.filesystem import FileSystem
 from tallyhouse.sources.scratch import materialize, scratch_scope
 from tallyhouse.sources.warehouse import Draft, Warehouse
 
 log = logging.getLogger(__name__)
 
-BATCHES_BETWEEN_COMPACTIONS = 50
+BATCHES_BETWEEN_COMPACTIONS = 20
 
 
 def _note_of(name: str) -> str:
@@ -66,17 +66,14 @@ def commit_each_batch(
             draft.notes[note] = number
             if (number + 1) % BATCHES_BETWEEN_COMPACTIONS == 0:
                 for table in [table for table, entry in draft.tables.items() if entry != before.get(table)]:
-                    draft.compact(table)
+                    draft.compact(table, only_if_worthwhile=True)
 
     return stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(commit_once)
 
 
 def drain(job: DataStreamWriter) -> None:
     """Run a job over everything that has arrived, then stop it."""
-    query = job.trigger(availableNow=True).start()
-    query.awaitTermination()
-    if late := sum(state.numRowsDroppedByWatermark for batch in query.recentProgress for state in batch.stateOperators):
-        log.warning("%d rows arrived behind the watermark and were taken for repeats", late)
+    job.trigger(availableNow=True).start().awaitTermination()
 
 
 def append_unseen(
@@ -84,28 +81,31 @@ def append_unseen(
 ) -> DataFrame:
     """Append the rows whose keys the table does not hold yet, each once, and return them.
 
-    The table is its own memory, so a repeat is caught however late it comes and no stream state grows. Rows
-    with equal keys must be copies; only the stored rows in the batch's span of `time` are then searched.
+    The table is its own memory, so a repeat is caught however late it comes and no stream state grows. It has a
+    folder for each `day` of `time`, which may not be null. Rows with equal keys must be copies, so only the
+    batch's days are searched.
     """
-    draft.create(table, rows.schema, partition_by)
-    seen = draft.read(table).where(F.col(time).between(*span_of(rows, time))).select(*keys)
-    return draft.append(table, rows.distinct().join(seen, list(keys), "left_anti"))
+    dated = rows.withColumn("day", F.col(time).cast("date"))
+    draft.create(table, dated.schema, ["day", *partition_by])
+    days = [row[0] for row in dated.select(F.col("day").cast("string")).distinct().collect()]
+    seen = draft.read_partitions(table, days).select(*keys)
+    unseen = materialize(dated.distinct().join(seen, list(keys), "left_anti"))
+    draft.append(table, unseen)
+    return unseen.select(*rows.columns)
 
 
-def add_to_totals(draft: Draft, table: str, increments: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add one row of increments per key to a table of totals, and return the increments.
+def add_to_totals(draft: Draft, table: str, increments: DataFrame, keys: Sequence[str]) -> None:
+    """Add one row of increments per key to a table of totals.
 
-    All columns but the keys are summed. The first key should be a time, by which the search is narrowed.
+    All columns but the keys are summed. The first key is a date, and only the batch's days are searched.
     """
     increments = materialize(increments)
     draft.create(table, increments.schema)
-    recent = F.col(keys[0]).between(*span_of(increments, keys[0]))
     measures = [column for column in increments.columns if column not in keys]
     totals = (
-        lookup_join(draft.read(table).where(recent), increments.select(*keys), keys, "left_semi")
+        lookup_join(draft.read(table, near_days(increments, keys[0])), increments.select(*keys), keys, "left_semi")
         .unionByName(increments)
         .groupBy(*keys)
         .agg(*(F.sum(measure).alias(measure) for measure in measures))
     )
-    draft.merge(table, totals, keys, replacing=increments, within=recent)
-    return increments
+    draft.upsert(table, totals, keys)

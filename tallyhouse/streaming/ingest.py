@@ -11,17 +11,15 @@ from tallyhouse.loading import feeds
 from tallyhouse.loading.export import ITEMS_TABLE, REJECTS_TABLE, Export, bad_items, good_items, parse_items
 from tallyhouse.loading.load import quarantine
 from tallyhouse.operators.frames import run_together
-from tallyhouse.operators.joins import lookup_join
 from tallyhouse.operators.ranking import latest_per_key
 from tallyhouse.schema import COUNTRY, CUSTOMER, EXPORT_LINES
 from tallyhouse.sources.export_files import records_from_lines, records_from_text, scan_text
-from tallyhouse.sources.scratch import materialize
-from tallyhouse.sources.warehouse import Draft, Snapshot, Warehouse, no_rows
+from tallyhouse.sources.warehouse import VERSION, Draft, Snapshot, Warehouse, no_rows
 from tallyhouse.streaming.commits import append_unseen, commit_each_batch
 
 MESSAGES_TABLE = "order_messages"
-# For each customer whom the stream has changed, the change that their row reflects.
-APPLIED_CHANGES_TABLE = "applied_customer_changes"
+# The path of each `file_id` that the export stream has taken in.
+INGESTED_FILES_TABLE = "ingested_export_files"
 
 _HIGHEST_FILE_NOTE = "highest_export_file_id"
 _CHANGE_ORDER = ("changed_at", "change_id")
@@ -38,7 +36,8 @@ def ingest_exports(folder: str, warehouse: Warehouse, max_bytes: int | None = No
         highest = draft.notes.get(_HIGHEST_FILE_NOTE, 0)
         export = Export(records_from_text(text, highest))
         quarantine(draft, export)
-        draft.notes[_HIGHEST_FILE_NOTE] = max(highest, export.items.agg(F.max("file_id")).first()[0] or 0)
+        files = draft.append(INGESTED_FILES_TABLE, export.records.select("file_id", "file_path").distinct())
+        draft.notes[_HIGHEST_FILE_NOTE] = max(highest, files.agg(F.max("file_id")).first()[0] or 0)
 
     reader = warehouse.spark.readStream
     text = scan_text(reader.option("maxBytesPerTrigger", max_bytes) if max_bytes else reader, folder)
@@ -59,7 +58,7 @@ def ingested_files(stored: Snapshot) -> DataFrame:
 
 
 def ingest_orders(messages: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
-    """Land each till message once, in the folder of its `status`: on_time, late or invalid."""
+    """Land each till message once, in the folder of its day and its `status`: on_time, late or invalid."""
     status = (
         F.when(~feeds.is_valid_message(), "invalid")
         .when(feeds.is_kind("new") & feeds.is_late(), "late")
@@ -75,28 +74,17 @@ def ingest_orders(messages: DataFrame, warehouse: Warehouse) -> DataStreamWriter
 def upsert_customers(changes: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Keep the customer table at each customer's latest valid change, and set invalid changes aside.
 
-    A change is applied only if it is newer than the one already applied, so arrival order does not matter.
+    Each change is stored with its time as its version, so arrival order does not matter and a batch reads no
+    customer.
     """
 
-    def upsert(valid: DataFrame, mentioned: DataFrame, draft: Draft) -> None:
-        newest = latest_per_key(valid, ["customer_id"], _CHANGE_ORDER)
-        draft.create(APPLIED_CHANGES_TABLE, newest.select("customer_id", *_CHANGE_ORDER).schema)
-        applied = draft.read(APPLIED_CHANGES_TABLE).select("customer_id", F.struct(*_CHANGE_ORDER).alias("applied"))
-        applied = lookup_join(applied, mentioned, "customer_id", "left_semi")
-        is_newer = F.isnull("applied") | (F.struct(*_CHANGE_ORDER) > F.col("applied"))
-        newer = materialize(newest.join(applied, "customer_id", "left").where(is_newer))
-        run_together(
-            draft.spark,
-            lambda: draft.merge(CUSTOMER.name, newer.select(*CUSTOMER.columns), ["customer_id"]),
-            lambda: draft.merge(APPLIED_CHANGES_TABLE, newer.select("customer_id", *_CHANGE_ORDER), ["customer_id"]),
-        )
-
     def apply_changes(batch: DataFrame, draft: Draft) -> None:
         valid, refused = feeds.split_customer_changes(batch, draft.read(COUNTRY.name))
+        newest = latest_per_key(valid, [CUSTOMER.key], _CHANGE_ORDER).withColumn(VERSION, F.struct(*_CHANGE_ORDER))
         run_together(
             draft.spark,
-            lambda: upsert(valid, batch.select("customer_id").distinct(), draft),
-            lambda: append_unseen(draft, feeds.CUSTOMER_REJECTS_TABLE, refused, ["change_id"], "change_id"),
+            lambda: draft.upsert(CUSTOMER.name, newest.drop(*_CHANGE_ORDER), [CUSTOMER.key]),
+            lambda: draft.upsert(feeds.CUSTOMER_REJECTS_TABLE, refused.distinct(), ["change_id"]),
         )
 
     return commit_each_batch(changes, warehouse, CUSTOMER.name, apply_changes)

@@ -11,88 +11,78 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tallyhouse import reports
 from tallyhouse.analysis.pauses import order_days, with_longest_gap
-from tallyhouse.functions.calendar import as_instant
+from tallyhouse.functions.money import as_double
 from tallyhouse.loading import feeds
 from tallyhouse.model import SalesModel
 from tallyhouse.operators.frames import run_together
-from tallyhouse.operators.joins import lookup_join, measured
+from tallyhouse.operators.joins import lookup_join
+from tallyhouse.operators.pruning import near_ids
 from tallyhouse.operators.ranking import latest_per_key
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.warehouse import Draft, Warehouse
-from tallyhouse.streaming.commits import add_to_totals, commit_each_batch
+from tallyhouse.streaming.commits import add_to_totals, append_unseen, commit_each_batch
+from tallyhouse.streaming.leaders import leaders_after
 
 DAILY_SALES_TABLE = "live_daily_region_sales"
 TOP_CUSTOMERS_TABLE = "live_top_customers"
 ORDER_GAPS_TABLE = "live_order_gaps"
-# What the top customers are worked out from: each line's last message, and each customer's quarter totals.
+# The sales that the daily totals have counted.
+COUNTED_SALES_TABLE = "live_counted_sales"
+# What each line's last message adds to the top customers' totals.
 STANDING_LINES_TABLE = "live_standing_lines"
-QUARTER_TOTALS_TABLE = "live_quarter_totals"
-
-
-def timely_sales(messages: DataFrame, disorder: str = "1 day") -> DataFrame:
-    """The sales that were sent within a day of being made, each once.
-
-    Messages must arrive in the order of `sent_at`, give or take `disorder`. A repeat has the `sent_at` of its
-    original, so a watermark on that column bounds the ids to remember. A watermark on `sold_at` would not do:
-    one till with its clock set ahead would push it past sales that still count.
-    """
-    return (
-        messages.where(feeds.is_kind("new") & ~feeds.is_late())
-        .withColumn("_sent", as_instant("sent_at"))
-        .withWatermark("_sent", disorder)
-        .dropDuplicates(["feed_id", "_sent"])
-        .drop("_sent")
-    )
 
 
 def daily_region_sales(messages: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
-    """Keep the number of timely sales, and their exact revenue, per day and region."""
+    """Keep the number of timely sales, and their exact revenue, per day and region, whenever they arrive."""
 
     def add_sales(batch: DataFrame, draft: Draft) -> None:
         model = SalesModel.from_warehouse(draft)
-        sales = model.with_amount(batch, hot_in=batch).withColumn("sale_date", F.col("sold_at").cast("date"))
+        unseen = append_unseen(draft, COUNTED_SALES_TABLE, batch, ["feed_id"], "sent_at")
+        sales = model.with_amount(unseen, hot_in=unseen).withColumn("sale_date", F.col("sold_at").cast("date"))
         increments = model.sum_by_place(sales, ["region_name"], ["sale_date"], line_count=F.lit(1), revenue="amount")
         add_to_totals(draft, DAILY_SALES_TABLE, increments, ["sale_date", "region_name"])
 
-    sales = timely_sales(messages.where(feeds.has_all(feeds.LINE_FIELDS))).select(*feeds.LINE_FIELDS)
-    return commit_each_batch(sales, warehouse, DAILY_SALES_TABLE, add_sales)
+    timely = messages.where(feeds.is_timely_sale() & feeds.has_all(feeds.LINE_FIELDS))
+    stated = timely.select("feed_id", "sent_at", *feeds.LINE_FIELDS)
+    return commit_each_batch(stated, warehouse, DAILY_SALES_TABLE, add_sales)
+
+
+def stored_daily_sales(warehouse: Warehouse) -> DataFrame:
+    """The totals that `daily_region_sales` keeps."""
+    return warehouse.read(DAILY_SALES_TABLE).select("sale_date", "region_name", "line_count", as_double("revenue"))
 
 
 def top_customers(messages: DataFrame, warehouse: Warehouse, places: int = 5) -> DataStreamWriter:
     """Keep each quarter's best customers as sales, fixes and voids arrive, in any order.
 
     When a line's last message changes, its old amount is taken off the old customer's quarter and its new
-    amount added to the new one. Only the quarters in which a total moved are ranked again.
+    amount added to the new one. Only the stored lines near the batch's ids are searched.
     """
-    group = [*reports.QUARTER, "CustomerID"]
 
     def standing_lines(batch: DataFrame, model: SalesModel) -> DataFrame:
-        lines = model.with_amount(feeds.with_order_date(feeds.winning_messages(batch)), how="left")
+        lines = model.with_amount(feeds.with_order_date(feeds.winning_messages(batch)), how="left", hot_in=batch)
         counted = F.when(~feeds.is_kind("void"), F.col("amount")).alias("amount")
-        return lines.withColumns(reports.quarter_columns()).select("order_id", "sent_at", "feed_id", *group, counted)
+        quartered = lines.withColumns(reports.quarter_columns())
+        return quartered.select("order_id", *feeds.MESSAGE_ORDER, *reports.CUSTOMER_QUARTER, counted)
 
     def rank_again(draft: Draft, earlier: DataFrame, current: DataFrame) -> None:
         signed = current.withColumn("sign", F.lit(1)).unionByName(earlier.withColumn("sign", F.lit(-1)))
         increments = (
             signed.where(F.isnotnull("amount"))
-            .groupBy(*group)
+            .groupBy(*reports.CUSTOMER_QUARTER)
             .agg(F.sum("sign").alias("line_count"), F.sum(F.col("sign") * F.col("amount")).alias("revenue"))
         )
-        added = add_to_totals(draft, QUARTER_TOTALS_TABLE, increments, group)
-        moved = measured(added.select(*reports.QUARTER).distinct())
-        totals = lookup_join(draft.read(QUARTER_TOTALS_TABLE), moved, reports.QUARTER, "left_semi")
-        leaders = reports.quarter_leaders(reports.rounded_quarters(totals.where(F.col("line_count") > 0)), places)
-        draft.merge(TOP_CUSTOMERS_TABLE, leaders, reports.QUARTER, replacing=moved)
+        draft.replace(TOP_CUSTOMERS_TABLE, leaders_after(draft, increments, places))
 
     def follow_messages(batch: DataFrame, draft: Draft) -> None:
         incoming = standing_lines(batch, SalesModel.from_warehouse(draft))
         draft.create(STANDING_LINES_TABLE, incoming.schema)
-        mentioned = batch.select("order_id").distinct()
-        earlier = lookup_join(draft.read(STANDING_LINES_TABLE), mentioned, "order_id", "left_semi")
-        current = materialize(latest_per_key(earlier.unionByName(incoming), ["order_id"], ["sent_at", "feed_id"]))
+        nearby = draft.read(STANDING_LINES_TABLE, near_ids(batch, "order_id"))
+        earlier = materialize(lookup_join(nearby, batch.select("order_id").distinct(), "order_id", "left_semi"))
+        current = materialize(latest_per_key(earlier.unionByName(incoming), ["order_id"], feeds.MESSAGE_ORDER))
         run_together(
             draft.spark,
-            lambda: draft.merge(STANDING_LINES_TABLE, current, ["order_id"]),
+            lambda: draft.upsert(STANDING_LINES_TABLE, current, ["order_id"]),
             lambda: rank_again(draft, earlier, current),
         )
 
@@ -109,5 +99,5 @@ def longest_order_gaps(lines: DataFrame, warehouse: Warehouse) -> DataStreamWrit
         "customer_id", "line_count", "longest_gap_days", "gap_start", "gap_end"
     )
     return commit_each_batch(
-        gaps, warehouse, ORDER_GAPS_TABLE, lambda batch, draft: draft.merge(ORDER_GAPS_TABLE, batch, ["customer_id"])
+        gaps, warehouse, ORDER_GAPS_TABLE, lambda batch, draft: draft.upsert(ORDER_GAPS_TABLE, batch, ["customer_id"])
     )

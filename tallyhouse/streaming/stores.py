@@ -9,18 +9,20 @@ from pyspark.sql.streaming import DataStreamWriter
 from tallyhouse.functions.calendar import clock_slot, hour_start
 from tallyhouse.functions.money import share
 from tallyhouse.loading import feeds
-from tallyhouse.operators.frames import span_of
 from tallyhouse.operators.joins import lookup_join
-from tallyhouse.sources.warehouse import Draft, Warehouse
+from tallyhouse.operators.pruning import near_days
+from tallyhouse.sources.warehouse import REMOVED, Draft, Warehouse
 from tallyhouse.streaming.commits import add_to_totals, append_unseen, commit_each_batch
-from tallyhouse.streaming.live_reports import timely_sales
 
 VISITS_TABLE = "live_store_visits"
 TRAFFIC_TABLE = "live_store_traffic"
-# The buyers and door readings that the traffic table has counted.
+# The sales that the visits have counted, and the buyers and door readings that the traffic table has.
+COUNTED_SALES_TABLE = "live_counted_visit_sales"
 COUNTED_TABLE = "live_counted_traffic"
 
 _VISITOR = ("store_id", "customer_id")
+# The dates by which stored visits are searched, each with the time that it is the date of.
+_VISIT_DAYS = {"start_day": "visit_start", "end_day": "visit_end"}
 
 
 def _visit_totals() -> list[Column]:
@@ -33,15 +35,21 @@ def _visit_totals() -> list[Column]:
 
 
 def _join_stretches(stretches: DataFrame, pause: Column) -> DataFrame:
-    """Join each visitor's stretches of time that overlap or lie at most `pause` apart."""
+    """Join each visitor's stretches of time that overlap or lie at most `pause` apart.
+
+    A `stored` stretch that now begins earlier is also returned under its old start, as `REMOVED`.
+    """
     timeline = Window.partitionBy(*_VISITOR).orderBy("visit_start", "visit_end")
     reached = F.max("visit_end").over(timeline.rowsBetween(Window.unboundedPreceding, -1))
+    stored_starts = F.collect_set(F.when(F.col("stored"), F.col("visit_start")))
     return (
         stretches.withColumn("_opens", F.col("visit_start") > reached + pause)
         .withColumn("_visit_no", F.count_if("_opens").over(timeline))
         .groupBy(*_VISITOR, "_visit_no")
-        .agg(*_visit_totals())
-        .drop("_visit_no")
+        .agg(*_visit_totals(), F.array_union(stored_starts, F.array(F.min("visit_start"))).alias("_starts"))
+        .withColumn("_start", F.explode("_starts"))
+        .withColumns({REMOVED: F.col("_start") > F.col("visit_start"), "visit_start": F.col("_start")})
+        .drop("_visit_no", "_starts", "_start")
     )
 
 
@@ -53,19 +61,25 @@ def store_visits(messages: DataFrame, warehouse: Warehouse, pause_minutes: int =
     within which they always belong together, so even the busiest account brings few rows a day to the window.
     """
     pause = F.expr(f"INTERVAL {pause_minutes} MINUTES")
+    days = {day: F.col(time).cast("date") for day, time in _VISIT_DAYS.items()}
+
+    def in_reach(first_day: Column, last_day: Column) -> Column:
+        margin = pause_minutes // (24 * 60) + 1
+        return (F.col("end_day") >= first_day - margin) & (F.col("start_day") <= last_day + margin)
 
     def extend_visits(batch: DataFrame, draft: Draft) -> None:
+        unseen = append_unseen(draft, COUNTED_SALES_TABLE, batch, ["feed_id"], "sent_at")
         slot = clock_slot("visit_start", 60 * pause_minutes).alias("_slot")
-        stretches = batch.groupBy(*_VISITOR, slot).agg(*_visit_totals()).drop("_slot")
-        draft.create(VISITS_TABLE, stretches.schema)
-        earliest, latest = span_of(batch, "visit_start")
-        in_reach = (F.col("visit_end") >= earliest - pause) & (F.col("visit_start") <= latest + pause)
-        visitors = batch.select(*_VISITOR).distinct()
-        reached = lookup_join(draft.read(VISITS_TABLE).where(in_reach), visitors, _VISITOR, "left_semi")
-        visits = _join_stretches(reached.unionByName(stretches), pause)
-        draft.merge(VISITS_TABLE, visits, [*_VISITOR, "visit_start"], replacing=reached, within=in_reach)
-
-    moments = timely_sales(messages.where(feeds.has_all(_VISITOR))).select(
+        stretches = unseen.groupBy(*_VISITOR, slot).agg(*_visit_totals()).drop("_slot")
+        draft.create(VISITS_TABLE, stretches.withColumns(days).schema)
+        nearby = draft.read(VISITS_TABLE, near_days(unseen.withColumns(days), "start_day", in_reach))
+        reached = lookup_join(nearby, unseen.select(*_VISITOR).distinct(), _VISITOR, "left_semi")
+        together = reached.withColumn("stored", F.lit(True)).unionByName(stretches, allowMissingColumns=True)
+        draft.upsert(VISITS_TABLE, _join_stretches(together, pause).withColumns(days), ["visit_start", *_VISITOR])
+
+    moments = messages.where(feeds.is_timely_sale() & feeds.has_all(_VISITOR)).select(
+        "feed_id",
+        "sent_at",
         *_VISITOR,
         F.col("sold_at").alias("visit_start"),
         F.col("sold_at").alias("visit_end"),
@@ -75,6 +89,11 @@ def store_visits(messages: DataFrame, warehouse: Warehouse, pause_minutes: int =
     return commit_each_batch(moments, warehouse, VISITS_TABLE, extend_visits)
 
 
+def stored_visits(warehouse: Warehouse) -> DataFrame:
+    """The visits that `store_visits` keeps."""
+    return warehouse.read(VISITS_TABLE).drop(*_VISIT_DAYS)
+
+
 def store_traffic(messages: DataFrame, readings: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Keep each store's distinct buyers and footfall per clock hour, from the till and door streams.
 
@@ -100,7 +119,8 @@ def store_traffic(messages: DataFrame, readings: DataFrame, warehouse: Warehouse
     def count_traffic(batch: DataFrame, draft: Draft) -> None:
         unseen = append_unseen(draft, COUNTED_TABLE, batch, [*hour, "buyers", "counted_id"], "hour_start")
         increments = unseen.groupBy(*hour).agg(F.sum("buyers").alias("buyers"), F.sum("footfall").alias("footfall"))
-        add_to_totals(draft, TRAFFIC_TABLE, increments, hour)
+        dated = increments.withColumn("day", F.col("hour_start").cast("date"))
+        add_to_totals(draft, TRAFFIC_TABLE, dated, ["day", *hour])
 
     return commit_each_batch(buyers.unionByName(entries), warehouse, TRAFFIC_TABLE, count_traffic)
 

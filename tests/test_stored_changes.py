@@ -2,17 +2,32 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse import SalesModel, reports
 from tallyhouse.loading import feeds, order_lines
+from tallyhouse.loading.merge import merge_export
 from tallyhouse.plans import quality, tables, tables_sql
 from tallyhouse.plans.shared_sql import MESSAGES, VALID_CHANGES
 from tallyhouse.plans.workspace import read_table, working_copy
-from tallyhouse.schema import CUSTOMER, ORDER_DETAIL, ORDER_FEED, PRODUCT
+from tallyhouse.quality.customers import merge_repeated_customers
+from tallyhouse.schema import CUSTOMER, MODEL_TABLES, ORDER_DETAIL, ORDER_FEED, PRODUCT
 from tests.awkward import awkward_tables
-from tests.support import assert_matches_sql, final_plan, query_duckdb, sorted_rows, write_tables
+from tests.small_export import RECORDS, records_of
+from tests.support import (
+    LIKE_A_CLUSTER,
+    assert_matches_sql,
+    final_plan,
+    frame,
+    query_duckdb,
+    settings,
+    sorted_rows,
+    work_done,
+    write_tables,
+)
 
 
 @pytest.fixture(scope="module")
@@ -39,7 +54,68 @@ def test_a_feed_applied_twice_rewrites_only_its_quarters_and_counts_once(spark,
     assert old_quarters and report_files(2021, 2022) == old_quarters
     assert report_files(2023, 2024) != recent_quarters
     afresh = reports.quarterly_customer_sales(SalesModel.from_warehouse(warehouse))
-    assert states[1][order_lines.QUARTERLY_SALES_TABLE] == sorted_rows(afresh)
+    assert sorted_rows(order_lines.stored_quarterly_sales(warehouse)) == sorted_rows(afresh)
+
+
+def test_overlapping_parts_of_a_feed_in_any_order_equal_the_whole(spark, folder, warehouse):
+    working_copy(spark, folder, warehouse.root, ORDER_DETAIL, PRODUCT)
+    order_lines.store_quarterly_sales(warehouse)
+    newest_first = sorted(awkward_tables()[ORDER_FEED.name], key=lambda row: row[-1], reverse=True)
+    half = len(newest_first) // 2
+    for part in (newest_first[: half + 20], newest_first[half:], newest_first[::3]):
+        order_lines.apply_order_feed(warehouse, frame(spark, ORDER_FEED.schema, part))
+    assert_matches_sql(warehouse.read(ORDER_DETAIL.name), folder, tables_sql.UPSERT_ORDER_FEED)
+    assert_matches_sql(order_lines.stored_quarterly_sales(warehouse), folder, tables_sql.REFRESH_QUARTERLY_SALES)
+
+
+def test_a_voided_line_stays_void_and_its_key_is_not_given_out_again(spark, warehouse):
+    def message(feed_id, kind):
+        return feed_id, kind, 7, 1, 1, 1, datetime(2025, 1, 1), 1, datetime(2025, 1, feed_id)
+
+    for messages in ([message(1, "new"), message(2, "void")], [message(1, "new")]):
+        order_lines.apply_order_feed(warehouse, frame(spark, ORDER_FEED.schema, messages))
+    order_lines.append_sales(warehouse, frame(spark, ORDER_FEED.schema, [message(3, "new")]))
+    assert sorted_rows(warehouse.read(ORDER_DETAIL.name).select("order_id")) == [(8,)]
+
+
+@pytest.mark.parametrize(
+    "write",
+    [
+        lambda warehouse, folder: order_lines.append_sales(warehouse, read_table(warehouse.spark, folder, ORDER_FEED)),
+        lambda warehouse, folder: order_lines.remove_orphan_lines(warehouse),
+        lambda warehouse, folder: merge_repeated_customers(warehouse),
+        lambda warehouse, folder: merge_export(warehouse, records_of(warehouse.spark, RECORDS)),
+    ],
+    ids=["append", "orphans", "customers", "export"],
+)
+def test_any_other_writer_of_the_lines_drops_the_stored_report(spark, folder, write):
+    warehouse = working_copy(spark, folder, None, *MODEL_TABLES)
+    order_lines.store_quarterly_sales(warehouse)
+    write(warehouse, folder)
+    assert order_lines.QUARTERLY_SALES_TABLE not in warehouse.snapshot().tables
+
+
+def test_changes_find_their_lines_in_one_scan_and_write_only_those(spark, warehouse):
+    lines = spark.range(50_000).selectExpr("id", "id % 1000", "1L", "DATE '2025-01-01'", "1")
+    twins = [(key, "Ann", "Lee", "1 Elm St", "Lyon", 1) for key in (1, 2)]
+    fix = frame(spark, ORDER_FEED.schema, [(1, "fix", 7, 1, 1, 1, datetime(2025, 1, 1), 2, datetime(2025, 1, 1))])
+    with warehouse.commit() as draft:
+        draft.append(ORDER_DETAIL.name, lines.toDF(*ORDER_DETAIL.columns))
+        draft.append(PRODUCT.name, frame(spark, PRODUCT.schema, [(1, "Tea", 2, 1)]))
+        draft.append(CUSTOMER.name, frame(spark, CUSTOMER.schema, twins))
+    order_lines.store_quarterly_sales(warehouse)
+
+    for change in (lambda: order_lines.apply_order_feed(warehouse, fix), lambda: merge_repeated_customers(warehouse)):
+        with settings(spark, LIKE_A_CLUSTER), work_done(spark) as work:
+            change()
+        assert work["read"] < 55_000 and work["written"] < 200
+
+
+def test_a_named_output_survives_a_change_to_its_input(spark, warehouse, tmp_path):
+    source = write_tables(tmp_path / "input", dim_product=[(1, "Tea", 2, 1)])
+    working_copy(spark, source, warehouse.root, PRODUCT)
+    write_tables(tmp_path / "input")
+    assert sorted_rows(warehouse.read(PRODUCT.name)) == [(1, "Tea", 2, 1)]
 
 
 @pytest.mark.parametrize(

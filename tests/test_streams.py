@@ -7,20 +7,29 @@ from random import Random
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tallyhouse import Warehouse
-from tallyhouse.functions.money import as_double
 from tallyhouse.loading import feeds
 from tallyhouse.loading.export import ITEMS_TABLE, REJECTS_TABLE, bad_items, good_items, parse_items
 from tallyhouse.plans import streams, streams_sql
 from tallyhouse.plans.workspace import working_copy
-from tallyhouse.schema import CUSTOMER, CUSTOMER_FEED, DOOR_COUNTS, MODEL_TABLES, ORDER_DETAIL, ORDER_FEED
-from tallyhouse.streaming import commits, ingest, live_reports, stores
+from tallyhouse.schema import (
+    COUNTRY,
+    CUSTOMER,
+    CUSTOMER_FEED,
+    DOOR_COUNTS,
+    MODEL_TABLES,
+    ORDER_DETAIL,
+    ORDER_FEED,
+    PRODUCT,
+)
+from tallyhouse.streaming import commits, ingest, leaders, live_reports, stores
 from tallyhouse.streaming.commits import drain
 from tallyhouse.streaming.replay import landing_folder, watch_folder
 from tests.awkward import awkward_tables
 from tests.small_export import RECORDS, records_of, write_export
-from tests.support import assert_matches_sql, frame, settings, sorted_rows, write_tables
+from tests.support import assert_matches_sql, frame, settings, sorted_rows, work_done, write_tables
 
 AWKWARD = awkward_tables(seed=11)
 
@@ -77,8 +86,9 @@ def test_messages_land_once_in_the_folder_of_their_status(feed_in, warehouse, fo
     landed = warehouse.read(ingest.MESSAGES_TABLE)
     assert_matches_sql(landed.select("feed_id", "order_id", "status"), folder, streams_sql.STREAM_ORDER_INGEST)
     assert sorted_rows(landed.select(*ORDER_FEED.columns)) == sorted_rows(list(set(AWKWARD[ORDER_FEED.name])))
-    folders = sorted(file.split("/")[-2] for file in landed.inputFiles())
-    assert folders == ["status=invalid", "status=late", "status=on_time"]
+    folders = [tuple(file.split("/")[-3:-1]) for file in landed.inputFiles()]
+    assert len(folders) == len(set(folders))
+    assert {status for _, status in folders} == {"status=invalid", "status=late", "status=on_time"}
 
 
 def test_an_older_change_never_overwrites_a_newer_one(feed_in, warehouse, folder):
@@ -90,15 +100,85 @@ def test_an_older_change_never_overwrites_a_newer_one(feed_in, warehouse, folder
     assert sorted_rows(refused) == sorted_rows(list(invalid))
 
 
-def test_top_customers_follow_fixes_and_voids_in_any_order(feed_in, warehouse, folder):
+@pytest.mark.parametrize("front_runners", [1, 100])
+def test_top_customers_follow_fixes_and_voids_in_any_order(feed_in, warehouse, folder, monkeypatch, front_runners):
+    monkeypatch.setattr(leaders, "FRONT_RUNNERS_PER_PLACE", front_runners)
     feed_in(live_reports.top_customers, ORDER_FEED, shuffled(ORDER_FEED))
     assert_matches_sql(warehouse.read(live_reports.TOP_CUSTOMERS_TABLE), folder, streams_sql.STREAM_TOP_CUSTOMERS)
 
 
-def test_visits_do_not_depend_on_batch_boundaries_or_old_repeats(feed_in, warehouse, folder, caplog):
-    feed_in(stores.store_visits, ORDER_FEED, sorted(AWKWARD[ORDER_FEED.name], key=lambda row: row[-1]))
-    assert_matches_sql(warehouse.read(stores.VISITS_TABLE), folder, streams_sql.STREAM_STORE_VISITS)
-    assert "behind the watermark" in caplog.text
+def test_an_outsider_takes_the_lead_by_small_gains_or_when_the_leader_falls(spark, warehouse, monkeypatch):
+    def leader_after(*changes):
+        columns = "CustomerID long, line_count long, revenue decimal(38,2)"
+        increments = frame(spark, columns, changes).withColumns({"Year": F.lit(2025), "Quarter": F.lit("Q1")})
+        return [row[2:4] for row in sorted_rows(leaders.leaders_after(draft, increments, places=1))]
+
+    monkeypatch.setattr(leaders, "FRONT_RUNNERS_PER_PLACE", 1)
+    with warehouse.commit() as draft:
+        assert leader_after((1, 1, 100), (2, 1, 60), (3, 1, -5)) == [(1, 100.0)]
+        assert leader_after((2, 1, 30)) == [(1, 100.0)]
+        assert leader_after((2, 1, 10)) == [(1, 100.0), (2, 100.0)]
+        assert leader_after((1, -1, -100), (2, -3, -100)) == [(3, -5.0)]
+
+
+@pytest.mark.parametrize(
+    ("job", "stored", "statement"),
+    [
+        (stores.store_visits, stores.stored_visits, streams_sql.STREAM_STORE_VISITS),
+        (live_reports.daily_region_sales, live_reports.stored_daily_sales, streams_sql.STREAM_DAILY_REGION_SALES),
+    ],
+    ids=["visits", "daily sales"],
+)
+def test_no_sale_is_lost_to_disorder_old_repeats_or_a_clock_far_ahead(
+    feed_in, warehouse, tmp_path, monkeypatch, job, stored, statement
+):
+    monkeypatch.setattr(commits, "BATCHES_BETWEEN_COMPACTIONS", 2)
+    sale = next(row for row in AWKWARD[ORDER_FEED.name] if row[1] == "new" and None not in row)
+    messages = [(10**9, *sale[1:6], datetime(2031, 1, 1), 1, datetime(2031, 1, 1)), *shuffled(ORDER_FEED)]
+    feed_in(job, ORDER_FEED, messages)
+    whole_feed = write_tables(tmp_path / "all", **AWKWARD | {ORDER_FEED.name: messages})
+    assert_matches_sql(stored(warehouse), whole_feed, statement)
+
+
+HISTORY_ROWS = 60_000
+# Row `id` of a long, regular history of each feed: a thousand a day.
+MOMENT = "TIMESTAMP_NTZ '2020-01-01 00:00:00' + make_dt_interval(0, 0, 0, id * 86.4)"
+HISTORY = {
+    ORDER_FEED: ["id", "'new'", "id", "id", "1", "id % 50", MOMENT, "1 + 100000 DIV (1 + id % 9000)", MOMENT],
+    DOOR_COUNTS: ["id", "id % 50", MOMENT, "3"],
+    CUSTOMER_FEED: ["id", "id", "'Ann'", "'Lee'", "'1 Elm St'", "'Lyon'", "1", MOMENT],
+    ORDER_DETAIL: ["id", "id", "1", MOMENT, "1"],
+}
+
+
+@pytest.mark.parametrize(
+    ("job", "tables"),
+    [
+        (ingest.upsert_customers, [CUSTOMER_FEED]),
+        (ingest.ingest_orders, [ORDER_FEED]),
+        (live_reports.top_customers, [ORDER_FEED]),
+        (live_reports.longest_order_gaps, [ORDER_DETAIL]),
+        (stores.store_traffic, [ORDER_FEED, DOOR_COUNTS]),
+    ],
+)
+def test_a_small_batch_with_one_old_row_costs_little_beside_a_long_history(spark, warehouse, job, tables):
+    def deliver(ids):
+        for landing in landings:
+            columns = zip(HISTORY[landing.table], landing.table.schema)
+            rows = ids.select(*(F.expr(value).cast(field.dataType).alias(field.name) for value, field in columns))
+            rows.coalesce(1).write.mode("append").parquet(landing.folder)
+        with work_done(spark) as work:
+            drain(job(*(landing.stream for landing in landings), warehouse))
+        return work
+
+    with warehouse.commit() as draft:
+        draft.append(COUNTRY.name, frame(spark, COUNTRY.schema, [(1, "France", 1)]))
+        draft.append(PRODUCT.name, frame(spark, PRODUCT.schema, [(1, "Tea", 2, 1)]))
+    landings = [Landing(spark, table) for table in tables]
+    with settings(spark, {"parquet.page.row.count.limit": "200"}):
+        deliver(spark.range(HISTORY_ROWS).where("id != 500"))
+        work = deliver(spark.range(HISTORY_ROWS, HISTORY_ROWS + 20).union(spark.range(500, 501)))
+    assert work["read"] < HISTORY_ROWS / 2 and work["written"] < HISTORY_ROWS / 20
 
 
 def test_no_buyer_or_reading_is_too_late_or_counted_twice(spark, warehouse, folder):
@@ -131,9 +211,7 @@ def test_a_crash_before_or_after_the_commit_neither_loses_nor_doubles_a_batch(sp
             drain(live_reports.daily_region_sales(landing.stream, warehouse))
         drain(live_reports.daily_region_sales(landing.stream, warehouse))
 
-    totals = warehouse.read(live_reports.DAILY_SALES_TABLE)
-    result = totals.select("sale_date", "region_name", "line_count", as_double("revenue"))
-    assert_matches_sql(result, folder, streams_sql.STREAM_DAILY_REGION_SALES)
+    assert_matches_sql(live_reports.stored_daily_sales(warehouse), folder, streams_sql.STREAM_DAILY_REGION_SALES)
 
 
 def test_a_stream_refuses_to_start_over_on_tables_it_has_written(spark, warehouse, folder):
@@ -152,7 +230,7 @@ def test_a_late_sale_joins_two_visits(spark, warehouse):
     def visits_after(*minutes):
         landing.deliver([(minute, "new", minute, 1, 1, 1, at(minute), 2, at(200)) for minute in minutes])
         drain(stores.store_visits(landing.stream, warehouse))
-        return [row[2:] for row in sorted_rows(warehouse.read(stores.VISITS_TABLE))]
+        return [row[2:] for row in sorted_rows(stores.stored_visits(warehouse))]
 
     landing = Landing(spark, ORDER_FEED)
     assert visits_after(0, 60, 91) == [(at(0), at(0), 1, 2), (at(60), at(60), 1, 2), (at(91), at(91), 1, 2)]

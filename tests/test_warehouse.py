@@ -1,9 +1,10 @@
-"""Commits, merges and scratch space."""
+"""Commits, upserts and scratch space."""
 
 from __future__ import annotations
 
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import unquote, urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,10 +12,10 @@ from pyspark.sql import functions as F
 from tallyhouse import Warehouse
 from tallyhouse.operators.frames import run_together
 from tallyhouse.schema import PRODUCT
-from tallyhouse.sources.filesystem import path_from_uri
+from tallyhouse.sources.filesystem import FileSystem
 from tallyhouse.sources.scratch import materialize, scratch_scope, shared_folder
-from tallyhouse.sources.warehouse import CommitConflict, MissingTable
-from tests.support import frame, sorted_rows
+from tallyhouse.sources.warehouse import REMOVED, VERSION, CommitConflict, MissingTable
+from tests.support import frame, sorted_rows, work_done
 
 
 @pytest.fixture
@@ -23,7 +24,7 @@ def pairs(spark):
 
 
 def local_path(uri: str) -> Path:
-    return Path(path_from_uri(uri).removeprefix("file:"))
+    return Path(unquote(urlparse(uri).path))
 
 
 def test_a_new_table_is_empty_and_has_its_schema(warehouse):
@@ -71,23 +72,85 @@ def test_writers_of_different_tables_coexist_and_those_of_one_do_not(warehouse,
     assert sorted_rows(warehouse.read("one")) == [(1, "slow"), (2, "quick")]
 
 
-def test_a_merge_rewrites_only_the_files_it_must(warehouse, pairs):
+def test_an_upsert_reads_nothing_and_writes_only_its_rows(spark, warehouse, pairs):
     with warehouse.commit() as draft:
-        untouched = draft.append("t", pairs((1, "a"))).inputFiles()
-        touched = draft.append("t", pairs((2, "b"), (3, "c"), (4, "d"))).inputFiles()
-        draft.merge("t", pairs((2, "new"), (5, "e")), ["key"], replacing=pairs((2, ""), (3, ""), (3, "")))
-    assert sorted_rows(warehouse.read("t")) == [(1, "a"), (2, "new"), (4, "d"), (5, "e")]
-    assert set(untouched) <= set(warehouse.read("t").inputFiles())
-    assert [row.path for row in warehouse.unused_files().collect()] == [path_from_uri(uri) for uri in touched]
+        first = draft.append("t", pairs((1, "a"), (2, "b"), (3, "c"), (4, "d"))).inputFiles()
+    with work_done(spark) as work, warehouse.commit() as draft:
+        draft.upsert("t", pairs((2, "new"), (3, ""), (5, "e")).withColumn(REMOVED, F.col("key") == 3), ["key"])
+    assert (work["read"], work["written"]) == (0, 3)
+    assert warehouse.unused_files().isEmpty()
+
+    for _ in range(2):
+        assert sorted_rows(warehouse.read("t")) == [(1, "a"), (2, "new"), (4, "d"), (5, "e")]
+        with warehouse.commit() as draft:
+            draft.compact("t")
+    assert f"file:{local_path(first[0])}" in [row.path for row in warehouse.unused_files().collect()]
+    with work_done(spark) as work:
+        warehouse.read("t").collect()
+    assert (work["jobs"], work["shuffled"]) == (1, 0)
+
+
+def test_the_highest_version_wins_in_any_order_and_across_compaction(warehouse, pairs):
+    def upsert(version, *rows):
+        marks = {VERSION: F.lit(version), REMOVED: F.isnull("value")}
+        draft.upsert("t", pairs(*rows).withColumns(marks), ["key"])
+
+    with warehouse.commit() as draft:
+        draft.upsert("t", pairs((1, "unversioned"), (3, "unversioned")), ["key"])
+        upsert(7, (1, "newer"), (2, None))
+        draft.compact("t")
+        upsert(6, (1, "older"), (2, "older"), (3, "older"))
+        assert sorted_rows(draft.read("t")) == [(1, "newer"), (3, "older")]
+        draft.upsert("t", draft.read_to_edit("t").withColumn("value", F.lit("edited")), ["key"])
+        with pytest.raises(ValueError, match="has the key"):
+            draft.upsert("t", pairs((1, "a")), ["value"])
+    assert sorted_rows(warehouse.read("t")) == [(1, "edited"), (3, "edited")]
+
+
+def test_small_upserts_are_joined_without_rewriting_a_large_table(spark, warehouse, pairs):
+    with warehouse.commit() as draft:
+        draft.append("t", spark.range(20_000).selectExpr("id AS key", "md5(string(id)) AS value"))
+        for key in range(3):
+            draft.upsert("t", pairs((key, "new")), ["key"])
+        with work_done(spark) as work:
+            draft.compact("t", only_if_worthwhile=True)
+    assert work["written"] == 3 and len(warehouse.snapshot().tables["t"]["pending"]) == 1
+    assert warehouse.read("t").where("value = 'new'").count() == 3
+
+
+def test_a_derived_table_goes_when_its_source_changes_without_it(warehouse, pairs):
+    with warehouse.commit() as draft:
+        for name in ("source", "source", "summary"):
+            draft.append(name, pairs((1, "a")))
+        draft.mark_derived("summary", "source")
+    with warehouse.commit() as draft:
+        draft.compact("source")
+    assert "summary" in warehouse.snapshot().tables
+    with warehouse.commit() as draft:
+        draft.append("source", pairs((2, "b")))
+    assert "summary" not in warehouse.snapshot().tables
+
+
+def test_a_commit_costs_the_same_however_many_came_before(spark, warehouse, monkeypatch):
+    probes, exists = [], FileSystem.exists
+    monkeypatch.setattr(FileSystem, "exists", lambda files, path: probes.append(path) or exists(files, path))
+    costs = []
+    for number in range(60):
+        probes.clear()
+        with warehouse.commit() as draft:
+            draft.notes["number"] = number
+        costs.append(len(probes))
+    assert costs[-1] == costs[2]
+    assert Warehouse(spark, warehouse.root).snapshot().notes == {"number": 59}
 
 
 @pytest.mark.parametrize("partition_by", [[], ["value"]])
-def test_changing_a_clone_leaves_its_source_alone(spark, warehouse, pairs, tmp_path, partition_by):
+def test_changing_a_borrowed_table_leaves_its_source_alone(spark, warehouse, pairs, tmp_path, partition_by):
     source = str(tmp_path / "source")
     pairs((1, "a"), (2, "b")).write.partitionBy(*partition_by).parquet(source)
     with warehouse.commit() as draft:
-        draft.clone("t", spark.read.parquet(source))
-        draft.merge("t", pairs((2, "new")), ["key"])
+        draft.borrow("t", pairs().schema, source)
+        draft.upsert("t", pairs((2, "new")), ["key"])
     assert sorted_rows(warehouse.read("t")) == [(1, "a"), (2, "new")]
     assert sorted_rows(spark.read.parquet(source)) == [(1, "a"), (2, "b")]
 
@@ -107,7 +170,7 @@ def test_a_warehouse_can_be_moved(spark, warehouse, pairs, tmp_path):
     with warehouse.commit() as draft:
         draft.append("t", pairs((1, "a")))
         draft.append("t", pairs((2, "b")))
-        draft.merge("t", pairs((2, "new")), ["key"])
+        draft.upsert("t", pairs((2, "new")), ["key"])
     moved = local_path(warehouse.root).rename(tmp_path / "moved")
     assert sorted_rows(Warehouse(spark, str(moved)).read("t")) == [(1, "a"), (2, "new")]
 

@@ -17,8 +17,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup_join
+from tallyhouse.operators.partitions import estimated_bytes
 from tallyhouse.sources.scratch import materialize
 
+# The stored edges that a task settles together. The more it sees, the fewer passes are needed.
+EDGE_BYTES_PER_TASK = 16 * 2**20
+
 
 def connected_components(edges: DataFrame, batches_at_once: int = 200) -> DataFrame:
     """Each `node` of the edges (`a`, `b`) with the `root` that stands for its whole component.
@@ -78,6 +82,7 @@ def _best_visible_nodes(edges: DataFrame, seed: int, batches_at_once: int) -> Da
 
     return (
         edges.select("a", "b", *(F.xxhash64(F.lit(seed), end).alias(f"priority_{end}") for end in ("a", "b")))
+        .coalesce(estimated_bytes(edges) // EDGE_BYTES_PER_TASK + 1)
         .mapInArrow(settle, "node bigint, root bigint, priority bigint")
         .groupBy("node")
         .agg(F.min_by("root", "priority").alias("root"))

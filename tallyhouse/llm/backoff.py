@@ -116,7 +116,8 @@ def _explode(blocks: DataFrame, n: int, buckets: int) -> DataFrame:
                 columns = [bucket, pa.repeat(block, len(bucket)), *runs]
                 yield pa.record_batch(columns, names=["bucket", "block", "hashes", "counts"])
 
-    return spread(blocks.mapInArrow(explode, "bucket long, block long, hashes array<long>, counts array<int>"), "bucket")
+    runs = blocks.mapInArrow(explode, "bucket long, block long, hashes array<long>, counts array<int>")
+    return spread(runs, "bucket")
 
 
 def _count_table(ngrams: DataFrame, min_count: int = 1) -> DataFrame:
@@ -144,7 +145,8 @@ def _look_up(ngrams: DataFrame, table: DataFrame, n: int) -> DataFrame:
         return runs.select(["block", "bucket"]).append_column("counts", found)
 
     joined = ngrams.groupBy("bucket").cogroup(table.groupBy("bucket"))
-    return materialize(joined.applyInArrow(join, "block long, bucket long, counts array<long>")).withColumn("n", F.lit(n))
+    answers = materialize(joined.applyInArrow(join, "block long, bucket long, counts array<long>"))
+    return answers.withColumn("n", F.lit(n))
 
 
 def _sum_per_document(

@@ -51,7 +51,7 @@ def test_every_id_lies_in_exactly_one_place(spark, monkeypatch, name, remembered
     monkeypatch.setattr(packing, "SEQUENCES_PER_POOL", 200)
     monkeypatch.setattr(tokenizing, "REMEMBERED_WORDS", remembered)
     random = Random(0)
-    tricky = ["ΟΔΟΣ İ", "IT", "'s", "J", "\u030c", "x.", "12", "\u0301", "\u0085", "\u2028", "\0", "\n", "\r", " ", "?!"]
+    tricky = ["ΟΔΟΣ İ", "IT", "'s", "J", "x.", "12", "?!", *"\u030c\u0301\u0085\u2028\0\n\r "]
     texts = [prose(random, int(random.lognormvariate(3, 1))) for _ in range(400)] + [prose(random, 30_000)]
     texts += ["".join(random.choices(tricky, k=12)) for _ in range(100)]
     rows = with_odd_rows(["a<|endoftext|>b <|ENDOFTEXT|>", *texts])

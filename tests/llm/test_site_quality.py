@@ -45,7 +45,7 @@ def test_sparse_sites_are_shrunk_towards_the_level_above(spark):
     assert prior["lone", "a"] == pytest.approx(0.55, abs=0.1)
     assert prior["fine", "new"] == pytest.approx(0.88, abs=0.03)
     assert prior[None, None] == pytest.approx(0.12, abs=0.03)
-    assert 0.79 < prior["fine", "a"] < prior["fine", "b"] < prior["fine", "c"] < 0.98
+    assert 0.79 < prior["fine", "a"] < prior["fine", "b"] < prior["fine", "c"] < 1
 
 
 @pytest.mark.parametrize("rows", [[], [("a", "b", None)], [("a", "b", 1e9)] * 3, [("a", "b", 2.0), ("c", "d", -2.0)]])

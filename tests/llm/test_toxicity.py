@@ -16,7 +16,8 @@ LABELS = "doc_id long, toxic int"
 def every_fourth_toxic(seed: int, count: int) -> list[tuple]:
     random = Random(seed)
     texts = (prose(random, random.randint(40, 300)) for _ in range(count))
-    return [(key, with_words(random, text, random.choices(INSULTS, k=3 * (key % 4 == 0)))) for key, text in enumerate(texts)]
+    insults = (random.choices(INSULTS, k=0 if key % 4 else 3) for key in range(count))
+    return list(enumerate(with_words(random, text, words) for text, words in zip(texts, insults)))
 
 
 @pytest.fixture(scope="module")
@@ -38,7 +39,7 @@ def test_unseen_toxic_documents_go_and_clean_ones_stay_whole(spark, model):
 
 def test_a_passage_at_the_end_of_a_very_long_text_is_found_in_any_case(spark, model):
     clean = prose(Random(2), 200_000)
-    documents = documents_of(spark, [(1, clean), (2, f"{clean} You NITWIT, «dimwit», Blockhead!numbskull. " + "nitwit " * 4)])
+    documents = documents_of(spark, [(1, clean), (2, f"{clean} You NITWIT, «dimwit», Blockhead!numbskull.")])
     assert sorted_rows(score_toxicity(documents, model).select("doc_id", "predicted")) == [(1, 0), (2, 1)]
 
 

@@ -23,9 +23,9 @@ _ADDRESS = ("address", "city", "country_id")
 _BEFORE_ALL_TIME = -(10**13)
 
 
-def _hours_if_busy(events: DataFrame, seconds: Column) -> Column:
-    """Cut the time line of a customer with very many events into hours, which spread over many tasks."""
-    return F.when(is_hot_key(events, "customer_id"), F.floor(seconds / 3600))
+def _minutes_if_busy(events: DataFrame, seconds: Column) -> Column:
+    """Cut the time line of a customer with very many events into minutes, which spread over many tasks."""
+    return F.when(is_hot_key(events, "customer_id"), F.floor(seconds / 60))
 
 
 def _settled(changes: DataFrame, *columns: str) -> DataFrame:
@@ -45,7 +45,7 @@ def address_versions(customers: DataFrame, changes: DataFrame) -> DataFrame:
     )
     address = F.struct(*_ADDRESS)
     since = F.coalesce(clock_seconds("changed_at"), F.lit(_BEFORE_ALL_TIME))
-    customer, hours = ["customer_id"], _hours_if_busy(changes, since)
+    customer, hours = ["customer_id"], _minutes_if_busy(changes, since)
     return (
         with_last_before(states, address, customer, since, hours)
         .where(~address.eqNullSafe(F.col("last_before")))
@@ -81,7 +81,7 @@ def with_country_as_of(model: SalesModel, sales: DataFrame, changes: DataFrame)
     moves = _settled(changes, "country_id").withColumnsRenamed({"changed_at": "sold_at", "country_id": "_moved_to"})
     events = sales.where(F.isnotnull("customer_id")).unionByName(moves, allowMissingColumns=True)
     is_sale = F.isnull("_moved_to")
-    hours = _hours_if_busy(events, clock_seconds("sold_at"))
+    hours = _minutes_if_busy(events, clock_seconds("sold_at"))
     dated = with_last_before(events, "_moved_to", ["customer_id"], F.struct("sold_at", is_sale), hours)
     located = model.follow(dated.where(is_sale), CUSTOMER, "country_id", how="left", hot_in=sales).select(
         *sales.columns, F.coalesce("last_before", "country_id").alias("country_id")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.sources.scratch import materialize
@@ -20,14 +20,13 @@ def number_rows(rows: DataFrame, name: str, order_by: Sequence[str], after: int
 
     `order_by` must tell all rows apart. The numbers then do not depend on how the input is partitioned.
     """
-    counters = Observation()
     placed = materialize(
         rows.repartitionByRange(*order_by)
         .sortWithinPartitions(*order_by)
         .withColumns({"_range": F.spark_partition_id(), name: F.monotonically_increasing_id()})
-        .observe(counters, F.max("_range").alias("last_range"))
     )
-    if not counters.get.get("last_range"):
+    # The first partition always writes a file, and its own numbers start at 0.
+    if len(placed.inputFiles()) <= 1:
         return placed.withColumn(name, F.col(name) + (after + 1)).drop("_range")
 
     ranges = sorted(placed.groupBy("_range").agg(F.min(name), F.count("*")).collect())

@@ -2,16 +2,20 @@
 
 1. Every text gets its band hashes, and exact copies become one `node`.
 2. Nodes are shuffled on their band hashes. Those that share no bucket are done.
-3. The others form blocks of bounded size, by the largest bucket that they are in. A tile is two blocks, or one,
-   with just those of their texts that share a bucket across it.
-4. A task takes a tile, and verifies each pair in it that shares a band on the full n-gram sets.
-
-So a candidate pair is verified once however many bands it shares, a crowded bucket is spread over many tasks
+3. Each of the others is compared with a `leader`, the most copied node that it shares a bucket with. Those close
+   to a leader are its `core`. Jaccard distance is a metric, so they are known to be linked to each other, and a
+   crowd of near copies costs one comparison each.
+4. Each core, and the rest of each leader's followers, is cut into blocks of bounded size. A tile is two blocks, or
+   one, with those of their texts that share a bucket across it. A task takes a tile and verifies every pair in it
+   that shares a band, on the full n-gram sets.
+
+So a candidate pair is decided once however many bands it shares, a crowded bucket is spread over many tasks
 instead of being capped, and candidate pairs never become rows.
 """
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -27,8 +31,8 @@ from tallyhouse.operators.joins import lookup_join
 from tallyhouse.operators.partitions import spread
 from tallyhouse.sources.scratch import materialize
 
-# Texts are signed in portions whose shingles stay in the processor's cache through all the hash functions.
-_SIGNING_BYTES = 2**19
+# Texts are shingled in portions that stay in the processor's cache through all the hash functions.
+_PORTION_BYTES = 2**19
 # A text takes at least this much of a block, which bounds the pairs of a tile as well as its shingles.
 _LEAST_SHINGLES = 256
 
@@ -55,52 +59,61 @@ def similarity_classes(documents: DataFrame, similarity: Similarity = Similarity
     other. A null id is linked like any other, but names a class only if no member has an id. Other columns are
     ignored.
     """
-    signed = _signed(documents, similarity)
-    nodes = _nodes(signed)
+    return _classes(documents, similarity, core_from=(1 + similarity.threshold) / 2)
 
-    def summarise(tile: pa.Table) -> pa.Table:
-        first, second, _ = _links(tile, similarity)
-        node, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
-        links = np.bincount(first, copies[second], len(tile)) + np.bincount(second, copies[first], len(tile))
-        root = node[lowest_connected(np.stack([first, second]), len(tile))]
-        return pa.table({"node": node, "root": root, "links": links.astype(np.int64)}).filter(links > 0)
-
-    tiles = _tiles(documents, nodes, similarity)
-    linked = materialize(tiles.applyInArrow(summarise, "node long, root long, links long"))
-    components = connected_components(linked.select(F.col("node").alias("a"), F.col("root").alias("b")))
-    links = linked.groupBy("node").agg(F.sum("links").alias("links"))
-    members = materialize(nodes.select("node", "digest", "first_id").join(components, "node").join(links, "node"))
-    classes = members.groupBy("root").agg(F.min("first_id").alias("class_id"))
-    near = lookup_join(members, classes, "root", hot_in=members).select("digest", "class_id", "links")
-    exact = nodes.where(F.col("copies") > 1).select("digest", "first_id", F.col("copies") - 1)
-    per_text = materialize(
-        near.union(exact).groupBy("digest").agg(F.min("class_id").alias("class_id"), F.sum("links").alias("links"))
-    )
-    return lookup_join(signed.select("doc_id", "digest"), per_text, "digest", "left", hot_in=signed).select(
-        "doc_id", F.coalesce("class_id", "doc_id").alias("class_id"), F.zeroifnull("links").alias("n_links")
-    )
+
+def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+    """One row of each of the `similarity_classes`, the first by id, with all its columns."""
+    # No links are counted here, so any link to the leader is enough to spare a text the comparisons in its core.
+    classes = _classes(documents.select(row_key().alias("doc_id"), "text"), similarity, similarity.threshold)
+    firsts = classes.select(F.col("class_id").alias("row_key")).distinct()
+    return take_rows(documents, firsts.withColumn("copies", F.lit(1)))
 
 
 def similar_pairs(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The links between different texts: `doc_id` < `other_id`, each the lowest id of its text, and `jaccard`."""
-    nodes = _nodes(_signed(documents, similarity))
 
     def list_links(tile: pa.Table) -> pa.Table:
         first, second, jaccard = _links(tile, similarity)
         return pa.table({"a": tile["node"].take(first), "b": tile["node"].take(second), "jaccard": jaccard})
 
-    pairs = _tiles(documents, nodes, similarity).applyInArrow(list_links, "a long, b long, jaccard double")
+    candidates = _candidates(documents, _nodes(_signed(documents, similarity)))
+    tiles = _tiles(candidates, _grouped(candidates, similarity, core_from=math.inf))
+    pairs = tiles.applyInArrow(list_links, "a long, b long, jaccard double")
     for end in ("a", "b"):
-        pairs = lookup_join(pairs, nodes.select("node", "first_id").toDF(end, f"{end}_id"), end)
+        pairs = lookup_join(pairs, candidates.select("node", "first_id").toDF(end, f"{end}_id"), end)
     ends = F.least("a_id", "b_id").alias("doc_id"), F.greatest("a_id", "b_id").alias("other_id")
     return pairs.select(*ends, "jaccard")
 
 
-def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """One row of each of the `similarity_classes`, the first by id, with all its columns."""
-    classes = similarity_classes(documents.select(row_key().alias("doc_id"), "text"), similarity)
-    firsts = classes.select(F.col("class_id").alias("row_key")).distinct()
-    return take_rows(documents, firsts.withColumn("copies", F.lit(1)))
+def _classes(documents: DataFrame, similarity: Similarity, core_from: float) -> DataFrame:
+    def summarise(tile: pa.Table) -> pa.Table:
+        first, second, _ = _links(tile, similarity)
+        node, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
+        links = np.bincount(first, copies[second], len(tile)) + np.bincount(second, copies[first], len(tile))
+        linked_to = node[lowest_connected(np.stack([first, second]), len(tile))]
+        return pa.table({"node": node, "linked_to": linked_to, "links": links.astype(np.int64)}).filter(links > 0)
+
+    signed = _signed(documents, similarity)
+    nodes = _nodes(signed)
+    candidates = _candidates(documents, nodes)
+    grouped = _grouped(candidates, similarity, core_from)
+    in_cores = grouped.where("group.core").select("node", "group.leader", F.col("group_copies") - F.col("copies"))
+    in_tiles = _tiles(candidates, grouped).applyInArrow(summarise, "node long, linked_to long, links long")
+    linked = materialize(in_tiles.union(in_cores))
+
+    edges = linked.where(F.col("node") != F.col("linked_to")).select("node", "linked_to").toDF("a", "b")
+    links = (F.col("copies") - 1 + F.zeroifnull("links")).alias("links")
+    members = materialize(
+        nodes.join(connected_components(edges), "node", "left")
+        .join(linked.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
+        .where(F.isnotnull("root") | (F.col("copies") > 1))
+        .select("digest", "first_id", F.coalesce("root", "node").alias("root"), links)
+    )
+    named = lookup_join(members, members.groupBy("root").agg(F.min("first_id").alias("class_id")), "root")
+    return lookup_join(signed.select("doc_id", "digest"), named, "digest", "left", hot_in=signed).select(
+        "doc_id", F.coalesce("class_id", "doc_id").alias("class_id"), F.zeroifnull("links").alias("n_links")
+    )
 
 
 def _digest() -> Column:
@@ -114,7 +127,7 @@ def _signed(documents: DataFrame, similarity: Similarity) -> DataFrame:
     @F.arrow_udf("shingles long, bands array<long>")
     def sign(texts: pa.Array) -> pa.Array:
         sizes, bands = np.empty(len(texts), np.int64), np.empty((len(texts), banding.bands), np.int64)
-        for chunk in chunks(texts, _SIGNING_BYTES):
+        for chunk in chunks(texts, _PORTION_BYTES):
             shingles = Shingles.of(texts[chunk], similarity.shingle_words)
             sizes[chunk], bands[chunk] = shingles.per_text, shingles.band_hashes(banding)
         lists = pa.ListArray.from_arrays(np.arange(len(texts) + 1) * banding.bands, bands.ravel())
@@ -131,39 +144,69 @@ def _nodes(signed: DataFrame) -> DataFrame:
     return materialize(texts.withColumn("node", F.monotonically_increasing_id()))
 
 
-def _shared_buckets(nodes: DataFrame) -> DataFrame:
-    """Each `node` with every `bucket` that it shares with another, and that bucket's `size`."""
-    entries = nodes.select("node", F.explode("bands").alias("bucket"))
-    sizes = materialize(entries.groupBy("bucket").agg(F.count("*").alias("size")).where(F.col("size") > 1))
-    return materialize(lookup_join(entries, sizes, "bucket"))
-
-
-def _blocks(nodes: DataFrame, shared: DataFrame, block_shingles: int) -> DataFrame:
-    """A `block` for each `node` that shares a bucket. Near copies mostly have the same largest bucket."""
-    anchors = shared.groupBy("node").agg(F.max(F.struct("size", "bucket"))["bucket"].alias("anchor"))
-    anchored = materialize(anchors.join(nodes.select("node", "shingles"), "node"))
-    load = F.sum(F.greatest("shingles", F.lit(_LEAST_SHINGLES)))
-    splits = anchored.groupBy("anchor").agg(F.ceil(load / block_shingles).alias("blocks"))
-    block = F.xxhash64("anchor", F.pmod(F.xxhash64("node"), "blocks")).alias("block")
-    return lookup_join(anchored, splits, "anchor", hot_in=anchored).select("node", block)
-
+def _candidates(documents: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The nodes that share `buckets` with others, each with its `leader` and its `text`."""
+    # One number that ranks nodes by their copies, and then evenly at random.
+    standing = F.least("copies", F.lit(2**20)) * 2**40 + F.pmod(F.xxhash64("node"), F.lit(2**40))
+    entries = nodes.select("node", "copies", F.explode("bands").alias("bucket"))
+    shared = (
+        entries.groupBy("bucket")
+        .agg(F.count("*").alias("size"), F.max(standing).alias("standing"), F.max_by("node", standing).alias("leader"))
+        .where(F.col("size") > 1)
+    )
+    sharing = materialize(
+        lookup_join(entries, shared, "bucket")
+        .groupBy("node")
+        .agg(F.max_by("leader", "standing").alias("leader"), F.collect_list("bucket").alias("buckets"))
+        .join(nodes, "node")
+    )
+    texts = lookup_join(documents.select(_digest(), "text"), sharing.select("digest", "node"), "digest")
+    return materialize(sharing.join(texts.select("node", "text").dropDuplicates(["node"]), "node"))
+
+
+def _grouped(candidates: DataFrame, similarity: Similarity, core_from: float) -> DataFrame:
+    """Each `node` with its `group` (`leader`, `core`, number of `blocks`) and that group's `group_copies`."""
+
+    @F.arrow_udf("double")
+    def jaccard(texts: pa.Array, others: pa.Array) -> pa.Array:
+        found = np.empty(len(texts))
+        for chunk in chunks(texts, _PORTION_BYTES // 4):
+            both = Shingles.of(pa.concat_arrays([texts[chunk], others[chunk]]), similarity.shingle_words)
+            found[chunk] = both.jaccard(*np.arange(len(both.per_text)).reshape(2, -1))
+        return pa.array(found)
+
+    leaders = candidates.select("node", "text").toDF("leader", "leader_text")
+    core = (jaccard("text", "leader_text") >= core_from).alias("core")
+    followers = lookup_join(candidates, leaders, "leader", hot_in=candidates)
+    compared = materialize(followers.select("node", "copies", "shingles", "buckets", "leader", core))
+    blocks = F.ceil(F.sum(F.greatest("shingles", F.lit(_LEAST_SHINGLES))) / similarity.block_shingles)
+    groups = compared.groupBy("leader", "core").agg(
+        F.least(blocks, F.count("*")).alias("blocks"), F.sum("copies").alias("group_copies")
+    )
+    group = F.struct("leader", "core", "blocks").alias("group")
+    return materialize(
+        lookup_join(compared, groups, ["leader", "core"]).select("node", "copies", "buckets", group, "group_copies")
+    )
 
-def _tiles(documents: DataFrame, nodes: DataFrame, similarity: Similarity) -> GroupedData:
-    """The nodes with their texts, grouped by tile: a node's own block, and that with each block that it meets."""
-    shared = _shared_buckets(nodes)
-    placed = materialize(shared.drop("size").join(_blocks(nodes, shared, similarity.block_shingles), "node"))
-    in_bucket = placed.groupBy("bucket").agg(F.collect_set("block").alias("blocks"))
-    met = F.array_distinct(F.flatten(F.collect_list("blocks"))).alias("met")
-    meetings = lookup_join(placed, in_bucket, "bucket", hot_in=placed).groupBy("node", "block").agg(met)
-    wanted = materialize(meetings.join(nodes.select("node", "digest", "copies", "bands"), "node"))
 
-    texts = lookup_join(documents.select(_digest(), "text"), wanted.select("digest"), "digest", "left_semi")
+def _tiles(candidates: DataFrame, grouped: DataFrame) -> GroupedData:
+    """The candidates, once for each block of the groups that they share a bucket with, other than their own core."""
+    entries = grouped.select("node", "group", F.explode("buckets").alias("bucket"))
+    present = entries.groupBy("bucket").agg(F.collect_set("group").alias("groups"))
+    meetings = (
+        lookup_join(entries, present, "bucket")
+        .groupBy("node")
+        .agg(F.first("group").alias("group"), F.array_distinct(F.flatten(F.collect_set("groups"))).alias("groups"))
+    )
+    own_block = F.xxhash64("group", F.pmod(F.xxhash64("node"), "group.blocks"))
+    other_block = F.xxhash64("other", "block_no")
     tiled = (
-        texts.dropDuplicates(["digest"])
-        .join(wanted, "digest")
-        .withColumn("met", F.explode("met"))
-        .withColumns({"low": F.least("block", "met"), "high": F.greatest("block", "met")})
-        .drop("digest", "met")
+        meetings.join(candidates.select("node", "copies", "bands", "text"), "node")
+        .withColumn("other", F.explode("groups"))
+        .where(~F.col("group.core") | (F.col("other") != F.col("group")))
+        .withColumn("block_no", F.explode(F.sequence(F.lit(0), F.col("other.blocks") - 1)))
+        .withColumns({"low": F.least(own_block, other_block), "high": F.greatest(own_block, other_block)})
+        .select("low", "high", own_block.alias("block"), "node", "copies", "bands", "text")
     )
     return spread(tiled, "low", "high").groupBy("low", "high")
 
@@ -175,7 +218,7 @@ def _links(tile: pa.Table, similarity: Similarity) -> tuple[np.ndarray, np.ndarr
     is_candidate = np.zeros((len(left), len(right)), bool)
     for of_left, of_right in zip(bands[left].T, bands[right].T):
         is_candidate |= of_left[:, None] == of_right
-    rows, columns = np.nonzero(np.triu(is_candidate, 1) if len(left) + len(right) > len(tile) else is_candidate)
+    rows, columns = np.nonzero(np.triu(is_candidate, 1) if tile["low"][0] == tile["high"][0] else is_candidate)
     first, second = left[rows], right[columns]
     jaccard = Shingles.of(tile["text"].combine_chunks(), similarity.shingle_words).jaccard(first, second)
     is_link = jaccard >= similarity.threshold

@@ -27,6 +27,8 @@ LIKE_A_CLUSTER = {
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.sql.shuffle.partitions": "3",
 }
+# Makes even a small input too large for one task, so that its hot keys are salted and split.
+TINY_TASKS = {"spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k"}
 
 _SPARK_TYPE_NAMES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.operators.numbering import number_rows
-from tests.support import LIKE_A_CLUSTER, settings
+from tests.support import LIKE_A_CLUSTER, TINY_TASKS, settings
 
 ROWS = 30_000
 
@@ -16,11 +16,7 @@ ROWS = 30_000
 @pytest.fixture
 def skewed(spark):
     """Rows that come out of a shuffle, half of them under one key."""
-    small_tasks = {
-        "spark.sql.shuffle.partitions": "8",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-    }
-    with settings(spark, LIKE_A_CLUSTER | small_tasks):
+    with settings(spark, LIKE_A_CLUSTER | TINY_TASKS | {"spark.sql.shuffle.partitions": "8"}):
         yield spark.range(ROWS).withColumn("key", F.expr("id % 2 * (id % 100)")).repartition(5, "id")
 
 

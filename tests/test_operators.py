@@ -23,7 +23,7 @@ from tallyhouse.operators.quantiles import exact_quantiles
 from tallyhouse.operators.sampling import stratified_sample
 from tallyhouse.operators.series import fill_periods
 from tallyhouse.operators.typos import MAX_HOLES, one_edit_pairs
-from tests.support import LIKE_A_CLUSTER, final_plan, frame, rows_of, settings, sorted_rows
+from tests.support import LIKE_A_CLUSTER, TINY_TASKS, final_plan, frame, rows_of, settings, sorted_rows
 
 few_examples = examples(max_examples=6, deadline=None, derandomize=True, database=None)
 
@@ -61,7 +61,7 @@ def test_salting_hot_keys_changes_no_row(spark, how):
     key = F.expr("CASE id % 4 WHEN 0 THEN 1 WHEN 1 THEN 404 WHEN 2 THEN NULL ELSE id % 50 END")
     rows = spark.range(0, 40_000, numPartitions=8).select(key.alias("key"), "id")
     lookup = frame(spark, "key bigint, name string", [(1, "a"), (1, "b"), (3, "c"), (None, "d")])
-    with settings(spark, {"spark.sql.shuffle.partitions": "16"}):
+    with settings(spark, TINY_TASKS | {"spark.sql.shuffle.partitions": "16"}):
         salted = lookup_join(rows, lookup, "key", how, hot_in=rows)
         assert "SPARK_PARTITION_ID" in final_plan(salted)
     assert sorted_rows(salted) == sorted_rows(rows.join(lookup, "key", how))

@@ -42,11 +42,10 @@ def token_pieces(documents: DataFrame, tokenizer_file: str, end_id: int, max_len
     tokenizer = Tokenizer.from_file(tokenizer_file)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    by_word = _works_by_word(tokenizer)
-    if by_word:
-        tokenizer.add_tokens([AddedToken("\n", normalized=False)])
+    for_words = _word_tokenizer(tokenizer)
+    by_word = for_words is not None
     # A worker keeps a broadcast value from task to task, and with it the words that it has learned.
-    shared = documents.sparkSession.sparkContext.broadcast((tokenizer, {}))
+    shared = documents.sparkSession.sparkContext.broadcast((for_words or tokenizer, {}))
 
     def cut_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, remembered = shared.value
@@ -62,12 +61,13 @@ def token_pieces(documents: DataFrame, tokenizer_file: str, end_id: int, max_len
     return numbered.mapInArrow(cut_documents, StructType([*numbered.schema[:2], *of_piece]))
 
 
-def _works_by_word(tokenizer: Tokenizer) -> bool:
-    """Whether a text's ids are those of its `_plain_words`."""
-    plain = _plain_words(pa.array([_PROBE]), tokenizer)
-    words = [plain.vocabulary[index].decode() for index in plain.indices]
-    whole, *parts = tokenizer.encode_batch_fast([_PROBE, *words], add_special_tokens=False)
-    return whole.ids == [token for part in parts for token in part.ids]
+def _word_tokenizer(tokenizer: Tokenizer) -> Tokenizer | None:
+    """A copy of the tokenizer for `_encode_by_word`, if that gives the ids of whole texts."""
+    if any(token.content.isalpha() for token in tokenizer.get_added_tokens_decoder().values()):
+        return None
+    copy, probe = Tokenizer.from_str(tokenizer.to_str()), pa.array([_PROBE])
+    copy.add_tokens([AddedToken("\n", normalized=False)])
+    return copy if np.array_equal(_encode_by_word(copy, probe, {})[0], _encode(tokenizer, probe)[0]) else None
 
 
 def _plain_words(texts: pa.Array, tokenizer: Tokenizer) -> Words:
@@ -118,6 +118,17 @@ def _encode_by_word(
 
 
 def _encode_words(tokenizer: Tokenizer, words: list[bytes]) -> list[bytes]:
+    """The ids of each word. One of only a to z needs no normalising or splitting, and goes straight to the model."""
+    is_bare = [word.isalpha() and word.islower() for word in words]
+    others = iter(_encode_lines(tokenizer, [word for word, bare in zip(words, is_bare) if not bare]))
+    split = tokenizer.model.tokenize
+    return [
+        b"".join([token.id.to_bytes(4, "little") for token in split(word.decode())]) if bare else next(others)
+        for word, bare in zip(words, is_bare)
+    ]
+
+
+def _encode_lines(tokenizer: Tokenizer, words: list[bytes]) -> list[bytes]:
     """The ids of each word, from one call in which the line feed, a token added for this, keeps them apart."""
     (lines,) = tokenizer.encode_batch_fast([b"\n".join(words).decode(errors="replace")], add_special_tokens=False)
     ids = np.array(lines.ids, ID_TYPE)

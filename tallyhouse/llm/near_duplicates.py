@@ -7,7 +7,7 @@
    crowd of near copies costs one comparison each.
 4. Each core, and the rest of each leader's followers, is cut into blocks of bounded size. A tile is two blocks, or
    one, with those of their texts that share a bucket across it. A task takes a tile and verifies every pair in it
-   that shares a band, on the full n-gram sets.
+   that shares a band or a leader, on the full n-gram sets.
 
 So a candidate pair is decided once however many bands it shares, a crowded bucket is spread over many tasks
 instead of being capped, and candidate pairs never become rows.
@@ -200,13 +200,15 @@ def _tiles(candidates: DataFrame, grouped: DataFrame) -> GroupedData:
     )
     own_block = F.xxhash64("group", F.pmod(F.xxhash64("node"), "group.blocks"))
     other_block = F.xxhash64("other", "block_no")
+    # A crowd has so many pairs near the threshold that bands alone would miss a few, so the leader acts as one more.
+    bands = F.array_append("bands", F.col("group.leader")).alias("bands")
     tiled = (
         meetings.join(candidates.select("node", "copies", "bands", "text"), "node")
         .withColumn("other", F.explode("groups"))
         .where(~F.col("group.core") | (F.col("other") != F.col("group")))
         .withColumn("block_no", F.explode(F.sequence(F.lit(0), F.col("other.blocks") - 1)))
         .withColumns({"low": F.least(own_block, other_block), "high": F.greatest(own_block, other_block)})
-        .select("low", "high", own_block.alias("block"), "node", "copies", "bands", "text")
+        .select("low", "high", own_block.alias("block"), "node", "copies", bands, "text")
     )
     return spread(tiled, "low", "high").groupBy("low", "high")
 

@@ -127,4 +127,9 @@ def _prune(
         covered = rows & rule.holds(features)
         return (np.sum(covered & wanted) + 1) / (covered.sum() + 2)
 
-    return max((Rule(tuple(thresholds[:kept])) for kept in range(1, len(thresholds) + 1)), key=smoothed_precision)
+    return max((_rule_of(thresholds[:kept]) for kept in range(1, len(thresholds) + 1)), key=smoothed_precision)
+
+
+def _rule_of(thresholds: list[Threshold]) -> Rule:
+    """Of two limits on one side of a feature, the later is the tighter and makes the earlier needless."""
+    return Rule(tuple({(threshold.feature, threshold.above): threshold for threshold in thresholds}.values()))

@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.operators.numbering import number_rows
-from tests.support import LIKE_A_CLUSTER, TINY_TASKS, settings
+from tests.support import LIKE_A_CLUSTER, TINY_TASKS, read_across_a_loss, settings
 
 ROWS = 30_000
 
@@ -20,19 +19,6 @@ def skewed(spark):
         yield spark.range(ROWS).withColumn("key", F.expr("id % 2 * (id % 100)")).repartition(5, "id")
 
 
-def read_across_a_loss(result: DataFrame) -> list[tuple]:
-    """Read half of a result's partitions, make Spark forget all that executors held, and read the rest."""
-    context, partitions = result.sparkSession.sparkContext, result.rdd
-    numbers = list(range(partitions.getNumPartitions()))
-    before = context.runJob(partitions, list, numbers[::2])
-
-    environment = context._jsc.sc().env()
-    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-    for cached in context._jsc.getPersistentRDDs().values():
-        cached.unpersist(True)
-    return sorted(map(tuple, before + context.runJob(partitions, list, numbers[1::2])))
-
-
 def test_keys_stay_unique_and_without_gaps(skewed):
     numbered = number_rows(skewed, "number", ["key", "id"]).select("key", "id", "number")
     assert [number for *_, number in read_across_a_loss(numbered)] == list(range(1, ROWS + 1))

@@ -168,3 +168,17 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's class and number of links, where a link is a Jaccard similarity of 0.8 on five words."""
     return near_duplicates.similarity_classes(_documents(spark, folder))
+
+
+JOBS = (
+    nearest_vectors,
+    source_mix,
+    quality_verdicts,
+    backoff_scores,
+    toxicity_scores,
+    packed_pieces,
+    site_quality_scores,
+    warc_round_trip,
+    url_verdicts,
+    near_duplicate_classes,
+)

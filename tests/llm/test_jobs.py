@@ -12,22 +12,19 @@ import pytest
 
 import corpus_pipeline
 from tallyhouse.llm import jobs, jobs_sql
+from tallyhouse.llm.__main__ import main
 from tests.llm.corpus import INSULTS, ODD_TEXTS, prose, with_clashing_columns, with_words
 from tests.support import data_folder, frame, sorted_rows
 
 TABLES = ("documents", "labels", "embeddings", "pages")
 DOCUMENTS = "doc_id long, text string, source string"
-JOBS = [
-    *(jobs.nearest_vectors, jobs.source_mix, jobs.quality_verdicts, jobs.backoff_scores, jobs.toxicity_scores),
-    *(jobs.packed_pieces, jobs.site_quality_scores, jobs.warc_round_trip, jobs.url_verdicts),
-    *(jobs.near_duplicate_classes, corpus_pipeline.run),
-]
 
 
 @pytest.mark.parametrize("job", [jobs.nearest_vectors, jobs.warc_round_trip, jobs.url_verdicts])
-def test_a_job_matches_its_sql(spark, job):
+def test_a_job_run_from_the_command_line_matches_its_sql(spark, tmp_path, job):
     folder = data_folder("sf0.1")
-    result = job(spark, folder)
+    main([job.__name__, folder, str(tmp_path / "result")])
+    result = spark.read.parquet(str(tmp_path / "result"))
     with duckdb.connect() as connection:
         for table in TABLES:
             connection.execute(f"CREATE VIEW {table} AS SELECT * FROM '{folder}/{table}.parquet'")
@@ -57,7 +54,7 @@ def test_empty_tables_give_empty_results(spark, tmp_path):
         columns = pq.read_schema(f"{data_folder('sf0.001')}/{table}.parquet")
         pq.write_table(columns.empty_table(), tmp_path / f"{table}.parquet")
     with ThreadPoolExecutor(max_workers=4) as pool:
-        assert not any(pool.map(lambda job: job(spark, str(tmp_path)).collect(), JOBS))
+        assert not any(pool.map(lambda job: job(spark, str(tmp_path)).collect(), [*jobs.JOBS, corpus_pipeline.run]))
 
 
 @pytest.fixture(scope="module")

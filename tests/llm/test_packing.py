@@ -13,8 +13,7 @@ from tokenizers import Tokenizer
 from tallyhouse.llm import packing, tokenizing
 from tallyhouse.llm.packing import fewest_sequences, largest_differencing, pack_documents, padded_sequences
 from tests.llm.corpus import documents_of, prose, tokenizer_file, with_odd_rows
-from tests.support import frame, sorted_rows
-from tests.test_lost_executors import read_across_a_loss
+from tests.support import frame, read_across_a_loss, sorted_rows
 
 WORD_BPE = "word_bpe_49k.json"
 

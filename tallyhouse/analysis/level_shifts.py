@@ -40,7 +40,9 @@ def level_shifts(model: SalesModel, min_weeks: int = 13, min_score: float = 5.0,
     level after a year of usual growth. `weeks_compared` counts the pairs of weeks a year apart; where it is 0, the
     history is too short to rule out a season. Within a year, only the strongest shift in each direction is reported.
     """
-    mondays = materialize(_score_mondays(_sums_around_mondays(_weekly_units(model)), min_weeks))
+    # A t-statistic of n values, all zero but k, is at most the root of k(n - 1)/(n - k). So nothing is lost by this.
+    weeks_to_score = min_weeks * min_score**2 / (min_weeks - 1 + min_score**2)
+    mondays = materialize(_score_mondays(_sums_around_mondays(_weekly_units(model, weeks_to_score)), min_weeks))
     growth = mondays.groupBy("week").agg(F.median(F.round("log_growth_elsewhere", 2)).alias("log_growth"))
     after, is_rise = F.col("weekly_units_after"), F.col("direction") == "rise"
     usual = F.exp(F.zeroifnull("log_growth"))
@@ -74,8 +76,8 @@ def level_shifts(model: SalesModel, min_weeks: int = 13, min_score: float = 5.0,
     )
 
 
-def _weekly_units(model: SalesModel) -> DataFrame:
-    """Each product's `units` in consecutive weeks. They are null in a week in which nothing at all was sold."""
+def _weekly_units(model: SalesModel, min_weeks_sold: float) -> DataFrame:
+    """The products' `units` in consecutive weeks. They are null in a week in which nothing at all was sold."""
     week = F.floor((F.unix_date("order_date") - _FIRST_MONDAY) / 7).cast("int").alias("week")
     sold = model.lines.where(F.col("quantity_ordered") > 0)
     weekly = materialize(sold.groupBy("product_id", week).agg(F.sum("quantity_ordered").alias("units")))
@@ -83,7 +85,9 @@ def _weekly_units(model: SalesModel) -> DataFrame:
     # No score looks further than two years from a sale, so a stray date lengthens only its own product's series.
     first = F.greatest(weekly.agg(F.min("week")).scalar(), F.col("week") - 2 * WEEKS_PER_YEAR)
     last = F.least(weekly.agg(F.max("week")).scalar(), F.col("week") + 2 * WEEKS_PER_YEAR)
-    series = lookup_join(fill_periods(weekly, ["product_id"], "week", first, last), traded, "week", "left")
+    weeks_sold = F.count("*").over(Window.partitionBy("product_id"))
+    regulars = weekly.withColumn("sold", weeks_sold).where(F.col("sold") >= min_weeks_sold).drop("sold")
+    series = lookup_join(fill_periods(regulars, ["product_id"], "week", first, last), traded, "week", "left")
     return series.withColumn("units", F.when(F.col("traded"), F.col("units")))
 
 
@@ -120,18 +124,15 @@ def _score_mondays(sums: DataFrame, min_weeks: int) -> DataFrame:
     """The levels and the score of every Monday with enough weeks on either side."""
     before, after, overall = F.col("before"), F.col("after"), F.col("overall")
 
-    def scatter(total: Column, squares: Column, count: Column) -> Column:
-        return squares - total * total / count
+    def variance_of_mean(total: Column, squares: Column, count: Column) -> Column:
+        return ((squares - total * total / count) / (count - 1) + VARIANCE_FLOOR) / count
 
     pairs = F.greatest(before["pairs"], F.lit(2))
-    pair_variance = scatter(before["surprises"], before["squares"], pairs) / (pairs - 1) + VARIANCE_FLOOR
-    score_per_surprise = F.sqrt(pairs / pair_variance)
+    score_per_surprise = 1 / F.sqrt(variance_of_mean(before["surprises"], before["squares"], pairs))
     paired = before["surprises"] / pairs * score_per_surprise
 
-    scatters = (scatter(side["logs"], side["log_squares"], side["weeks"]) for side in (before, after))
-    variance = sum(scatters) / F.greatest(before["weeks"] + after["weeks"] - 2, F.lit(1)) + VARIANCE_FLOOR
-    step = after["logs"] / after["weeks"] - before["logs"] / before["weeks"]
-    unpaired = step / F.sqrt(variance * (1 / before["weeks"] + 1 / after["weeks"]))
+    variances = (variance_of_mean(side["logs"], side["log_squares"], side["weeks"]) for side in (before, after))
+    unpaired = (after["logs"] / after["weeks"] - before["logs"] / before["weeks"]) / F.sqrt(sum(variances))
 
     def by_pairs(of_pairs: Column, of_weeks: Column) -> Column:
         return F.when(before["pairs"] >= min_weeks, of_pairs).otherwise(of_weeks)
@@ -141,7 +142,7 @@ def _score_mondays(sums: DataFrame, min_weeks: int) -> DataFrame:
 
     score = by_pairs(paired, unpaired)
     growth = F.when(elsewhere("pairs") >= min_weeks, F.log(F.try_divide(elsewhere("late"), elsewhere("early"))))
-    return sums.where(F.least(before["weeks"], after["weeks"]) >= max(min_weeks, 1)).select(
+    return sums.where(F.least(before["weeks"], after["weeks"]) >= max(min_weeks, 2)).select(
         "product_id",
         "week",
         "before.early",

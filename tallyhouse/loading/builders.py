@@ -26,7 +26,7 @@ def keyed(table: Table, rows: DataFrame, order_by: Sequence[str], after: int) ->
     """The rows with the table's columns, under consecutive keys in the given order."""
     if table in _SHORT_TABLES:
         key = F.row_number().over(Window.orderBy(*order_by)).cast("long") + after
-        return rows.withColumn(table.key, key).select(*table.columns)
+        return rows.coalesce(1).withColumn(table.key, key).select(*table.columns)
     needed = dict.fromkeys([*table.columns, *order_by])
     del needed[table.key]
     return number_rows(rows.select(*needed), table.key, order_by, after).select(*table.columns)

@@ -9,6 +9,7 @@ from tallyhouse.functions.text import full_name
 from tallyhouse.model import SalesModel
 from tallyhouse.operators.frames import union_all
 from tallyhouse.operators.joins import lookup_join
+from tallyhouse.operators.partitions import fits_broadcast
 from tallyhouse.schema import CATEGORY, COUNTRY, CUSTOMER, PRODUCT, REGION, Table
 
 # The column under which each dimension's names are looked up.
@@ -53,15 +54,20 @@ def name_lookups(model: SalesModel, *dimensions: Table) -> DataFrame:
     )
 
 
+def _ids_by_name(dimension: Table, stored: DataFrame) -> DataFrame:
+    """The side to join. A table small enough to be broadcast is grouped in one task, which saves a shuffle."""
+    return name_lookup(dimension, stored.coalesce(1) if fits_broadcast(stored) else stored).drop("id_count")
+
+
 def resolve_or_drop(rows: DataFrame, dimension: Table, stored: DataFrame) -> DataFrame:
     """Replace the dimension's name by its id, dropping rows whose name is not stored."""
     name = NAME_COLUMN[dimension]
-    return lookup_join(rows, name_lookup(dimension, stored).drop("id_count"), name).drop(name)
+    return lookup_join(rows, _ids_by_name(dimension, stored), name).drop(name)
 
 
 def resolve_or_fail(rows: DataFrame, dimension: Table, stored: DataFrame, hot_in: DataFrame | None = None) -> DataFrame:
     """Replace the dimension's name by its id. A name that is not stored fails the job, and the error shows it."""
     name = NAME_COLUMN[dimension]
     unknown = F.raise_error(F.concat(F.lit(f"unknown {kind_of(dimension)} '"), name, F.lit("'")))
-    joined = lookup_join(rows, name_lookup(dimension, stored).drop("id_count"), name, "left", hot_in)
+    joined = lookup_join(rows, _ids_by_name(dimension, stored), name, "left", hot_in)
     return joined.withColumn(dimension.key, F.coalesce(dimension.key, unknown)).drop(name)

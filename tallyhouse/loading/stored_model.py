@@ -35,26 +35,33 @@ def drop_model(draft: Draft) -> None:
 def highest_ids(stored: Snapshot, tables: Iterable[Table]) -> dict[Table, int]:
     """Each table's highest key, or 0 if it is empty. A removed row's counts, as messages on it may still come."""
     by_name = {table.name: table for table in tables}
-    highest = (stored.read_with_removed(name).agg(F.lit(name), F.max(table.key)) for name, table in by_name.items())
-    return {by_name[name]: key or 0 for name, key in union_all(row.toDF("name", "key") for row in highest).collect()}
+    sizes = _sizes({name: stored.read_with_removed(name).select(table.key) for name, table in by_name.items()})
+    return {by_name[row.table_name]: row.max_id or 0 for row in sizes.collect()}
 
 
 def table_sizes(stored: Snapshot, tables: Iterable[Table] = MODEL_TABLES) -> DataFrame:
     """Each table's short name, row count and highest key."""
-    return union_all(
-        stored.read(table.name).agg(
-            F.lit(table.entity).alias("table_name"),
-            F.count("*").alias("row_count"),
-            F.max(table.key).alias("max_id"),
-        )
-        for table in tables
-    )
+    return _sizes(_keys(stored, tables))
 
 
 def load_summary(stored: Snapshot) -> DataFrame:
     """`table_sizes` of the model, and a row that counts the rejects."""
-    rejects = stored.read(REJECTS_TABLE).agg(F.lit("rejects"), F.count("*"), F.lit(None).cast(ID))
-    return table_sizes(stored).union(rejects)
+    return _sizes(_keys(stored, MODEL_TABLES) | {"rejects": stored.read(REJECTS_TABLE).select(F.lit(None).cast(ID))})
+
+
+def _keys(stored: Snapshot, tables: Iterable[Table]) -> dict[str, DataFrame]:
+    return {table.entity: stored.read(table.name).select(table.key) for table in tables}
+
+
+def _sizes(keys: dict[str, DataFrame]) -> DataFrame:
+    """One aggregation for all tables. Each also gives a row that counts nothing, so that an empty one is listed."""
+
+    def counted(name: str, rows: DataFrame) -> DataFrame:
+        nothing = rows.sparkSession.range(0, 1, numPartitions=1).select(F.lit(name), F.lit(0), F.lit(None))
+        return rows.select(F.lit(name), F.lit(1), "*").union(nothing).toDF("table_name", "rows", "key")
+
+    rows = union_all(counted(name, column) for name, column in keys.items())
+    return rows.groupBy("table_name").agg(F.sum("rows").alias("row_count"), F.max("key").alias("max_id"))
 
 
 def load_progress(stored: Snapshot) -> DataFrame:

@@ -90,8 +90,7 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """For each vector whose id is divisible by 50, the five others with the highest inner product, in 256ths."""
     in_256ths = F.transform("embedding", lambda x: F.when(F.abs(x) < float("inf"), F.floor(256 * x.cast("double"))))
     vectors = read_table(spark, folder, "embeddings").select("vec_id", in_256ths.alias("embedding"))
-    found = top_inner_products(vectors.where(F.col("vec_id") % 50 == 0), vectors, k=5)
-    return found.withColumn("score", F.floor("score"))
+    return top_inner_products(vectors.where(F.col("vec_id") % 50 == 0), vectors, k=5)
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:

@@ -18,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from tallyhouse.llm.fitting import bounded_sample
 from tallyhouse.operators.partitions import spread
@@ -38,9 +39,9 @@ def top_inner_products(
 ) -> DataFrame:
     """Each query's `k` highest inner products: `query_id`, `rank`, `vec_id` and `score`, ties to the lower id.
 
-    Both inputs have a whole number `vec_id` and an `embedding`; other columns are ignored. Scores are doubles,
-    which are exact for whole numbers up to 2^53. A query never finds a row with its own id, and finds all others
-    if there are fewer than `k`.
+    Both inputs have a whole number `vec_id` and an `embedding`; other columns are ignored. Embeddings of integers
+    give exact long scores, which stop at the ends of that type, and any others give doubles. A query never finds a
+    row with its own id, and finds all others if there are fewer than `k`.
 
     Rows with a null id, a null vector, or a null or non-finite component take no part. Shorter vectors are
     filled up with zeros. A repeated data row is found twice, a repeated query is asked once, and different
@@ -48,15 +49,16 @@ def top_inner_products(
     """
     if k < 1:
         raise ValueError("k must be at least 1")
+    integers = all(isinstance(side.schema["embedding"].dataType.elementType, IntegralType) for side in (queries, data))
     asked, offered = route_to_tiles(_usable(queries).distinct(), _usable(data), k, queries_per_task, rows_per_task)
 
     def solve(tile_queries: pa.Table, tile_data: pa.Table) -> pa.Table:
-        return _best_in_tile(tile_queries, tile_data, k)
+        return _best_in_tile(tile_queries, tile_data, k, integers)
 
     tiles = spread(asked, *_TILE).groupBy(*_TILE).cogroup(spread(offered, *_TILE).groupBy(*_TILE))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return (
-        tiles.applyInArrow(solve, "query_id long, vec_id long, score double")
+        tiles.applyInArrow(solve, f"query_id long, vec_id long, score {'long' if integers else 'double'}")
         .select("query_id", rank.alias("rank"), "vec_id", "score")
         .where(F.col("rank") <= k)
     )
@@ -220,8 +222,18 @@ class _Space:
         return placed.withColumn("row_no", F.monotonically_increasing_id())
 
 
-def _best_in_tile(queries: pa.Table, data: pa.Table, k: int) -> pa.Table:
-    found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
+def _integer_products(asking: np.ndarray, offered: np.ndarray) -> np.ndarray:
+    """Doubles multiply much faster, and are exact while no sum can reach 2^53."""
+    products = asking @ offered.T
+    if np.abs(asking).sum(axis=1).max(initial=0) * np.abs(offered).max(initial=0) < 2**53:
+        return products.astype(np.int64)
+    exact = asking.astype(np.int64) @ offered.T.astype(np.int64)
+    return np.where(np.abs(products) < 2**63, exact, np.sign(products).astype(np.int64) * (2**63 - 1))
+
+
+def _best_in_tile(queries: pa.Table, data: pa.Table, k: int, integers: bool) -> pa.Table:
+    ruled_out = np.int64(-(2**63)) if integers else -np.inf
+    found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.full(0, ruled_out))]
     if len(queries) and len(data):
         # In order of id, the first of several highest scores is the one that wins the tie.
         data = data.sort_by("vec_id")
@@ -230,11 +242,12 @@ def _best_in_tile(queries: pa.Table, data: pa.Table, k: int) -> pa.Table:
         asking, offered = (_matrix(side, width) for side in embeddings)
         query_ids, data_ids = queries["vec_id"].to_numpy(), data["vec_id"].to_numpy()
         for block in np.array_split(np.arange(len(queries)), len(queries) * len(data) // _SCORES_AT_ONCE + 1):
-            scores, each = asking[block] @ offered.T, np.arange(len(block))
-            scores[query_ids[block, None] == data_ids] = -np.inf
+            scores = _integer_products(asking[block], offered) if integers else asking[block] @ offered.T
+            scores[query_ids[block, None] == data_ids] = ruled_out
+            each = np.arange(len(block))
             for _ in range(min(k, len(data))):
                 best = scores.argmax(axis=1)
                 found.append((query_ids[block], data_ids[best], scores[each, best]))
-                scores[each, best] = -np.inf
+                scores[each, best] = ruled_out
     columns = [np.concatenate(column) for column in zip(*found)]
-    return pa.table(columns, names=["query_id", "vec_id", "score"]).filter(columns[-1] > -np.inf)
+    return pa.table(columns, names=["query_id", "vec_id", "score"]).filter(columns[-1] > ruled_out)

@@ -68,6 +68,12 @@ def test_odd_vectors_ties_and_repeats(spark):
     assert search(spark, data, data, k=9) == brute_force(data, data, 9)
 
 
+def test_integer_scores_stay_exact_where_doubles_would_tie(spark):
+    data = [(key, [2**31, key]) for key in range(1, 9)]
+    vectors = frame(spark, "vec_id long, embedding array<long>", data)
+    assert sorted_rows(top_inner_products(vectors, vectors, 3)) == brute_force(data, data, 3)
+
+
 @pytest.mark.parametrize(("queries", "data"), [([], []), ([(1, [1])], []), ([], [(1, [1])]), ([(1, [1])], [(1, [1])])])
 def test_nothing_to_ask_or_to_find(spark, queries, data):
     assert search(spark, queries, data) == []

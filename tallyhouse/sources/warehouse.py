@@ -39,6 +39,8 @@ log = logging.getLogger(__name__)
 
 # Columns that upserted rows may have besides the table's: which change of a key wins, and whether it deletes.
 VERSION, REMOVED = "_version", "_removed"
+# A commit that leaves a table with more folders than this compacts it, which keeps manifests and reads short.
+MAX_FOLDERS = 32
 
 _CHANGE_NO = "_change_no"
 _SMALL_FOLDER_BYTES = 16 * 2**20
@@ -82,6 +84,9 @@ class Warehouse:
         base = self._latest_manifest()
         draft = Draft(self, base)
         yield draft
+        for name in _changed(base["tables"], draft.tables) & draft.tables.keys():
+            if len(_folders(draft.tables[name])) > MAX_FOLDERS:
+                draft.compact(name, only_if_worthwhile=True)
         self._publish(base, {"tables": draft.tables, "notes": draft.notes})
 
     def unused_files(self) -> DataFrame:
@@ -294,7 +299,8 @@ class Draft(Snapshot):
         entry, files = self._entry(name), FileSystem(self.spark, self.root)
         sizes = {folder: files.size(f"{self.root}/{folder}") for folder in _folders(entry)}
         pending = sum(sizes[folder] for folder in entry.get("pending", ()))
-        if pending and (not only_if_worthwhile or 2 * pending > sum(sizes.values())):
+        whole = sum(sizes.values()) + (FileSystem(self.spark, at).size(at) if (at := entry.get("borrowed")) else 0)
+        if pending and (not only_if_worthwhile or 2 * pending > whole):
             changed = self.read_with_removed(name).where(F.isnotnull(_CHANGE_NO)).orderBy(*entry["key"])
             settled = self._write(name, changed, "change_schema")
             unchanged = self._write(name, self._unchanged(name).orderBy(*entry["key"]))

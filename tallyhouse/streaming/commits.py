@@ -21,8 +21,6 @@ from tallyhouse.sources.warehouse import Draft, Warehouse
 
 log = logging.getLogger(__name__)
 
-BATCHES_BETWEEN_COMPACTIONS = 20
-
 
 def _note_of(name: str) -> str:
     return f"last_batch_of_{name}"
@@ -61,12 +59,8 @@ def commit_each_batch(
                 return
             if note in draft.notes and rows.isEmpty():
                 return
-            before = dict(draft.tables)
             apply_batch(rows, draft)
             draft.notes[note] = number
-            if (number + 1) % BATCHES_BETWEEN_COMPACTIONS == 0:
-                for table in [table for table, entry in draft.tables.items() if entry != before.get(table)]:
-                    draft.compact(table, only_if_worthwhile=True)
 
     return stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(commit_once)
 

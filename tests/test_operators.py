@@ -19,6 +19,7 @@ from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.itemsets import Baskets, item_columns
 from tallyhouse.operators.joins import fan_out_join, lookup_join
 from tallyhouse.operators.numbering import number_rows
+from tallyhouse.operators.pruning import near_ids
 from tallyhouse.operators.quantiles import exact_quantiles
 from tallyhouse.operators.sampling import stratified_sample
 from tallyhouse.operators.series import fill_periods
@@ -208,3 +209,18 @@ def test_a_sample_is_exactly_the_lowest_tickets_of_each_stratum(spark):
         return sorted_rows(stratified_sample(source, "id", "stratum", 100, 30, seed))
 
     assert sample(rows, 42) == sample(rows.repartition(5), 42) == sorted_rows(expected) != sample(rows, 43)
+
+
+@pytest.mark.parametrize(
+    ("ids", "most_found"),
+    [
+        ([], 0),
+        ([None, 7, *range(9000, 9100)], 101),
+        ([-(2**63), 5, 2**63 - 1], 3),
+        ([number**2 for number in range(100)], 5000),
+    ],
+)
+def test_the_ranges_around_a_batch_hold_all_its_ids_and_few_others(spark, ids, most_found):
+    batch = frame(spark, "id bigint", [(key,) for key in ids])
+    found = {row.id for row in spark.range(10_000).union(batch).where(near_ids(batch, "id")).collect()}
+    assert set(ids) - {None} <= found and len(found) <= most_found

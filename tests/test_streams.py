@@ -24,7 +24,7 @@ from tallyhouse.schema import (
     ORDER_FEED,
     PRODUCT,
 )
-from tallyhouse.streaming import commits, ingest, leaders, live_reports, stores
+from tallyhouse.streaming import ingest, leaders, live_reports, stores
 from tallyhouse.streaming.commits import drain
 from tallyhouse.streaming.replay import landing_folder, watch_folder
 from tests.awkward import awkward_tables
@@ -81,7 +81,7 @@ def feed_in(spark, folder, warehouse):
 
 
 def test_messages_land_once_in_the_folder_of_their_status(feed_in, warehouse, folder, monkeypatch):
-    monkeypatch.setattr(commits, "BATCHES_BETWEEN_COMPACTIONS", 3)
+    monkeypatch.setattr("tallyhouse.sources.warehouse.MAX_FOLDERS", 2)
     feed_in(ingest.ingest_orders, ORDER_FEED, shuffled(ORDER_FEED))
     landed = warehouse.read(ingest.MESSAGES_TABLE)
     assert_matches_sql(landed.select("feed_id", "order_id", "status"), folder, streams_sql.STREAM_ORDER_INGEST)
@@ -132,7 +132,7 @@ def test_an_outsider_takes_the_lead_by_small_gains_or_when_the_leader_falls(spar
 def test_no_sale_is_lost_to_disorder_old_repeats_or_a_clock_far_ahead(
     feed_in, warehouse, tmp_path, monkeypatch, job, stored, statement
 ):
-    monkeypatch.setattr(commits, "BATCHES_BETWEEN_COMPACTIONS", 2)
+    monkeypatch.setattr("tallyhouse.sources.warehouse.MAX_FOLDERS", 1)
     sale = next(row for row in AWKWARD[ORDER_FEED.name] if row[1] == "new" and None not in row)
     messages = [(10**9, *sale[1:6], datetime(2031, 1, 1), 1, datetime(2031, 1, 1)), *shuffled(ORDER_FEED)]
     feed_in(job, ORDER_FEED, messages)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup_join
+from tallyhouse.sources.scratch import materialize
 
 _TICKETS = 2**53
 
@@ -32,7 +33,7 @@ def labelled_texts(documents: DataFrame, labels: DataFrame, label: str, max_rows
         .where(F.col("label") == F.col("highest"))
     )
     usable = lookup_join(agreed.drop("highest"), documents.select("doc_id").distinct(), "doc_id", "left_semi")
-    chosen = F.broadcast(bounded_sample(usable, "doc_id", max_rows))
+    chosen = F.broadcast(bounded_sample(materialize(usable), "doc_id", max_rows))
     texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(chosen, "doc_id")
     return texts.groupBy("doc_id", "label").agg(F.min("text").alias("text"))
 

@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.fitting import fit_logistic, labelled_texts, sigmoid
-from tallyhouse.llm.words import Words, chunks
+from tallyhouse.llm.words import CHUNK_BYTES, Words, chunks
 
 TOXIC_FROM = 0.7
 # The bytes by which a window must compress better with the toxic dictionary to count as suspect.
@@ -87,15 +87,19 @@ class Dictionaries:
         return lambda word: max([ordinary(window) - toxic(window) for window in _windows(word)], default=0)
 
 
-def _features(words: Words, saving: Callable[[bytes], int]) -> np.ndarray:
+def _features(texts: pa.Array, saving: Callable[[bytes], int]) -> np.ndarray:
     """Per text, in logarithms: the most windows in a passage that reach each threshold, and a passage's length."""
-    saved = np.fromiter(map(saving, words.vocabulary), np.int16, len(words.vocabulary))[words.indices]
-    owners, suspects = words.owners(), np.zeros((len(THRESHOLDS), len(words.per_text)))
-    for most, threshold in zip(suspects, THRESHOLDS):
-        found = np.flatnonzero(saved >= threshold)
-        places = found + owners[found] * PASSAGE_WORDS
-        np.maximum.at(most, owners[found], np.searchsorted(places, places + PASSAGE_WORDS) - np.arange(len(found)))
-    return np.log1p(np.column_stack([*suspects, np.minimum(words.per_text / PASSAGE_WORDS, 1)]))
+    counts = np.zeros((len(texts), len(THRESHOLDS) + 1))
+    for chunk in chunks(texts):
+        words = _words(texts[chunk])
+        saved = np.fromiter(map(saving, words.vocabulary), np.int16, len(words.vocabulary))[words.indices]
+        owners = words.owners()
+        for most, threshold in zip(counts[chunk].T, THRESHOLDS):
+            found = np.flatnonzero(saved >= threshold)
+            places = found + owners[found] * PASSAGE_WORDS
+            np.maximum.at(most, owners[found], np.searchsorted(places, places + PASSAGE_WORDS) - np.arange(len(found)))
+        counts[chunk, -1] = np.minimum(words.per_text / PASSAGE_WORDS, 1)
+    return np.log1p(counts)
 
 
 @dataclass(frozen=True)
@@ -113,10 +117,7 @@ class ToxicityModel:
         def score_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             saving = lru_cache(_REMEMBERED_WORDS)(self.dictionaries.saving())
             for texts in batches:
-                log_odds = np.full(len(texts), self.intercept)
-                for chunk in chunks(texts):
-                    log_odds[chunk] += (_features(_words(texts[chunk]), saving) * self.weights).sum(axis=1)
-                yield pa.array(sigmoid(log_odds))
+                yield pa.array(sigmoid((_features(texts, saving) * self.weights).sum(axis=1) + self.intercept))
 
         return score_texts(text)
 
@@ -148,20 +149,30 @@ def fit_toxicity_model(texts: pa.Array, is_toxic: np.ndarray) -> ToxicityModel:
     features = np.zeros((len(texts), len(THRESHOLDS) + 1))
     for fold in range(_FOLDS):
         unseen = np.arange(len(texts)) % _FOLDS == fold
-        dictionaries = _train_dictionaries(_words(texts.filter(~unseen)), is_toxic[~unseen])
-        features[unseen] = _features(_words(texts.filter(unseen)), dictionaries.saving())
+        dictionaries = _train_dictionaries(texts.filter(~unseen), is_toxic[~unseen])
+        features[unseen] = _features(texts.filter(unseen), dictionaries.saving())
     weights, intercept = fit_logistic(features, is_toxic, ridge=0.3)
-    return ToxicityModel(_train_dictionaries(_words(texts), is_toxic), tuple(weights.tolist()), intercept)
+    return ToxicityModel(_train_dictionaries(texts, is_toxic), tuple(weights.tolist()), intercept)
 
 
-def _train_dictionaries(words: Words, is_toxic: np.ndarray) -> Dictionaries:
-    size = max(len(words.vocabulary), 1)
-    text, word = np.divmod(np.unique_counts(words.owners() * size + words.indices).values, size)
-    in_toxic, in_ordinary = word[is_toxic[text]], word[~is_toxic[text]]
+def _word_uses(texts: pa.Array, is_toxic: np.ndarray) -> tuple[list[bytes], np.ndarray, np.ndarray]:
+    """The vocabulary, and as indices into it the words of the toxic and of the ordinary texts, once per text."""
+    numbers: dict[bytes, int] = {}
+    uses = {label: [np.empty(0, np.int32)] for label in (True, False)}
+    for chunk in chunks(texts, CHUNK_BYTES // 4):
+        words = _words(texts[chunk])
+        numbered = np.array([numbers.setdefault(word, len(numbers)) for word in words.vocabulary], np.int32)
+        for label, own in zip(is_toxic[chunk], np.split(numbered[words.indices], np.cumsum(words.per_text))):
+            uses[label].append(np.unique(own))
+    return list(numbers), np.concatenate(uses[True]), np.concatenate(uses[False])
+
+
+def _train_dictionaries(texts: pa.Array, is_toxic: np.ndarray) -> Dictionaries:
+    vocabulary, in_toxic, in_ordinary = _word_uses(texts, is_toxic)
     if not len(in_toxic) or not len(in_ordinary):
         return Dictionaries(b"", b"")
 
-    windows = cache(lambda index: _windows(words.vocabulary[index]))
+    windows = cache(lambda index: _windows(vocabulary[index]))
 
     def train(uses: np.ndarray, dictionary_bytes: int) -> bytes:
         samples = [window for index in uses.tolist() for window in windows(index)]
@@ -171,11 +182,11 @@ def _train_dictionaries(words: Words, is_toxic: np.ndarray) -> Dictionaries:
             # The trainer refuses a handful of samples, which then make the dictionary as they are.
             return b"".join(samples)[:dictionary_bytes]
 
-    marked = _marked_words(words.vocabulary, in_toxic, in_ordinary)
+    marked = _marked_words(vocabulary, in_toxic, in_ordinary)
     toxic = train(in_toxic[marked[in_toxic]], TOXIC_DICTIONARY_BYTES)
     saving = Dictionaries(toxic, b"").saving()
     common = np.argsort(-np.bincount(in_ordinary), kind="stable")[:_COMMON_WORDS].tolist()
-    resembling = [index for index in common if not marked[index] and saving(words.vocabulary[index]) >= THRESHOLDS[0]]
+    resembling = [index for index in common if not marked[index] and saving(vocabulary[index]) >= THRESHOLDS[0]]
     return Dictionaries(toxic, train(in_ordinary[np.isin(in_ordinary, resembling)], ORDINARY_DICTIONARY_BYTES))
 
 

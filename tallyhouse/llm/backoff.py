@@ -20,12 +20,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from tallyhouse.llm.words import CHUNK_BYTES, Words, chunks, offsets_of
+from tallyhouse.llm.words import Words, chunks, offsets_of, total_words
 from tallyhouse.operators.frames import union_all
 from tallyhouse.operators.partitions import spread
 from tallyhouse.sources.scratch import materialize
 
 PENALTY = 0.4
+# The text in a block. Scoring one takes about fifty times as much memory; the scores do not depend on it.
+BLOCK_BYTES = 2 * 2**20
 # A partition of a count table holds the n-grams of about this many blocks of the corpus.
 BLOCKS_PER_BUCKET = 2
 
@@ -39,14 +41,14 @@ class NgramCounts:
     words: int
 
 
-def count_ngrams(corpus: DataFrame, order: int = 3, block_bytes: int = CHUNK_BYTES) -> NgramCounts:
+def count_ngrams(corpus: DataFrame, order: int = 3, block_bytes: int = BLOCK_BYTES) -> NgramCounts:
     """Count all n-grams of up to `order` words in every `text`. They keep their case and never span two texts."""
     blocks, buckets, words = _blocks(corpus.select("text"), block_bytes)
     tables = (materialize(_count_table(_explode(blocks, n, buckets))) for n in range(1, order + 1))
     return NgramCounts(tuple(tables), buckets, words)
 
 
-def score_with_counts(documents: DataFrame, model: NgramCounts, block_bytes: int = CHUNK_BYTES) -> DataFrame:
+def score_with_counts(documents: DataFrame, model: NgramCounts, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Score every whole text by the counts of another corpus.
 
     Returns `doc_id`, `n_words`, `n_unknown` (words that the corpus lacks, which score as if it had them once),
@@ -60,7 +62,7 @@ def score_with_counts(documents: DataFrame, model: NgramCounts, block_bytes: int
     return _sum_per_document(blocks, found, documents.schema["doc_id"], model.words, counted_in=False)
 
 
-def score_against_the_rest(documents: DataFrame, order: int = 3, block_bytes: int = CHUNK_BYTES) -> DataFrame:
+def score_against_the_rest(documents: DataFrame, order: int = 3, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """As `score_with_counts`, but each row is scored by the counts of all other rows, its copies included."""
     blocks, buckets, words = _blocks(documents.select("doc_id", "text"), block_bytes)
     found = []
@@ -81,7 +83,7 @@ def _blocks(documents: DataFrame, block_bytes: int) -> tuple[DataFrame, int, int
                 packed = pa.BufferOutputStream()
                 with pa.ipc.new_stream(packed, batch.schema, options=options) as writer:
                     writer.write(batch[chunk])
-                words = len(Words.of(batch["text"][chunk]).indices)
+                words = total_words(batch["text"][chunk])
                 yield pa.record_batch({"rows": [packed.getvalue().to_pybytes()], "words": [words]})
 
     packed = documents.mapInArrow(pack, "rows binary, words long")

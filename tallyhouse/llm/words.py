@@ -24,6 +24,11 @@ def word_count(text: Column | str) -> Column:
     return F.zeroifnull(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+"))).cast("long")
 
 
+def total_words(texts: pa.Array) -> int:
+    """The number of words in all of these texts."""
+    return np.count_nonzero(pc.binary_length(pc.ascii_split_whitespace(texts).flatten()))
+
+
 def chunks(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[slice]:
     """Consecutive runs of whole texts, of about `chunk_bytes` each."""
     sizes = pc.binary_length(texts).fill_null(0).to_numpy()

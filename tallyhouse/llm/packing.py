@@ -24,15 +24,20 @@ from tallyhouse.sources.scratch import materialize
 SEQUENCES_PER_POOL = 512
 
 
-def pack_documents(documents: DataFrame, tokenizer_file: str, end_id: int, capacity: int) -> DataFrame:
+def pack_documents(
+    documents: DataFrame, tokenizer_file: str, end_id: int, capacity: int, max_padding: float = 0.03
+) -> DataFrame:
     """The `token_pieces` of all documents, each with its `sequence_id` and its `offset` there.
 
-    Only a document longer than `capacity` is cut. A sequence's pieces follow each other from offset 0 without a
-    gap. Sequence ids are unique but not consecutive.
+    A document that fits a sequence stays whole, unless the lengths in its pool combine so badly that more than
+    `max_padding` would be wasted. A sequence's pieces follow each other from offset 0 without a gap. Sequence ids
+    are unique but not consecutive.
 
     Every row is packed, also a repeated one or one with a null id, and a null or empty text as `end_id` alone.
     Copies are dealt to pools independently, so they neither crowd one task nor keep together.
     """
+    if not 0 <= max_padding < 1:
+        raise ValueError("max_padding must be at least 0 and below 1")
     pieces = materialize(token_pieces(documents, tokenizer_file, end_id, capacity))
     pools = math.ceil((pieces.agg(F.sum("length")).first()[0] or 1) / (capacity * SEQUENCES_PER_POOL))
 
@@ -41,15 +46,19 @@ def pack_documents(documents: DataFrame, tokenizer_file: str, end_id: int, capac
         order = np.lexsort([pool[name].to_numpy() for name in ("start", "doc_no", "ticket")])
         lengths = pool["length"].to_numpy()[order]
         sequences = fewest_sequences(lengths, capacity)
-        placed = np.argsort(sequences, kind="stable")
-        sequences, before = sequences[placed], offsets_of(lengths[placed])[:-1]
-        return (
-            pool.drop_columns(["ticket", "pool"])
-            .take(order[placed])
-            .append_column("sequence_id", [sequences * pools + pool["pool"][0].as_py()])
-            .append_column("offset", [before - before[np.searchsorted(sequences, sequences)]])
-        )
-
+        piece, skipped, lengths, sequences = fill_gaps(lengths, sequences, capacity, max_padding)
+        placed, before = pool.take(order[piece]), offsets_of(lengths)[:-1]
+        spans = zip(placed["ids"].to_pylist(), skipped * ID_TYPE.itemsize, (skipped + lengths) * ID_TYPE.itemsize)
+        changed = {
+            "start": placed["start"].to_numpy() + skipped,
+            "length": lengths,
+            "ids": [ids[start:end] for ids, start, end in spans],
+            "sequence_id": sequences * pools + pool["pool"][0].as_py(),
+            "offset": before - before[np.searchsorted(sequences, sequences)],
+        }
+        return pa.table({name: placed[name] for name in columns} | changed)
+
+    columns = pieces.columns
     ticket = F.xxhash64("doc_no", "start")
     dealt = pieces.withColumns({"ticket": ticket, "pool": F.pmod(ticket, F.lit(pools))})
     schema = StructType([*pieces.schema, *StructType.fromDDL("sequence_id long, offset long")])
@@ -93,6 +102,25 @@ def fewest_sequences(lengths: np.ndarray, capacity: int) -> np.ndarray:
     return sequences
 
 
+def fill_gaps(lengths: np.ndarray, sequences: np.ndarray, capacity: int, max_padding: float) -> np.ndarray:
+    """Cut up the emptiest sequences into the widest gaps of the others, as far as `max_padding` demands.
+
+    Returns four rows, in order of sequence: which piece, how many of its ids are skipped, how many are taken, and
+    the sequence that they go to.
+    """
+    filled = np.bincount(sequences, lengths).astype(np.int64)
+    allowed = max(math.ceil(filled.sum() / capacity), math.floor(filled.sum() / capacity / (1 - max_padding)))
+    given_up, kept = np.split(np.argsort(filled, kind="stable"), [max(len(filled) - allowed, 0)])
+    staying, moving = (np.flatnonzero(np.isin(sequences, chosen)) for chosen in (kept, given_up))
+
+    piece_starts, gap_starts = offsets_of(lengths[moving]), offsets_of(capacity - filled[kept])
+    cuts = np.union1d(piece_starts, gap_starts[gap_starts < piece_starts[-1]])
+    piece, gap = (np.searchsorted(starts, cuts[:-1], side="right") - 1 for starts in (piece_starts, gap_starts))
+    whole = staying, np.zeros_like(staying), lengths[staying], sequences[staying]
+    parts = np.hstack([whole, (moving[piece], cuts[:-1] - piece_starts[piece], np.diff(cuts), kept[gap])])
+    return parts[:, np.argsort(parts[-1], kind="stable")]
+
+
 def largest_differencing(sizes: np.ndarray, parts: int) -> np.ndarray:
     """A part number for each size, such that the parts' sums are nearly equal.
 

@@ -22,6 +22,25 @@ def ids_in(content: bytes) -> list[int]:
     return np.frombuffer(content, "<u4").tolist()
 
 
+def assert_round_trip(spark, rows: list[tuple], name: str, fill: float) -> None:
+    """The pieces give back every document's ids, and fill sequences of 512 without gaps to at least that share."""
+    pieces = pack_documents(documents_of(spark, rows), tokenizer_file(name), end_id=2, capacity=512).collect()
+
+    documents, filled = defaultdict(list), Counter()
+    for piece in sorted(pieces, key=lambda piece: piece.start):
+        assert piece.start == len(documents[piece.doc_no, piece.doc_id, piece.doc_tokens])
+        documents[piece.doc_no, piece.doc_id, piece.doc_tokens] += ids_in(piece.ids)
+    for piece in sorted(pieces, key=lambda piece: piece.offset):
+        assert piece.offset == filled[piece.sequence_id] and piece.length == len(piece.ids) // 4 > 0
+        filled[piece.sequence_id] += piece.length
+
+    tokenizer = Tokenizer.from_file(tokenizer_file(name))
+    encoded = [(key, (*tokenizer.encode(text or "", add_special_tokens=False).ids, 2)) for key, text in rows]
+    rebuilt = Counter((key, tokens, tuple(ids)) for (_, key, tokens), ids in documents.items())
+    assert rebuilt == Counter((key, len(ids), ids) for key, ids in encoded)
+    assert max(filled.values()) <= 512 and filled.total() > fill * 512 * len(filled)
+
+
 @pytest.mark.parametrize("parts", [2, 3, 7])
 def test_differencing_gives_the_sums_of_its_textbook_form(parts):
     sizes = Random(parts).sample(range(10**9), 40)
@@ -54,21 +73,11 @@ def test_every_id_lies_in_exactly_one_place(spark, monkeypatch, name, remembered
     texts = [prose(random, int(random.lognormvariate(3, 1))) for _ in range(400)] + [prose(random, 30_000)]
     texts += ["".join(random.choices(tricky, k=12)) for _ in range(100)]
     rows = with_odd_rows(["a<|endoftext|>b <|ENDOFTEXT|>", *texts])
-    pieces = pack_documents(documents_of(spark, rows), tokenizer_file(name), end_id=2, capacity=512).collect()
+    assert_round_trip(spark, rows, name, fill=0.98)
 
-    documents, filled = defaultdict(list), Counter()
-    for piece in sorted(pieces, key=lambda piece: piece.start):
-        assert piece.start == len(documents[piece.doc_no, piece.doc_id, piece.doc_tokens])
-        documents[piece.doc_no, piece.doc_id, piece.doc_tokens] += ids_in(piece.ids)
-    for piece in sorted(pieces, key=lambda piece: piece.offset):
-        assert piece.offset == filled[piece.sequence_id] and piece.length == len(piece.ids) // 4
-        filled[piece.sequence_id] += piece.length
 
-    tokenizer = Tokenizer.from_file(tokenizer_file(name))
-    encoded = [(key, (*tokenizer.encode(text or "", add_special_tokens=False).ids, 2)) for key, text in rows]
-    rebuilt = Counter((key, tokens, tuple(ids)) for (_, key, tokens), ids in documents.items())
-    assert rebuilt == Counter((key, len(ids), ids) for key, ids in encoded)
-    assert max(filled.values()) <= 512 and filled.total() > 0.98 * 512 * len(filled)
+def test_documents_are_cut_where_their_lengths_would_waste_half_of_each_sequence(spark):
+    assert_round_trip(spark, [(key, f"{key} " + "one two " * 130) for key in range(100)], WORD_BPE, fill=0.97)
 
 
 def test_copies_of_one_row_are_spread_and_survive_a_lost_executor(spark, monkeypatch):

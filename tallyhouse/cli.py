@@ -20,6 +20,7 @@ from tallyhouse.loading import load
 from tallyhouse.loading.export import BadExport
 from tallyhouse.loading.merge import merge_export
 from tallyhouse.loading.order_lines import apply_order_feed
+from tallyhouse.loading.refresh import refresh_model
 from tallyhouse.loading.stored_model import drop_model, table_sizes
 from tallyhouse.model import SalesModel
 from tallyhouse.plans import analysis, estimates, loads, quality, streams, tables
@@ -90,6 +91,21 @@ def _apply(spark: SparkSession, options: argparse.Namespace) -> None:
     apply_order_feed(Warehouse(spark, options.warehouse), feed)
 
 
+def _refresh(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Apply customer changes, till messages and export files, and renew the reports, all in one commit."""
+
+    def read_feed(table: schema.Table, path: str | None) -> DataFrame | None:
+        return spark.read.schema(table.schema).parquet(path) if path else None
+
+    return refresh_model(
+        Warehouse(spark, options.warehouse),
+        read_feed(schema.CUSTOMER_FEED, options.customers),
+        read_feed(schema.ORDER_FEED, options.orders),
+        read_export(spark, options.export) if options.export else None,
+        options.strict,
+    )
+
+
 def _publish(spark: SparkSession, options: argparse.Namespace) -> None:
     """Write the eleven reports into the warehouse they are made from."""
     reports.publish_reports(Warehouse(spark, options.warehouse), options.name)
@@ -183,6 +199,12 @@ def _parser() -> argparse.ArgumentParser:
     loading.add_argument("--mode", choices=["replace", "resume", "append", "merge"], default="replace")
     loading.add_argument("--strict", action="store_true", help="refuse an export that has a bad item")
 
+    refreshing = command(_refresh, "warehouse")
+    refreshing.add_argument("--customers", metavar="FEED", help="a Parquet feed of customer changes")
+    refreshing.add_argument("--orders", metavar="FEED", help="a Parquet feed of till messages")
+    refreshing.add_argument("--export", help="an export file, or a folder of them")
+    refreshing.add_argument("--strict", action="store_true", help="publish nothing if the export has a bad item")
+
     command(_import, "folder", "warehouse").add_argument("--table", action="append", choices=schema.TABLES)
     command(_apply, "feed", "warehouse")
     command(_publish, "warehouse").add_argument("--name", help="the customer of the one-customer reports")

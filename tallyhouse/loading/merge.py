@@ -28,27 +28,32 @@ def merge_export(warehouse: Warehouse, records: DataFrame, strict: bool = False)
     content, so one that any earlier load took in, under whatever name, adds nothing.
     """
     with scratch_scope(warehouse.spark), warehouse.commit() as draft:
-        create_model(draft)
-        records = after_loaded_files(draft, records)
-        new_files = _unloaded_files(draft, records)
-        if new_files.isEmpty():
-            return draft.read(ORDER_DETAIL.name).limit(0)
-
-        export = Export(lookup_join(records, new_files.select("file_id"), "file_id", "left_semi"), strict)
-        stored = {dimension: draft.read(dimension.name) for dimension in NAME_COLUMN}
-        highest = highest_ids(draft, MODEL_TABLES)
-        added: dict[Table, DataFrame] = {}
-
-        def append_table(table: Table) -> None:
-            merged = SalesModel.from_warehouse(draft)
-            if table is ORDER_DETAIL:
-                rows = builders.build_order_lines(export, merged, highest[table])
-            else:
-                rows = _unknown_names(table, export, merged, highest[table])
-            added[table] = draft.append(table.name, rows)
-
-        parents_first(draft.spark, append_table, lambda: record_load(draft, export))
-        require_sound(added, stored)
+        return stage_export(draft, records, strict)
+
+
+def stage_export(draft: Draft, records: DataFrame, strict: bool = False) -> DataFrame:
+    """`merge_export` as part of a larger commit."""
+    create_model(draft)
+    records = after_loaded_files(draft, records)
+    new_files = _unloaded_files(draft, records)
+    if new_files.isEmpty():
+        return draft.read(ORDER_DETAIL.name).limit(0)
+
+    export = Export(lookup_join(records, new_files.select("file_id"), "file_id", "left_semi"), strict)
+    stored = {dimension: draft.read(dimension.name) for dimension in NAME_COLUMN}
+    highest = highest_ids(draft, MODEL_TABLES)
+    added: dict[Table, DataFrame] = {}
+
+    def append_table(table: Table) -> None:
+        merged = SalesModel.from_warehouse(draft)
+        if table is ORDER_DETAIL:
+            rows = builders.build_order_lines(export, merged, highest[table])
+        else:
+            rows = _unknown_names(table, export, merged, highest[table])
+        added[table] = draft.append(table.name, rows)
+
+    parents_first(draft.spark, append_table, lambda: record_load(draft, export))
+    require_sound(added, stored)
     return added[ORDER_DETAIL]
 
 

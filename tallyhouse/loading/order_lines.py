@@ -55,17 +55,22 @@ def apply_order_feed(warehouse: Warehouse, feed: DataFrame) -> None:
     read only if the warehouse keeps the quarterly report, once, to bring that up to date in the same commit.
     """
     with scratch_scope(warehouse.spark), warehouse.commit() as draft:
-        draft.create(ORDER_DETAIL.name, ORDER_DETAIL.schema)
-        before = draft.read_with_removed(ORDER_DETAIL.name)
-        marks = F.struct(*feeds.MESSAGE_ORDER).alias(VERSION), feeds.is_kind("void").alias(REMOVED)
-        stated = feeds.with_order_date(feeds.winning_messages(feed.drop("store_id")))
-        changes, _ = run_together(
-            warehouse.spark,
-            lambda: draft.upsert(ORDER_DETAIL.name, stated.select(*ORDER_DETAIL.columns, *marks), ["order_id"]),
-            lambda: _set_aside(draft, feed.where(~feeds.is_valid_message())),
-        )
-        if QUARTERLY_SALES_TABLE in draft.tables:
-            _refresh_quarterly_sales(draft, before, changes)
+        stage_order_feed(draft, feed)
+
+
+def stage_order_feed(draft: Draft, feed: DataFrame) -> None:
+    """`apply_order_feed` as part of a larger commit."""
+    draft.create(ORDER_DETAIL.name, ORDER_DETAIL.schema)
+    before = draft.read_with_removed(ORDER_DETAIL.name)
+    marks = F.struct(*feeds.MESSAGE_ORDER).alias(VERSION), feeds.is_kind("void").alias(REMOVED)
+    stated = feeds.with_order_date(feeds.winning_messages(feed.drop("store_id")))
+    changes, _ = run_together(
+        draft.spark,
+        lambda: draft.upsert(ORDER_DETAIL.name, stated.select(*ORDER_DETAIL.columns, *marks), ["order_id"]),
+        lambda: _set_aside(draft, feed.where(~feeds.is_valid_message())),
+    )
+    if QUARTERLY_SALES_TABLE in draft.tables:
+        _refresh_quarterly_sales(draft, before, changes)
 
 
 def _set_aside(draft: Draft, messages: DataFrame) -> None:

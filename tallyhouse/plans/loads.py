@@ -9,10 +9,22 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.loading import load
 from tallyhouse.loading.export import good_items, parse_items
 from tallyhouse.loading.merge import merge_export
+from tallyhouse.loading.refresh import refresh_model
 from tallyhouse.loading.stored_model import load_progress, load_summary
+from tallyhouse.model import SalesModel
 from tallyhouse.plans.workspace import archived_records, open_output, restored_export, working_copy
 from tallyhouse.reports import country_rank_in_region, publish_reports, table_of
-from tallyhouse.schema import CATEGORY, COUNTRY, CUSTOMER, MODEL_TABLES, PRODUCT, REGION, Table
+from tallyhouse.schema import (
+    CATEGORY,
+    COUNTRY,
+    CUSTOMER,
+    CUSTOMER_FEED,
+    MODEL_TABLES,
+    ORDER_FEED,
+    PRODUCT,
+    REGION,
+    Table,
+)
 from tallyhouse.sources.export_files import read_export
 from tallyhouse.sources.warehouse import Warehouse
 
@@ -67,6 +79,16 @@ def merge_export_into_model(spark: SparkSession, folder: str, output: str | None
     return merge_export(working_copy(spark, folder, output, *MODEL_TABLES), archived_records(spark, folder))
 
 
+def refresh_model_and_reports(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Apply both feeds and the export to the model and its reports; returns what moved per country and year."""
+    source = SalesModel.open(spark, folder)
+    warehouse = working_copy(spark, folder, open_output(spark, output).root, *MODEL_TABLES)
+    if table_of(country_rank_in_region) not in warehouse.snapshot().tables:
+        publish_reports(warehouse)
+    inputs = source.table(CUSTOMER_FEED), source.table(ORDER_FEED), archived_records(spark, folder)
+    return refresh_model(warehouse, *inputs)
+
+
 def _build(spark: SparkSession, folder: str, output: str | None, *tables: Table) -> DataFrame:
     warehouse = open_output(spark, output)
     load.load_tables(warehouse, archived_records(spark, folder), *tables)

@@ -1,6 +1,6 @@
 """What the jobs in `loads` return, in DuckDB's SQL."""
 
-from tallyhouse.plans.shared_sql import ITEMS, LOADED, RECORDS
+from tallyhouse.plans.shared_sql import ITEMS, LOADED, MESSAGES, RECORDS, VALID_CHANGES
 
 _SIZES = f"""{LOADED},
     sizes (table_name, row_count, max_id) AS (
@@ -86,3 +86,57 @@ MERGE_EXPORT_INTO_MODEL = f"""
            customer_id, product_id, order_date, quantity_ordered
     FROM good JOIN people USING (file_id, line_no)
     JOIN all_customers USING (full_name) JOIN all_products USING (product_name)"""
+
+REFRESH_MODEL_AND_REPORTS = f"""
+    WITH {ITEMS}, {MESSAGES}, {VALID_CHANGES},
+    changed_customers AS (
+        SELECT customer_id, first_name || ' ' || last_name AS full_name, country_id
+        FROM dim_customer ANTI JOIN valid_changes USING (customer_id)
+        UNION ALL
+        SELECT customer_id, first_name || ' ' || last_name, country_id FROM valid_changes
+        QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY changed_at DESC, change_id DESC) = 1
+    ),
+    all_countries AS (
+        SELECT country_id, country_name FROM dim_country
+        UNION ALL
+        SELECT (SELECT coalesce(max(country_id), 0) FROM dim_country) + row_number() OVER (ORDER BY country), country
+        FROM (SELECT country FROM records EXCEPT SELECT country_name FROM dim_country)
+    ),
+    all_customers AS (
+        SELECT * FROM changed_customers
+        UNION ALL
+        SELECT (SELECT coalesce(max(customer_id), 0) FROM changed_customers) + row_number() OVER (ORDER BY full_name),
+               full_name, (SELECT max(country_id) FROM all_countries WHERE country_name = country)
+        FROM (SELECT full_name, last(country ORDER BY file_id, line_no) AS country
+              FROM people ANTI JOIN changed_customers USING (full_name) GROUP BY 1)
+    ),
+    all_products AS (
+        SELECT product_id, product_name, unit_price FROM dim_product
+        UNION ALL
+        SELECT (SELECT coalesce(max(product_id), 0) FROM dim_product) + row_number() OVER (ORDER BY product_name),
+               product_name, last(unit_price ORDER BY file_id, line_no, item_no)
+        FROM good ANTI JOIN dim_product USING (product_name) GROUP BY product_name
+    ),
+    all_lines AS (
+        SELECT * EXCLUDE (order_id) FROM order_detail ANTI JOIN winners USING (order_id)
+        UNION ALL SELECT * EXCLUDE (order_id) FROM standing
+        UNION ALL
+        SELECT customer_id, product_id, order_date, quantity_ordered
+        FROM good JOIN people USING (file_id, line_no)
+        JOIN (SELECT full_name, max(customer_id) AS customer_id FROM all_customers GROUP BY 1) USING (full_name)
+        JOIN (SELECT product_name, max(product_id) AS product_id FROM all_products GROUP BY 1) USING (product_name)
+    ),
+    sides (is_after, country_name, order_year, amount) AS (
+        SELECT false, country_name, year(order_date)::INT, quantity_ordered * unit_price::DECIMAL(28, 2)
+        FROM order_detail LEFT JOIN dim_product USING (product_id)
+        LEFT JOIN dim_customer USING (customer_id) LEFT JOIN dim_country USING (country_id)
+        UNION ALL
+        SELECT true, country_name, year(order_date)::INT, quantity_ordered * unit_price::DECIMAL(28, 2)
+        FROM all_lines LEFT JOIN all_products USING (product_id)
+        LEFT JOIN all_customers USING (customer_id) LEFT JOIN all_countries USING (country_id)
+    )
+    SELECT country_name, order_year,
+           count(*) FILTER (NOT is_after) AS lines_before, count(*) FILTER (is_after) AS lines_after,
+           coalesce(sum(amount) FILTER (NOT is_after), 0)::DOUBLE AS revenue_before,
+           coalesce(sum(amount) FILTER (is_after), 0)::DOUBLE AS revenue_after
+    FROM sides GROUP BY 1, 2"""

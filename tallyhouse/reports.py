@@ -26,7 +26,7 @@ from tallyhouse.operators.frames import run_together
 from tallyhouse.operators.ranking import top_ranked
 from tallyhouse.schema import COUNTRY
 from tallyhouse.sources.scratch import materialize, scratch_scope
-from tallyhouse.sources.warehouse import Warehouse
+from tallyhouse.sources.warehouse import Draft, Warehouse
 
 QUARTER = ("Year", "Quarter")
 CUSTOMER_QUARTER = (*QUARTER, "CustomerID")
@@ -236,13 +236,17 @@ def publish_reports(warehouse: Warehouse, customer_name: str | None = None) -> N
     without customers has neither.
     """
     with scratch_scope(warehouse.spark), warehouse.commit() as draft:
-        model = SalesModel.from_warehouse(draft)
-        name = first_customer_name(model) if customer_name is None else customer_name
-        results = {} if name is None else {report: report(model, name) for report in CUSTOMER_REPORTS}
-        results |= {report: report(model) for report in LINE_REPORTS}
-        amounts = materialize(quarter_amounts(model.priced_lines()))
-        results |= {report: report(model, amounts=amounts) for report in REVENUE_REPORTS}
-
-        draft.drop(*map(table_of, CUSTOMER_REPORTS))
-        writes = (partial(draft.replace, table_of(report), rows) for report, rows in results.items())
-        run_together(warehouse.spark, *writes)
+        stage_reports(draft, customer_name)
+
+
+def stage_reports(draft: Draft, customer_name: str | None = None) -> None:
+    """`publish_reports` as part of a larger commit, on the model as that commit leaves it so far."""
+    model = SalesModel.from_warehouse(draft)
+    name = first_customer_name(model) if customer_name is None else customer_name
+    results = {} if name is None else {report: report(model, name) for report in CUSTOMER_REPORTS}
+    results |= {report: report(model) for report in LINE_REPORTS}
+    amounts = materialize(quarter_amounts(model.priced_lines()))
+    results |= {report: report(model, amounts=amounts) for report in REVENUE_REPORTS}
+
+    draft.drop(*map(table_of, CUSTOMER_REPORTS))
+    run_together(draft.spark, *(partial(draft.replace, table_of(report), rows) for report, rows in results.items()))

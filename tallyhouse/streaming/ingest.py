@@ -8,13 +8,12 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tallyhouse.functions.money import as_double, line_amount
 from tallyhouse.loading import feeds
+from tallyhouse.loading.customer_changes import stage_customer_changes
 from tallyhouse.loading.export import ITEMS_TABLE, REJECTS_TABLE, Export, bad_items, good_items, parse_items
 from tallyhouse.loading.load import quarantine
-from tallyhouse.operators.frames import run_together
-from tallyhouse.operators.ranking import latest_per_key
-from tallyhouse.schema import COUNTRY, CUSTOMER, EXPORT_LINES
+from tallyhouse.schema import CUSTOMER, EXPORT_LINES
 from tallyhouse.sources.export_files import records_from_lines, records_from_text, scan_text
-from tallyhouse.sources.warehouse import VERSION, Draft, Snapshot, Warehouse, no_rows
+from tallyhouse.sources.warehouse import Draft, Snapshot, Warehouse, no_rows
 from tallyhouse.streaming.commits import append_unseen, commit_each_batch
 
 MESSAGES_TABLE = "order_messages"
@@ -22,7 +21,6 @@ MESSAGES_TABLE = "order_messages"
 INGESTED_FILES_TABLE = "ingested_export_files"
 
 _HIGHEST_FILE_NOTE = "highest_export_file_id"
-_CHANGE_ORDER = ("changed_at", "change_id")
 
 
 def ingest_exports(folder: str, warehouse: Warehouse, max_bytes: int | None = None) -> DataStreamWriter:
@@ -72,19 +70,9 @@ def ingest_orders(messages: DataFrame, warehouse: Warehouse) -> DataStreamWriter
 
 
 def upsert_customers(changes: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
-    """Keep the customer table at each customer's latest valid change, and set invalid changes aside.
-
-    Each change is stored with its time as its version, so arrival order does not matter and a batch reads no
-    customer.
-    """
+    """Keep the customer table at each customer's latest valid change, in whatever order the changes arrive."""
 
     def apply_changes(batch: DataFrame, draft: Draft) -> None:
-        valid, refused = feeds.split_customer_changes(batch, draft.read(COUNTRY.name))
-        newest = latest_per_key(valid, [CUSTOMER.key], _CHANGE_ORDER).withColumn(VERSION, F.struct(*_CHANGE_ORDER))
-        run_together(
-            draft.spark,
-            lambda: draft.upsert(CUSTOMER.name, newest.drop(*_CHANGE_ORDER), [CUSTOMER.key]),
-            lambda: draft.upsert(feeds.CUSTOMER_REJECTS_TABLE, refused.distinct(), ["change_id"]),
-        )
+        stage_customer_changes(draft, batch)
 
     return commit_each_batch(changes, warehouse, CUSTOMER.name, apply_changes)

@@ -25,10 +25,11 @@ from tallyhouse.loading.stored_model import drop_model, table_sizes
 from tallyhouse.model import SalesModel
 from tallyhouse.plans import analysis, estimates, loads, quality, streams, tables
 from tallyhouse.plans import reports as report_jobs
+from tallyhouse.quality.cleaning import clean_export
 from tallyhouse.quality.constraints import ConstraintViolation
 from tallyhouse.session import build_session
-from tallyhouse.sources.export_files import read_export
-from tallyhouse.sources.warehouse import CommitConflict, MissingTable, Warehouse
+from tallyhouse.sources.export_files import read_export, read_export_lines
+from tallyhouse.sources.warehouse import CommitConflict, MissingTable, Warehouse, no_rows
 from tallyhouse.sql import run_statement
 from tallyhouse.streaming import ingest, live_reports, stores
 from tallyhouse.streaming.commits import drain
@@ -50,7 +51,15 @@ JOB_OPTIONS = {
 }
 
 # Errors that the caller can put right, and that need no traceback.
-REFUSALS = (AnalysisException, BadExport, CommitConflict, ConstraintViolation, MissingTable, reports.UnknownCustomer)
+REFUSALS = (
+    AnalysisException,
+    BadExport,
+    CommitConflict,
+    ConstraintViolation,
+    FileExistsError,
+    MissingTable,
+    reports.UnknownCustomer,
+)
 
 # Each stream of Parquet files, with the feeds whose landing folders it takes.
 FEED_STREAMS = {
@@ -77,6 +86,14 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return table_sizes(warehouse.snapshot())
 
 
+def _clean(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Mend export files into a new folder that a strict load accepts, and note each change in a warehouse."""
+    warehouse, product = Warehouse(spark, options.warehouse), schema.PRODUCT
+    stored = warehouse.snapshot()
+    products = stored.read(product.name) if product.name in stored.tables else no_rows(spark, product.schema)
+    print(clean_export(warehouse, read_export_lines(spark, options.export), products, options.to))
+
+
 def _import(spark: SparkSession, options: argparse.Namespace) -> None:
     """Copy Parquet tables into a warehouse, replacing those of the same name."""
     source = SalesModel.open(spark, options.folder)
@@ -199,6 +216,8 @@ def _parser() -> argparse.ArgumentParser:
     loading.add_argument("--mode", choices=["replace", "resume", "append", "merge"], default="replace")
     loading.add_argument("--strict", action="store_true", help="refuse an export that has a bad item")
 
+    command(_clean, "export", "warehouse").add_argument("--to", metavar="FOLDER", help="by default in the warehouse")
+
     refreshing = command(_refresh, "warehouse")
     refreshing.add_argument("--customers", metavar="FEED", help="a Parquet feed of customer changes")
     refreshing.add_argument("--orders", metavar="FEED", help="a Parquet feed of till messages")

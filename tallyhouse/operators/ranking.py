@@ -27,3 +27,9 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]
     others = [column for column in rows.columns if column not in keys]
     latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*others), F.struct(*order_by)).alias("_latest"))
     return latest.select(*(column if column in keys else f"_latest.{column}" for column in rows.columns))
+
+
+def commonest_per_key(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
+    """Each key's most frequent `value`, the lowest on a tie, as the column `name`."""
+    counts = rows.groupBy(*keys, value).agg(F.count("*").alias("_count"))
+    return counts.groupBy(*keys).agg(F.min_by(value, F.struct(-F.col("_count"), value)).alias(name))

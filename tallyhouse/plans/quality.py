@@ -8,7 +8,7 @@ from tallyhouse.loading.export import ITEMS_TABLE, REJECTS_TABLE, Export, good_i
 from tallyhouse.loading.load import load_tables, quarantine
 from tallyhouse.model import SalesModel
 from tallyhouse.plans.workspace import archived_records, open_output, read_table, working_copy
-from tallyhouse.quality import constraints, customers, exports, order_lines
+from tallyhouse.quality import cleaning, constraints, customers, exports, order_lines
 from tallyhouse.schema import CUSTOMER, EXPORT_LINES, FEED_TABLES, MODEL_TABLES, ORDER_DETAIL, PRODUCT
 
 
@@ -49,6 +49,13 @@ def fill_missing_prices(spark: SparkSession, folder: str) -> DataFrame:
     return exports.fill_missing_prices(Export(archived_records(spark, folder)), read_table(spark, folder, PRODUCT))
 
 
+def clean_export(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Mend the export into files that a strict load accepts, noting every change; returns the cleaned records."""
+    source, warehouse = SalesModel.open(spark, folder), open_output(spark, output)
+    cleaning.clean_export(warehouse, source.table(EXPORT_LINES), source.products)
+    return warehouse.read(cleaning.CLEANED_TABLE)
+
+
 def check_foreign_keys(spark: SparkSession, folder: str) -> DataFrame:
     """The references in the model and the feeds that find no parent."""
     return constraints.missing_parents(SalesModel.open(spark, folder), MODEL_TABLES + FEED_TABLES)

@@ -70,19 +70,56 @@ RECONCILE_EXPORT_REVENUE = f"""
            loaded::DOUBLE AS loaded_revenue, (loaded - stated)::DOUBLE AS difference
     FROM totals"""
 
-FILL_MISSING_PRICES = f"""
-    WITH {ITEMS},
+_FILLED = f"""{ITEMS},
     usual AS (
         SELECT product_name, unit_price AS usual_price FROM good GROUP BY 1, 2
         QUALIFY row_number() OVER (PARTITION BY product_name ORDER BY count(*) DESC, unit_price) = 1
     ),
-    held AS (SELECT product_name, arg_max(unit_price, product_id) AS stored_price FROM dim_product GROUP BY 1)
-    SELECT file_id, line_no, item_no, product_name, coalesce(usual_price, stored_price) AS unit_price,
-           CASE WHEN usual_price IS NOT NULL THEN 'export' WHEN stored_price IS NOT NULL THEN 'stored'
-                ELSE 'none' END AS price_source
-    FROM items LEFT JOIN usual USING (product_name) LEFT JOIN held USING (product_name)
-    WHERE items.unit_price IS NULL AND category_name IS NOT NULL AND category_description IS NOT NULL
-      AND quantity_ordered IS NOT NULL AND order_date IS NOT NULL"""
+    held AS (SELECT product_name, arg_max(unit_price, product_id) AS stored_price FROM dim_product GROUP BY 1),
+    filled AS (
+        SELECT file_id, line_no, item_no, product_name, coalesce(usual_price, stored_price) AS unit_price,
+               CASE WHEN usual_price IS NOT NULL THEN 'export' WHEN stored_price IS NOT NULL THEN 'stored'
+                    ELSE 'none' END AS price_source
+        FROM items LEFT JOIN usual USING (product_name) LEFT JOIN held USING (product_name)
+        WHERE items.unit_price IS NULL AND category_name IS NOT NULL AND category_description IS NOT NULL
+          AND quantity_ordered IS NOT NULL AND order_date IS NOT NULL
+    )"""
+
+FILL_MISSING_PRICES = f"WITH {_FILLED} SELECT * FROM filled"
+
+_LISTS = ", ".join(
+    f"string_agg({element}, ';' ORDER BY item_no)"
+    for element in ("product_name", "category_name", "category_description", "price", "quantity_text", "date_text")
+)
+
+CLEAN_EXPORT = f"""
+    WITH {_FILLED},
+    firsts AS (
+        SELECT file_id, line_no FROM export_lines SEMI JOIN records USING (file_id, line_no)
+        QUALIFY row_number() OVER (PARTITION BY line_text ORDER BY file_id, line_no) = 1
+    ),
+    given AS (SELECT file_id, line_no, item_no, unit_price::TEXT AS new_price FROM filled WHERE abs(unit_price) < 1e12),
+    mended AS (
+        SELECT *, coalesce(new_price, price_text) AS price FROM items LEFT JOIN given USING (file_id, line_no, item_no)
+        WHERE reason IS NULL OR new_price IS NOT NULL
+    ),
+    listed AS (
+        SELECT file_id, line_no, concat_ws(chr(9), {_LISTS}) AS lists,
+               count(*) AS item_count, count(new_price) AS prices_filled
+        FROM mended JOIN firsts USING (file_id, line_no) GROUP BY 1, 2
+    ),
+    remaining AS (SELECT *, {cleaned("country")} AS land FROM records JOIN listed USING (file_id, line_no)),
+    spellings AS (
+        SELECT land, country AS usual_country FROM remaining GROUP BY 1, 2
+        QUALIFY row_number() OVER (PARTITION BY land ORDER BY count(*) DESC, country) = 1
+    ),
+    regions AS (
+        SELECT land, region AS usual_region FROM remaining GROUP BY 1, 2
+        QUALIFY row_number() OVER (PARTITION BY land ORDER BY count(*) DESC, region) = 1
+    )
+    SELECT file_id, line_no, concat_ws(chr(9), name, address, city, usual_country, usual_region, lists) AS line_text,
+           item_count, prices_filled
+    FROM remaining JOIN spellings USING (land) JOIN regions USING (land)"""
 
 CHECK_FOREIGN_KEYS = " UNION ALL ".join(
     f"""

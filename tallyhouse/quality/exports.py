@@ -11,6 +11,7 @@ from tallyhouse.loading.export import ITEM_PLACE, RECORD_PLACE, Export, good_ite
 from tallyhouse.loading.lookups import NAME_COLUMN, name_lookup, name_lookups
 from tallyhouse.model import SalesModel
 from tallyhouse.operators.joins import lookup_join
+from tallyhouse.operators.ranking import commonest_per_key
 from tallyhouse.schema import PRODUCT
 
 
@@ -143,12 +144,7 @@ def fill_missing_prices(export: Export, products: DataFrame) -> DataFrame:
     unpriced = export.items.where(F.isnull("unit_price")).dropna(
         subset=["category_name", "category_description", "quantity_ordered", "order_date"]
     )
-    usual = (
-        export.purchases.groupBy("product_name", "unit_price")
-        .count()
-        .groupBy("product_name")
-        .agg(F.min_by("unit_price", F.struct(-F.col("count"), "unit_price")).alias("usual_price"))
-    )
+    usual = commonest_per_key(export.purchases, ["product_name"], "unit_price", "usual_price")
     stored = name_lookup(PRODUCT, products, "unit_price").select(
         "product_name", F.col("unit_price").alias("stored_price")
     )

@@ -21,6 +21,7 @@ CUSTOMER_FIELDS = ("name", "address", "city", "country", "region")
 LIST_FIELDS = ("products", "categories", "descriptions", "prices", "quantities", "dates")
 RECORD_FIELDS = CUSTOMER_FIELDS + LIST_FIELDS
 RECORD_COLUMNS = ("file_id", "line_no", "field_count", *RECORD_FIELDS)
+HEADER = "\t".join(RECORD_FIELDS)
 
 LINES_PER_PART = 200_000
 
@@ -38,9 +39,14 @@ def _split_fields(lines: DataFrame) -> DataFrame:
     )
 
 
+def record_lines(lines: DataFrame) -> DataFrame:
+    """The numbered lines that hold a record: all but headers and blank ones."""
+    return lines.where((F.col("line_no") > 1) & ~is_blank("line_text"))
+
+
 def records_from_lines(lines: DataFrame) -> DataFrame:
     """The records among lines that already carry their `file_id` and `line_no`."""
-    return _split_fields(lines.where((F.col("line_no") > 1) & ~is_blank("line_text"))).select(*RECORD_COLUMNS)
+    return _split_fields(record_lines(lines)).select(*RECORD_COLUMNS)
 
 
 def read_export(spark: SparkSession, path: str) -> DataFrame:
@@ -48,6 +54,11 @@ def read_export(spark: SparkSession, path: str) -> DataFrame:
     return records_from_text(scan_text(spark.read, path))
 
 
+def read_export_lines(spark: SparkSession, path: str) -> DataFrame:
+    """As `read_export`, but each record is its `line_text`, exactly as written."""
+    return _with_places(_counted(scan_text(spark.read, path))).select("file_id", "line_no", "line_text", "file_path")
+
+
 def file_fingerprints(records: DataFrame) -> DataFrame:
     """Each file's `file_path` if it has one, its `record_count`, and a `fingerprint` that any task can add to."""
     path = F.min("file_path") if "file_path" in records.columns else F.lit(None).cast("string")
@@ -79,15 +90,21 @@ def records_from_text(text: DataFrame, after_file_id: int = 0) -> DataFrame:
     lines, the result is stored once in columns, and every block is then shifted by the lines before it.
     Files without an id in their path are numbered from `after_file_id` + 1.
     """
-    counted = text.withColumns({"_read_no": F.monotonically_increasing_id(), "_blank": is_blank("line_text")})
-    staged = materialize(_split_fields(counted))
+    return _with_places(_split_fields(_counted(text)), after_file_id).select(*RECORD_COLUMNS, "file_path")
+
+
+def _counted(text: DataFrame) -> DataFrame:
+    return text.withColumns({"_read_no": F.monotonically_increasing_id(), "_blank": is_blank("line_text")})
+
+
+def _with_places(counted: DataFrame, after_file_id: int = 0) -> DataFrame:
+    staged = materialize(counted)
     blocks = _with_file_ids(materialize(_place_blocks(staged)), after_file_id)
     line_in_file = F.col("_read_no") + F.col("_shift")
     return (
         lookup_join(staged.where(~F.col("_blank")), blocks, _BLOCK)
         .where(line_in_file > 1)
         .withColumn("line_no", line_in_file + F.col("line_offset"))
-        .select(*RECORD_COLUMNS, "file_path")
     )
 
 
@@ -117,21 +134,22 @@ def _with_file_ids(blocks: DataFrame, after_file_id: int) -> DataFrame:
     return materialize(blocks.join(numbered, "file_path", "left").withColumn("file_id", F.nvl("file_id", "_file_no")))
 
 
-def write_export_files(lines: DataFrame, folder: str, lines_per_part: int = LINES_PER_PART) -> None:
-    """Restore archived lines as text files below `folder`, one per `file_id`, beside any already there.
+def write_export_files(lines: DataFrame, folder: str, lines_per_part: int = LINES_PER_PART, header: str = "") -> None:
+    """Write numbered lines as text files below `folder`, one per `file_id`, beside any already there.
 
     A file longer than `lines_per_part` continues in further parts, so that no task writes all of a huge
-    file. Lines missing from the archive, and the header of a continuation, are left blank, which keeps every
-    record at its line number.
+    file. A continuation, or a file without a first line, begins with `header`. Other missing lines are left
+    blank, which keeps every record at its line number.
     """
     past_header = F.greatest(F.col("line_no") - 2, F.lit(0))
     part = ("file_id", "line_offset")
     previous_line = F.lag("line_no").over(Window.partitionBy(*part).orderBy("line_no"))
     missing_before = (F.col("line_no") - F.coalesce(previous_line, "line_offset") - 1).cast("int")
+    opening = F.when(previous_line.isNull() & (missing_before > 0), header).otherwise("")
     (
         lines.where(F.col("line_no") >= 1)
         .withColumn("line_offset", past_header - past_header % lines_per_part)
-        .withColumn("line_text", F.concat(F.repeat(F.lit("\n"), missing_before), "line_text"))
+        .withColumn("line_text", F.concat(opening, F.repeat(F.lit("\n"), missing_before), "line_text"))
         .sortWithinPartitions(*part, "line_no")
         .select(*part, "line_text")
         .write.partitionBy(*part)

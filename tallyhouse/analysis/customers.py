@@ -23,11 +23,12 @@ RFM_SCORES = 5
 
 
 def tidy_profiles(profiles: DataFrame) -> DataFrame:
-    """Profiles with implausible birth years and unknown income bands set to null."""
+    """Profiles with implausible birth years, households of nobody and unknown income bands set to null."""
     band = F.lower(strip("income_band"))
     return profiles.withColumns(
         {
             "birth_year": F.when(F.col("birth_year").between(*BIRTH_YEARS), F.col("birth_year")),
+            "household_size": F.when(F.col("household_size") > 0, F.col("household_size")),
             "income_band": F.when(band.isin(*INCOME_BANDS), band),
         }
     )

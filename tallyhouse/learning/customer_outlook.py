@@ -74,7 +74,7 @@ def _churn_snapshots(lines: DataFrame, profiles: DataFrame, cutoff: date, months
             visits_between(-6, 0).alias("half_year_visits"),
             visits_between(-12, 0).alias("year_visits"),
             (F.year("as_of") - F.col("birth_year")).alias("age"),
-            F.when(F.col("household_size") > 0, F.col("household_size")).alias("household_size"),
+            "household_size",
             "income_band",
             (visits_between(0, months) == 0).alias("churned"),
         )

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.analysis import customers, exploration, sketches
-from tallyhouse.learning import customer_outlook, demand, recommendations, segments
+from tallyhouse.learning import customer_outlook, demand, demographics, recommendations, segments
 from tallyhouse.model import SalesModel
 from tallyhouse.plans.workspace import open_output, read_table
 from tallyhouse.schema import CUSTOMER_PROFILE, ORDER_DETAIL
@@ -70,6 +70,13 @@ def predict_customer_spend(spark: SparkSession, folder: str, cutoff: date = CUST
     return customer_outlook.predict_spend(SalesModel.open(spark, folder).priced_lines(), cutoff)
 
 
+def infer_customer_demographics(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Complete all profiles from what customers buy; returns each one's stated values beside the estimates."""
+    warehouse = open_output(spark, output)
+    demographics.store_completed_profiles(SalesModel.open(spark, folder), warehouse)
+    return warehouse.read(demographics.ESTIMATES_TABLE)
+
+
 def recommend_products(spark: SparkSession, folder: str, cutoff: date = CUSTOMER_CUTOFF) -> DataFrame:
     """Ten products for each customer that they had not bought by the cutoff."""
     return recommendations.recommend_products(SalesModel.open(spark, folder), cutoff)

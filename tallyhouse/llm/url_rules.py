@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.sources.scratch import materialize
 
-_AT_A_HOST_LABEL = r"\A(?:[^/?]*\.)?"
+_AT_A_HOST_LABEL = r"\A(?:[^/?]*?\.)??"
 _OUTSIDE_A_TOKEN = r"(?:(?<![a-z0-9])|(?![a-z0-9]))"
 # Every URL has this token, so rules without one of their own are indexed by it.
 _ANY_URL = ""
@@ -49,11 +49,13 @@ def pattern_rules(patterns: DataFrame) -> DataFrame:
     """
     pattern = F.col("pattern")
     body = _quoted(F.regexp_replace(pattern, r"\A\|\||\|\z", ""))
+    # Each stretch between wildcards is an atomic group that keeps its earliest match. A later one could only leave
+    # less room for the rest, and trying them all would cost a power of the URL's length.
     regex = F.concat(
-        F.lit("(?is)"),
-        F.when(pattern.startswith("||"), _AT_A_HOST_LABEL).otherwise(""),
-        F.replace(F.replace(body, F.lit(r"\*"), F.lit(".*")), F.lit(r"\^"), F.lit(_OUTSIDE_A_TOKEN)),
-        F.when(pattern.endswith("|"), r"\z").otherwise(""),
+        F.lit(r"(?is)\A(?>"),
+        F.when(pattern.startswith("||"), _AT_A_HOST_LABEL).otherwise(".*?"),
+        F.replace(F.replace(body, F.lit(r"\*"), F.lit(")(?>.*?")), F.lit(r"\^"), F.lit(_OUTSIDE_A_TOKEN)),
+        F.when(pattern.endswith("|"), r"\z)").otherwise(")"),
     )
     return _rules(patterns, "pattern", pattern, regex, _literal_tokens(pattern))
 

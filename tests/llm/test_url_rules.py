@@ -84,6 +84,13 @@ def test_the_index_loses_no_match(spark):
     assert [row[3] for row in sorted_rows(result)] == best and 20 < best.count(None) < 380
 
 
+def test_many_wildcards_do_not_stall_on_a_very_long_url(spark):
+    endless = "http://a.a.test" + "/a" * 100_000
+    rules = blocking(spark, ["/a/*a*a*a*b", "||a.*a*a*c|"])
+    result = judged(spark, [endless, f"{endless}b", f"{endless}cc", f"{endless}ca"], rules).select("page_id", "rule")
+    assert sorted_rows(result) == [(0, None), (1, "/a/*a*a*a*b"), (2, "||a.*a*a*c|"), (3, None)]
+
+
 def test_a_rule_is_tried_only_on_urls_with_its_rarest_token(spark):
     targets = frame(spark, "target string", [(f"www.site{number}.com/page",) for number in range(300)])
     rules = blocking(spark, [f"||www.site{number}.com/" for number in range(0, 600, 2)])

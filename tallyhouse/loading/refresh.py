@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,8 +13,9 @@ from tallyhouse.loading.merge import stage_export
 from tallyhouse.loading.order_lines import stage_order_feed
 from tallyhouse.loading.stored_model import create_model
 from tallyhouse.model import SalesModel
+from tallyhouse.operators.frames import run_together
 from tallyhouse.reports import stage_reports
-from tallyhouse.schema import COUNTRY, CUSTOMER
+from tallyhouse.schema import COUNTRY, CUSTOMER, MODEL_TABLES
 from tallyhouse.sources.scratch import scratch_scope
 from tallyhouse.sources.warehouse import Warehouse
 
@@ -31,16 +34,17 @@ def refresh_model(
     """
     with scratch_scope(warehouse.spark), warehouse.commit() as draft:
         create_model(draft)
-        before = country_years(SalesModel.from_warehouse(draft))
+        before = SalesModel({table: draft.read(table.name) for table in MODEL_TABLES}.__getitem__)
         if customer_feed is not None:
             # A refusal is final, since an export may later give the unknown country's id to any new country.
             stage_customer_changes(draft, not_yet_refused(draft, customer_feed))
         if order_feed is not None:
             stage_order_feed(draft, order_feed)
+        run_together(draft.spark, *(partial(draft.settle, table.name) for table in MODEL_TABLES))
         if records is not None:
             stage_export(draft, records, strict)
         stage_reports(draft)
-    return movement(before, country_years(SalesModel.from_warehouse(warehouse)))
+    return movement(country_years(before), country_years(SalesModel.from_warehouse(warehouse)))
 
 
 def country_years(model: SalesModel) -> DataFrame:
@@ -49,7 +53,7 @@ def country_years(model: SalesModel) -> DataFrame:
     A line whose customer or country is unknown counts under a null name. An unknown product adds no revenue.
     """
     per_customer = (
-        model.priced_lines(how="left")
+        model.line_amounts(how="left")
         .groupBy("customer_id", F.year("order_date").alias("order_year"))
         .agg(F.count("*").alias("lines"), F.sum("amount").alias("revenue"))
     )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse import schema
 from tallyhouse.functions.money import line_amount
-from tallyhouse.operators.joins import lookup_join
+from tallyhouse.operators.joins import lookup_join, split_lookup_join
 from tallyhouse.operators.partitions import fits_broadcast
 from tallyhouse.schema import Table
 from tallyhouse.sources.warehouse import Snapshot, Warehouse
@@ -89,6 +89,14 @@ class SalesModel:
         """The order lines with `unit_price` and `amount`; by default, only those whose product exists."""
         return self.with_amount(self.lines, *product_columns, how=how, hot_in=self.lines)
 
+    def line_amounts(self, how: str = "inner") -> DataFrame:
+        """The `priced_lines` for jobs that would rather scan them again than shuffle them.
+
+        When the products are too many to broadcast, only the lines of those that seldom sell are moved.
+        """
+        prices = self.products.select("product_id", "unit_price")
+        return split_lookup_join(self.lines, prices, "product_id", how).withColumn("amount", line_amount())
+
     def category_lines(self) -> DataFrame:
         """The priced lines whose category exists, with `category_name`."""
         return self.follow(self.priced_lines("category_id"), schema.CATEGORY, "category_name")

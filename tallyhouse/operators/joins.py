@@ -4,12 +4,20 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.partitions import estimated_bytes, fits_broadcast, fits_one_task, shuffle_partitions, spread
+from tallyhouse.operators.partitions import (
+    broadcast_bytes,
+    estimated_bytes,
+    fits_broadcast,
+    fits_one_task,
+    shuffle_partitions,
+    spread,
+)
 from tallyhouse.sources.scratch import materialize
 
 # Hot keys are looked for in this share of the rows of files that add up to about this size. Only the hottest are
@@ -17,6 +25,8 @@ from tallyhouse.sources.scratch import materialize
 HOT_KEY_SAMPLE = 0.001
 HOT_KEY_SAMPLE_BYTES = 2**33
 MAX_SALTED_KEYS = 64
+# The keys worth a place in a broadcast are far more than the hot ones, so finding them takes a larger share.
+COMMON_KEY_SAMPLE = 0.05
 
 
 def measured(summary: DataFrame) -> DataFrame:
@@ -52,6 +62,31 @@ def lookup_join(
     return rows.join(lookup, [*keys, "_route"], how).drop("_route")
 
 
+def split_lookup_join(scan: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """An inner or left `lookup_join` that leaves most of a large scan in place, even if the lookup is large too.
+
+    As much of the lookup as passes the size check is broadcast, the scan's commonest keys first, and only rows
+    with other keys are shuffled. The scan is then read three times. A sample decides which way a row takes, and
+    has no bearing on the result.
+    """
+    room = broadcast_bytes(lookup) // (8 * len(lookup.columns))
+    if room > 0 and not fits_broadcast(lookup) and not fits_one_task(scan):
+        common = materialize(lookup.join(_commonest_keys(scan, key, room), key, "left_semi"))
+        if fits_broadcast(common):
+            rare = lookup_join(scan, common.select(key), key, "left_anti")
+            return lookup_join(scan, common, key).unionByName(lookup_join(rare, lookup, key, how))
+    return lookup_join(scan, lookup, key, how, hot_in=scan)
+
+
+def _commonest_keys(scan: DataFrame, key: str, most: int) -> DataFrame:
+    """Up to `most` keys that are more frequent in a sample than any other. Only a histogram is collected."""
+    sample = _some_files(scan).select(key).sample(COMMON_KEY_SAMPLE, seed=0)
+    counts = materialize(sample.groupBy(key).agg(F.count("*").alias("_rows")))
+    histogram = dict(sorted(counts.groupBy("_rows").count().collect(), reverse=True))
+    too_rare = (rows for rows, keys in zip(histogram, accumulate(histogram.values())) if keys > most)
+    return counts.where(F.col("_rows") > next(too_rare, 0)).select(key)
+
+
 def _some_files(scan: DataFrame) -> DataFrame:
     """A scan of a sample of the files, which leaves the others unopened. Rows that come from no file all stay."""
     one_in = min(estimated_bytes(scan) // HOT_KEY_SAMPLE_BYTES, 2**62) + 1

@@ -14,9 +14,14 @@ def estimated_bytes(frame: DataFrame) -> int:
     return frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
+def broadcast_bytes(frame: DataFrame) -> int:
+    """The `spark.sql.autoBroadcastJoinThreshold` of the frame's session."""
+    return frame.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def fits_broadcast(frame: DataFrame) -> bool:
-    """Whether the frame's size is within the session's `spark.sql.autoBroadcastJoinThreshold`."""
-    return estimated_bytes(frame) <= frame.sparkSession._jconf.autoBroadcastJoinThreshold()
+    """Whether the frame's size is within `broadcast_bytes`."""
+    return estimated_bytes(frame) <= broadcast_bytes(frame)
 
 
 def fits_one_task(frame: DataFrame) -> bool:

@@ -5,7 +5,8 @@ Rankings compare the rounded totals. Every report joins only the tables it needs
 quarterly reports even if its customer is unknown. Ties are ordered, so row order is repeatable.
 
 Seven reports need no more than each customer's revenue per quarter. They accept `quarter_amounts` as `amounts`,
-so that a run of several reads and prices the fact table once.
+so that a run of several prices the fact table once. The five that know no quarters also accept
+`customer_amounts`, and the four on places `country_amounts`.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from tallyhouse.functions.text import full_name, full_name_of
 from tallyhouse.model import SalesModel
 from tallyhouse.operators.frames import run_together
 from tallyhouse.operators.ranking import top_ranked
-from tallyhouse.schema import COUNTRY
+from tallyhouse.schema import COUNTRY, REGION, Table
 from tallyhouse.sources.scratch import materialize, scratch_scope
 from tallyhouse.sources.warehouse import Draft, Warehouse
 
@@ -79,10 +80,27 @@ def quarter_amounts(priced_lines: DataFrame) -> DataFrame:
     return by_quarter.agg(F.sum("amount").alias("amount"))
 
 
+def customer_amounts(amounts: DataFrame) -> DataFrame:
+    """Each customer's exact `amount` over all time."""
+    return amounts.groupBy("customer_id").agg(F.sum("amount").alias("amount"))
+
+
+def country_amounts(model: SalesModel, amounts: DataFrame) -> DataFrame:
+    """The exact `amount` per `country_name` and `region_id`, from that of customers."""
+    return model.with_country(amounts).groupBy("country_name", "region_id").agg(F.sum("amount").alias("amount"))
+
+
 def _amounts(model: SalesModel, given: DataFrame | None) -> DataFrame:
     return model.priced_lines() if given is None else given
 
 
+def _place_revenue(model: SalesModel, given: DataFrame | None, *place: str) -> DataFrame:
+    if given is None or "customer_id" in given.columns:
+        return model.sum_by_place(_amounts(model, given), place, revenue="amount")
+    placed = model.follow(given, REGION, "region_name") if "region_name" in place else given
+    return placed.groupBy(*place).agg(F.sum("amount").alias("revenue"))
+
+
 def sales_by_customer(model: SalesModel, amounts: DataFrame | None = None) -> DataFrame:
     """Revenue per customer, highest first. Namesakes stay apart."""
     totals = _amounts(model, amounts).groupBy("customer_id").agg(as_double(F.sum("amount")).alias("Total"))
@@ -93,7 +111,7 @@ def sales_by_customer(model: SalesModel, amounts: DataFrame | None = None) -> Da
 def sales_by_region(model: SalesModel, amounts: DataFrame | None = None) -> DataFrame:
     """Revenue per region name, highest first."""
     return (
-        model.sum_by_place(_amounts(model, amounts), ["region_name"], revenue="amount")
+        _place_revenue(model, amounts, "region_name")
         .select(F.col("region_name").alias("Region"), as_double("revenue").alias("Total"))
         .orderBy(F.desc("Total"), "Region")
     )
@@ -102,7 +120,7 @@ def sales_by_region(model: SalesModel, amounts: DataFrame | None = None) -> Data
 def sales_by_country(model: SalesModel, amounts: DataFrame | None = None) -> DataFrame:
     """Revenue per country name in whole units, highest first."""
     return (
-        model.sum_by_place(_amounts(model, amounts), ["country_name"], revenue="amount")
+        _place_revenue(model, amounts, "country_name")
         .select(F.col("country_name").alias("Country"), as_double(whole_units("revenue")).alias("CountryTotal"))
         .orderBy(F.desc("CountryTotal"), "Country")
     )
@@ -112,7 +130,7 @@ def country_rank_in_region(model: SalesModel, amounts: DataFrame | None = None)
     """The countries of each region by revenue in whole units. Ties share a rank and none is skipped."""
     standing = Window.partitionBy("Region").orderBy(F.desc("CountryTotal"))
     return (
-        model.sum_by_place(_amounts(model, amounts), ["region_name", "country_name"], revenue="amount")
+        _place_revenue(model, amounts, "region_name", "country_name")
         .select(
             F.col("region_name").alias("Region"),
             F.col("country_name").alias("Country"),
@@ -150,10 +168,10 @@ def rounded_quarters(quarter_revenue: DataFrame) -> DataFrame:
     return quarter_revenue.select("Quarter", "Year", "CustomerID", as_double(whole_units("revenue")).alias("Total"))
 
 
-def quarter_totals(priced_lines: DataFrame) -> DataFrame:
-    """The rows of the quarterly report for any priced lines, unsorted."""
-    revenue = quarter_amounts(priced_lines).withColumnRenamed("amount", "revenue")
-    return rounded_quarters(revenue.withColumns(quarter_columns()))
+def quarter_totals(priced_lines: DataFrame, summed: bool = False) -> DataFrame:
+    """The rows of the quarterly report, unsorted, for any priced lines or, if `summed`, their `quarter_amounts`."""
+    amounts = priced_lines if summed else quarter_amounts(priced_lines)
+    return rounded_quarters(amounts.withColumnRenamed("amount", "revenue").withColumns(quarter_columns()))
 
 
 def quarter_leaders(totals: DataFrame, places: int) -> DataFrame:
@@ -163,12 +181,12 @@ def quarter_leaders(totals: DataFrame, places: int) -> DataFrame:
 
 def quarterly_customer_sales(model: SalesModel, amounts: DataFrame | None = None) -> DataFrame:
     """Revenue of each customer in each calendar quarter, in whole units."""
-    return quarter_totals(_amounts(model, amounts)).orderBy(*QUARTER, "CustomerID")
+    return quarter_totals(_amounts(model, amounts), summed=amounts is not None).orderBy(*QUARTER, "CustomerID")
 
 
 def top_customers_per_quarter(model: SalesModel, places: int = 5, amounts: DataFrame | None = None) -> DataFrame:
     """The best customers of each quarter. Ties share a rank, so there can be more than `places`."""
-    leaders = quarter_leaders(quarter_totals(_amounts(model, amounts)), places)
+    leaders = quarter_leaders(quarter_totals(_amounts(model, amounts), summed=amounts is not None), places)
     return leaders.orderBy(*QUARTER, "CustomerRank", "CustomerID")
 
 
@@ -241,12 +259,20 @@ def publish_reports(warehouse: Warehouse, customer_name: str | None = None) -> N
 
 def stage_reports(draft: Draft, customer_name: str | None = None) -> None:
     """`publish_reports` as part of a larger commit, on the model as that commit leaves it so far."""
-    model = SalesModel.from_warehouse(draft)
+
+    def open_table(table: Table) -> DataFrame:
+        rows = draft.read(table.name)
+        return materialize(rows) if draft.shuffles_on_read(table.name) else rows
+
+    model = SalesModel(open_table)
     name = first_customer_name(model) if customer_name is None else customer_name
     results = {} if name is None else {report: report(model, name) for report in CUSTOMER_REPORTS}
     results |= {report: report(model) for report in LINE_REPORTS}
-    amounts = materialize(quarter_amounts(model.priced_lines()))
-    results |= {report: report(model, amounts=amounts) for report in REVENUE_REPORTS}
+    quarters = materialize(quarter_amounts(model.line_amounts()))
+    customers = materialize(customer_amounts(quarters))
+    countries = materialize(country_amounts(model, customers))
+    finer = {quarterly_customer_sales: quarters, top_customers_per_quarter: quarters, sales_by_customer: customers}
+    results |= {report: report(model, amounts=finer.get(report, countries)) for report in REVENUE_REPORTS}
 
     draft.drop(*map(table_of, CUSTOMER_REPORTS))
     run_together(draft.spark, *(partial(draft.replace, table_of(report), rows) for report, rows in results.items()))

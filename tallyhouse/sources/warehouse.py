@@ -12,7 +12,8 @@ stops listing its folders; the library never deletes them.
 
 An upsert writes just the changed rows, to a folder that is listed as `pending`, and reads nothing. Readers put
 the latest change of each key in place of the table's `paths`. Compaction does that once for all: it takes the
-changed keys out of the paths and keeps their latest changes as `settled`.
+changed keys out of the paths and keeps their latest changes as `settled`. A change whose key stands nowhere
+else can be settled as it is, without rewriting the paths.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ import logging
 import math
 import threading
 import uuid
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from typing import Any
 
@@ -31,9 +32,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.operators.joins import lookup_join
-from tallyhouse.operators.partitions import MAX_TASK_BYTES
+from tallyhouse.operators.partitions import MAX_TASK_BYTES, fits_broadcast
 from tallyhouse.operators.ranking import latest_per_key
 from tallyhouse.sources.filesystem import FileSystem, list_parquet_files
+from tallyhouse.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
@@ -156,6 +158,13 @@ def _folders(entry: dict[str, Any], parts: Sequence[str] = ("paths", "settled",
     return [folder for part in parts for folder in entry.get(part, ())]
 
 
+def _parted(rows: DataFrame, keys: DataFrame) -> list[DataFrame]:
+    """The rows that have one of these few keys, and the others."""
+    named = F.broadcast(keys.toDF(*(f"_key_{column}" for column in keys.columns)))
+    same = [F.col(column).eqNullSafe(F.col(f"_key_{column}")) for column in keys.columns]
+    return [rows.join(named, same, how) for how in ("left_semi", "left_anti")]
+
+
 class Snapshot:
     """The tables of one commit, and the small JSON `notes` that jobs commit with them."""
 
@@ -186,13 +195,13 @@ class Snapshot:
 
         rows = self._unchanged(name).withColumn(REMOVED, F.lit(False))
         if "key" in entry:
-            changes = narrowed(self._scan(name, _folders(entry, ("settled", "pending")), "change_schema"))
-            if entry.get("pending"):
-                order = [column for column in (VERSION, _CHANGE_NO) if column in changes.columns]
-                changes = latest_per_key(changes, entry["key"], order)
-            rows = changes.unionByName(rows, allowMissingColumns=True)
+            rows = self._latest_changes(name, narrowed).unionByName(rows, allowMissingColumns=True)
         return narrowed(rows)
 
+    def shuffles_on_read(self, name: str) -> bool:
+        """Whether more keys are pending than can be broadcast, so that each reader moves the whole table."""
+        return bool(self._entry(name).get("pending")) and not fits_broadcast(self._pending_keys(name))
+
     def read_partitions(self, name: str, values: Iterable[object]) -> DataFrame:
         """The rows with these values of the first partition column. Other folders are not even listed.
 
@@ -211,17 +220,37 @@ class Snapshot:
     def _schema(self, name: str, which: str = "schema") -> StructType:
         return StructType.fromJson(self._entry(name)[which])
 
-    def _unchanged(self, name: str) -> DataFrame:
-        """The rows whose key no upsert has named."""
+    def _stored(self, name: str) -> DataFrame:
+        """The rows that came by no upsert, including those that a pending one replaces."""
         entry = self._entry(name)
         rows = self._scan(name, entry["paths"])
         if entry.get("borrowed"):
             rows = rows.unionByName(self.spark.read.schema(rows.schema).parquet(entry["borrowed"]))
-        if entry.get("pending"):
-            changed = self._scan(name, entry["pending"], "change_schema").select(*entry["key"])
-            rows = lookup_join(rows, changed, entry["key"], "left_anti")
         return rows
 
+    def _unchanged(self, name: str) -> DataFrame:
+        """The rows whose key no upsert has named."""
+        entry, rows = self._entry(name), self._stored(name)
+        return lookup_join(rows, self._pending_keys(name), entry["key"], "left_anti") if entry.get("pending") else rows
+
+    def _changes(self, name: str, *parts: str) -> DataFrame:
+        return self._scan(name, _folders(self._entry(name), parts), "change_schema")
+
+    def _pending_keys(self, name: str) -> DataFrame:
+        return self._changes(name, "pending").select(*self._entry(name)["key"])
+
+    def _latest_changes(self, name: str, narrowed: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """The winning change of each key. While few keys are pending, only their changes are shuffled."""
+        entry, changes = self._entry(name), narrowed(self._changes(name, "settled", "pending"))
+        if not entry.get("pending"):
+            return changes
+        order = [column for column in (VERSION, _CHANGE_NO) if column in changes.columns]
+        if not entry.get("settled") or self.shuffles_on_read(name):
+            return latest_per_key(changes, entry["key"], order)
+        contested, final = _parted(narrowed(self._changes(name, "settled")), self._pending_keys(name))
+        rivals = contested.unionByName(narrowed(self._changes(name, "pending")))
+        return final.unionByName(latest_per_key(rivals, entry["key"], order))
+
     def _scan(self, name: str, folders: Sequence[str], which: str = "schema") -> DataFrame:
         schema = self._schema(name, which)
         if not folders:
@@ -290,6 +319,26 @@ class Draft(Snapshot):
         """Declare a table current with these others. A commit that changes one without doing so again drops it."""
         self._update(name, sources={source: self._entry(source).get("state") for source in sources})
 
+    def settle(self, name: str) -> None:
+        """Make a table cheap to read many times, if it has more pending upserts than can be broadcast.
+
+        One shuffle of keys finds the changes that replace a row or compete with each other. Only those stay
+        pending, and the table is compacted only if they are still too many.
+        """
+        entry = self._entry(name)
+        if not entry.get("pending") or fits_broadcast(self._changes(name, "pending")):
+            return
+        key, changes = entry["key"], self._changes(name, "settled", "pending")
+        lowest, highest = (changes.agg(end(key[0])).scalar() for end in (F.min, F.max))
+        near = self._stored(name).where(F.col(key[0]).between(lowest, highest))
+        keys = near.select(*key).union(changes.select(*key)).repartition(*key)
+        contested = materialize(keys.groupBy(*key).agg(F.count("*").alias("_rows")).where("_rows > 1").drop("_rows"))
+        if fits_broadcast(contested):
+            pending, settled = (self._write(name, part, "change_schema") for part in _parted(changes, contested))
+            self._update(name, settled=[settled], pending=[pending])
+        if self.shuffles_on_read(name):
+            self.compact(name)
+
     def compact(self, name: str, only_if_worthwhile: bool = False) -> None:
         """Settle a table's upserts, and rewrite the small folders that many commits have left into one.
 

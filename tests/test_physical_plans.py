@@ -9,9 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.operators import joins
-from tallyhouse.operators.joins import lookup_join
+from tallyhouse.operators.joins import lookup_join, split_lookup_join
 from tallyhouse.plans import analysis, estimates, loads, quality, reports
-from tests.support import LIKE_A_CLUSTER, data_folder, final_plan, settings, work_done, write_tables
+from tests.support import LIKE_A_CLUSTER, data_folder, final_plan, settings, sorted_rows, work_done, write_tables
 
 SPLIT_SMALL_SKEWS = LIKE_A_CLUSTER | {
     "spark.sql.shuffle.partitions": "32",
@@ -51,6 +51,18 @@ def test_salting_balances_a_join_without_adaptive_execution(spark):
         assert largest_task(lookup_join(rows, lookup, "key", hot_in=rows)) < 30_000
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_rows_with_common_keys_stay_in_place_when_the_lookup_is_too_large_to_broadcast(spark, how):
+    key = "CASE WHEN id % 10 > 0 THEN id % 200 WHEN id % 1000 > 0 THEN id END AS key"
+    rows = spark.range(0, 60_000, numPartitions=4).selectExpr(key, "id")
+    lookup = spark.range(3010).selectExpr("id % 3000 AS key", "id AS value")
+    small_broadcasts = {"spark.sql.autoBroadcastJoinThreshold": "16k", "spark.sql.shuffle.partitions": "3"}
+    with settings(spark, SPLIT_SMALL_SKEWS | small_broadcasts), work_done(spark) as work:
+        found = sorted_rows(split_lookup_join(rows, lookup, "key", how))
+    assert found == sorted_rows(rows.join(lookup, "key", how))
+    assert work["shuffled"] < 15_000
+
+
 def test_hot_keys_are_sampled_from_a_few_files(spark, tmp_path, monkeypatch):
     spark.range(0, 640_000, numPartitions=64).selectExpr("id % 2 * id AS key").write.parquet(str(tmp_path / "rows"))
     rows = spark.read.parquet(str(tmp_path / "rows"))

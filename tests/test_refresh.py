@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime
 
 import pytest
 
@@ -11,9 +11,11 @@ from tallyhouse.loading import feeds
 from tallyhouse.loading.export import REJECTS_TABLE, BadExport
 from tallyhouse.loading.load import append_export
 from tallyhouse.loading.refresh import refresh_model
-from tallyhouse.schema import CUSTOMER_FEED, ORDER_FEED
+from tallyhouse.plans.loads_sql import REFRESH_MODEL_AND_REPORTS
+from tallyhouse.plans.workspace import read_table, working_copy
+from tallyhouse.schema import CUSTOMER_FEED, MODEL_TABLES, ORDER_FEED
 from tests.small_export import RECORDS, records_of, write_export
-from tests.support import frame, sorted_rows
+from tests.support import assert_matches_sql, frame, settings, sorted_rows, work_done, write_tables
 
 NOON = datetime(2025, 3, 1, 12)
 CHANGES = [
@@ -93,6 +95,24 @@ def test_running_again_changes_no_row(refreshed):
     assert all_rows(warehouse) == before
 
 
+def test_a_feed_too_large_to_broadcast_does_not_move_the_stored_lines(spark, warehouse, tmp_path):
+    folder = write_tables(
+        tmp_path / "input",
+        dim_region=[(1, "West")],
+        dim_country=[(1, "France", 1)],
+        dim_customer=[(key, "Kai", str(key), "", "Lyon", 1) for key in range(50)],
+        dim_product=[(1, "Tea", 2, 1)],
+        order_detail=[(key, key % 50, 1, date(2024, 1, 1), 1) for key in range(100_000)],
+        order_feed=[(key, "new", key, key % 50, 1, 1, NOON, 2, NOON) for key in range(99_990, 120_000)],
+    )
+    working_copy(spark, folder, warehouse.root, *MODEL_TABLES)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "16k"}), work_done(spark) as work:
+        moved = refresh_model(warehouse, order_feed=read_table(spark, folder, ORDER_FEED))
+        assert_matches_sql(moved, folder, REFRESH_MODEL_AND_REPORTS)
+    assert sorted_rows(warehouse.read("report_sales_by_region")) == [("West", 99_990 * 2.0 + 20_010 * 4.0)]
+    assert work["shuffled"] < 50_000
+
+
 def test_a_failure_in_the_last_input_publishes_nothing(warehouse):
     version = loaded(warehouse).snapshot().version
     with pytest.raises(BadExport):

@@ -15,7 +15,7 @@ from tallyhouse.schema import PRODUCT
 from tallyhouse.sources.filesystem import FileSystem
 from tallyhouse.sources.scratch import materialize, scratch_scope, shared_folder
 from tallyhouse.sources.warehouse import REMOVED, VERSION, CommitConflict, MissingTable
-from tests.support import frame, sorted_rows, work_done
+from tests.support import frame, settings, sorted_rows, work_done
 
 
 @pytest.fixture
@@ -118,6 +118,28 @@ def test_small_upserts_are_joined_without_rewriting_a_large_table(spark, warehou
     assert warehouse.read("t").where("value = 'new'").count() == 3
 
 
+@pytest.mark.parametrize(("first_changed", "rewritten"), [(19_990, False), (0, True)])
+def test_a_settled_table_is_read_without_moving_its_rows(spark, warehouse, first_changed, rewritten):
+    def rows(start, end, value):
+        return spark.range(start, end, numPartitions=2).select(F.col("id").alias("key"), F.lit(value).alias("value"))
+
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "16k"}), warehouse.commit() as draft:
+        stored = draft.append("t", rows(0, 20_000, "old")).inputFiles()
+        marks = {VERSION: F.lit(2), REMOVED: F.col("key") % 5 == 0}
+        draft.upsert("t", rows(first_changed, 50_000, "new").withColumns(marks), ["key"])
+        draft.upsert("t", rows(49_990, 50_005, "late").withColumn(VERSION, F.lit(1)), ["key"])
+        assert draft.shuffles_on_read("t")
+        draft.settle("t")
+        draft.upsert("t", rows(30_000, 30_010, "late").withColumn(VERSION, F.lit(1)), ["key"])
+        with work_done(spark) as work:
+            found = sorted_rows(draft.read("t"))
+    expected = [(key, "old") for key in range(first_changed)]
+    expected += [(key, "new") for key in range(first_changed, 50_000) if key % 5]
+    assert found == expected + [(key, "late") for key in range(50_000, 50_005)]
+    assert work["shuffled"] < 100
+    assert set(stored).isdisjoint(warehouse.read("t").inputFiles()) == rewritten
+
+
 def test_a_derived_table_goes_when_its_source_changes_without_it(warehouse, pairs):
     with warehouse.commit() as draft:
         for name in ("source", "source", "summary"):

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import as_double, line_amount
 from tallyhouse.model import SalesModel
+from tallyhouse.operators.counting import count_many_keys, many_valued_columns
 from tallyhouse.operators.frames import union_all
 from tallyhouse.operators.joins import lookup_join, measured
 from tallyhouse.operators.quantiles import exact_quantiles
@@ -22,15 +24,27 @@ def profile_columns(model: SalesModel, tables: Sequence[Table]) -> DataFrame:
     return union_all(_profile(model.table(table), table) for table in tables).fillna(0)
 
 
+def _frequencies(rows: DataFrame) -> DataFrame:
+    """One row per value of each column, with its `frequency` and nulls in the other columns.
+
+    Columns with few values share one scan, as grouping sets. Any other is counted by itself, in bounded memory.
+    """
+    many = many_valued_columns(rows)
+    counts = [count_many_keys(rows, [column]) for column in many]
+    if few := [column for column in rows.columns if column not in many]:
+        counts.append(rows.groupingSets([[column] for column in few], *few).count())
+    together = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), counts)
+    return together.withColumnRenamed("count", "frequency")
+
+
 def _profile(rows: DataFrame, table: Table) -> DataFrame:
-    """Count all columns in one scan, as grouping sets, and then sum up the values that are equally frequent.
+    """Count the values of all columns, and then sum up those that are equally frequent.
 
     That leaves so few rows that picking the commonest value, which needs a slow aggregate, costs nothing.
     """
     summaries = (f"{use}({column}) AS {use}_{column}" for column in table.columns for use in ("count", "min", "max"))
     by_frequency = (
-        rows.groupingSets([[column] for column in table.columns], *table.columns)
-        .agg(F.count("*").alias("frequency"))
+        _frequencies(rows.select(*table.columns))
         .groupBy("frequency")
         .agg(F.sum("frequency").alias("cells"), *map(F.expr, summaries))
     )

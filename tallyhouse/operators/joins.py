@@ -54,7 +54,7 @@ def lookup_join(
     # Equal values of different types hash differently, so both sides are hashed in the same type.
     route = F.hash(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys)).cast("long")
     rows, lookup = rows.withColumn("_route", route), lookup.withColumn("_route", route)
-    if hot_in is not None and (hot := _tasks_per_hot_key(hot_in, route)):
+    if hot_in is not None and (hot := tasks_per_hot_key(hot_in, route)):
         tasks = F.expr(f"CASE _route {' '.join(f'WHEN {key} THEN {count}' for key, count in hot.items())} ELSE 1 END")
         # A random salt could send a row elsewhere when a lost task is run again; its partition stays the same.
         rows = rows.withColumn("_route", F.col("_route") + F.spark_partition_id() % tasks)
@@ -96,7 +96,7 @@ def _some_files(scan: DataFrame) -> DataFrame:
         return scan
 
 
-def _tasks_per_hot_key(scan: DataFrame, route: Column) -> dict[int, int]:
+def tasks_per_hot_key(scan: DataFrame, route: Column) -> dict[int, int]:
     """The routes that hold more than one task's fair share of a sample, each with the tasks that it needs."""
     if fits_one_task(scan):
         return {}

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import as_double
 from tallyhouse.model import SalesModel
+from tallyhouse.operators.counting import count_many_keys
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.operators.quantiles import exact_quantiles
 from tallyhouse.sources.scratch import materialize
@@ -16,8 +17,8 @@ def duplicate_lines(model: SalesModel) -> DataFrame:
     """Lines that are identical but for their id, and the revenue that the surplus copies account for."""
     content = ("customer_id", "product_id", "order_date", "quantity_ordered")
     repeated = (
-        model.lines.groupBy(*content)
-        .agg(F.count("*").alias("line_count"), F.min("order_id").alias("first_order_id"))
+        count_many_keys(model.lines, content, lowest=["order_id"])
+        .withColumnsRenamed({"count": "line_count", "order_id": "first_order_id"})
         .where(F.col("line_count") > 1)
     )
     surplus = (F.col("line_count") - 1) * F.col("amount")

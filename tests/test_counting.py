@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +11,7 @@ from pyspark.sql import functions as F
 from tallyhouse import SalesModel
 from tallyhouse.analysis.exploration import profile_columns
 from tallyhouse.operators import counting
+from tallyhouse.quality.order_lines import duplicate_lines
 from tallyhouse.schema import ORDER_DETAIL, PRODUCT
 from tallyhouse.sources.scratch import materialize
 from tests.support import TINY_TASKS, final_plan, frame, settings, sorted_rows
@@ -65,3 +68,11 @@ def test_profiling_ten_times_the_lines_does_not_double_a_tasks_memory(spark):
         ("quantity_ordered", 1_000_000, 1, "3", "3", "3", 1_000_000),
     ]
     assert large < 2 * small
+
+
+def test_searching_ten_times_the_lines_for_duplicates_does_not_double_a_tasks_memory(spark):
+    (_, small), (rows, large) = (
+        rows_and_memory(duplicate_lines(one_split_of_lines(spark, size))) for size in SIZES
+    )
+    assert rows == [(key, 1, date(2024, 1, 1), 3, 2, key, 6.0) for key in (0, 1)]
+    assert large < 2 * small

@@ -123,10 +123,13 @@ def after_loaded_files(draft: Draft, records: DataFrame) -> DataFrame:
     return records.withColumn("file_id", F.col("file_id") + max(overlap, 0))
 
 
-def record_load(draft: Draft, export: Export) -> None:
-    """Keep what a load set aside, and which files it took, so that a later merge can recognise them."""
+def record_load(draft: Draft, export: Export, files: DataFrame | None = None) -> None:
+    """Keep what a load set aside, and which files it took, so that a later merge can recognise them.
+
+    `files` are the export's `file_fingerprints`, if the caller has them already.
+    """
     draft.append(REJECTS_TABLE, export.rejects)
-    draft.append(LOADED_FILES_TABLE, file_fingerprints(export.records))
+    draft.append(LOADED_FILES_TABLE, file_fingerprints(export.records) if files is None else files)
 
 
 def quarantine(draft: Draft, export: Export) -> None:

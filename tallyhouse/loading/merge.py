@@ -52,7 +52,7 @@ def stage_export(draft: Draft, records: DataFrame, strict: bool = False) -> Data
             rows = _unknown_names(table, export, merged, highest[table])
         added[table] = draft.append(table.name, rows)
 
-    parents_first(draft.spark, append_table, lambda: record_load(draft, export))
+    parents_first(draft.spark, append_table, lambda: record_load(draft, export, new_files.dropna(subset="file_id")))
     require_sound(added, stored)
     return added[ORDER_DETAIL]
 

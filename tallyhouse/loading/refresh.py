@@ -14,7 +14,7 @@ from tallyhouse.loading.order_lines import stage_order_feed
 from tallyhouse.loading.stored_model import create_model
 from tallyhouse.model import SalesModel
 from tallyhouse.operators.frames import run_together
-from tallyhouse.reports import stage_reports
+from tallyhouse.reports import LineSums, stage_reports, sum_lines
 from tallyhouse.schema import COUNTRY, CUSTOMER, MODEL_TABLES
 from tallyhouse.sources.scratch import scratch_scope
 from tallyhouse.sources.warehouse import Warehouse
@@ -26,36 +26,43 @@ def refresh_model(
     order_feed: DataFrame | None = None,
     records: DataFrame | None = None,
     strict: bool = False,
+    sums: LineSums | None = None,
 ) -> DataFrame:
     """Apply customer changes, then till messages, then an export's records; return the `movement` that they made.
 
     Each step sees the tables as the one before left them. Tables, rejects and all eleven reports are published
-    together, or nothing is. Running again with the same inputs changes no row.
+    together, or nothing is. Running again with the same inputs changes no row. A caller who has just summed the
+    stored lines saves a pass over them by handing in those `sums`.
     """
-    with scratch_scope(warehouse.spark), warehouse.commit() as draft:
+    with warehouse.commit() as draft:
         create_model(draft)
         before = SalesModel({table: draft.read(table.name) for table in MODEL_TABLES}.__getitem__)
-        if customer_feed is not None:
-            # A refusal is final, since an export may later give the unknown country's id to any new country.
-            stage_customer_changes(draft, not_yet_refused(draft, customer_feed))
-        if order_feed is not None:
-            stage_order_feed(draft, order_feed)
-        run_together(draft.spark, *(partial(draft.settle, table.name) for table in MODEL_TABLES))
-        if records is not None:
-            stage_export(draft, records, strict)
-        stage_reports(draft)
-    return movement(country_years(before), country_years(SalesModel.from_warehouse(warehouse)))
+        if sums is None or not sums.are_current(draft):
+            # The result reads these sums, so they must outlast the scratch space of the steps below.
+            sums = sum_lines(draft)
+        with scratch_scope(warehouse.spark):
+            if customer_feed is not None:
+                # A refusal is final, since an export may later give the unknown country's id to any new country.
+                stage_customer_changes(draft, not_yet_refused(draft, customer_feed))
+            if order_feed is not None:
+                stage_order_feed(draft, order_feed)
+            run_together(draft.spark, *(partial(draft.settle, table.name) for table in MODEL_TABLES))
+            if records is not None:
+                stage_export(draft, records, strict)
+            stage_reports(draft, sums=sums)
+    after = SalesModel.from_warehouse(warehouse)
+    published = after.line_amounts("left", sums.best_sellers).withColumn("lines", F.lit(1))
+    return movement(country_years(before, sums.quarters), country_years(after, published))
 
 
-def country_years(model: SalesModel) -> DataFrame:
+def country_years(model: SalesModel, amounts: DataFrame) -> DataFrame:
     """The `lines` and exact `revenue` per `country_name` and `order_year`, with every line accounted for.
 
-    A line whose customer or country is unknown counts under a null name. An unknown product adds no revenue.
+    `amounts` holds the model's order lines, singly or summed, as a number of `lines` and their `amount`. A line
+    whose customer or country is unknown counts under a null name. An unknown product adds no revenue.
     """
-    per_customer = (
-        model.line_amounts(how="left")
-        .groupBy("customer_id", F.year("order_date").alias("order_year"))
-        .agg(F.count("*").alias("lines"), F.sum("amount").alias("revenue"))
+    per_customer = amounts.groupBy("customer_id", F.year("order_date").alias("order_year")).agg(
+        F.sum("lines").alias("lines"), F.sum("amount").alias("revenue")
     )
     sums = [F.sum(name).alias(name) for name in ("lines", "revenue")]
     located = model.follow(per_customer, CUSTOMER, "country_id", how="left")

@@ -35,8 +35,8 @@ def drop_model(draft: Draft) -> None:
 def highest_ids(stored: Snapshot, tables: Iterable[Table]) -> dict[Table, int]:
     """Each table's highest key, or 0 if it is empty. A removed row's counts, as messages on it may still come."""
     by_name = {table.name: table for table in tables}
-    sizes = _sizes({name: stored.read_with_removed(name).select(table.key) for name, table in by_name.items()})
-    return {by_name[row.table_name]: row.max_id or 0 for row in sizes.collect()}
+    keys = {name: stored.read_from_highest_change(name, table.key).select(table.key) for name, table in by_name.items()}
+    return {by_name[row.table_name]: row.max_id or 0 for row in _sizes(keys).collect()}
 
 
 def table_sizes(stored: Snapshot, tables: Iterable[Table] = MODEL_TABLES) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse import schema
 from tallyhouse.functions.money import line_amount
-from tallyhouse.operators.joins import lookup_join, split_lookup_join
+from tallyhouse.operators.joins import keys_to_broadcast, lookup_join, split_lookup_join
 from tallyhouse.operators.partitions import fits_broadcast
 from tallyhouse.schema import Table
 from tallyhouse.sources.warehouse import Snapshot, Warehouse
@@ -89,13 +89,19 @@ class SalesModel:
         """The order lines with `unit_price` and `amount`; by default, only those whose product exists."""
         return self.with_amount(self.lines, *product_columns, how=how, hot_in=self.lines)
 
-    def line_amounts(self, how: str = "inner") -> DataFrame:
+    def best_sellers(self) -> DataFrame | None:
+        """The products whose prices `line_amounts` broadcasts, if it has to choose."""
+        return keys_to_broadcast(self.lines, self.products.select("product_id", "unit_price"), "product_id")
+
+    def line_amounts(self, how: str = "inner", best_sellers: DataFrame | None = None) -> DataFrame:
         """The `priced_lines` for jobs that would rather scan them again than shuffle them.
 
-        When the products are too many to broadcast, only the lines of those that seldom sell are moved.
+        When the products are too many to broadcast, only the lines of those that seldom sell are moved. Passing
+        the `best_sellers` saves a scan. `has_product` is true, or null on a line whose product is unknown.
         """
-        prices = self.products.select("product_id", "unit_price")
-        return split_lookup_join(self.lines, prices, "product_id", how).withColumn("amount", line_amount())
+        prices = self.products.select("product_id", "unit_price", F.lit(True).alias("has_product"))
+        priced = split_lookup_join(self.lines, prices, "product_id", how, best_sellers)
+        return priced.withColumn("amount", line_amount())
 
     def category_lines(self) -> DataFrame:
         """The priced lines whose category exists, with `category_name`."""

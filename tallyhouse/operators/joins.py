@@ -62,22 +62,32 @@ def lookup_join(
     return rows.join(lookup, [*keys, "_route"], how).drop("_route")
 
 
-def split_lookup_join(scan: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
+def split_lookup_join(
+    scan: DataFrame, lookup: DataFrame, key: str, how: str = "inner", keys: DataFrame | None = None
+) -> DataFrame:
     """An inner or left `lookup_join` that leaves most of a large scan in place, even if the lookup is large too.
 
     As much of the lookup as passes the size check is broadcast, the scan's commonest keys first, and only rows
-    with other keys are shuffled. The scan is then read three times. A sample decides which way a row takes, and
-    has no bearing on the result.
+    with other keys are shuffled. The scan is then read twice, and once more for `keys_to_broadcast` unless they
+    are given as `keys`. They decide which way a row takes, and have no bearing on the result.
     """
-    room = broadcast_bytes(lookup) // (8 * len(lookup.columns))
-    if room > 0 and not fits_broadcast(lookup) and not fits_one_task(scan):
-        common = materialize(lookup.join(_commonest_keys(scan, key, room), key, "left_semi"))
+    keys = keys_to_broadcast(scan, lookup, key) if keys is None else keys
+    if keys is not None:
+        common = materialize(lookup.join(keys, key, "left_semi"))
         if fits_broadcast(common):
             rare = lookup_join(scan, common.select(key), key, "left_anti")
             return lookup_join(scan, common, key).unionByName(lookup_join(rare, lookup, key, how))
     return lookup_join(scan, lookup, key, how, hot_in=scan)
 
 
+def keys_to_broadcast(scan: DataFrame, lookup: DataFrame, key: str) -> DataFrame | None:
+    """The keys whose rows `split_lookup_join` leaves in place, or None if the join is not worth splitting."""
+    room = broadcast_bytes(lookup) // (8 * len(lookup.columns))
+    if room > 0 and not fits_broadcast(lookup) and not fits_one_task(scan):
+        return _commonest_keys(scan, key, room)
+    return None
+
+
 def _commonest_keys(scan: DataFrame, key: str, most: int) -> DataFrame:
     """Up to `most` keys that are more frequent in a sample than any other. Only a histogram is collected."""
     sample = _some_files(scan).select(key).sample(COMMON_KEY_SAMPLE, seed=0)

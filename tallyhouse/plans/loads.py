@@ -13,7 +13,7 @@ from tallyhouse.loading.refresh import refresh_model
 from tallyhouse.loading.stored_model import load_progress, load_summary
 from tallyhouse.model import SalesModel
 from tallyhouse.plans.workspace import archived_records, open_output, restored_export, working_copy
-from tallyhouse.reports import country_rank_in_region, publish_reports, table_of
+from tallyhouse.reports import country_rank_in_region, publish_reports, sum_lines, table_of
 from tallyhouse.schema import (
     CATEGORY,
     COUNTRY,
@@ -83,10 +83,12 @@ def refresh_model_and_reports(spark: SparkSession, folder: str, output: str | No
     """Apply both feeds and the export to the model and its reports; returns what moved per country and year."""
     source = SalesModel.open(spark, folder)
     warehouse = working_copy(spark, folder, open_output(spark, output).root, *MODEL_TABLES)
-    if table_of(country_rank_in_region) not in warehouse.snapshot().tables:
-        publish_reports(warehouse)
+    stored = warehouse.snapshot()
+    sums = sum_lines(stored)
+    if table_of(country_rank_in_region) not in stored.tables:
+        publish_reports(warehouse, sums=sums)
     inputs = source.table(CUSTOMER_FEED), source.table(ORDER_FEED), archived_records(spark, folder)
-    return refresh_model(warehouse, *inputs)
+    return refresh_model(warehouse, *inputs, sums=sums)
 
 
 def _build(spark: SparkSession, folder: str, output: str | None, *tables: Table) -> DataFrame:

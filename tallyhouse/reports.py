@@ -6,12 +6,13 @@ quarterly reports even if its customer is unknown. Ties are ordered, so row orde
 
 Seven reports need no more than each customer's revenue per quarter. They accept `quarter_amounts` as `amounts`,
 so that a run of several prices the fact table once. The five that know no quarters also accept
-`customer_amounts`, and the four on places `country_amounts`.
+`customer_amounts`, as does one customer's total, and the four on places `country_amounts`.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
 from functools import partial, reduce
 from operator import or_
 
@@ -25,9 +26,9 @@ from tallyhouse.functions.text import full_name, full_name_of
 from tallyhouse.model import SalesModel
 from tallyhouse.operators.frames import run_together
 from tallyhouse.operators.ranking import top_ranked
-from tallyhouse.schema import COUNTRY, REGION, Table
+from tallyhouse.schema import COUNTRY, ORDER_DETAIL, PRODUCT, REGION, Table
 from tallyhouse.sources.scratch import materialize, scratch_scope
-from tallyhouse.sources.warehouse import Draft, Warehouse
+from tallyhouse.sources.warehouse import Draft, Snapshot, Warehouse
 
 QUARTER = ("Year", "Quarter")
 CUSTOMER_QUARTER = (*QUARTER, "CustomerID")
@@ -43,20 +44,25 @@ def first_customer_name(model: SalesModel) -> str | None:
     return first[0] if first else None
 
 
-def _lines_of(model: SalesModel, name: str) -> DataFrame:
-    """The priced lines of the highest id with that name. The id is fetched first so that it reaches the scan."""
-    stored_name = full_name_of(F.lit(name))
-    customer_id = model.customers.where(full_name() == stored_name).agg(F.max("customer_id")).first()[0]
+def customer_id_of(model: SalesModel, name: str) -> int:
+    """The highest id with that name. The reports on one customer look it up unless they are given it."""
+    customer_id = model.customers.where(full_name() == full_name_of(F.lit(name))).agg(F.max("customer_id")).first()[0]
     if customer_id is None:
         raise UnknownCustomer(name)
-    lines = model.lines.where(F.col("customer_id") == customer_id)
-    return model.with_amount(lines, "product_name").withColumn("Name", stored_name)
+    return customer_id
 
 
-def customer_order_lines(model: SalesModel, name: str) -> DataFrame:
+def _lines_of(model: SalesModel, name: str, customer_id: int | None, amounts: DataFrame | None = None) -> DataFrame:
+    """The named customer's priced lines, or their `amounts`. The id is fetched first so that it reaches the scan."""
+    theirs = F.col("customer_id") == (customer_id_of(model, name) if customer_id is None else customer_id)
+    lines = model.with_amount(model.lines.where(theirs), "product_name") if amounts is None else amounts.where(theirs)
+    return lines.withColumn("Name", full_name_of(F.lit(name)))
+
+
+def customer_order_lines(model: SalesModel, name: str, customer_id: int | None = None) -> DataFrame:
     """Every purchase of the named customer with its price and amount, in the order of the lines."""
     return (
-        _lines_of(model, name)
+        _lines_of(model, name, customer_id)
         .orderBy("order_id")
         .select(
             "Name",
@@ -69,15 +75,18 @@ def customer_order_lines(model: SalesModel, name: str) -> DataFrame:
     )
 
 
-def customer_total(model: SalesModel, name: str) -> DataFrame:
+def customer_total(
+    model: SalesModel, name: str, customer_id: int | None = None, amounts: DataFrame | None = None
+) -> DataFrame:
     """The named customer's revenue as one row, which holds nulls if they bought nothing."""
-    return _lines_of(model, name).agg(F.max("Name").alias("Name"), as_double(F.sum("amount")).alias("Total"))
+    lines = _lines_of(model, name, customer_id, amounts)
+    return lines.agg(F.max("Name").alias("Name"), as_double(F.sum("amount")).alias("Total"))
 
 
-def quarter_amounts(priced_lines: DataFrame) -> DataFrame:
-    """Each customer's exact `amount` per quarter, with the quarter's first day as `order_date`."""
+def quarter_amounts(priced_lines: DataFrame, *counts: Column) -> DataFrame:
+    """Each customer's exact `amount` and any `counts` per quarter, with the quarter's first day as `order_date`."""
     by_quarter = priced_lines.groupBy(F.trunc("order_date", "quarter").alias("order_date"), "customer_id")
-    return by_quarter.agg(F.sum("amount").alias("amount"))
+    return by_quarter.agg(F.sum("amount").alias("amount"), *counts)
 
 
 def customer_amounts(amounts: DataFrame) -> DataFrame:
@@ -247,17 +256,44 @@ def table_of(report: Callable[..., DataFrame]) -> str:
     return f"report_{report.__name__}"
 
 
-def publish_reports(warehouse: Warehouse, customer_name: str | None = None) -> None:
+@dataclass(frozen=True, eq=False)
+class LineSums:
+    """What one pass over the order lines leaves in scratch space for the later steps of a run.
+
+    `quarters` has the `quarter_amounts` of all lines, with the number of `lines` and of `unknown_lines`, those
+    whose product does not exist. `states` says which lines and products were read. The `best_sellers` have no
+    bearing on any result, so they still serve once those tables have changed.
+    """
+
+    quarters: DataFrame
+    best_sellers: DataFrame | None
+    states: dict[str, str | None]
+
+    def are_current(self, stored: Snapshot) -> bool:
+        """Whether the stored lines and products are the ones that were summed."""
+        return stored.states(*self.states) == self.states
+
+
+def sum_lines(stored: Snapshot) -> LineSums:
+    """Price and sum the stored order lines."""
+    model = SalesModel.from_warehouse(stored)
+    best_sellers = model.best_sellers()
+    counts = F.count("*").alias("lines"), F.count_if(F.isnull("has_product")).alias("unknown_lines")
+    quarters = materialize(quarter_amounts(model.line_amounts("left", best_sellers), *counts))
+    return LineSums(quarters, best_sellers, stored.states(ORDER_DETAIL.name, PRODUCT.name))
+
+
+def publish_reports(warehouse: Warehouse, customer_name: str | None = None, sums: LineSums | None = None) -> None:
     """Write every report on the warehouse's model to a table of its own, all in one commit.
 
     The two reports on one customer take `customer_name`, by default that of the first customer. A model
-    without customers has neither.
+    without customers has neither. The caller's `sums` are used if they are still current.
     """
     with scratch_scope(warehouse.spark), warehouse.commit() as draft:
-        stage_reports(draft, customer_name)
+        stage_reports(draft, customer_name, sums)
 
 
-def stage_reports(draft: Draft, customer_name: str | None = None) -> None:
+def stage_reports(draft: Draft, customer_name: str | None = None, sums: LineSums | None = None) -> None:
     """`publish_reports` as part of a larger commit, on the model as that commit leaves it so far."""
 
     def open_table(table: Table) -> DataFrame:
@@ -266,13 +302,19 @@ def stage_reports(draft: Draft, customer_name: str | None = None) -> None:
 
     model = SalesModel(open_table)
     name = first_customer_name(model) if customer_name is None else customer_name
-    results = {} if name is None else {report: report(model, name) for report in CUSTOMER_REPORTS}
-    results |= {report: report(model) for report in LINE_REPORTS}
-    quarters = materialize(quarter_amounts(model.line_amounts()))
+    customer_id = None if name is None else customer_id_of(model, name)
+    results = {report: report(model) for report in LINE_REPORTS}
+    if sums and sums.are_current(draft):
+        quarters = sums.quarters.where(F.col("lines") > F.col("unknown_lines"))
+    else:
+        quarters = materialize(quarter_amounts(model.line_amounts(best_sellers=sums.best_sellers if sums else None)))
     customers = materialize(customer_amounts(quarters))
     countries = materialize(country_amounts(model, customers))
     finer = {quarterly_customer_sales: quarters, top_customers_per_quarter: quarters, sales_by_customer: customers}
     results |= {report: report(model, amounts=finer.get(report, countries)) for report in REVENUE_REPORTS}
+    if name is not None:
+        results[customer_order_lines] = customer_order_lines(model, name, customer_id)
+        results[customer_total] = customer_total(model, name, customer_id, customers)
 
     draft.drop(*map(table_of, CUSTOMER_REPORTS))
     run_together(draft.spark, *(partial(draft.replace, table_of(report), rows) for report, rows in results.items()))

@@ -13,7 +13,8 @@ stops listing its folders; the library never deletes them.
 An upsert writes just the changed rows, to a folder that is listed as `pending`, and reads nothing. Readers put
 the latest change of each key in place of the table's `paths`. Compaction does that once for all: it takes the
 changed keys out of the paths and keeps their latest changes as `settled`. A change whose key stands nowhere
-else can be settled as it is, without rewriting the paths.
+else can be settled as it is, without rewriting the paths. Pending folders that are also listed as `winners` hold
+only latest changes, so readers need not compare them.
 """
 
 from __future__ import annotations
@@ -165,6 +166,11 @@ def _parted(rows: DataFrame, keys: DataFrame) -> list[DataFrame]:
     return [rows.join(named, same, how) for how in ("left_semi", "left_anti")]
 
 
+def _winners(changes: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The change that counts for each key."""
+    return latest_per_key(changes, key, [column for column in (VERSION, _CHANGE_NO) if column in changes.columns])
+
+
 class Snapshot:
     """The tables of one commit, and the small JSON `notes` that jobs commit with them."""
 
@@ -198,6 +204,17 @@ class Snapshot:
             rows = self._latest_changes(name, narrowed).unionByName(rows, allowMissingColumns=True)
         return narrowed(rows)
 
+    def read_from_highest_change(self, name: str, key: str) -> DataFrame:
+        """As `read_with_removed`, but the scans skip rows whose numeric `key` is below one that an upsert has named."""
+        if self._entry(name).get("key") != [key]:
+            return self.read_with_removed(name)
+        highest = self._changes(name, "settled", "pending").agg(F.max(key)).first()[0]
+        return self.read_with_removed(name, None if highest is None else F.col(key) >= highest)
+
+    def states(self, *names: str) -> dict[str, str | None]:
+        """For each of these tables, a mark that changes whenever its rows do."""
+        return {name: self._entry(name).get("state") for name in names}
+
     def shuffles_on_read(self, name: str) -> bool:
         """Whether more keys are pending than can be broadcast, so that each reader moves the whole table."""
         return bool(self._entry(name).get("pending")) and not fits_broadcast(self._pending_keys(name))
@@ -242,14 +259,13 @@ class Snapshot:
     def _latest_changes(self, name: str, narrowed: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """The winning change of each key. While few keys are pending, only their changes are shuffled."""
         entry, changes = self._entry(name), narrowed(self._changes(name, "settled", "pending"))
-        if not entry.get("pending"):
+        if not entry.get("pending") or entry["pending"] == entry.get("winners"):
             return changes
-        order = [column for column in (VERSION, _CHANGE_NO) if column in changes.columns]
         if not entry.get("settled") or self.shuffles_on_read(name):
-            return latest_per_key(changes, entry["key"], order)
+            return _winners(changes, entry["key"])
         contested, final = _parted(narrowed(self._changes(name, "settled")), self._pending_keys(name))
         rivals = contested.unionByName(narrowed(self._changes(name, "pending")))
-        return final.unionByName(latest_per_key(rivals, entry["key"], order))
+        return final.unionByName(_winners(rivals, entry["key"]))
 
     def _scan(self, name: str, folders: Sequence[str], which: str = "schema") -> DataFrame:
         schema = self._schema(name, which)
@@ -317,25 +333,28 @@ class Draft(Snapshot):
 
     def mark_derived(self, name: str, *sources: str) -> None:
         """Declare a table current with these others. A commit that changes one without doing so again drops it."""
-        self._update(name, sources={source: self._entry(source).get("state") for source in sources})
+        self._update(name, sources=self.states(*sources))
 
     def settle(self, name: str) -> None:
         """Make a table cheap to read many times, if it has more pending upserts than can be broadcast.
 
-        One shuffle of keys finds the changes that replace a row or compete with each other. Only those stay
-        pending, and the table is compacted only if they are still too many.
+        One shuffle of keys finds the changes that replace a row or compete with each other. Only their winners
+        stay pending, and the table is compacted only if they are still too many.
         """
         entry = self._entry(name)
         if not entry.get("pending") or fits_broadcast(self._changes(name, "pending")):
             return
         key, changes = entry["key"], self._changes(name, "settled", "pending")
-        lowest, highest = (changes.agg(end(key[0])).scalar() for end in (F.min, F.max))
+        # Parquet skips row groups for literals but not for subqueries. As text, the ends pass through no time zone.
+        ends = changes.agg(*(end(key[0]).cast("string") for end in (F.min, F.max))).first()
+        lowest, highest = (F.lit(end).cast(changes.schema[key[0]].dataType) for end in ends)
         near = self._stored(name).where(F.col(key[0]).between(lowest, highest))
         keys = near.select(*key).union(changes.select(*key)).repartition(*key)
         contested = materialize(keys.groupBy(*key).agg(F.count("*").alias("_rows")).where("_rows > 1").drop("_rows"))
         if fits_broadcast(contested):
-            pending, settled = (self._write(name, part, "change_schema") for part in _parted(changes, contested))
-            self._update(name, settled=[settled], pending=[pending])
+            rivals, final = _parted(changes, contested)
+            pending, settled = (self._write(name, part, "change_schema") for part in (_winners(rivals, key), final))
+            self._update(name, settled=[settled], pending=[pending], winners=[pending])
         if self.shuffles_on_read(name):
             self.compact(name)
 

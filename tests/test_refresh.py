@@ -10,12 +10,15 @@ from tallyhouse import SalesModel, Warehouse, cli, reports
 from tallyhouse.loading import feeds
 from tallyhouse.loading.export import REJECTS_TABLE, BadExport
 from tallyhouse.loading.load import append_export
+from tallyhouse.loading.order_lines import apply_order_feed
 from tallyhouse.loading.refresh import refresh_model
+from tallyhouse.loading.stored_model import highest_ids
+from tallyhouse.plans.loads import refresh_model_and_reports
 from tallyhouse.plans.loads_sql import REFRESH_MODEL_AND_REPORTS
 from tallyhouse.plans.workspace import read_table, working_copy
-from tallyhouse.schema import CUSTOMER_FEED, MODEL_TABLES, ORDER_FEED
+from tallyhouse.schema import CUSTOMER_FEED, MODEL_TABLES, ORDER_DETAIL, ORDER_FEED, PRODUCT
 from tests.small_export import RECORDS, records_of, write_export
-from tests.support import assert_matches_sql, frame, settings, sorted_rows, work_done, write_tables
+from tests.support import TINY_TASKS, assert_matches_sql, frame, settings, sorted_rows, work_done, write_tables
 
 NOON = datetime(2025, 3, 1, 12)
 CHANGES = [
@@ -113,6 +116,60 @@ def test_a_feed_too_large_to_broadcast_does_not_move_the_stored_lines(spark, war
     assert work["shuffled"] < 50_000
 
 
+def test_the_steps_of_a_run_share_their_passes_over_the_lines(spark, tmp_path):
+    lines = 200_000
+    folder = write_tables(
+        tmp_path,
+        dim_region=[(1, "West")],
+        dim_country=[(1, "France", 1)],
+        dim_customer=[(key, "Kai", str(key), "", "Lyon", 1) for key in range(50)],
+        dim_product=[(key, "Tea", key, 1) for key in range(5000)],
+        order_detail=[(key, key % 50, key % (7 if key % 10 else 6000), date(2024, 1, 1), 1) for key in range(lines)],
+        order_feed=[(1, "new", lines, 1, 4999, 1, NOON, 2, NOON)],
+    )
+    with settings(spark, TINY_TASKS | {"spark.sql.autoBroadcastJoinThreshold": "16k"}), work_done(spark) as work:
+        assert_matches_sql(refresh_model_and_reports(spark, folder), folder, REFRESH_MODEL_AND_REPORTS)
+    assert work["read"] < 15 * lines
+
+
+def test_reports_from_shared_sums_treat_odd_rows_as_fresh_ones_do(spark, warehouse, tmp_path):
+    day = date(2024, 5, 1)
+    folder = write_tables(
+        tmp_path / "input",
+        dim_region=[(1, "West")],
+        dim_country=[(1, "France", 1)],
+        dim_customer=[(key, "Kai", str(key), "", "Lyon", 1) for key in (1, 2, 3)],
+        dim_product=[(1, "Tea", 2, 1), (1, "Tea", 2, 1), (2, "Jam", None, 1)],
+        # The first customer has only unknown products, and the second only one without a price.
+        order_detail=[(1, 1, 9, day, 1), (2, 1, None, day, 1), (3, 2, 2, day, 1), (4, 3, 1, None, 3)]
+        + [(5, None, 1, day, 1)] * 2,
+    )
+    moved = sorted_rows(refresh_model(working_copy(spark, folder, warehouse.root, *MODEL_TABLES)))
+    assert moved == [("France", 2024, 3, 3, 0.0, 0.0), ("France", None, 2, 2, 12.0, 12.0), (None, 2024, 4, 4, 8.0, 8.0)]
+    model = SalesModel.from_warehouse(warehouse)
+    assert sorted_rows(warehouse.read("report_customer_total")) == [(None, None)]
+    for report in reports.REVENUE_REPORTS:
+        assert sorted_rows(warehouse.read(reports.table_of(report))) == sorted_rows(report(model))
+
+
+def test_sums_are_not_used_once_their_tables_have_changed(spark, warehouse, tmp_path):
+    folder = write_tables(tmp_path / "input", order_detail=[(1, 1, 1, date(2024, 1, 1), 3)])
+    outdated = reports.sum_lines(working_copy(spark, folder, warehouse.root, ORDER_DETAIL, PRODUCT).snapshot())
+    with warehouse.commit() as draft:
+        draft.append(PRODUCT.name, frame(spark, PRODUCT.schema, [(1, "Tea", 2, 1)]))
+    assert sorted_rows(refresh_model(warehouse, sums=outdated)) == [(None, 2024, 1, 1, 6.0, 6.0)]
+
+
+@pytest.mark.parametrize(("voided", "highest", "most_read"), [(9000, 9000, 10), (7, 4999, 5010), (None, 4999, 5010)])
+def test_the_highest_id_is_not_sought_below_a_changed_one(spark, warehouse, tmp_path, voided, highest, most_read):
+    folder = write_tables(tmp_path / "input", order_detail=[(key, 1, 1, date(2024, 1, 1), 1) for key in range(5000)])
+    working_copy(spark, folder, warehouse.root, ORDER_DETAIL)
+    apply_order_feed(warehouse, frame(spark, ORDER_FEED.schema, [(1, "void", voided, *[None] * 5, NOON)]))
+    with work_done(spark) as work:
+        assert highest_ids(warehouse.snapshot(), [ORDER_DETAIL]) == {ORDER_DETAIL: highest}
+    assert work["read"] <= most_read
+
+
 def test_a_failure_in_the_last_input_publishes_nothing(warehouse):
     version = loaded(warehouse).snapshot().version
     with pytest.raises(BadExport):

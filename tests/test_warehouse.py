@@ -140,6 +140,18 @@ def test_a_settled_table_is_read_without_moving_its_rows(spark, warehouse, first
     assert set(stored).isdisjoint(warehouse.read("t").inputFiles()) == rewritten
 
 
+def test_settling_picks_the_winning_changes_once_for_all_readers(spark, warehouse, pairs):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "16k"}), warehouse.commit() as draft:
+        draft.append("t", pairs((None, "old"), (-1, "old"), (-1, "old"), (1, "old"), (1, "old")))
+        draft.upsert("t", spark.range(20_000).selectExpr("id AS key", "'new' AS value"), ["key"])
+        draft.upsert("t", pairs((2, "newer")), ["key"])
+        draft.settle("t")
+        with work_done(spark) as work:
+            found = sorted_rows(draft.read("t").where("key IS NULL OR key < 3"))
+    assert found == [(-1, "old"), (-1, "old"), (0, "new"), (1, "new"), (2, "newer"), (None, "old")]
+    assert work["shuffled"] == 0
+
+
 def test_a_derived_table_goes_when_its_source_changes_without_it(warehouse, pairs):
     with warehouse.commit() as draft:
         for name in ("source", "source", "summary"):

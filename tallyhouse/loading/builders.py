@@ -95,10 +95,11 @@ def build_order_lines(export: Export, loaded: SalesModel, after: int = 0) -> Dat
     """One line per purchase, numbered by customer and then file order.
 
     That order also leaves the table clustered by customer, so one customer's report skips most row groups.
+    Products are resolved first, the best sellers without a shuffle, so that later shuffles carry ids, not names.
     """
     purchases = export.purchases.withColumn("full_name", full_name_of("customer_name"))
-    lines = resolve_or_fail(purchases, CUSTOMER, loaded.customers, hot_in=purchases)
-    lines = resolve_or_fail(lines, PRODUCT, loaded.products, hot_in=purchases)
+    lines = resolve_or_fail(purchases, PRODUCT, loaded.products, split=True)
+    lines = resolve_or_fail(lines, CUSTOMER, loaded.customers, hot_in=purchases)
     return keyed(ORDER_DETAIL, lines, ["customer_id", *ITEM_PLACE], after)
 
 

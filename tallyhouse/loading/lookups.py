@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.text import full_name
 from tallyhouse.model import SalesModel
 from tallyhouse.operators.frames import union_all
-from tallyhouse.operators.joins import lookup_join
+from tallyhouse.operators.joins import lookup_join, split_lookup_join
 from tallyhouse.operators.partitions import fits_broadcast
 from tallyhouse.schema import CATEGORY, COUNTRY, CUSTOMER, PRODUCT, REGION, Table
 
@@ -65,9 +65,14 @@ def resolve_or_drop(rows: DataFrame, dimension: Table, stored: DataFrame) -> Dat
     return lookup_join(rows, _ids_by_name(dimension, stored), name).drop(name)
 
 
-def resolve_or_fail(rows: DataFrame, dimension: Table, stored: DataFrame, hot_in: DataFrame | None = None) -> DataFrame:
-    """Replace the dimension's name by its id. A name that is not stored fails the job, and the error shows it."""
-    name = NAME_COLUMN[dimension]
+def resolve_or_fail(
+    rows: DataFrame, dimension: Table, stored: DataFrame, hot_in: DataFrame | None = None, split: bool = False
+) -> DataFrame:
+    """Replace the dimension's name by its id. A name that is not stored fails the job, and the error shows it.
+
+    `split` is for a scan in which a few names are borne by most rows: `split_lookup_join` leaves those in place.
+    """
+    name, ids = NAME_COLUMN[dimension], _ids_by_name(dimension, stored)
     unknown = F.raise_error(F.concat(F.lit(f"unknown {kind_of(dimension)} '"), name, F.lit("'")))
-    joined = lookup_join(rows, _ids_by_name(dimension, stored), name, "left", hot_in)
+    joined = split_lookup_join(rows, ids, name, "left") if split else lookup_join(rows, ids, name, "left", hot_in)
     return joined.withColumn(dimension.key, F.coalesce(dimension.key, unknown)).drop(name)

@@ -27,6 +27,8 @@ HOT_KEY_SAMPLE_BYTES = 2**33
 MAX_SALTED_KEYS = 64
 # The keys worth a place in a broadcast are far more than the hot ones, so finding them takes a larger share.
 COMMON_KEY_SAMPLE = 0.05
+# The room that a text is given in a broadcast, as by Spark's planner. The real size is checked afterwards.
+TEXT_BYTES = 20
 
 
 def measured(summary: DataFrame) -> DataFrame:
@@ -82,8 +84,10 @@ def split_lookup_join(
 
 def keys_to_broadcast(scan: DataFrame, lookup: DataFrame, key: str) -> DataFrame | None:
     """The keys whose rows `split_lookup_join` leaves in place, or None if the join is not worth splitting."""
-    room = broadcast_bytes(lookup) // (8 * len(lookup.columns))
-    if room > 0 and not fits_broadcast(lookup) and not fits_one_task(scan):
+    room = broadcast_bytes(lookup) // sum(TEXT_BYTES if kind == "string" else 8 for _, kind in lookup.dtypes)
+    # A file holds a repeated text once, but a shuffle holds it in every row, so text keys pay off at smaller sizes.
+    is_small = fits_broadcast if dict(scan.dtypes)[key] == "string" else fits_one_task
+    if room > 0 and not fits_broadcast(lookup) and not is_small(scan):
         return _commonest_keys(scan, key, room)
     return None
 

near_duplicate_customers: set aside names that resemble no other early

Symptom: Searching 200,000 customers, about 4 MB, wrote 137 MB of shuffle and read 143 MB.
Evidence: 68 MB were 6.0 million typo patterns, of which 1,389 were shared; 62 MB more moved all names, bearers and addresses to describe 15,839 pairs.
Fix: A first pass with three wide holes drops the names that can be in no pair, and loses none. Fine patterns, bearers and addresses are worked out only for the rest; broadcasts stay behind the size check.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 666 -> 483 s, shuffle 1.38 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.37 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 503 -> 161 MB; at 6 GB of input CPU 2486 -> 1643 s, shuffle 7.94 -> 5.68 GB, spill 5.98 -> 2.05 GB, read 2.80 -> 2.54 GB, longest task 83 -> 32 s, peak JVM execution memory of a task 1242 -> 705 MB; with hot keys, at 1 GB of input CPU 664 -> 453 s, shuffle 1.38 -> 0.37 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.38 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 503 -> 210 MB.

@@ -12,6 +12,8 @@ from tallyhouse.sources.scratch import materialize
 
 # A longer text gets wider holes instead of more, which keeps the work linear in its length.
 MAX_HOLES = 64
+# With two holes, half a text would be enough to resemble another, and a first or a last name often is that much.
+WIDE_HOLES = 3
 
 
 def one_edit_pairs(texts: DataFrame, key: str, text: str, within: Sequence[str]) -> DataFrame:
@@ -20,14 +22,38 @@ def one_edit_pairs(texts: DataFrame, key: str, text: str, within: Sequence[str])
     Two such texts look the same once a hole is cut where they differ. So each text is hashed with a hole at
     every position, both as it is and as if it were one character longer, and only texts that share a hash are
     compared. The work follows the number of matches, not the size of a `within` group.
+
+    A wider hole hides the difference too. So a first pass with a few wide holes sets aside the texts that resemble
+    no other, and loses no pair.
     """
+    resembling = _shared_patterns(texts, key, text, within, WIDE_HOLES).select(key)
+    texts = materialize(lookup_join(texts.select(key, *within, text), resembling, key, "left_semi"))
+    shared = _shared_patterns(texts, key, text, within, MAX_HOLES)
+    as_they_are = shared.where("_as_it_is").select("_pattern", F.col(key).alias("a"))
+    candidates = (
+        fan_out_join(as_they_are, shared.select("_pattern", F.col(key).alias("b")), ["_pattern"])
+        .where(F.col("a") != F.col("b"))
+        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+        .distinct()
+    )
+    for end in ("a", "b"):
+        described = texts.select(
+            F.col(key).alias(end), F.struct(*within).alias(f"_group_{end}"), F.col(text).alias(f"_text_{end}")
+        )
+        candidates = lookup_join(candidates, described, end)
+    confirmed = (F.col("_group_a") == F.col("_group_b")) & (F.levenshtein("_text_a", "_text_b", 1) == 1)
+    return candidates.where(confirmed).select("a", "b")
+
+
+def _shared_patterns(texts: DataFrame, key: str, text: str, within: Sequence[str], holes: int) -> DataFrame:
+    """Each `_pattern` that several texts give when cut in up to `holes` places, with the `key` of each."""
     length, start, width = F.col("_length"), F.col("_start"), F.col("_width")
     before_hole = F.left(text, start)
     after_hole = F.right(text, F.greatest(length - start - width, F.lit(0)))
     patterns = (
         texts.withColumn("_length", F.explode(F.array(F.length(text), F.length(text) + 1)))
         .where(length > 0)
-        .withColumn("_width", F.ceil(length / MAX_HOLES).cast("int"))
+        .withColumn("_width", F.ceil(length / holes).cast("int"))
         .withColumn("_start", F.explode(F.sequence(F.lit(0), length - 1, width)))
         .select(
             F.xxhash64(*within, length, start, before_hole, after_hole).alias("_pattern"),
@@ -37,18 +63,4 @@ def one_edit_pairs(texts: DataFrame, key: str, text: str, within: Sequence[str])
     )
     # Nearly all patterns belong to one text alone. Counting weeds them out more cheaply than joining would.
     repeated = materialize(patterns.groupBy("_pattern").count().where(F.col("count") > 1))
-    shared = materialize(lookup_join(patterns, repeated, "_pattern", "left_semi"))
-    as_they_are = shared.where("_as_it_is").select("_pattern", F.col(key).alias("a"))
-    candidates = (
-        fan_out_join(as_they_are, shared.select("_pattern", F.col(key).alias("b")), ["_pattern"])
-        .where(F.col("a") != F.col("b"))
-        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-        .distinct()
-    )
-    for end in ("a", "b"):
-        described = texts.select(
-            F.col(key).alias(end), F.struct(*within).alias(f"_group_{end}"), F.col(text).alias(f"_text_{end}")
-        )
-        candidates = lookup_join(candidates, described, end)
-    confirmed = (F.col("_group_a") == F.col("_group_b")) & (F.levenshtein("_text_a", "_text_b", 1) == 1)
-    return candidates.where(confirmed).select("a", "b")
+    return materialize(lookup_join(patterns, repeated, "_pattern", "left_semi"))

@@ -77,6 +77,7 @@ def near_duplicates(customers: DataFrame) -> DataFrame:
     """All pairs of customers in one city whose names are equal or one typo apart.
 
     The search runs over distinct names, so a name that many bear costs nothing until its pairs are written.
+    Bearers and addresses are fetched once, and only for names that are in a pair.
     """
     named = _comparable(customers).where((F.col("city") != "") & (F.col("name") != ""))
     names = materialize(
@@ -84,11 +85,17 @@ def near_duplicates(customers: DataFrame) -> DataFrame:
     )
     equal = names.where(F.col("bearers") > 1).select("name_id", "name_id", F.lit(0))
     close = one_edit_pairs(names, "name_id", "name", _TOWN).withColumn("name_distance", F.lit(1))
-    bearers = lookup_join(named, names, [*_TOWN, "name"], hot_in=named).select("name_id", "customer_id")
+    name_pairs = materialize(close.union(equal))
 
-    pairs = member_pairs(close.union(equal), bearers)
+    paired_ids = name_pairs.select(F.explode(F.array("a", "b")).alias("name_id")).distinct()
+    paired = measured(lookup_join(names.drop("bearers"), paired_ids, "name_id", "left_semi"))
+    bearers = materialize(lookup_join(named, paired, [*_TOWN, "name"], hot_in=named).select("name_id", "customer_id"))
+    addresses = named.select("customer_id", "address")
+    addresses = measured(lookup_join(addresses, bearers.select("customer_id"), "customer_id", "left_semi"))
+
+    pairs = member_pairs(name_pairs, bearers)
     for end in ("a", "b"):
-        pairs = lookup_join(pairs, named.select("customer_id", "address").toDF(end, f"address_{end}"), end)
+        pairs = lookup_join(pairs, addresses.toDF(end, f"address_{end}"), end)
     return pairs.select(
         F.col("a").alias("customer_a"),
         F.col("b").alias("customer_b"),
